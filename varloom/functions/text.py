@@ -93,7 +93,8 @@ def percent_decoded(text: str) -> str:
 def file_name(text: str) -> str:
     """Percent-encode text so that it is one path segment, and not one that Spark treats as hidden."""
     encoded = f"replace(replace(url_encode({text}), '+', '%20'), '*', '%2A')"
-    return f"regexp_replace(regexp_replace({encoded}, '^[.]', '%2E'), '^_', '%5F')"
+    visible = f"regexp_replace(regexp_replace({encoded}, '^[.]', '%2E'), '^_', '%5F')"
+    return f"IF({matches(text, '[A-Za-z0-9][A-Za-z0-9._-]*')}, {text}, {visible})"
 
 
 def shared_prefix_length(first: str, second: str) -> str:

@@ -24,6 +24,14 @@ INPUT_SCHEMAS = {
     "benchmark_calls": schemas.BENCHMARK_CALLS,
 }
 
+# Where in ``stored_files`` and ``vcf_lines`` each kind of file lies.
+GVCF_PREFIX = "gvcfs/"
+QC_PREFIX = "qc/"
+REGIONS_PREFIX = "regions/"
+GENE_DISEASE_PREFIX = "gene_disease/"
+JOINT_VCF_PREFIX = "joint/"
+ANNOTATED_VCF_PREFIX = "annotated/"
+
 
 def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Scan a Parquet file or folder. Columns come in the declared order, partition columns included."""

@@ -8,8 +8,9 @@ from varloom.frames import derive, derive_once, spread, stack, summarize
 from varloom.functions.text import matches, parse_double, parse_int, parse_int_list, parse_long, unless_dot
 from varloom.operators.joins import Lookup
 from varloom.schemas import LINE_KEY
-from varloom.sources.files import read_lines
+from varloom.sources.files import read_lines, scan_text
 
+VCF_GLOB = "*.{vcf,vcf.gz}"
 IS_DATA_LINE = "line <> '' AND NOT startswith(line, '#')"
 
 # The typed columns of a call, each with the parser of the FORMAT value of that name in capitals.
@@ -62,7 +63,7 @@ class VcfFiles:
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "VcfFiles":
         """A plain or gzipped VCF file, or all of those below a folder."""
-        return cls(read_lines(spark, path, "*.{vcf,vcf.gz}"))
+        return cls(read_lines(spark, path, VCF_GLOB))
 
     @cached_property
     def headers(self) -> Lookup:
@@ -98,10 +99,13 @@ class VcfFiles:
         without_records = self.headers.table.where("n_data_lines = 0")
         return stack(invalid, without_records.selectExpr("path", "0L AS line_no", "'no_records' AS reason"))
 
-    def records(self, *header_columns: str) -> DataFrame:
-        """Valid records with typed site columns, the raw ``format`` and ``cells``, and the header columns asked for."""
+    def records(self, *header_columns: str, **header_expressions: str) -> DataFrame:
+        """Valid records with typed site columns and the raw ``format`` and ``cells``.
+
+        Columns of ``headers``, and named SQL expressions over them, are added on request.
+        """
         return (
-            self._checked(*header_columns)
+            self._checked(*header_columns, *(f"{sql} AS {name}" for name, sql in header_expressions.items()))
             .where("reason IS NULL")
             .selectExpr(
                 *LINE_KEY,
@@ -117,10 +121,23 @@ class VcfFiles:
                 "get(fields, 8) AS format",
                 "get(fields, 9) AS cells",
                 *header_columns,
+                *header_expressions,
             )
         )
 
 
+def read_sites(spark: SparkSession, path: str) -> DataFrame:
+    """The ``chr``, ``pos``, ``id``, ``ref`` and ``alt`` of VCFs that are known to be valid, in one pass."""
+    lines = scan_text(spark, path, VCF_GLOB).where(IS_DATA_LINE)
+    return derive(lines, fields=r"split(substring_index(line, '\t', 5), '\t')").selectExpr(
+        "fields[0] AS chr",
+        "BIGINT(fields[1]) AS pos",
+        f"{unless_dot('fields[2]')} AS id",
+        "fields[3] AS ref",
+        "fields[4] AS alt",
+    )
+
+
 def info_value(info: str, key: str) -> str:
     """The text of the first INFO entry with that key: empty for a flag, null if there is none."""
     return rf"get(regexp_extract_all({info}, r'(?:\A|;){key}(?:=([^;]*)|(?=;|\z))'), 0)"
