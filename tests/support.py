@@ -7,9 +7,11 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.schemas import Schema, ddl
+from varloom.operators.genome import Genome
+from varloom.schemas import GENOME_TILES, Schema, ddl
 from varloom.sinks.versions import VersionedFolder
 from varloom.sources.tables import INPUT_SCHEMAS
 
@@ -19,12 +21,12 @@ def data_dir(scale: str) -> str:
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of each input table in the folder."""
+    """An in-process DuckDB with each input table of the folder. They go through Arrow, as Parquet statistics hide NaN."""
     connection = duckdb.connect()
     for name in INPUT_SCHEMAS:
         path = Path(folder, f"{name}.parquet")
         if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+            connection.register(name, pq.read_table(path))
     return connection
 
 
@@ -33,9 +35,12 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value:.5e}" if isinstance(value, float) else "" for value in row]
+def _sorted(table: pa.Table) -> pa.Table:
+    """The rows in an order that rounding noise does not change."""
+    keys = sorted((pa.types.is_floating(field.type), field.name) for field in table.schema)
+    order = ", ".join(f'"{name}"::FLOAT' if is_float else f'"{name}"' for is_float, name in keys)
+    with duckdb.connect() as connection:
+        return connection.from_arrow(table).order(order).to_arrow_table()
 
 
 def _same(one: object, other: object) -> bool:
@@ -48,11 +53,14 @@ def differences(actual: pa.Table, expected: pa.Table) -> str:
     """How two tables differ, ignoring the order of rows and rounding noise; empty if they do not."""
     if actual.column_names != expected.column_names:
         return f"columns {actual.column_names} instead of {expected.column_names}"
-    got, wanted = (sorted(zip(*table.to_pydict().values()), key=_sort_key) for table in (actual, expected))
-    for one, other in zip(got, wanted):
-        if one != other and not all(map(_same, one, other)):
-            return f"{len(got)} rows against {len(wanted)}; first difference: {one} instead of {other}"
-    return "" if len(got) == len(wanted) else f"{len(got)} rows instead of {len(wanted)}"
+    got, wanted = _sorted(actual), _sorted(expected)
+    sizes = f"{len(got)} rows against {len(wanted)}"
+    for name in got.column_names:
+        if not got[name].equals(wanted[name]):
+            for at, pair in enumerate(zip(got[name].to_pylist(), wanted[name].to_pylist())):
+                if not _same(*pair):
+                    return f"{sizes}; {name} differs: {got[at : at + 1].to_pylist()} / {wanted[at : at + 1].to_pylist()}"
+    return "" if len(got) == len(wanted) else sizes
 
 
 def frame(spark: SparkSession, schema: Schema, rows: list[dict], **shared: object) -> DataFrame:
@@ -60,6 +68,15 @@ def frame(spark: SparkSession, schema: Schema, rows: list[dict], **shared: objec
     return spark.createDataFrame([tuple((shared | row).get(name) for name in schema) for row in rows], ddl(schema))
 
 
+def make_genome(spark: SparkSession, contigs: dict[str, str], tile_size: int = 50) -> Genome:
+    tiles = [
+        (name, start // tile_size, start + 1, bases[start : start + tile_size])
+        for name, bases in contigs.items()
+        for start in range(0, len(bases), tile_size)
+    ]
+    return Genome(spark.createDataFrame(tiles, ddl(GENOME_TILES)), tile_size)
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or tuples of several, with nulls first."""
     collected = [tuple(row) for row in rows.select(*(columns or rows.columns)).collect()]

@@ -43,9 +43,14 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def one_row(spark: SparkSession, /, **expressions: str) -> DataFrame:
+    """A single row of constant SQL expressions."""
+    return spark.range(1, numPartitions=1).select(*named(**expressions))
+
+
 def empty(spark: SparkSession, schema: Schema) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    return spark.range(1).selectExpr(*(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())).limit(0)
+    return one_row(spark, **{name: f"CAST(NULL AS {kind})" for name, kind in schema.items()}).limit(0)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

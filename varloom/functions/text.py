@@ -19,9 +19,13 @@ def is_one_of(text: str, values: Iterable[str]) -> str:
     return f"({text} IN ({literals(values)}))"
 
 
+def literal_map(mapping: Mapping[str, str]) -> str:
+    return f"map({literals(item for pair in mapping.items() for item in pair)})"
+
+
 def translated(text: str, mapping: Mapping[str, str]) -> str:
     """The value that ``mapping`` has for the text, or null."""
-    return f"try_element_at(map({literals(item for pair in mapping.items() for item in pair)}), {text})"
+    return f"try_element_at({literal_map(mapping)}, {text})"
 
 
 def matches(text: str, pattern: str) -> str:

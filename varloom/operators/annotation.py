@@ -4,13 +4,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from varloom.frames import derive, summarize
+from varloom.frames import derive, stack, summarize
 from varloom.functions.text import unless_nan
 from varloom.operators import hgvs
-from varloom.operators.consequences import INTERGENIC, predict_consequences
+from varloom.operators.consequences import outside_transcripts, predict_consequences
 from varloom.operators.genome import Genome
 from varloom.operators.joins import skew_join
-from varloom.operators.transcripts import FLANK, PAIR_KEY, coding_change, locate, nearby_transcripts, with_intergenic
+from varloom.operators.transcripts import FLANK, PAIR_KEY, coding_change, locate
 from varloom.schemas import ANCESTRIES, ANNOTATION_KEY, ANNOTATIONS, EFFECTS, VARIANT_KEY
 
 
@@ -60,9 +60,9 @@ def annotate_scores(pairs: DataFrame, known_variants: DataFrame) -> DataFrame:
     return pairs.join(per_variant, VARIANT_KEY, "left").join(per_transcript, PAIR_KEY, "left")
 
 
-def _transcript_effects(sites: DataFrame, sources: AnnotationSources, flank: int) -> DataFrame:
+def _transcript_effects(sites: DataFrame, sources: AnnotationSources) -> DataFrame:
     spelled = hgvs.with_extreme_spellings(sites, sources.genome) if sources.genome else sites
-    changes = predict_consequences(coding_change(locate(nearby_transcripts(spelled, sources.transcripts, flank))))
+    changes = predict_consequences(coding_change(locate(spelled, sources.transcripts)))
     named = hgvs.name_coding_indels(hgvs.name_substitutions(changes))
     if sources.genome:
         named = derive(
@@ -78,7 +78,7 @@ def _transcript_effects(sites: DataFrame, sources: AnnotationSources, flank: int
 
 def annotate_sites(sites: DataFrame, sources: AnnotationSources, flank: int = FLANK) -> DataFrame:
     """The 31-column annotation table for distinct sites with an ``id``: one row per site and nearby transcript."""
-    effects = with_intergenic(_transcript_effects(sites, sources, flank), sites, consequence=INTERGENIC)
+    effects = stack(_transcript_effects(sites, sources), outside_transcripts(sites, sources.transcripts, flank))
     listed = annotate_frequencies(effects, sources.population_freqs, sources.known_variants)
     scored = annotate_scores(listed, sources.known_variants)
     return derive(scored, chrom="chr", gene="gene_id", feature="transcript_id").selectExpr(*ANNOTATIONS)

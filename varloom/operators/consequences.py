@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from varloom.frames import derive
-
-INTERGENIC = "intergenic_variant"
+from varloom.frames import derive, stack
+from varloom.operators.transcripts import FLANK, HOLDS_SPAN, TRANSCRIPT_NAMES, intergenic, nearby_transcripts
 
 _CODING_TERM = """CASE
     WHEN NOT changes_cds THEN IF(
@@ -58,9 +57,16 @@ def predict_consequences(changes: DataFrame) -> DataFrame:
         f"IF({touches_exon} AND NOT is_coding, 'non_coding_transcript_exon_variant', NULL)",
         _near_an_intron("intron_variant", _touches_intron("i.first + 2", "i.last - 2")),
     ]
-    consequence = f"""CASE
-        WHEN is_inside THEN concat_ws('&', {", ".join(terms)})
-        WHEN span_first < transcript_first THEN 'upstream_gene_variant'
-        ELSE 'downstream_gene_variant'
-    END"""
-    return derive(changes, _introns=_NEAR_INTRONS, consequence=consequence).drop("_introns")
+    return derive(changes, _introns=_NEAR_INTRONS, consequence=f"concat_ws('&', {', '.join(terms)})").drop("_introns")
+
+
+def outside_transcripts(sites: DataFrame, transcripts: DataFrame, flank: int = FLANK) -> DataFrame:
+    """The ``consequence`` for nearby transcripts that do not hold a site's whole span, and for sites without any."""
+    pairs = nearby_transcripts(sites, transcripts, flank)
+    is_upstream = "IF(is_forward, span_start < start_pos, span_end > end_pos)"
+    beside = pairs.where(f"NOT {HOLDS_SPAN}").selectExpr(
+        *sites.columns,
+        *TRANSCRIPT_NAMES,
+        f"IF({is_upstream}, 'upstream_gene_variant', 'downstream_gene_variant') AS consequence",
+    )
+    return stack(beside, derive(intergenic(sites, pairs), consequence="'intergenic_variant'"))

@@ -43,7 +43,7 @@ def _with_place(rows: DataFrame, position: str, name: str) -> DataFrame:
 
 def name_substitutions(changes: DataFrame) -> DataFrame:
     """Add ``substitution_hgvsc`` and ``substitution_hgvsp`` to ``coding_change`` rows; null for other variants."""
-    placed = _with_place(derive(changes, _at=f"IF({IS_SUBSTITUTION} AND is_inside, span_first, NULL)"), "_at", "_place")
+    placed = _with_place(derive(changes, _at=f"IF({IS_SUBSTITUTION}, span_first, NULL)"), "_at", "_place")
     change = f"{in_reading_direction('ref')}, '>', {in_reading_direction('alt')}"
     old, new = three_letter("ref_residues"), three_letter("alt_residues")
     return derive(
@@ -111,7 +111,7 @@ def _name_genomic_edit(changes: DataFrame) -> DataFrame:
     """Add ``_edit_hgvsc``, from the spelling that lies furthest towards the transcript's 3' end."""
     edits = derive(
         changes,
-        _edit=f"IF(is_inside AND {IS_COMPLEX}, IF(is_forward, rightmost, leftmost), NULL)",
+        _edit=f"IF({IS_COMPLEX}, IF(is_forward, rightmost, leftmost), NULL)",
         _n_removed="length(_edit.removed)",
         _n_added="length(_edit.added)",
         # An insertion that can move by its own length repeats the bases before it.

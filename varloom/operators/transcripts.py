@@ -6,10 +6,10 @@ direction, so one set of rules serves both strands. Columns named ``first`` and
 
 from pyspark.sql import DataFrame
 
-from varloom.frames import derive, stack
+from varloom.frames import derive, derive_once, stack
 from varloom.functions.alleles import is_bases, reverse_complement
 from varloom.functions.proteins import translate_codons
-from varloom.functions.text import literal, shared_prefix_length
+from varloom.functions.text import shared_prefix_length
 from varloom.operators.intervals import overlap_join
 from varloom.schemas import VARIANT_KEY
 
@@ -17,6 +17,10 @@ FLANK = 5000
 TRANSCRIPT_BIN_WIDTH = 16_384
 
 PAIR_KEY = [*VARIANT_KEY, "transcript_id"]
+TRANSCRIPT_NAMES = ["transcript_id", "gene_id", "symbol", "biotype"]
+HOLDS_SPAN = "(span_start >= start_pos AND span_end <= end_pos)"
+
+_IS_FORWARD = "strand <> -1"
 
 
 def exon_at(position: str) -> str:
@@ -39,9 +43,8 @@ def gene_models(transcripts: DataFrame) -> DataFrame:
     before_cds, cds_last = "IF(is_forward, cds_start, -cds_end) - 1", "IF(is_forward, cds_end, -cds_start)"
     return derive(
         transcripts,
-        is_forward="strand <> -1",
+        is_forward=_IS_FORWARD,
         is_coding="cds_start IS NOT NULL AND cds_end IS NOT NULL",
-        transcript_first="IF(is_forward, start_pos, -end_pos)",
         exon_firsts="IF(is_forward, exons.start_pos, reverse(transform(exons, exon -> -exon.end_pos)))",
         exon_lasts="IF(is_forward, exons.end_pos, reverse(transform(exons, exon -> -exon.start_pos)))",
         exon_offsets="""aggregate(zip_with(exon_firsts, exon_lasts, (first, last) -> last - first + 1), array(0L),
@@ -52,36 +55,51 @@ def gene_models(transcripts: DataFrame) -> DataFrame:
     ).drop("exons", "cds_seq", "cds_start", "cds_end", "strand")
 
 
+def _with_span(sites: DataFrame) -> DataFrame:
+    """Add the changed span: REF without the leading bases that it shares with ALT, or the bases around an insertion."""
+    return derive(
+        sites,
+        ref_end="pos + length(ref) - 1",
+        n_shared=shared_prefix_length("ref", "alt"),
+        is_insertion="n_shared = length(ref)",
+        span_start="IF(is_insertion, ref_end, pos + n_shared)",
+        span_end="IF(is_insertion, ref_end + 1, ref_end)",
+    )
+
+
 def nearby_transcripts(
     sites: DataFrame, transcripts: DataFrame, flank: int = FLANK, width: int = TRANSCRIPT_BIN_WIDTH
 ) -> DataFrame:
-    """Pair sites with the gene models within ``flank`` bases, adding their ``relation`` and ``distance``."""
-    pairs = overlap_join(
-        derive(sites, ref_end="pos + length(ref) - 1"),
-        derive(gene_models(transcripts), reach_start=f"start_pos - {flank}", reach_end=f"end_pos + {flank}"),
-        ["chr"],
-        ("pos", "ref_end"),
-        ("reach_start", "reach_end"),
-        width,
+    """Pair sites with the transcripts within ``flank`` bases, adding their ``relation`` and ``distance``."""
+    outlines = derive(
+        transcripts.drop("exons", "cds_seq"),
+        is_forward=_IS_FORWARD,
+        reach_start=f"start_pos - {flank}",
+        reach_end=f"end_pos + {flank}",
     )
     return derive(
-        pairs,
+        overlap_join(_with_span(sites), outlines, ["chr"], ("pos", "ref_end"), ("reach_start", "reach_end"), width),
         distance="greatest(start_pos - ref_end, pos - end_pos, 0)",
         relation="IF(distance = 0, 'overlap', IF((ref_end < start_pos) = is_forward, 'upstream', 'downstream'))",
     ).drop("reach_start", "reach_end")
 
 
-def with_intergenic(pairs: DataFrame, sites: DataFrame, **labels: str) -> DataFrame:
-    """Add a row for each site that is in no pair. Its columns are null, except for the text ``labels``."""
-    alone = sites.join(pairs.select(*VARIANT_KEY).distinct(), VARIANT_KEY, "left_anti")
-    return stack(pairs, derive(alone, **{name: literal(label) for name, label in labels.items()}))
+def intergenic(sites: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The sites that are in none of the ``nearby_transcripts`` pairs."""
+    return sites.join(pairs.select(*VARIANT_KEY).distinct(), VARIANT_KEY, "left_anti")
 
 
-def locate(pairs: DataFrame) -> DataFrame:
-    """Add where the changed span lies: ``exon`` or ``intron``, and its cDNA, coding and protein positions.
+def overlap_transcripts(sites: DataFrame, transcripts: DataFrame, flank: int = FLANK) -> DataFrame:
+    """One row per site and nearby transcript, or one ``intergenic`` row. ``sites`` should be a stored table."""
+    pairs = nearby_transcripts(sites, transcripts, flank)
+    described = pairs.select(*sites.columns, *TRANSCRIPT_NAMES, "relation", "distance")
+    return stack(described, derive(intergenic(sites, pairs), relation="'intergenic'"))
 
-    The span is what is left of REF after the leading bases that it shares with ALT, or the two bases around an
-    insertion. All these columns are null unless the span ``is_inside`` the transcript.
+
+def locate(sites: DataFrame, transcripts: DataFrame, width: int = TRANSCRIPT_BIN_WIDTH) -> DataFrame:
+    """Pair sites with the gene models that hold their whole changed span, and add where that span lies.
+
+    That is its ``exon`` or ``intron``, and its ``cdna_position``, ``cds_position`` and ``protein_position``.
     """
 
     def span(low: str, high: str) -> str:
@@ -90,17 +108,15 @@ def locate(pairs: DataFrame) -> DataFrame:
     def numbered(count: str) -> str:
         return f"concat(first_exon, '/', {count})"
 
+    pairs = overlap_join(
+        _with_span(sites), gene_models(transcripts), ["chr"], ("span_start", "span_start"), ("start_pos", "end_pos"), width
+    )
     return derive(
-        pairs,
-        n_shared=shared_prefix_length("ref", "alt"),
-        is_insertion="n_shared = length(ref)",
-        span_start="IF(is_insertion, ref_end, pos + n_shared)",
-        span_end="IF(is_insertion, ref_end + 1, ref_end)",
+        pairs.where(HOLDS_SPAN),
         span_first="IF(is_forward, span_start, -span_end)",
         span_last="IF(is_forward, span_end, -span_start)",
-        is_inside="span_start >= start_pos AND span_end <= end_pos",
-        first_exon=f"IF(is_inside, {exon_at('span_first')}, NULL)",
-        last_exon=f"IF(is_inside AND span_last > span_first, {exon_at('span_last')}, first_exon)",
+        first_exon=exon_at("span_first"),
+        last_exon=f"IF(span_last > span_first, {exon_at('span_last')}, first_exon)",
         starts_in_exon="span_first <= get(exon_lasts, first_exon - 1)",
         ends_in_exon="span_last <= get(exon_lasts, last_exon - 1)",
         cdna_first=f"{_exon_bases_through('span_first', 'first_exon')} + IF(starts_in_exon, 0, 1)",
@@ -118,21 +134,18 @@ def locate(pairs: DataFrame) -> DataFrame:
     )
 
 
-def sites_in_transcripts(sites: DataFrame, transcripts: DataFrame) -> DataFrame:
-    """``locate`` for the pairs in which the transcript holds the whole span."""
-    return locate(nearby_transcripts(sites, transcripts, flank=0)).where("is_inside")
-
-
 def coding_change(located: DataFrame) -> DataFrame:
     """Add ``codons`` and ``amino_acids`` where a variant ``changes_cds``: it lies in the coding part of one exon."""
 
     def both_sides(old: str, new: str) -> str:
         return f"concat({old}, '/', IF({new} = '', '-', {new}))"
 
+    changes_cds = f"""coalesce(is_in_cds AND first_exon = last_exon AND cds_last <= octet_length(cds), false)
+        AND ref <> alt AND {is_bases("ref")} AND {is_bases("alt")}"""
+    # Most variants are not coding, and need not carry the coding sequence any further.
+    flagged = derive(derive_once(located, changes_cds=changes_cds), cds="IF(changes_cds, cds, NULL)")
     return derive(
-        located,
-        changes_cds=f"""coalesce(is_in_cds AND first_exon = last_exon AND cds_last <= octet_length(cds)
-            AND ref <> alt AND {is_bases("ref")} AND {is_bases("alt")}, false)""",
+        flagged,
         # The change replaces n_removed bases of the coding sequence, after the first n_kept, with new_bases.
         n_kept="IF(changes_cds, INT(IF(is_insertion, cds_first, cds_first - 1)), NULL)",
         n_removed="length(ref) - n_shared",

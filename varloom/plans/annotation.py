@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.frames import derive, materialize, stack, together
+from varloom.frames import derive, materialize, spread, stack, together
 from varloom.functions.text import literal
 from varloom.operators import annotation, csq
 from varloom.operators.joins import skew_join
@@ -26,7 +26,7 @@ def annotate_sites(sites: DataFrame, sources: annotation.AnnotationSources, outp
 
     Publishes it as ``vcf`` and as ``tsv``, its ``summary``, and last of all the ``table`` itself.
     """
-    annotations = materialize(annotation.annotate_sites(materialize(sites), sources))
+    annotations = materialize(annotation.annotate_sites(spread(materialize(sites), "chr", "pos"), sources))
     together(
         sites.sparkSession,
         lambda: annotated_vcf(annotations, f"{output}/vcf", sources.assembly),

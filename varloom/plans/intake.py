@@ -13,6 +13,7 @@ from varloom.schemas import SAMPLE_QC
 from varloom.sinks.tables import publish
 from varloom.sinks.tsv import write_qc_reports, write_tsv
 from varloom.sources.fasta import TILE_SIZE, read_fasta
+from varloom.sources.gvcf import read_gvcfs
 from varloom.sources.sam import read_sam
 from varloom.sources.tsv import read_manifest
 
@@ -39,6 +40,11 @@ def load_alignments(spark: SparkSession, sam: str, output: str) -> DataFrame:
     return publish(read_sam(spark, sam), output)
 
 
+def load_gvcfs(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Publish the records of a folder of gVCFs, laid out by cohort, as a table and return it."""
+    return publish(read_gvcfs(spark, folder), output)
+
+
 def sample_variant_stats(records: DataFrame, output: str) -> DataFrame:
     """Publish each sample's variant counts and Ts/Tv ratio, warning about unusual ratios."""
     stats = publish(variants.variant_stats(records), output)

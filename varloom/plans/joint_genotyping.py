@@ -79,15 +79,14 @@ def _publish_call_sets(sites: DataFrame, cells: DataFrame, cohorts: Lookup, outp
     if use_vqsr:
         info["VQSLOD"] = "vqslod"
     file = file_name("concat(cohort, '.vqsr')" if use_vqsr else "concat(cohort, '.hard_filtered')")
-    records = derive(
-        cells.join(sites, SITE_KEY),
-        file=file,
-        alt="array_join(alts, ',')",
+    publish_vcfs(
+        derive(cells.join(sites, SITE_KEY), file=file),
+        derive(cohorts.table, file=file, meta_lines=f"array({literals(_meta_lines(list(info), use_vqsr))})"),
+        output,
+        alt=comma_list("alts"),
         info=info_field(**info),
         format=literal(":".join(call_sets.CALL_FORMAT)),
     )
-    headers = derive(cohorts.table, file=file, meta_lines=f"array({literals(_meta_lines(list(info), use_vqsr))})")
-    publish_vcfs(records, headers, output)
 
 
 def joint_genotyping(

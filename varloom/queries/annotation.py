@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.frames import derive, materialize
+from varloom.frames import derive, materialize, spread, stack
 from varloom.operators import annotation, consequences, csq, hgvs, transcripts
 from varloom.operators.transcripts import PAIR_KEY
 from varloom.plans import annotation as jobs
@@ -12,7 +12,7 @@ from varloom.sources.tsv import read_annotation_tsv
 
 
 def _coding_changes(lab: Laboratory, sites: DataFrame) -> DataFrame:
-    return transcripts.coding_change(transcripts.sites_in_transcripts(sites, lab["transcripts"]))
+    return transcripts.coding_change(transcripts.locate(sites, lab["transcripts"]))
 
 
 def annotate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,16 +25,13 @@ def annotate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlap_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transcripts that each site lies in or near."""
     lab = Laboratory(spark, data_dir)
-    sites = materialize(lab.sites())
-    pairs = transcripts.nearby_transcripts(sites, lab["transcripts"])
-    described = pairs.select(*PAIR_KEY, "gene_id", "symbol", "biotype", "relation", "distance")
-    return transcripts.with_intergenic(described, sites, relation="intergenic")
+    return transcripts.overlap_transcripts(materialize(lab.sites()), lab["transcripts"])
 
 
 def transcript_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's exon or intron, and its cDNA, coding and protein position, in the transcripts that hold it."""
     lab = Laboratory(spark, data_dir)
-    located = transcripts.sites_in_transcripts(lab.sites(), lab["transcripts"])
+    located = transcripts.locate(lab.sites(), lab["transcripts"])
     return located.select(*PAIR_KEY, "exon", "intron", "cdna_position", "cds_position", "protein_position")
 
 
@@ -47,10 +44,10 @@ def coding_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_consequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each site does to each nearby transcript."""
     lab = Laboratory(spark, data_dir)
-    sites = materialize(lab.sites())
-    changes = transcripts.coding_change(transcripts.locate(transcripts.nearby_transcripts(sites, lab["transcripts"])))
-    predicted = consequences.predict_consequences(changes).select(*PAIR_KEY, "consequence")
-    return transcripts.with_intergenic(predicted, sites, consequence=consequences.INTERGENIC)
+    sites = spread(materialize(lab.sites()), "chr", "pos")
+    inside = consequences.predict_consequences(_coding_changes(lab, sites))
+    outside = consequences.outside_transcripts(sites, lab["transcripts"])
+    return stack(*(rows.select(*PAIR_KEY, "consequence") for rows in (inside, outside)))
 
 
 def hgvs_substitutions(spark: SparkSession, data_dir: str) -> DataFrame:

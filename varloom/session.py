@@ -9,10 +9,13 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A shuffled site fans out to many samples or transcripts, so few bytes can still be much work.
+    # Genomic rows compress extremely well and fan out to samples or transcripts, so few bytes can be much work.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Listing one folder per contig or calling week is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # Bases and flags are ASCII, and loading ICU's case tables takes each executor several seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 

@@ -1,10 +1,10 @@
 """Sorted text files with chosen names and headers, written by the executors.
 
 Spark's own writer can neither name files nor start them with a header. Here lines are range-partitioned, and every
-task formats and compresses its share of each file as a piece in scratch space, so a file that holds most of the data
-is still produced by many tasks. A second stage strings each header and its pieces together byte for byte, which is
-valid for gzip too. Only the pieces of successful task attempts reach that stage, and a file gets its name only when it
-is whole, so lost executors and speculative tasks do no harm.
+task compresses its share of each file as a piece in scratch space, so a file that holds most of the data is still
+produced by many tasks. A second stage strings each header and its pieces together byte for byte, which is valid for
+gzip too. Only the pieces of successful task attempts reach that stage, and a file gets its name only when it is whole,
+so lost executors and speculative tasks do no harm.
 """
 
 import posixpath
@@ -20,54 +20,66 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from varloom.frames import derive, summarize
 from varloom.functions.text import literal
 from varloom.storage import Location, scratch_path, task_filesystem
 
-_GZIP_LEVEL = 4
+_GZIP_LEVEL = 3
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
-_COPY_BUFFER_BYTES = 1 << 20
+_COPY_BUFFER_BYTES = 8 << 20
+
+# A piece is a byte range of the staging file that one task wrote.
+_PIECE = pa.schema(
+    {
+        "file": pa.string(),
+        "piece_no": pa.int32(),
+        "staged_in": pa.string(),
+        "first_byte": pa.int64(),
+        "n_bytes": pa.int64(),
+        "n_lines": pa.int64(),
+    }
+)
 
 
 def write_files(
-    lines: DataFrame,
+    rows: DataFrame,
+    line: str,
     headers: DataFrame,
     folder: str,
     order: list[str],
     compress: bool = False,
     part_suffix: str | None = None,
 ) -> int:
-    """Write one file per row of ``headers`` (``file``, ``header``) and return how many ``lines`` they hold.
+    """Write one file per row of ``headers`` (``file``, ``header``) and return how many ``rows`` they hold.
 
-    ``lines`` has ``file``, ``line`` and the ``order`` columns. ``file`` is relative to ``folder``. With a
-    ``part_suffix`` it names a folder of parts instead; each part starts with the header, and parts are in order by name.
+    ``rows`` has ``file`` and the ``order`` columns, and ``line`` is the SQL expression for a row's text. ``file`` is
+    relative to ``folder``. With a ``part_suffix`` it names a folder of parts instead, which each start with the header
+    and are in order by name.
     """
-    spark = lines.sparkSession
+    spark = rows.sparkSession
     staging = Location(spark, scratch_path(spark, "pieces"))
     staging.make_folder()
     pieces = (
-        lines.repartitionByRange("file", *order)
+        rows.repartitionByRange("file", *order)
         .sortWithinPartitions("file", *order)
-        .selectExpr("file", r"concat(line, '\n') AS line")
-        .mapInArrow(partial(_write_pieces, staging.uri, compress), "file string, piece_no int, piece string, n bigint")
+        .selectExpr("file", rf"concat({line}, '\n') AS line")
+        .mapInArrow(partial(_write_pieces, staging.uri, compress), from_arrow_schema(_PIECE))
     )
     planned = headers.select("file", "header").join(pieces.hint("shuffle_hash"), "file", "left")
     if part_suffix:
-        planned = derive(
-            planned, file=f"concat(file, format_string('/part-%06d', coalesce(piece_no, 0)), {literal(part_suffix)})"
-        )
+        part = f"concat(file, format_string('/part-%06d', coalesce(piece_no, 0)), {literal(part_suffix)})"
+        planned = derive(planned, file=part)
+    # These rows are tiny but stand for whole files, so adaptive execution must not merge their partitions.
     files = summarize(
-        planned,
+        planned.repartition(spark.sparkContext.defaultParallelism, "file"),
         ["file", "header"],
-        pieces="sort_array(collect_list(struct(piece_no, piece)) FILTER (WHERE piece IS NOT NULL)).piece",
-        n="coalesce(sum(n), 0)",
-    )
-    # These rows are tiny but stand for whole files, so adaptive execution must not merge their partitions.
-    assembled = files.repartition(spark.sparkContext.defaultParallelism, "file").mapInArrow(
-        partial(_assemble, staging.uri, Location(spark, folder).uri, compress), "n bigint"
+        pieces="sort_array(collect_list(struct(piece_no, staged_in, first_byte, n_bytes)) FILTER (WHERE n_lines > 0))",
+        n_lines="coalesce(sum(n_lines), 0)",
     )
-    return summarize(assembled, [], n="coalesce(sum(n), 0)").first()["n"]
+    written = files.mapInArrow(partial(_assemble, staging.uri, Location(spark, folder).uri, compress), "n_lines bigint")
+    return summarize(written, [], total="coalesce(sum(n_lines), 0)").first()["total"]
 
 
 def _write_chunks(stream: pa.NativeFile, chunks: Iterable[bytes | pa.Buffer], compress: bool) -> None:
@@ -78,28 +90,31 @@ def _write_chunks(stream: pa.NativeFile, chunks: Iterable[bytes | pa.Buffer], co
         stream.write(compressor.flush())
 
 
-def _runs_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
+def _runs_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.Buffer]]:
+    """Each batch's runs of lines for one file, as that file, the number of lines and their joined text."""
     for batch in batches:
         runs = pc.run_end_encode(batch["file"])
-        ends = runs.run_ends.to_pylist()
-        for file, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-            yield file, batch["line"][start:end]
+        lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
+        texts = (text.as_buffer() for text in pc.binary_join(lines, pa.scalar("", batch["line"].type)))
+        yield from zip(runs.values.to_pylist(), lines.value_lengths().to_pylist(), texts)
 
 
 def _write_pieces(staging_uri: str, compress: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, staging = task_filesystem(staging_uri)
+    task = {"piece_no": TaskContext.get().partitionId(), "staged_in": uuid.uuid4().hex}
+    pieces = []
 
-    def chunks(runs: Iterator[tuple[str, pa.Array]], piece: dict) -> Iterator[pa.Buffer]:
-        for _, lines in runs:
-            piece["n"] += len(lines)
-            yield pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), pa.scalar("", lines.type))[0].as_buffer()
+    def counted_texts(runs: Iterator[tuple[str, int, pa.Buffer]], piece: dict) -> Iterator[pa.Buffer]:
+        for _, n_lines, text in runs:
+            piece["n_lines"] += n_lines
+            yield text
 
-    for file, runs in groupby(_runs_by_file(batches), itemgetter(0)):
-        piece = {"file": file, "piece_no": TaskContext.get().partitionId(), "piece": uuid.uuid4().hex, "n": 0}
-        with filesystem.open_output_stream(f"{staging}/{piece['piece']}", compression=None) as stream:
-            _write_chunks(stream, chunks(runs, piece), compress)
-        schema = pa.schema({"file": pa.string(), "piece_no": pa.int32(), "piece": pa.string(), "n": pa.int64()})
-        yield pa.RecordBatch.from_pylist([piece], schema)
+    with filesystem.open_output_stream(f"{staging}/{task['staged_in']}", buffer_size=_COPY_BUFFER_BYTES) as stream:
+        for file, runs in groupby(_runs_by_file(batches), itemgetter(0)):
+            piece = {**task, "file": file, "first_byte": stream.tell(), "n_lines": 0}
+            _write_chunks(stream, counted_texts(runs, piece), compress)
+            pieces.append({**piece, "n_bytes": stream.tell() - piece["first_byte"]})
+    yield pa.RecordBatch.from_pylist(pieces, _PIECE)
 
 
 def _assemble(
@@ -112,10 +127,11 @@ def _assemble(
             target = f"{folder}/{file['file']}"
             pending = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.pending"
             filesystem.create_dir(posixpath.dirname(target))
-            with filesystem.open_output_stream(pending, compression=None) as stream:
+            with filesystem.open_output_stream(pending) as stream:
                 _write_chunks(stream, [f"{file['header']}\n".encode()], compress)
                 for piece in file["pieces"]:
-                    with staging_filesystem.open_input_stream(f"{staging}/{piece}", compression=None) as source:
-                        shutil.copyfileobj(source, stream, _COPY_BUFFER_BYTES)
+                    with staging_filesystem.open_input_file(f"{staging}/{piece['staged_in']}") as staged:
+                        source = staged.get_stream(piece["first_byte"], piece["n_bytes"])
+                        shutil.copyfileobj(source, stream, min(piece["n_bytes"], _COPY_BUFFER_BYTES))
             filesystem.move(pending, target)
-        yield batch.select(["n"])
+        yield batch.select(["n_lines"])

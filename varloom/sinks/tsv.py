@@ -5,47 +5,51 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from varloom.functions.text import file_name, literal, or_dot
+from varloom.frames import derive, one_row
+from varloom.functions.text import file_name, literal, literal_map, or_dot
 from varloom.schemas import ANNOTATIONS, SAMPLE_QC
 from varloom.sinks.text_files import write_files
 from varloom.sinks.versions import VersionedFolder
 
 QC_REPORT_SUFFIX = ".qc_summary.tsv"
 
-_CSV_OPTIONS = r"""map(
-    'sep', '\t', 'escape', '"', 'emptyValue', '', 'ignoreLeadingWhiteSpace', 'false', 'ignoreTrailingWhiteSpace', 'false'
-)"""
+_CSV_OPTIONS = {
+    "sep": "\t",
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def _line(columns: Iterable[str]) -> str:
-    return f"to_csv(struct({', '.join(columns)}), {_CSV_OPTIONS}) AS line"
+    return f"to_csv(struct({', '.join(columns)}), {literal_map(_CSV_OPTIONS)})"
 
 
 def _header(columns: Iterable[str]) -> str:
-    return literal("\t".join(columns)) + " AS header"
+    return literal("\t".join(columns))
 
 
 def write_tsv(rows: DataFrame, path: str, order_by: list[str]) -> int:
     """Write one sorted file with a header and return its number of rows. Null is an empty cell."""
     folder, name = posixpath.split(path)
-    file = f"{literal(name)} AS file"
-    header = rows.sparkSession.range(1, numPartitions=1).selectExpr(file, _header(rows.columns))
-    return write_files(rows.selectExpr(file, _line(rows.columns), *order_by), header, folder or ".", order_by)
+    header = one_row(rows.sparkSession, file=literal(name), header=_header(rows.columns))
+    return write_files(derive(rows, file=literal(name)), _line(rows.columns), header, folder or ".", order_by)
 
 
 def write_qc_reports(verdicts: DataFrame, folder: str) -> int:
     """Write ``{sample_id}.qc_summary.tsv`` for each row of a table with one row per sample."""
-    file = file_name(f"concat(sample_id, '{QC_REPORT_SUFFIX}')") + " AS file"
-    return write_files(
-        verdicts.selectExpr(file, _line(SAMPLE_QC)), verdicts.selectExpr(file, _header(SAMPLE_QC)), folder, []
-    )
+    reports = derive(verdicts, file=file_name(f"concat(sample_id, '{QC_REPORT_SUFFIX}')"), header=_header(SAMPLE_QC))
+    return write_files(reports, _line(SAMPLE_QC), reports, folder, [])
 
 
 def write_annotation_tsv(annotations: DataFrame, root: str) -> str:
     """Publish the 31 annotation columns as headerless, unquoted text with ``.`` for null; return the folder."""
-    fields = (
-        or_dot(rf"translate({name}, '\t\r\n', '   ')" if kind == "string" else name) for name, kind in ANNOTATIONS.items()
-    )
+
+    def on_one_line(text: str) -> str:
+        return rf"replace(replace(replace({text}, '\t', ' '), '\r', ' '), '\n', ' ')"
+
+    fields = (or_dot(on_one_line(name) if kind == "string" else name) for name, kind in ANNOTATIONS.items())
     with VersionedFolder(annotations.sparkSession, root).publish() as version:
         annotations.selectExpr(rf"concat_ws('\t', {', '.join(fields)})").write.text(version.path)
     return version.path

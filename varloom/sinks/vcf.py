@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from varloom.frames import derive
+from varloom.frames import derive, one_row
 from varloom.functions.contigs import contig_rank
 from varloom.functions.text import literal, literals, or_dot
 from varloom.sinks.text_files import write_files
@@ -61,47 +61,48 @@ def info_field(**values: str) -> str:
 
 
 def write_vcf_files(
-    records: DataFrame, headers: DataFrame, folder: str, tie_breakers: Sequence[str], in_parts: bool
+    records: DataFrame, headers: DataFrame, folder: str, tie_breakers: Sequence[str], in_parts: bool, **texts: str
 ) -> int:
     """Write VCFs in karyotypic and position order and return the number of records.
 
     ``headers`` has ``file``, ``meta_lines`` and ``samples``, which is null for a file without a FORMAT column.
-    ``records`` has ``file``, ``chr``, ``pos``, ``ref`` and ``alt`` and, where there is something to write, ``id``,
-    ``qual``, ``filter``, ``info``, ``format`` and ``cells``.
+    ``records`` has ``file``, ``chr`` and ``pos``. Each of ``SITE_COLUMNS``, and ``format`` and ``cells``, comes from
+    the SQL expression of that name in ``texts``, else from the column of that name, else it is missing.
     """
-    present = set(records.columns)
-    fields = [or_dot(name) if name in present else "'.'" for name in SITE_COLUMNS.values()]
-    fields += [name for name in ("format", "cells") if name in present]
-    order = ["contig_rank", "chr", "pos", *tie_breakers]
-    lines = derive(records, contig_rank=contig_rank("chr"), line=rf"concat_ws('\t', {', '.join(fields)})")
-
+    values = {name: name for name in records.columns} | texts
+    fields = [or_dot(values.get(name, "NULL")) for name in SITE_COLUMNS.values()]
+    fields += [values[name] for name in ("format", "cells") if name in values]
     format_lines = "filter(meta_lines, line -> startswith(line, '##fileformat'))"
     header = rf"""concat_ws('\n',
         coalesce(get({format_lines}, 0), '{FILE_FORMAT_LINE}'),
         array_except(meta_lines, {format_lines}),
         concat_ws('\t', {literals(SITE_COLUMNS)}, array_prepend(samples, 'FORMAT')))"""
     return write_files(
-        lines.select("file", *order, "line"),
+        derive(records, contig_rank=contig_rank("chr")),
+        rf"concat_ws('\t', {', '.join(fields)})",
         derive(headers, header=header),
         folder,
-        order,
+        order=["contig_rank", "chr", "pos", *tie_breakers],
         compress=True,
         part_suffix=".vcf.gz" if in_parts else None,
     )
 
 
-def publish_vcfs(records: DataFrame, headers: DataFrame, root: str, tie_breakers: Sequence[str] = ()) -> Version:
+def publish_vcfs(
+    records: DataFrame, headers: DataFrame, root: str, tie_breakers: Sequence[str] = (), **texts: str
+) -> Version:
     """Publish each VCF of ``write_vcf_files`` as a folder of parts, so that no call set goes through one task."""
     with VersionedFolder(records.sparkSession, root).publish() as version:
-        version.record["rows"] = write_vcf_files(records, headers, version.path, tie_breakers, in_parts=True)
+        version.record["rows"] = write_vcf_files(records, headers, version.path, tie_breakers, in_parts=True, **texts)
     return version
 
 
 def publish_sites_vcf(sites: DataFrame, root: str, name: str, meta_lines: Sequence[str] = ()) -> Version:
     """Publish one VCF without samples."""
-    header = sites.sparkSession.range(1, numPartitions=1).selectExpr(
-        f"{literal(name)} AS file",
-        f"array({literals([FILE_FORMAT_LINE, *meta_lines])}) AS meta_lines",
-        "CAST(NULL AS ARRAY<STRING>) AS samples",
+    header = one_row(
+        sites.sparkSession,
+        file=literal(name),
+        meta_lines=f"array({literals([FILE_FORMAT_LINE, *meta_lines])})",
+        samples="CAST(NULL AS ARRAY<STRING>)",
     )
     return publish_vcfs(derive(sites, file=literal(name)), header, root, ["ref", "alt"])

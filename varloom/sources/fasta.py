@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from varloom.errors import InvalidInputError, MissingInputError
 from varloom.frames import derive, materialize_counting
 from varloom.functions.text import parse_long
-from varloom.sources.files import relative_file_path, scan_text
+from varloom.sources.files import scan_files, scan_text
 from varloom.storage import Location, task_filesystem
 
 TILE_SIZE = 10_000
@@ -31,19 +31,15 @@ _TRAILING_BYTES = 3
 
 def _read_index(spark: SparkSession, location: Location) -> tuple[DataFrame, int]:
     """The index entries beside the ``path`` of their FASTA file, and the total number of bases."""
-    if location.is_file():
-        index_path, name_glob = Location(spark, f"{location.path}.fai").require("FASTA index").path, "*"
-    else:
-        index_path, name_glob = location.path, _FASTA_GLOB
-    listing = spark.read.load(location.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_glob)
-    fasta_files = listing.selectExpr(f"{relative_file_path(location)} AS path", "true AS has_fasta")
+    index_path = f"{location.path}.fai" if location.is_file() else location.path
+    fasta_files = scan_files(spark, location.path, _FASTA_GLOB).selectExpr("path", "true AS has_fasta")
     lines = derive(scan_text(spark, index_path, "*.fai").where("line <> ''"), fields=r"split(line, '\t')")
     entries = lines.selectExpr(
         "left(path, length(path) - length('.fai')) AS path",
         "fields[0] AS chr",
         *(f"{parse_long(f'get(fields, {at})')} AS {name}" for at, name in enumerate(_INDEX_NUMBERS, start=1)),
     )
-    is_readable = "contig_length >= 0 AND first_byte > 0 AND (contig_length = 0 OR line_bytes > line_bases AND line_bases > 0)"
+    is_readable = "first_byte > 0 AND (contig_length = 0 OR contig_length > 0 AND line_bases BETWEEN 1 AND line_bytes)"
     index, found = materialize_counting(
         derive(entries.join(fasta_files, "path", "full"), listings="count(*) OVER (PARTITION BY chr)"),
         bases="sum(contig_length)",

@@ -1,14 +1,17 @@
 """Folder trees as tables: file listings, the bodies of small files and the numbered lines of large ones."""
 
+import io
+import posixpath
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
+from itertools import batched, takewhile
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from varloom.frames import derive, materialize, materialize_counting, stack, summarize
+from varloom.frames import derive, materialize, materialize_counting, one_row, stack, summarize
 from varloom.functions.text import literal, percent_decoded
 from varloom.operators.joins import Lookup
 from varloom.schemas import STORED_FILES, ddl
@@ -35,7 +38,7 @@ def list_files(spark: SparkSession, folder: str, read_suffix: str | None = None)
     uri = Location(spark, folder).require("folder").uri
     cores = spark.sparkContext.defaultParallelism
     levels = []
-    folders, n_folders = spark.range(1).selectExpr("'' AS path"), 1
+    folders, n_folders = one_row(spark, path="''"), 1
     while n_folders:
         listed = folders.repartition(min(n_folders, cores), "path").mapInArrow(
             partial(_list_folders, uri), ddl({**STORED_FILES, "is_folder": "boolean"})
@@ -85,27 +88,47 @@ def body_lines(files: DataFrame) -> DataFrame:
     return lines.selectExpr("path", "line_index + 1L AS line_no", "line")
 
 
-def relative_file_path(scanned: Location) -> str:
-    """The path of a scanned file, starting with the name of the file or folder that was given to the reader."""
-    parent_depth = scanned.uri.split(":", 1)[1].removeprefix("//").count("/")
+def scan_files(spark: SparkSession, path: str, name_glob: str, file_format: str = "binaryFile") -> DataFrame:
+    """Spark's scan of one file, or of those below a folder whose names match, with their ``uri`` and ``path``.
+
+    ``path`` starts with the name of the file or folder that was given.
+    """
+    location = Location(spark, path).require("input")
+    parent_depth = location.uri.split(":", 1)[1].removeprefix("//").count("/")
     parent = f"^[^:]+:(?://[^/]*)?(?:[^/]*/){{{parent_depth}}}"
-    return percent_decoded(f"regexp_replace(_metadata.file_path, '{parent}', '')")
+    name_glob = "*" if location.is_file() else name_glob
+    return derive(
+        spark.read.load(path, file_format, recursiveFileLookup=True, pathGlobFilter=name_glob),
+        uri="_metadata.file_path",
+        split_start="_metadata.file_block_start",
+        path=percent_decoded(f"regexp_replace(_metadata.file_path, '{parent}', '')"),
+    )
 
 
 def scan_text(spark: SparkSession, path: str, name_glob: str) -> DataFrame:
-    """The lines of a plain or gzipped file, or of those below a folder whose names match.
+    """Each ``line`` of plain or gzipped files, with the columns of ``scan_files``."""
+    return scan_files(spark, path, name_glob, "text").withColumnRenamed("value", "line")
+
+
+def scan_headers(spark: SparkSession, path: str, name_glob: str, prefix: str) -> DataFrame:
+    """Each file's ``uri``, ``path`` and ``header``: its header lines that start with ``prefix``.
 
-    Beside ``line`` there are the file's ``uri``, its ``path`` as in ``relative_file_path``, and the ``split_start``
-    of the part of the file that the line was read from.
+    The header ends at the first line that does not start like ``prefix``, and nothing after that is read.
     """
-    location = Location(spark, path).require("input")
-    text = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter=None if location.is_file() else name_glob)
-    return text.selectExpr(
-        "_metadata.file_path AS uri",
-        f"{relative_file_path(location)} AS path",
-        "_metadata.file_block_start AS split_start",
-        "value AS line",
-    )
+    parent_uri = posixpath.dirname(Location(spark, path).uri)
+    read = F.arrow_udf(lambda paths: _read_headers(parent_uri, prefix, paths), "array<string>")
+    return scan_files(spark, path, name_glob).select("uri", "path", read("path").alias("header"))
+
+
+def _read_headers(parent_uri: str, prefix: str, paths: pa.Array) -> pa.Array:
+    filesystem, parent = task_filesystem(parent_uri)
+
+    def read(path: str) -> list[str]:
+        with io.TextIOWrapper(filesystem.open_input_stream(f"{parent}/{path}"), "utf-8", "replace") as text:
+            header = takewhile(lambda line: line[0] in (prefix[0], "\n"), text)
+            return [line.rstrip("\n") for line in header if line.startswith(prefix)]
+
+    return pa.array(map(read, paths.to_pylist()), pa.list_(pa.string()))
 
 
 def read_lines(spark: SparkSession, path: str, name_glob: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.frames import derive, summarize
+from varloom.frames import derive
 from varloom.functions.text import path_segment, percent_decoded, unless_dot
 from varloom.operators.joins import Lookup
 from varloom.schemas import GVCF_RECORDS
 from varloom.sinks.gvcf import GVCF_FORMAT, GVCF_INFO
-from varloom.sources.files import scan_text
+from varloom.sources.files import scan_headers, scan_text
 from varloom.sources.vcf import IS_DATA_LINE, info_value, with_format_places
 
 
@@ -29,16 +29,16 @@ def read_gvcfs(spark: SparkSession, folder: str, name_glob: str = "*.g.{vcf,vcf.
 
     The sample is the one that a file's ``#CHROM`` line names. Values that cannot be read are null.
     """
-    lines = scan_text(spark, folder, name_glob)
-    named = summarize(lines.where("startswith(line, '#CHROM')"), ["uri"], name=r"min(get(split(line, '\t'), 9))")
     files = derive(
-        named,
+        scan_headers(spark, folder, name_glob, "#CHROM"),
         folder=percent_decoded(path_segment("uri", -2)),
         cohort=percent_decoded("folder"),
-        sample_id=_text("name"),
+        sample_column=r"get(split(get(header, 0), '\t'), 9)",
+        sample_id=_text("sample_column"),
     )
+    lines = scan_text(spark, folder, name_glob).where(IS_DATA_LINE)
     records = derive(
-        Lookup(files, ["uri"]).attach(lines.where(IS_DATA_LINE), "cohort", "sample_id"),
+        Lookup(files.select("uri", "cohort", "sample_id"), ["uri"]).attach(lines, "cohort", "sample_id"),
         fields=r"split(line, '\t')",
         format="get(fields, 8)",
         cell="split(get(fields, 9), ':')",

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.frames import derive, summarize
+from varloom.frames import derive
 from varloom.functions.text import path_segment, percent_decoded
 from varloom.operators.joins import Lookup
-from varloom.sources.files import scan_text
+from varloom.sources.files import scan_headers, scan_text
 
+_SAM_GLOB = "*.{sam,sam.gz}"
 _MANDATORY_FIELDS = 11
 
 
@@ -15,30 +16,26 @@ def read_sam(spark: SparkSession, path: str) -> DataFrame:
 
     A file holds one sample: the ``SM`` of its read groups or, failing that, its name without the ending.
     """
-    lines = scan_text(spark, path, "*.{sam,sam.gz}")
-    declared = summarize(
-        lines.where("startswith(line, '@RG')"),
-        ["uri"],
-        declared_sample=r"min(get(regexp_extract_all(line, '\tSM:([^\t]*)'), 0))",
+    declared_sample = r"get(regexp_extract_all(array_join(header, '\t'), '\tSM:([^\t]*)'), 0)"
+    named_sample = percent_decoded(f"regexp_replace({path_segment('uri', -1)}, '[.]sam([.]gz)?$', '')")
+    files = scan_headers(spark, path, _SAM_GLOB, "@RG").selectExpr(
+        "uri", f"coalesce({declared_sample}, {named_sample}) AS sample_id"
     )
+    lines = scan_text(spark, path, _SAM_GLOB).where("line <> '' AND NOT startswith(line, '@')")
     reads = derive(
-        lines.where("line <> '' AND NOT startswith(line, '@')"), fields=rf"split(line, '\t', {_MANDATORY_FIELDS + 1})"
+        Lookup(files, ["uri"]).attach(lines, "sample_id"),
+        fields=rf"split(line, '\t', {_MANDATORY_FIELDS + 1})",
+        edit_distance=rf"get(regexp_extract_all(get(fields, {_MANDATORY_FIELDS}), '(?:^|\t)NM:i:([^\t]*)'), 0)",
     )
-    named_sample = percent_decoded(f"regexp_replace({path_segment('uri', -1)}, '[.]sam([.]gz)?$', '')")
-    edit_distance = rf"get(regexp_extract_all(get(fields, {_MANDATORY_FIELDS}), '(?:^|\t)NM:i:([^\t]*)'), 0)"
-    return (
-        Lookup(declared, ["uri"])
-        .attach(reads, "declared_sample", how="left")
-        .selectExpr(
-            f"coalesce(declared_sample, {named_sample}) AS sample_id",
-            "get(fields, 0) AS qname",
-            "try_cast(get(fields, 1) AS INT) AS flag",
-            "nullif(get(fields, 2), '*') AS chr",
-            "nullif(try_cast(get(fields, 3) AS BIGINT), 0) AS pos",
-            "try_cast(get(fields, 4) AS INT) AS mapq",
-            "nullif(get(fields, 5), '*') AS cigar",
-            "try_cast(get(fields, 8) AS BIGINT) AS tlen",
-            "length(nullif(get(fields, 9), '*')) AS read_length",
-            f"try_cast({edit_distance} AS INT) AS nm",
-        )
+    return reads.selectExpr(
+        "sample_id",
+        "get(fields, 0) AS qname",
+        "try_cast(get(fields, 1) AS INT) AS flag",
+        "nullif(get(fields, 2), '*') AS chr",
+        "nullif(try_cast(get(fields, 3) AS BIGINT), 0) AS pos",
+        "try_cast(get(fields, 4) AS INT) AS mapq",
+        "nullif(get(fields, 5), '*') AS cigar",
+        "try_cast(get(fields, 8) AS BIGINT) AS tlen",
+        "octet_length(nullif(get(fields, 9), '*')) AS read_length",
+        "try_cast(edit_distance AS INT) AS nm",
     )
