@@ -159,7 +159,9 @@ def import_vcfs(spark: SparkSession, vcfs: str, genome: str, store: str) -> None
 
 
 @command
-def rare_tables(spark: SparkSession, data_dir: str, output: str, min_lad: int = MIN_LAD, max_af: float = MAX_AF) -> None:
+def rare_tables(
+    spark: SparkSession, data_dir: str, output: str, min_lad: int = MIN_LAD, max_af: float = MAX_AF
+) -> None:
     """Build the summary, rare and annotated tables, or those of them that are not up to date."""
     tables = RareVariantTables(spark, output, min_lad, max_af)
     tables.refresh(InputTables(spark, data_dir))
@@ -202,7 +204,9 @@ def lookup(spark: SparkSession, store: str, positions: str, output: str | None =
 
 
 @command
-def benchmark(spark: SparkSession, calls: str, genome: str, regions: str, output: str, truth: str | None = None) -> None:
+def benchmark(
+    spark: SparkSession, calls: str, genome: str, regions: str, output: str, truth: str | None = None
+) -> None:
     """Score callers inside BED regions, against the table --truth or else the caller named 'truth'."""
     call_sets = _table(spark, calls, schemas.BENCHMARK_CALLS)
     if truth:

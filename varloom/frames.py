@@ -59,6 +59,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def in_ranges(rows: DataFrame, *keys: str) -> DataFrame:
+    """Range-partition by ``keys``, letting even a mass of rows with equal keys span several partitions.
+
+    Ties are told apart by the partition that they come from, which unlike a random number is the same on a retry.
+    """
+    return derive(rows, _origin="spark_partition_id()").repartitionByRange(*keys, "_origin").drop("_origin")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space, which cuts their lineage and outlives any executor."""
     spark = rows.sparkSession

@@ -35,8 +35,8 @@ def split_text_list(text: str, number: str, alt_index: str) -> str:
     """Comma-separated text cut down to one ALT, where ``number`` is an expression. Absent values become ``.``."""
 
     def cut(kind: str) -> str:
-        places = ", ".join(kept_places(kind, alt_index))
-        return f"WHEN '{kind}' THEN array_join(transform(array({places}), _at -> get(split({text}, ','), _at)), ',', '.')"
+        kept = f"transform(array({', '.join(kept_places(kind, alt_index))}), _at -> get(split({text}, ','), _at))"
+        return f"WHEN '{kind}' THEN array_join({kept}, ',', '.')"
 
     return f"CASE {number} {' '.join(map(cut, 'ARG'))} ELSE {text} END"
 

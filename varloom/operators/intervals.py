@@ -35,7 +35,7 @@ def overlap_join(
     right_span: tuple[str, str],
     width: int = BIN_WIDTH,
 ) -> DataFrame:
-    """Pair rows with equal ``keys`` whose spans share a position. A pair is kept in the bin where its overlap starts."""
+    """Pair rows with equal ``keys`` whose spans share a position. Only the bin where they first meet keeps a pair."""
     overlap_start = f"greatest({left_span[0]}, {right_span[0]})"
     overlap_end = f"least({left_span[1]}, {right_span[1]})"
     return skew_join(

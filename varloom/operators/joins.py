@@ -26,8 +26,8 @@ def skew_join(
     keys as well gives each side a shuffle of its own.
     """
     key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
-    joined = _join(left.selectExpr("*", key_hash), right.selectExpr("*", key_hash), ["_key_hash", *keys], how, condition)
-    return joined.drop("_key_hash")
+    left, right = left.selectExpr("*", key_hash), right.selectExpr("*", key_hash)
+    return _join(left, right, ["_key_hash", *keys], how, condition).drop("_key_hash")
 
 
 def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

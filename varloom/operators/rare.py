@@ -47,7 +47,7 @@ def annotated_rare_variants(rare: DataFrame, annotations: DataFrame) -> DataFram
 
 
 def rare_high_impact_variants(annotations: DataFrame, population_freqs: DataFrame, max_af: float = MAX_AF) -> DataFrame:
-    """The annotated variants that are rare and of high impact, carried or not, with their ``genes`` and ``is_novel``."""
+    """The annotated rare variants of high impact, carried or not, with their ``genes`` and ``is_novel``."""
     high_impact = annotations.withColumnsRenamed(_RENAMED).where(f"{impact_class('consequence')} = 'high_impact'")
     variants = summarize(high_impact, VARIANT_KEY, genes="sort_array(collect_set(gene_symbol))")
     listed = summarize(population_freqs, VARIANT_KEY, is_rare=f"bool_or({is_rare_listing('af_joint', max_af)})")

@@ -108,9 +108,8 @@ def locate(sites: DataFrame, transcripts: DataFrame, width: int = TRANSCRIPT_BIN
     def numbered(count: str) -> str:
         return f"concat(first_exon, '/', {count})"
 
-    pairs = overlap_join(
-        _with_span(sites), gene_models(transcripts), ["chr"], ("span_start", "span_start"), ("start_pos", "end_pos"), width
-    )
+    spans, models = _with_span(sites), gene_models(transcripts)
+    pairs = overlap_join(spans, models, ["chr"], ("span_start", "span_start"), ("start_pos", "end_pos"), width)
     return derive(
         pairs.where(HOLDS_SPAN),
         span_first="IF(is_forward, span_start, -span_end)",

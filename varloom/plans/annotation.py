@@ -50,14 +50,14 @@ class AnnotationStore:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = Table(spark, root, {**ANNOTATIONS, "delivery": "int"}, "chrom", [*ANNOTATION_KEY[1:], "feature"])
+        self._table = Table(spark, root, {**ANNOTATIONS, "delivery": "int"}, ["chrom"], ANNOTATION_KEY[1:])
 
     def load(self, annotations: DataFrame) -> None:
         """Replace the whole store."""
         self._table.replace(derive(annotations, delivery="NULL"))
 
     def merge(self, delivery: DataFrame) -> None:
-        """Replace all rows of each variant in the delivery, rewriting only its contigs. Merging again changes nothing."""
+        """Replace all rows of each variant in the delivery, rewriting only its contigs. Repeating it is harmless."""
         number = len(self._table.loads()) + 1
         delivery = materialize(derive(delivery.select(*ANNOTATIONS), delivery=str(number)))
         variants = delivery.select(*ANNOTATION_KEY).distinct()

@@ -5,7 +5,6 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from varloom.frames import summarize
 from varloom.operators.annotation import AnnotationSources
 from varloom.operators.genome import Genome
 from varloom.operators.joins import Lookup
@@ -70,15 +69,15 @@ class GvcfsToWarehouse:
                 f"{output}/joint/vcf", self._genotype, ("manifest",), ("gvcf_records", "known_variants"), self._use_vqsr
             ),
             "normalized_vcf": Stage(f"{output}/normalized/vcf", self._normalize, ("joint_vcf",), ("genome_tiles",)),
-            "variant_store": Stage(self._store.versions.root, self._import, ("normalized_vcf",)),
+            "variant_store": Stage(self._store.root, self._import, ("normalized_vcf",)),
             "variant_summary": Stage(
-                tables.summary.versions.root,
+                tables.summary.root,
                 lambda: tables.build_summary(self._store.read()),
                 ("variant_store",),
                 setting=tables.min_lad,
             ),
             "rare_variants": Stage(
-                tables.rare.versions.root,
+                tables.rare.root,
                 lambda: tables.build_rare(inputs["population_freqs"]),
                 ("variant_summary",),
                 ("population_freqs",),
@@ -92,15 +91,15 @@ class GvcfsToWarehouse:
                 ("transcripts", "population_freqs", "known_variants"),
             ),
             "annotated": Stage(
-                tables.annotated.versions.root,
+                tables.annotated.root,
                 lambda: tables.build_annotated(Table.open(self._spark, self._done["annotations"].root).read()),
                 ("rare_variants", "annotations"),
             ),
             "clinical": Stage(
-                tables.clinical.versions.root, self._add_clinical, ("annotated",), ("known_variants", "stored_files")
+                tables.clinical.root, self._add_clinical, ("annotated",), ("known_variants", "stored_files")
             ),
             "export": Stage(
-                tables.export.versions.root,
+                tables.export.root,
                 lambda: tables.build_export(self._store.read(), inputs["samples"]),
                 ("clinical", "variant_store"),
                 ("samples",),
@@ -129,7 +128,7 @@ class GvcfsToWarehouse:
 
     def _genotype(self) -> None:
         manifest = read_manifest(self._spark, f"{self._done['manifest'].path}/{_MANIFEST_FILE}")
-        listed = Lookup(summarize(manifest, ["sample_id"], n_files="count(*)"), ["sample_id"])
+        listed = Lookup(manifest.select("sample_id").distinct(), ["sample_id"])
         records = listed.attach(self._inputs["gvcf_records"])
         joint_genotyping(records, self._inputs["known_variants"], f"{self._output}/joint", use_vqsr=self._use_vqsr)
 

@@ -1,5 +1,6 @@
 """Sample intake: loading reads and the genome, QC, and the manifests that joint genotyping starts from."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from varloom.sources.gvcf import read_gvcfs
 from varloom.sources.sam import read_sam
 from varloom.sources.tsv import read_manifest
 
+log = logging.getLogger(__name__)
+
 
 class CohortQc(NamedTuple):
     manifest: DataFrame
@@ -87,12 +90,15 @@ def cohort_manifest(files: DataFrame, prefix: str, output: str, min_samples: int
 
 
 def cohort_qc(reports: DataFrame, gvcf_prefix: str, manifest_output: str, report_output: str) -> CohortQc:
-    """Write all QC reports as one cohort report, and the manifest of the passing ones."""
+    """Write all QC reports as one cohort report and the manifest of the passing ones, and log the cohort's figures."""
     spark = reports.sparkSession
     reports = materialize(reports.select(*SAMPLE_QC))
+    summary, failures = qc.cohort_qc_summary(reports), qc.failure_breakdown(reports)
     together(
         spark,
         lambda: write_tsv(manifests.passing_manifest(reports, gvcf_prefix), manifest_output, ["sample_id"]),
-        lambda: write_tsv(reports, report_output, list(SAMPLE_QC)),
+        lambda: write_tsv(reports, report_output, ["sample_id"]),
+        lambda: log.info("cohort QC: %s", summary.first().asDict()),
+        lambda: log.info("failures by reason: %s", dict(failures.take(len(qc.FAILURE_REASONS)))),
     )
-    return CohortQc(read_manifest(spark, manifest_output), qc.cohort_qc_summary(reports), qc.failure_breakdown(reports))
+    return CohortQc(read_manifest(spark, manifest_output), summary, failures)

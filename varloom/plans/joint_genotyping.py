@@ -32,8 +32,8 @@ _FEATURE_DECIMALS = 6
 
 
 def publish_combined(records: DataFrame, output: str) -> DataFrame:
-    """Publish the combined records, one folder per cohort and sorted by contig and position."""
-    return publish(materialize(combine_gvcfs(records)), output, "cohort", ["chr", "pos", "sample_id"])
+    """Publish the combined records, one folder per cohort and contig, sorted by position."""
+    return publish(materialize(combine_gvcfs(records)), output, ["cohort", "chr"], ["pos", "sample_id"])
 
 
 def recalibrate(
@@ -132,7 +132,7 @@ class ShardedGenotyping:
     def __init__(self, records: DataFrame, output: str, min_qual: float = MIN_SITE_QUAL):
         self._records = records
         self._min_qual = min_qual
-        self.sites = Table(records.sparkSession, f"{output}/sites", SITE_CALLS, "cohort", ["chr", "pos"])
+        self.sites = Table(records.sparkSession, f"{output}/sites", SITE_CALLS, list(self.SHARD), ["pos"])
         self._ledger = Ledger(self.sites, f"{output}/shards", self.SHARD)
         self._shards = materialize(restrict_contigs(records).select(*self.SHARD).distinct())
 

@@ -26,8 +26,8 @@ class RareVariantTables:
             spark, f"{output}/rare_variant_annotated_table", ANNOTATED_VARIANTS, "transcript_id"
         )
         self.clinical = variant_table(spark, f"{output}/clinical_table", CLINICAL_VARIANTS, "transcript_id")
-        clustering = ["gene_symbol", "patient_id", "sample_id", "variant_id"]
-        self.export = Table(spark, f"{output}/warehouse_table", CARRIER_VARIANTS, "call_date", clustering)
+        clustering = ["gene_symbol", "patient_id"]
+        self.export = Table(spark, f"{output}/warehouse_table", CARRIER_VARIANTS, ["call_date"], clustering)
 
     def build_summary(self, genotypes: DataFrame) -> DataFrame:
         return self.summary.replace(variant_summary(genotypes, self.min_lad))
@@ -66,7 +66,7 @@ class RareVariantTables:
         previous = None
         for table, build, source, threshold in wanted:
             made_from = (previous, fingerprints[source], threshold)
-            previous = ensure(self.spark, table.versions.root, lambda: build(inputs[source]), *made_from)
+            previous = ensure(self.spark, table.root, lambda: build(inputs[source]), *made_from)
 
     def row_counts(self) -> DataFrame:
         """The rows of the three tables as written."""

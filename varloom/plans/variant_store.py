@@ -16,19 +16,21 @@ from varloom.sources.vcf import VcfFiles
 def import_genotypes(files: VcfFiles, genome: Genome | None, store: str, other_alt: str = ".") -> DataFrame:
     """Add the calls of cohort VCFs to the table ``calls`` in ``store``, and return that whole table.
 
-    Files whose path has been imported before are skipped. Invalid lines are published as ``rejected``.
+    Files whose content has been imported before are skipped, wherever they lie now. Invalid lines are published as
+    ``rejected``.
     """
     calls = variant_table(files.spark, f"{store}/calls", CALLS, "sample_id")
-    imported = Ledger(calls, f"{store}/files", {"path": "string"})
+    imported = Ledger(calls, f"{store}/files", columns("bigint", "n_lines", "digest"))
+    contents = summarize(files.lines, ["path"], n_lines="count(*)", digest="bit_xor(xxhash64(line_no, line))")
     if calls.loads():
-        new_paths = Lookup(imported.missing(files.lines.select("path").distinct()), ["path"])
-        if new_paths.table.isEmpty():
+        new_files = Lookup(imported.missing(contents), ["path"])
+        if new_files.table.isEmpty():
             return calls.read()
-        files = VcfFiles(new_paths.attach(files.lines))
+        files, contents = VcfFiles(new_files.attach(files.lines)), new_files.table
     problems = files.problems()
     together(
         files.spark,
-        lambda: imported.append(materialize(genotype_rows(files, genome, other_alt)), files.headers.table),
+        lambda: imported.append(materialize(genotype_rows(files, genome, other_alt)), contents),
         lambda: publish(problems, f"{store}/rejected"),
     )
     return calls.read()
@@ -69,7 +71,7 @@ class IncrementalSummary:
         self.table = variant_table(spark, f"{root}/summary", VARIANT_SUMMARY | self._SUMS | history)
 
     def apply(self, genotypes: DataFrame, load_id: str) -> None:
-        """Add a load of calls. A load id that was applied before changes nothing, and one that was cut short resumes."""
+        """Add a load of calls. Applying it again changes nothing, and one that was cut short resumes."""
         if load_id in self.table.loads():
             return
         load = literal(load_id)

@@ -24,7 +24,8 @@ def confident_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def left_align_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normal form of every allele that a caller or the truth set names."""
     lab = Laboratory(spark, data_dir)
-    split = lab["benchmark_calls"].selectExpr("chr", "pos", "upper(ref) AS ref", "explode(split(upper(alt), ',')) AS alt")
+    calls = lab["benchmark_calls"]
+    split = calls.selectExpr("chr", "pos", "upper(ref) AS ref", "explode(split(upper(alt), ',')) AS alt")
     return left_align(split.distinct(), lab.genome())
 
 
@@ -38,7 +39,8 @@ def compare_callsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def caller_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each caller's precision, recall and F1 for SNPs and indels, inside the confident regions."""
     lab = Laboratory(spark, data_dir)
-    return jobs.caller_benchmark(lab["benchmark_calls"], lab.genome(), lab.regions("confident"), lab.output("benchmark"))
+    confident = lab.regions("confident")
+    return jobs.caller_benchmark(lab["benchmark_calls"], lab.genome(), confident, lab.output("benchmark"))
 
 
 def genotype_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,8 @@ def benchmark_by_repeat_context(spark: SparkSession, data_dir: str) -> DataFrame
     """Caller accuracy inside and outside short tandem repeats, where callers tend to struggle."""
     compared, regions = together(spark, lambda: compare_callsets(spark, data_dir), Laboratory(spark, data_dir).regions)
     confident = restrict_to_regions(compared, regions.where("region_set = 'confident'"))
-    return benchmark.accuracy(flag_covered(confident, regions.where("region_set = 'repeats'"), "in_repeat"), ["in_repeat"])
+    placed = flag_covered(confident, regions.where("region_set = 'repeats'"), "in_repeat")
+    return benchmark.accuracy(placed, ["in_repeat"])
 
 
 def haplotype_aware_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ def clinical_annotation(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_export(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """The analysis table of rare variants per carrier. Each of the ``loads`` replaces the one before it."""
     lab = Laboratory(spark, data_dir)
-    variants = materialize(clinical.clinical_annotation(lab.annotated_variants(), lab["known_variants"], lab.gene_links()))
+    annotated = lab.annotated_variants()
+    variants = materialize(clinical.clinical_annotation(annotated, lab["known_variants"], lab.gene_links()))
     tables = _tables(lab)
     for _ in range(loads):
         tables.build_export(lab["genotypes"], lab["samples"], variants)

@@ -16,7 +16,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 
 class Table:
-    """Parquet in a ``VersionedFolder``, with one folder per value of ``partition_by`` and sorted by ``order_by``.
+    """Parquet in a ``VersionedFolder``, with folders by ``partition_by`` and rows sorted by ``order_by``.
 
     Rows are range-partitioned on all those columns, so a large partition is written by many tasks and each file covers
     a narrow range that Parquet statistics can skip. A version's marker lists the folders that make up the table; they
@@ -28,14 +28,15 @@ class Table:
         spark: SparkSession,
         root: str,
         schema: Schema,
-        partition_by: str | None = None,
+        partition_by: Sequence[str] = (),
         order_by: Sequence[str] = (),
     ):
         self.spark = spark
+        self.root = root.rstrip("/")
         self.versions = VersionedFolder(spark, root)
         self.schema = schema
-        self.partition_by = partition_by
-        self._layout = [*filter(None, [partition_by]), *order_by]
+        self.partition_by = list(partition_by)
+        self.order_by = list(order_by)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Table":
@@ -50,9 +51,10 @@ class Table:
         return self._scan(self._recorded("folders"))
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the partitions that ``rows`` fall in."""
-        values = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
-        return self.read_or_empty().where(is_one_of(self.partition_by, values) if values else "false")
+        """The current rows of the top-level partitions, such as contigs, that ``rows`` fall in."""
+        folders, column = self._recorded("folders"), self.partition_by[0]
+        touched = [value for (value,) in rows.select(column).distinct().collect()] if folders else []
+        return self._scan(folders).where(is_one_of(column, touched) if touched else "false")
 
     def loads(self) -> list[str]:
         """The ids of the loads that the table holds."""
@@ -75,7 +77,7 @@ class Table:
                 version.record.update(folders=earlier + self._write(version, rows), loads=[*loads, load_id])
 
     def replace_partitions(self, rows: DataFrame, load_id: str | None = None, reduce: Transform | None = None) -> None:
-        """Replace the partitions that ``rows`` fall in, unless that load is in the table already.
+        """Replace the top-level partitions that ``rows`` fall in, unless that load is in the table already.
 
         ``reduce`` is applied after the rows are laid out. Grouping by the layout columns then needs no second shuffle.
         """
@@ -96,44 +98,41 @@ class Table:
         """Spell out each whole version among ``folders`` as the partition folders in it."""
         spelled_out = [folder for folder in folders if "/" in folder]
         for version in (folder for folder in folders if "/" not in folder):
-            names = Location(self.spark, f"{self.versions.root}/{version}").children()
-            spelled_out += [f"{version}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
+            names = Location(self.spark, f"{self.root}/{version}").children()
+            spelled_out += [f"{version}/{name}" for name in names if name.startswith(f"{self.partition_by[0]}=")]
         return spelled_out
 
     def _write(self, version: Version, rows: DataFrame, reduce: Transform | None = None) -> list[str]:
-        if self._layout:
-            rows = rows.repartitionByRange(*self._layout)
-        if reduce:
-            rows = reduce(rows)
-        written = Observation()
+        layout = [*self.partition_by, *self.order_by]
         rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()))
+        if layout:
+            rows = reduce(rows.repartitionByRange(*layout)) if reduce else in_ranges(rows, *layout)
+        written = Observation()
         rows = rows.observe(written, *named(rows="count(*)"))
-        if self._layout:
-            rows = rows.sortWithinPartitions(*self._layout)
-        rows.write.parquet(version.path, partitionBy=self.partition_by)
-        order_by = [name for name in self._layout if name != self.partition_by]
-        definition = {"schema": self.schema, "partition_by": self.partition_by, "order_by": order_by}
+        if layout:
+            rows = rows.sortWithinPartitions(*layout)
+        rows.write.partitionBy(*self.partition_by).parquet(version.path)
+        definition = {"schema": self.schema, "partition_by": self.partition_by, "order_by": self.order_by}
         version.record.update(rows=written.get["rows"], definition=definition)
         return [version.name] if version.record["rows"] else []
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return empty(self.spark, self.schema)
-        root = self.versions.root
-        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", root)
-        rows = reader.parquet(*(f"{root}/{folder}" for folder in folders))
-        if self.schema.get(self.partition_by) == "string":
-            # A folder name cannot tell empty text from null, and contigs are never null.
-            rows = derive(rows, **{self.partition_by: f"coalesce({self.partition_by}, '')"})
-        return rows.selectExpr(*(f"`{name}`" for name in self.schema))
+        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.root)
+        # A folder name cannot tell empty text from null, and contigs and cohorts are never null.
+        never_null = {name for name in self.partition_by if self.schema[name] == "string"}
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).selectExpr(
+            *(f"coalesce({name}, '') AS {name}" if name in never_null else f"`{name}`" for name in self.schema)
+        )
 
 
 def variant_table(spark: SparkSession, root: str, schema: Schema, *tie_breakers: str) -> Table:
-    """A table partitioned by contig and sorted by position. ``tie_breakers`` spread the rows of a hot variant."""
-    return Table(spark, root, schema, "chr", [*VARIANT_KEY[1:], *tie_breakers])
+    """A table partitioned by contig and sorted by position, then by alleles and ``tie_breakers``."""
+    return Table(spark, root, schema, ["chr"], [*VARIANT_KEY[1:], *tie_breakers])
 
 
-def publish(rows: DataFrame, root: str, partition_by: str | None = None, order_by: Sequence[str] = ()) -> DataFrame:
+def publish(rows: DataFrame, root: str, partition_by: Sequence[str] = (), order_by: Sequence[str] = ()) -> DataFrame:
     """Publish a result as a table with the schema that it has, and return it as written."""
     return Table(rows.sparkSession, root, dict(rows.dtypes), partition_by, order_by).replace(rows)
 

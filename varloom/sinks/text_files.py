@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from varloom.frames import derive, summarize
+from varloom.frames import derive, in_ranges, summarize
 from varloom.functions.text import literal
 from varloom.storage import Location, scratch_path, task_filesystem
 
@@ -62,7 +62,7 @@ def write_files(
     staging = Location(spark, scratch_path(spark, "pieces"))
     staging.make_folder()
     pieces = (
-        rows.repartitionByRange("file", *order)
+        in_ranges(rows, "file", *order)
         .sortWithinPartitions("file", *order)
         .selectExpr("file", rf"concat({line}, '\n') AS line")
         .mapInArrow(partial(_write_pieces, staging.uri, compress), from_arrow_schema(_PIECE))

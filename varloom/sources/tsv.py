@@ -36,8 +36,3 @@ def read_annotation_tsv(spark: SparkSession, folder: str, view: str | None = Non
 def parse_gene_links(lines: DataFrame) -> DataFrame:
     """Lines of gene symbol, phenotype and inheritance. Comments are skipped; empty and absent fields are null."""
     return _typed_fields(lines.where("NOT startswith(line, '#')"), GENE_LINKS, "''")
-
-
-def read_gene_links(spark: SparkSession, path: str) -> DataFrame:
-    """``parse_gene_links`` for one file or for those below a folder."""
-    return parse_gene_links(scan_text(spark, path, "*"))

@@ -77,8 +77,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path that nothing has used yet, in this application's part of ``spark.checkpoint.dir``."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark).rstrip('/')}/varloom-{application}/{name}-{uuid.uuid4().hex[:12]}"
+    shared = _shared_folder(spark).rstrip("/")
+    return f"{shared}/varloom-{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def task_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:
