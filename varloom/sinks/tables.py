@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from varloom.errors import OutputCheckError
-from varloom.frames import derive, empty, named
+from varloom.frames import derive, empty, in_ranges, named
 from varloom.functions.text import is_one_of, literal
 from varloom.schemas import VARIANT_KEY, Schema, ddl
 from varloom.sinks.versions import Version, VersionedFolder
