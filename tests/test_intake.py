@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import data_dir, frame, run_sql, text_lines, values
 from varloom.errors import InvalidInputError, MissingInputError
-from varloom.operators import depth, qc, reads
+from varloom.operators import depth, qc
 from varloom.operators.variants import with_tstv_ratio
 from varloom.plans import intake
 from varloom.queries.intake import approx_insert_size_quantiles

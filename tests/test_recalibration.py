@@ -4,7 +4,6 @@ from collections import defaultdict
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from tests.support import data_dir, run_sql, values
 from varloom.frames import materialize

@@ -19,7 +19,7 @@ def is_placeholder(alt: str) -> str:
 
 def is_bases(allele: str) -> str:
     """Whether the allele is spelled out in upper-case bases, unlike ``*`` or ``<DEL>``."""
-    return matches(allele, "[ACGTN]+")
+    return f"({is_one_of(allele, 'ACGT')} OR {matches(allele, '[ACGTN]+')})"
 
 
 def reverse_complement(bases: str) -> str:

@@ -61,4 +61,5 @@ def split_genotype(gt: str, alt_index: str, other_alt: str = ".") -> str:
 
 def allele_copies(gt: str, alt_index: str) -> str:
     """How often the genotype names that allele; 0 for a null genotype."""
-    return f"size(filter(split(coalesce({gt}, ''), '[/|]'), _allele -> _allele = CAST({alt_index} AS STRING)))"
+    alleles = f"split(replace(coalesce({gt}, ''), '|', '/'), '/')"
+    return f"(size({alleles}) - size(array_remove({alleles}, CAST({alt_index} AS STRING))))"

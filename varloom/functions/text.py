@@ -80,8 +80,15 @@ def parse_int_list(text: str) -> str:
 
 def fixed_point(number: str, decimals: int) -> str:
     """The number rounded half up and written with exactly that many decimals; null unless it is finite."""
-    written = f"format_string('%.{decimals}f', round({number}, {decimals}))"
-    return f"IF({finite(number)} IS NULL, NULL, {written})"
+    scale = 10**decimals
+    scaled = f"{number} * {scale}D"
+    units = f"BIGINT(rint({scaled}))"
+    # Decimal formatting is slow. Away from ties, and for moderate sizes, whole-number arithmetic gives the same text.
+    return f"""CASE
+        WHEN {scaled} BETWEEN 0 AND 1e12 AND abs({scaled} - rint({scaled})) < 0.49
+            THEN concat({units} DIV {scale}, '.', lpad(STRING({units} % {scale}), {decimals}, '0'))
+        WHEN {finite(number)} IS NOT NULL THEN format_string('%.{decimals}f', round({number}, {decimals}))
+    END"""
 
 
 def path_segment(path: str, number: int) -> str:

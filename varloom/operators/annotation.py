@@ -96,17 +96,17 @@ def annotation_summary(annotations: DataFrame) -> DataFrame:
         WHEN length(ref) = 1 THEN 'SNV'
         ELSE 'substitution'
     END"""
-    labels = f"""concat(
+    row_labels = f"""concat(
         transform(IF(size(terms) > 0, terms, array('none')), term -> {label("consequence", "term")}),
-        array({label("variant_class", variant_class)}, {label("biotype", "coalesce(biotype, 'none')")},
-            {label("contig", "chrom")}, {label("total", "'all'")}))"""
+        array({label("biotype", "coalesce(biotype, 'none')")}, {label("total", "'all'")}))"""
     with_terms = derive(annotations, terms="array_distinct(array_remove(split(consequence, '&'), ''))")
-    return summarize(
-        with_terms.selectExpr(*ANNOTATION_KEY, f"inline({labels})"),
-        ["dimension", "label"],
-        n_rows="count(*)",
-        n_variants=f"count(DISTINCT {', '.join(ANNOTATION_KEY)})",
-    )
+    labelled = with_terms.selectExpr(*ANNOTATION_KEY, f"inline({row_labels})")
+    per_variant = summarize(labelled, [*ANNOTATION_KEY, "dimension", "label"], n="count(*)")
+    # Class and contig are the same in all rows of a variant, so they are added to its one row in the total.
+    all_labels = f"""IF(dimension <> 'total', array(struct(dimension, label)),
+        array(struct(dimension, label), {label("variant_class", variant_class)}, {label("contig", "chrom")}))"""
+    relabelled = per_variant.selectExpr("n", f"inline({all_labels})")
+    return summarize(relabelled, ["dimension", "label"], n_rows="sum(n)", n_variants="count(*)")
 
 
 def at_positions(annotations: DataFrame, positions: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from varloom.frames import derive, summarize
+from varloom.frames import derive, derive_once, summarize
 from varloom.functions.alleles import VARIANT_TYPE
 from varloom.functions.genotypes import allele_copies
 from varloom.operators.decompose import split_alts
@@ -20,7 +20,7 @@ TRUTH = "truth"
 def carried_alleles(calls: DataFrame, genome: Genome) -> DataFrame:
     """The left-aligned ALTs that each call's genotype holds, with their ``copies``. Repeats are still there."""
     split = split_alts(derive(calls, ref="upper(ref)", alts="split(upper(alt), ',')").drop("alt"))
-    carried = derive(split, copies=allele_copies("gt", "alt_index")).where("copies > 0")
+    carried = derive_once(split, copies=allele_copies("gt", "alt_index")).where("copies > 0")
     return normalize_alleles(carried, genome).select("caller", "sample_id", *VARIANT_KEY, "copies")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from varloom.frames import derive, summarize
+from varloom.functions.alleles import VARIANT_ID
 from varloom.operators.joins import skew_join
 from varloom.operators.summary import MIN_LAD, carrier_calls
 from varloom.schemas import CARRIER_VARIANTS, CLINICAL_VARIANTS, VARIANT_KEY
@@ -46,10 +47,10 @@ def damaging_carriers(annotated: DataFrame, genotypes: DataFrame, min_lad: int =
     """One row per gene, rare variant of high or moderate impact in that gene, and carrier."""
     damaging = summarize(
         annotated.where("consequence_impact IN ('high_impact', 'moderate_impact') AND gene_symbol IS NOT NULL"),
-        [*VARIANT_KEY, "variant_id", "gene_symbol"],
+        [*VARIANT_KEY, "gene_symbol"],
         is_high_impact="bool_or(consequence_impact = 'high_impact')",
     )
-    return _carriers_of(damaging, genotypes, min_lad)
+    return derive(_carriers_of(damaging, genotypes, min_lad), variant_id=VARIANT_ID)
 
 
 def gene_burden(carriers: DataFrame, samples: DataFrame) -> DataFrame:

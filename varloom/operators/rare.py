@@ -40,19 +40,34 @@ def rare_variants(summary: DataFrame, population_freqs: DataFrame, max_af: float
     return flagged.selectExpr(*RARE_VARIANTS)
 
 
+def only_rare(variants: DataFrame, population_freqs: DataFrame, max_af: float = MAX_AF) -> DataFrame:
+    """The rows whose variant ``rare_variants`` would keep, each just once and with only ``is_novel`` added."""
+    listed = summarize(population_freqs, VARIANT_KEY, is_rare=f"bool_or({is_rare_listing('af_joint', max_af)})")
+    rare = skew_join(variants, listed, VARIANT_KEY, "left").where("is_rare IS NOT FALSE")
+    return derive(rare, is_novel="is_rare IS NULL").drop("is_rare")
+
+
+def classed_annotations(annotations: DataFrame) -> DataFrame:
+    """The annotations under the column names of the annotated table, with their ``consequence_impact``."""
+    return derive(annotations.withColumnsRenamed(_RENAMED), consequence_impact=impact_class("consequence"))
+
+
+def attach_annotations(variants: DataFrame, annotations: DataFrame) -> DataFrame:
+    """One row per variant and annotated transcript, classed by impact. Unannotated variants stay, as modifiers."""
+    joined = left_join_many(variants, classed_annotations(annotations), VARIANT_KEY)
+    return derive(joined, consequence_impact="coalesce(consequence_impact, 'modifier')")
+
+
 def annotated_rare_variants(rare: DataFrame, annotations: DataFrame) -> DataFrame:
-    """One row per rare variant and annotated transcript, classed by impact. Unannotated variants stay."""
-    joined = left_join_many(rare, annotations.withColumnsRenamed(_RENAMED), VARIANT_KEY)
-    return derive(joined, consequence_impact=impact_class("consequence")).selectExpr(*ANNOTATED_VARIANTS)
+    """The annotated table: ``attach_annotations`` for the rows of ``rare_variants``."""
+    return attach_annotations(rare, annotations).selectExpr(*ANNOTATED_VARIANTS)
 
 
 def rare_high_impact_variants(annotations: DataFrame, population_freqs: DataFrame, max_af: float = MAX_AF) -> DataFrame:
     """The annotated rare variants of high impact, carried or not, with their ``genes`` and ``is_novel``."""
-    high_impact = annotations.withColumnsRenamed(_RENAMED).where(f"{impact_class('consequence')} = 'high_impact'")
+    high_impact = classed_annotations(annotations).where("consequence_impact = 'high_impact'")
     variants = summarize(high_impact, VARIANT_KEY, genes="sort_array(collect_set(gene_symbol))")
-    listed = summarize(population_freqs, VARIANT_KEY, is_rare=f"bool_or({is_rare_listing('af_joint', max_af)})")
-    rare = variants.join(listed, VARIANT_KEY, "left").where("is_rare IS NOT FALSE")
-    return rare.selectExpr(*VARIANT_KEY, "genes", "is_rare IS NULL AS is_novel")
+    return only_rare(variants, population_freqs, max_af)
 
 
 def sites_at_rare_positions(sites: DataFrame, rare: DataFrame) -> DataFrame:

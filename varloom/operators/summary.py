@@ -28,9 +28,9 @@ def is_reliable(min_lad: int = MIN_LAD) -> str:
     return f"(filter = 'PASS' AND lad >= {min_lad})"
 
 
-def sample_tallies(genotypes: DataFrame, min_lad: int = MIN_LAD, by: Sequence[str] = ()) -> DataFrame:
-    """``TALLIES`` of the reliable calls per variant and sample, which spreads a variant typed in every sample."""
-    return summarize(genotypes.where(is_reliable(min_lad)), [*VARIANT_KEY, *by, "sample_id"], **TALLIES)
+def sample_tallies(genotypes: DataFrame, min_lad: int = MIN_LAD) -> DataFrame:
+    """``TALLIES`` of the reliable calls per variant and sample."""
+    return summarize(genotypes.where(is_reliable(min_lad)), [*VARIANT_KEY, "sample_id"], **TALLIES)
 
 
 def finish_summary(totals: DataFrame, *kept_columns: str) -> DataFrame:
@@ -48,9 +48,11 @@ def variant_summary(genotypes: DataFrame, min_lad: int = MIN_LAD, by: Sequence[s
     """One row per variant with a reliable call: genotype counts, mean depths and the cohort allele frequency.
 
     Samples count once but repeated calls count each time, so ``cohort_af`` can exceed 1. ``by`` splits the cohort.
+    Spark counts distinct samples by first grouping on them, which spreads a variant that is typed in every sample.
     """
-    tallies = sample_tallies(genotypes, min_lad, by)
-    return finish_summary(summarize(tallies, [*VARIANT_KEY, *by], total_samples="count(*)", **SUMMED_TALLIES), *by)
+    reliable = genotypes.where(is_reliable(min_lad))
+    totals = summarize(reliable, [*VARIANT_KEY, *by], total_samples="count(DISTINCT sample_id)", **TALLIES)
+    return finish_summary(totals, *by)
 
 
 def carrier_calls(genotypes: DataFrame, min_lad: int = MIN_LAD) -> DataFrame:

@@ -24,16 +24,17 @@ def annotated_vcf(annotations: DataFrame, output: str, assembly: str | None = No
 def annotate_sites(sites: DataFrame, sources: annotation.AnnotationSources, output: str) -> DataFrame:
     """Annotate distinct sites and return the 31-column table.
 
-    Publishes it as ``vcf`` and as ``tsv``, its ``summary``, and last of all the ``table`` itself.
+    Publishes it as ``table``, as ``vcf`` and as ``tsv``, and its ``summary``.
     """
-    annotations = materialize(annotation.annotate_sites(spread(materialize(sites), "chr", "pos"), sources))
+    stored_sites = spread(materialize(sites), "chr", "pos")
+    annotations = publish(annotation.annotate_sites(stored_sites, sources), f"{output}/table")
     together(
         sites.sparkSession,
         lambda: annotated_vcf(annotations, f"{output}/vcf", sources.assembly),
         lambda: write_annotation_tsv(annotations, f"{output}/tsv"),
         lambda: publish(annotation.annotation_summary(annotations), f"{output}/summary"),
     )
-    return publish(annotations, f"{output}/table")
+    return annotations
 
 
 def flatten_annotated_vcfs(files: VcfFiles, output: str) -> DataFrame:

@@ -67,23 +67,28 @@ class IncrementalSummary:
         self._min_lad = min_lad
         member = {**VARIANT, **columns("string", "sample_id", "load_id"), "is_first": "boolean"}
         self._members = Table(spark, f"{root}/members", member | columns("bigint", *summary.TALLIES))
-        history = columns("string", "first_load", "last_load")
+        history = columns("int", "first_load", "last_load")
         self.table = variant_table(spark, f"{root}/summary", VARIANT_SUMMARY | self._SUMS | history)
 
     def apply(self, genotypes: DataFrame, load_id: str) -> None:
         """Add a load of calls. Applying it again changes nothing, and one that was cut short resumes."""
-        if load_id in self.table.loads():
+        applied = self.table.loads()
+        if load_id in applied:
             return
-        load = literal(load_id)
-        self._members.append(derive(self._new_members(genotypes), load_id=load), load_id)
-        added = self._members.read().where(f"load_id = {load}")
+        self._members.append(derive(self._new_members(genotypes), load_id=literal(load_id)), load_id)
+        added = derive(
+            self._members.read().where(f"load_id = {literal(load_id)}"),
+            total_samples="IF(is_first, 1L, 0L)",
+            first_load=str(len(applied)),
+            last_load=str(len(applied)),
+        )
         totals = summarize(
-            stack(self.table.read_partitions_of(added), derive(added, total_samples="IF(is_first, 1L, 0L)")),
+            stack(self.table.read_partitions_of(added), added),
             VARIANT_KEY,
             total_samples="sum(total_samples)",
             **summary.SUMMED_TALLIES,
-            first_load=f"coalesce(max(first_load), {load})",
-            last_load="coalesce(max(load_id), max(last_load))",
+            first_load="min(first_load)",
+            last_load="max(last_load)",
         )
         self.table.replace_partitions(summary.finish_summary(totals, *self._SUMS, "first_load", "last_load"), load_id)
 
@@ -103,6 +108,6 @@ class IncrementalSummary:
 
     def with_last_change(self) -> DataFrame:
         """The summary with ``change``: whether the last load inserted each variant, updated it or left it unchanged."""
-        rows, last = self.table.read(), literal(self.table.loads()[-1])
+        last = len(self.table.loads()) - 1
         change = f"CASE {last} WHEN first_load THEN 'inserted' WHEN last_load THEN 'updated' ELSE 'unchanged' END"
-        return rows.selectExpr(*VARIANT_SUMMARY, f"{change} AS change")
+        return self.table.read().selectExpr(*VARIANT_SUMMARY, f"{change} AS change")

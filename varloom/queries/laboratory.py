@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from varloom.frames import materialize
 from varloom.operators.annotation import sites_only
 from varloom.operators.genome import Genome
-from varloom.operators.rare import annotated_rare_variants, rare_variants
+from varloom.operators.rare import only_rare
 from varloom.operators.summary import variant_summary
+from varloom.schemas import VARIANT_KEY
 from varloom.sources import tables
 from varloom.sources.files import body_lines
 from varloom.sources.qc_reports import parse_qc_reports
@@ -46,12 +47,9 @@ class Laboratory(tables.InputTables):
         """The distinct variants of the variant store."""
         return sites_only(self["genotypes"])
 
-    def summary(self) -> DataFrame:
-        """The variant summary, stored so that the variant store is aggregated only once."""
-        return materialize(variant_summary(self["genotypes"]))
+    def counted_variants(self) -> DataFrame:
+        """The summary's variants with their ``allele_count``. Without ``total_samples`` this takes a small shuffle."""
+        return materialize(variant_summary(self["genotypes"]).select("variant_id", *VARIANT_KEY, "allele_count"))
 
-    def rare_variants(self, summary: DataFrame | None = None) -> DataFrame:
-        return rare_variants(self.summary() if summary is None else summary, self["population_freqs"])
-
-    def annotated_variants(self, summary: DataFrame | None = None) -> DataFrame:
-        return annotated_rare_variants(self.rare_variants(summary), self["annotations"])
+    def rare_among(self, variants: DataFrame) -> DataFrame:
+        return only_rare(variants, self["population_freqs"])

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from varloom.frames import materialize, together
 from varloom.operators import clinical, rare
 from varloom.operators.normalization import normalized_sites
+from varloom.operators.summary import variant_summary
 from varloom.plans import rare_variants as jobs
 from varloom.plans.end_to_end import GvcfsToWarehouse
 from varloom.queries.laboratory import Laboratory
@@ -33,6 +34,20 @@ def _tables(lab: Laboratory) -> jobs.RareVariantTables:
     return jobs.RareVariantTables(lab.spark, lab.output("tables"))
 
 
+def _annotated_table(lab: Laboratory) -> DataFrame:
+    """The rows of the annotated table, without publishing it and the tables before it."""
+    summary = materialize(variant_summary(lab["genotypes"]))
+    return rare.annotated_rare_variants(rare.rare_variants(summary, lab["population_freqs"]), lab["annotations"])
+
+
+def _rare_effects(lab: Laboratory, variants: DataFrame) -> DataFrame:
+    return rare.attach_annotations(lab.rare_among(variants), lab["annotations"])
+
+
+def _damaging_carriers(lab: Laboratory) -> DataFrame:
+    return clinical.damaging_carriers(lab.rare_among(rare.classed_annotations(lab["annotations"])), lab["genotypes"])
+
+
 def rare_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summarized variants that the population catalogue lacks or lists below 1%."""
     lab = Laboratory(spark, data_dir)
@@ -61,13 +76,13 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def clinical_annotation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annotated rare variants with their clinical assertions and their genes' phenotypes."""
     lab = Laboratory(spark, data_dir)
-    return _tables(lab).build_clinical(lab["known_variants"], lab.gene_links(), materialize(lab.annotated_variants()))
+    return _tables(lab).build_clinical(lab["known_variants"], lab.gene_links(), materialize(_annotated_table(lab)))
 
 
 def warehouse_export(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """The analysis table of rare variants per carrier. Each of the ``loads`` replaces the one before it."""
     lab = Laboratory(spark, data_dir)
-    annotated = lab.annotated_variants()
+    annotated = _annotated_table(lab)
     variants = materialize(clinical.clinical_annotation(annotated, lab["known_variants"], lab.gene_links()))
     tables = _tables(lab)
     for _ in range(loads):
@@ -78,45 +93,46 @@ def warehouse_export(spark: SparkSession, data_dir: str, loads: int = 2) -> Data
 def rare_sites_vcf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalized cohort sites at the positions of rare variants: all that has to be annotated."""
     lab = Laboratory(spark, data_dir)
-    sites, rare_rows = together(spark, lambda: normalized_sites(lab.joint_vcfs(), lab.genome()), lab.rare_variants)
-    return jobs.rare_sites_vcf(sites, rare_rows, lab.output("rare_sites"))
+    sites, variants = together(spark, lambda: normalized_sites(lab.joint_vcfs(), lab.genome()), lab.counted_variants)
+    return jobs.rare_sites_vcf(sites, lab.rare_among(variants), lab.output("rare_sites"))
 
 
 def unannotated_rare_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rare variants that the annotation table still lacks."""
     lab = Laboratory(spark, data_dir)
-    return jobs.unannotated_sites_vcf(lab.rare_variants(), lab["annotations"], lab.output("unannotated"))
+    rare_rows = lab.rare_among(lab.counted_variants())
+    return jobs.unannotated_sites_vcf(rare_rows, lab["annotations"], lab.output("unannotated"))
 
 
 def pick_highest_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rare variant once, with the transcript that it affects most."""
-    return rare.pick_highest_impact(Laboratory(spark, data_dir).annotated_variants())
+    lab = Laboratory(spark, data_dir)
+    return rare.pick_highest_impact(_rare_effects(lab, lab.counted_variants()))
 
 
 def pick_canonical_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rare variant once, with a canonical transcript where it has one."""
     lab = Laboratory(spark, data_dir)
-    return rare.pick_canonical_transcript(lab.annotated_variants(), lab["transcripts"])
+    return rare.pick_canonical_transcript(_rare_effects(lab, lab.counted_variants()), lab["transcripts"])
 
 
 def rare_variant_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the cohort's variants are rare, novel and of high impact."""
     lab = Laboratory(spark, data_dir)
-    summary = lab.summary()
-    return rare.rare_variant_yield(summary, lab.annotated_variants(summary))
+    variants = lab.counted_variants()
+    return rare.rare_variant_yield(variants, _rare_effects(lab, variants))
 
 
 def gene_rare_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     """The damaging rare variants of each gene, and how many people carry them."""
     lab = Laboratory(spark, data_dir)
-    return clinical.gene_burden(clinical.damaging_carriers(lab.annotated_variants(), lab["genotypes"]), lab["samples"])
+    return clinical.gene_burden(_damaging_carriers(lab), lab["samples"])
 
 
 def recessive_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples in which damaging rare variants may hit both copies of a gene."""
     lab = Laboratory(spark, data_dir)
-    carriers = clinical.damaging_carriers(lab.annotated_variants(), lab["genotypes"])
-    return clinical.recessive_candidates(carriers, lab.gene_links())
+    return clinical.recessive_candidates(_damaging_carriers(lab), lab.gene_links())
 
 
 def gvcfs_to_warehouse(spark: SparkSession, data_dir: str, use_vqsr: bool = False) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from varloom.frames import derive, in_ranges, summarize
 from varloom.functions.text import literal
-from varloom.storage import Location, scratch_path, task_filesystem
+from varloom.storage import Location, task_filesystem, temporary_folder
 
 _GZIP_LEVEL = 3
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
@@ -59,27 +59,28 @@ def write_files(
     and are in order by name.
     """
     spark = rows.sparkSession
-    staging = Location(spark, scratch_path(spark, "pieces"))
-    staging.make_folder()
-    pieces = (
-        in_ranges(rows, "file", *order)
-        .sortWithinPartitions("file", *order)
-        .selectExpr("file", rf"concat({line}, '\n') AS line")
-        .mapInArrow(partial(_write_pieces, staging.uri, compress), from_arrow_schema(_PIECE))
-    )
+    in_order = in_ranges(rows, "file", *order).sortWithinPartitions("file", *order)
+    lines = in_order.selectExpr("file", rf"concat({line}, '\n') AS line")
+    with temporary_folder(spark, "pieces") as staging:
+        pieces = lines.mapInArrow(partial(_write_pieces, staging.uri, compress), from_arrow_schema(_PIECE))
+        assemble = partial(_assemble, staging.uri, Location(spark, folder).uri, compress)
+        written = _plan_files(headers, pieces, part_suffix).mapInArrow(assemble, "n_lines bigint")
+        return summarize(written, [], total="coalesce(sum(n_lines), 0)").first()["total"]
+
+
+def _plan_files(headers: DataFrame, pieces: DataFrame, part_suffix: str | None) -> DataFrame:
+    """One row per file to assemble, with its ``header`` and its ``pieces`` in order."""
     planned = headers.select("file", "header").join(pieces.hint("shuffle_hash"), "file", "left")
     if part_suffix:
         part = f"concat(file, format_string('/part-%06d', coalesce(piece_no, 0)), {literal(part_suffix)})"
         planned = derive(planned, file=part)
     # These rows are tiny but stand for whole files, so adaptive execution must not merge their partitions.
-    files = summarize(
-        planned.repartition(spark.sparkContext.defaultParallelism, "file"),
+    return summarize(
+        planned.repartition(headers.sparkSession.sparkContext.defaultParallelism, "file"),
         ["file", "header"],
         pieces="sort_array(collect_list(struct(piece_no, staged_in, first_byte, n_bytes)) FILTER (WHERE n_lines > 0))",
         n_lines="coalesce(sum(n_lines), 0)",
     )
-    written = files.mapInArrow(partial(_assemble, staging.uri, Location(spark, folder).uri, compress), "n_lines bigint")
-    return summarize(written, [], total="coalesce(sum(n_lines), 0)").first()["total"]
 
 
 def _write_chunks(stream: pa.NativeFile, chunks: Iterable[bytes | pa.Buffer], compress: bool) -> None:

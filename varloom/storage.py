@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -15,17 +17,16 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._spark = spark
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self.filesystem = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
     def uri(self) -> str:
         """The absolute URI, which means the same on every machine."""
-        return self._fs.makeQualified(self._hadoop_path).toUri().toASCIIString()
+        return self.filesystem.makeQualified(self.hadoop_path).toUri().toASCIIString()
 
     def exists(self) -> bool:
-        return self._fs.exists(self._hadoop_path)
+        return self.filesystem.exists(self.hadoop_path)
 
     def require(self, what: str) -> "Location":
         """Return this location, or fail with a message that names ``what`` was expected there."""
@@ -34,19 +35,16 @@ class Location:
         return self
 
     def is_file(self) -> bool:
-        return self._fs.getFileStatus(self._hadoop_path).isFile()
+        return self.filesystem.getFileStatus(self.hadoop_path).isFile()
 
     def children(self) -> list[str]:
         """The sorted names directly inside this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
-
-    def make_folder(self) -> None:
-        self._fs.mkdirs(self._hadoop_path)
+        return sorted(status.getPath().getName() for status in self.filesystem.listStatus(self.hadoop_path))
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._hadoop_path)
+        stream = self.filesystem.open(self.hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -54,13 +52,13 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        pending = self._hadoop_path.suffix(f".{uuid.uuid4().hex}.pending")
-        stream = self._fs.create(pending, False)
+        pending = self.hadoop_path.suffix(f".{uuid.uuid4().hex}.pending")
+        stream = self.filesystem.create(pending, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(pending, self._hadoop_path):
+        if self.exists() or not self.filesystem.rename(pending, self.hadoop_path):
             raise FileExistsError(self.path)
 
 
@@ -81,6 +79,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared}/varloom-{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, name: str) -> Iterator[Location]:
+    """Make a new folder in scratch space, and remove it again when the block ends."""
+    folder = Location(spark, scratch_path(spark, name))
+    folder.filesystem.mkdirs(folder.hadoop_path)
+    try:
+        yield folder
+    finally:
+        folder.filesystem.delete(folder.hadoop_path, True)
+
+
 def task_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """Open a ``Location.uri`` from inside a task, where the JVM's file systems are out of reach."""
     return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
