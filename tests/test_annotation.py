@@ -14,6 +14,7 @@ from varloom.operators.csq import split_csq
 from varloom.plans.annotation import AnnotationStore, annotate_sites
 from varloom.schemas import ANNOTATIONS, KNOWN_VARIANTS, POPULATION_FREQS, TRANSCRIPTS, VARIANT, ddl
 from varloom.sinks.tables import Table
+from varloom.sinks.versions import VersionedFolder
 from varloom.sources.tsv import read_annotation_tsv
 from varloom.sources.vcf import VcfFiles
 
@@ -183,3 +184,5 @@ def test_a_failed_merge_loses_nothing_and_can_be_repeated(spark, tmp_path):
         ("chr2", 1, "a", "kept"),
     ]
     assert len(list(tmp_path.glob("*/chrom=chr2"))) == 1
+    store.merge(delivery)
+    assert VersionedFolder(spark, str(tmp_path)).superseded() == [str(tmp_path / "version=000002")]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import current_folder, values
+from tests.support import values
 from varloom.cli import COMMANDS, main
 from varloom.sinks.tables import Table
 
@@ -33,14 +33,13 @@ def test_from_gvcf_files_to_a_variant_store_and_annotations(spark, awkward_dir,
     varloom("load-genome", "genome.fa", "genome")
     varloom("load-gvcfs", "gvcfs", "records")
     varloom("genotype", "records", f"{awkward_dir}/known_variants.parquet", "joint")
-    call_sets = str(current_folder(spark, tmp_path / "joint/vcf"))
-    varloom("import-vcfs", call_sets, "genome/tiles", "store")
+    varloom("import-vcfs", "joint/vcf", "genome/tiles", "store")
     assert values(Table.open(spark, str(tmp_path / "store/calls")).read(), "pos", "ref", "filter", "sample_id", "gt", "lad") == [
         (5, "TCA", "PASS", "a", "0/0", 30),
         (5, "TCA", "PASS", "b", "0/1", 30),
     ]
 
-    varloom("annotate", call_sets, awkward_dir, "annotated")
+    varloom("annotate", "joint/vcf", awkward_dir, "annotated")
     varloom("store-annotations", "annotated/table", "annotation_store")
     varloom("lookup", "annotation_store", "chr1:9")
     assert "ACA" in capsys.readouterr().out

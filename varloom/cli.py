@@ -50,6 +50,11 @@ def _table(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
     return read_table(spark, path, schema)
 
 
+def _vcfs(spark: SparkSession, path: str) -> VcfFiles:
+    published = VersionedFolder(spark, path).latest()
+    return VcfFiles.read(spark, published.path if published else path)
+
+
 def _genome(spark: SparkSession, path: str) -> Genome:
     return Genome.from_tiles(_table(spark, path, schemas.GENOME_TILES))
 
@@ -130,19 +135,19 @@ def genotype(
 @command
 def validate(spark: SparkSession, vcfs: str, output: str) -> None:
     """List the malformed lines and empty files of a VCF delivery."""
-    summarize(normalization.validate_vcfs(VcfFiles.read(spark, vcfs), output), ["reason"], n="count(*)").show()
+    summarize(normalization.validate_vcfs(_vcfs(spark, vcfs), output), ["reason"], n="count(*)").show()
 
 
 @command
 def gather(spark: SparkSession, shards: str, output: str) -> None:
     """Concatenate VCF shards, in one subfolder per cohort, into one call set per cohort."""
-    normalization.gather_shards(VcfFiles.read(spark, shards), output)
+    normalization.gather_shards(_vcfs(spark, shards), output)
 
 
 @command
 def normalize(spark: SparkSession, vcfs: str, genome: str, output: str) -> None:
     """Split and left-align cohort VCFs."""
-    normalization.normalize_cohort(VcfFiles.read(spark, vcfs), _genome(spark, genome), output)
+    normalization.normalize_cohort(_vcfs(spark, vcfs), _genome(spark, genome), output)
 
 
 @command
@@ -155,7 +160,7 @@ def normalize_gvcfs(spark: SparkSession, gvcf_records: str, genome: str, output:
 @command
 def import_vcfs(spark: SparkSession, vcfs: str, genome: str, store: str) -> None:
     """Add the calls of cohort VCFs to a variant store, skipping files that it already holds."""
-    variant_store.import_genotypes(VcfFiles.read(spark, vcfs), _genome(spark, genome), store)
+    variant_store.import_genotypes(_vcfs(spark, vcfs), _genome(spark, genome), store)
 
 
 @command
@@ -181,7 +186,7 @@ def annotate(
         _genome(spark, genome) if genome else None,
         assembly,
     )
-    sites = summarize(split_alts(VcfFiles.read(spark, vcfs).records()), schemas.VARIANT_KEY, id="min(id)")
+    sites = summarize(split_alts(_vcfs(spark, vcfs).records()), schemas.VARIANT_KEY, id="min(id)")
     annotation.annotate_sites(sites, sources, output)
 
 
@@ -224,14 +229,28 @@ def run(
         print(f"{stage}\t{n_rows}")
 
 
+@command
+def queries(_spark: SparkSession) -> None:
+    """List the ready-made queries."""
+    for name, function in QUERIES.items():
+        print(f"{name}: {function.__doc__}")
+
+
 @command
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
     """Run a ready-made query and show its first rows, or publish all of them as a table."""
     if name not in QUERIES:
-        raise MissingInputError(f"no query named {name}; choose from {', '.join(sorted(QUERIES))}")
+        raise MissingInputError(f"no query named {name}; the command 'queries' lists them")
     _deliver(QUERIES[name](spark, data_dir), output)
 
 
+@command
+def superseded(spark: SparkSession, output: str) -> None:
+    """List the versions of a published output that it no longer needs."""
+    for path in VersionedFolder(spark, output).superseded():
+        print(path)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="varloom", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")

@@ -63,6 +63,13 @@ class VersionedFolder:
             raise MissingInputError(f"no complete output in {self.root}")
         return version
 
+    def superseded(self) -> list[str]:
+        """The paths of the versions, complete or not, that are older than the current one and no part of it."""
+        current = self.current()
+        in_use = {folder.split("/")[0] for folder in current.record.get("folders", [])}
+        earlier = (version for version in map(self._version, self._numbers()) if version.name < current.name)
+        return [version.path for version in earlier if version.name not in in_use]
+
     @contextmanager
     def publish(self) -> Iterator[Version]:
         """Hand out an unused version and mark it complete if the block ends without an error."""
