@@ -27,6 +27,8 @@ CONSEQUENCES = [
     "&",
     None,
 ]
+CIGARS = ["40M", "5S30M2H", "0M", "*", "", "10M5", "4M\n", "1234567890M", None]
+STRAND_COUNTS = [[0, 0, 0, 0], [1, 2, 3], [1, -1, 1, 1], [None, None, None, None]]
 START = datetime(2024, 1, 1)
 
 
@@ -110,7 +112,8 @@ class AwkwardTables:
                 exons.append({"start_pos": start, "end_pos": start + self.pick([0, 1, 3, 12, 30, 36])})
                 start = exons[-1]["end_pos"] + 1 + self.pick([1, 2, 4, 5, 9, 24])
             positions = [pos for exon in exons for pos in range(exon["start_pos"], exon["end_pos"] + 1)]
-            coding = positions[self.between(0, len(positions) // 5) : len(positions) - self.between(0, len(positions) // 5)]
+            before, after = (self.between(0, len(positions) // 5) for _ in range(2))
+            coding = positions[before : len(positions) - after]
             cds = "".join(self.contigs[contig][pos - 1] for pos in coding)
             cds = cds if strand == 1 else reverse_complement(cds)
             rows.append(
@@ -166,11 +169,14 @@ class AwkwardTables:
                 name: self.pick([*FREQUENCIES, math.inf, 1e12, -1e-12] if kind == "double" else texts)
                 for name, kind in EFFECTS.items()
             }
-            names = {"symbol": self.maybe(f"GENE{self.between(0, 3)}"), "feature": self.maybe(f"t{self.between(0, 50)}")}
+            names = {
+                "id": self.pick(["b", "B", None]),
+                "consequence": self.pick(CONSEQUENCES),
+                "symbol": self.maybe(f"GENE{self.between(0, 3)}"),
+                "feature": self.maybe(f"t{self.between(0, 50)}"),
+            }
             contig = {"chrom": self.pick([variant["chr"]] * 9 + [variant["chr"][3:], "01"])}
-            rows.append(
-                variant | values | names | contig | {"consequence": self.pick(CONSEQUENCES), "id": self.pick(["b", "B", None])}
-            )
+            rows.append(variant | values | names | contig)
         return self.with_repeats(rows)
 
     def known_variants(self) -> list[dict]:
@@ -204,7 +210,7 @@ class AwkwardTables:
                 "chr": self.maybe(self.pick(["chr1", "chr2"]), 0.02),
                 "pos": self.maybe(self.pick([1, 100, 65_500]) + self.between(0, 40), 0.02),
                 "mapq": self.pick([0, 60]),
-                "cigar": self.pick([cigar(), cigar(), "40M", "5S30M2H", "0M", "*", "", "10M5", "4M\n", "1234567890M", None]),
+                "cigar": self.pick([cigar(), cigar(), *CIGARS]),
                 "tlen": self.between(-400, 400),
                 "read_length": self.pick([40, 40, 0, None]),
                 "nm": self.maybe(self.between(0, 3)),
@@ -224,22 +230,24 @@ class AwkwardTables:
         alts = [self.alt_for(ref) for _ in range(self.pick([1, 1, 2, 3]))]
         alts += self.pick([["<NON_REF>"]] * 12 + [[], [None, "<NON_REF>"], ["<*>", "."], ["a,c"]])
         n_alleles = len(alts) + 1
+        n_depths = n_alleles - self.pick([0, 0, 0, 2])
         return {
             "ref": ref,
             "end_pos": pos + len(ref) - 1,
             "alts": alts,
             "qual": self.pick([35.5, 9.99, 120.0, -3.0, 1e16, math.nan, math.inf, None]),
             "gt": self.pick([*GENOTYPES, "1/2", "2|3", "0/1/2", "1:x"]),
-            "ad": self.maybe([self.maybe(self.between(0, 30), 0.03) for _ in range(n_alleles - self.pick([0, 0, 0, 2]))]),
+            "ad": self.maybe([self.maybe(self.between(0, 30), 0.03) for _ in range(n_depths)]),
             "pl": self.maybe([self.maybe(self.between(0, 40) * 9, 0.01) for _ in range(math.comb(n_alleles + 1, 2))]),
-            "sb": self.pick([[self.between(0, 25) for _ in range(4)]] * 6 + [[0] * 4, [1, 2, 3], [1, -1, 1, 1], [None] * 4]),
+            "sb": self.pick([[self.between(0, 25) for _ in range(4)]] * 6 + STRAND_COUNTS),
             "mq": self.pick([60.0, 60.0, 40.0, 31.5, math.nan, None]),
             "mq_rank_sum": self.pick([0.3, 0.1, -12.5, -13.0, math.nan, None]),
             "read_pos_rank_sum": self.pick([1.25, 0.5, -8.0, -9.0, None]),
         }
 
     def gvcf_records(self) -> list[dict]:
-        starts = {"chr1": [*range(1, 40), *range(2035, 2060)], "chr2": range(1, 50), "chrX": range(1, 30), "chrY": range(1, 9)}
+        starts = {"chr1": [*range(1, 40), *range(2035, 2060)], "chr2": range(1, 50)}
+        starts |= {"chrX": range(1, 30), "chrY": range(1, 9)}
         rows = [
             {"sample_id": sample, "cohort": cohort, "chr": contig, "pos": pos}
             | {"dp": self.pick([None, 0, 25, 25, 31, 31]), "gq": self.maybe(50)}
@@ -257,12 +265,15 @@ class AwkwardTables:
         alt = self.pick([",".join(alts)] * 12 + [".", "<NON_REF>", f"<*>,{alts[0].lower()}", "A,,C", ""])
 
         def numbers(count: int) -> str:
-            return self.pick([",".join(str(self.between(0, 40)) for _ in range(count))] * 8 + ["3", ".", "1,.", "", "-1,2"])
+            readable = ",".join(str(self.between(0, 40)) for _ in range(count))
+            return self.pick([readable] * 8 + ["3", ".", "1,.", "", "-1,2"])
 
         def feature() -> str:
-            return self.pick([f"{self.random.uniform(-15, 70):.1f}"] * 6 + ["2", "-8.0e+00", "NaN", "1e999", "1,2", "", "7d"])
+            readable = f"{self.random.uniform(-15, 70):.1f}"
+            return self.pick([readable] * 6 + ["2", "-8.0e+00", "NaN", "1e999", "1,2", "", "7d"])
 
-        info = [f"{key}={feature()}" for key in ("QD", "QD", "MQ", "RAW_MQ", "MQRankSum", "ReadPosRankSum", "FS", "SOR")]
+        features = ("QD", "QD", "MQ", "RAW_MQ", "MQRankSum", "ReadPosRankSum", "FS", "SOR", "DP")
+        info = [f"{key}={feature()}" for key in features]
         info += [f"{key}={numbers(len(alts) + 1)}" for key in ("AC", "RD", "GC", "XX")] + ["DB", "AC", "FS", ""]
         keys = self.pick(["GT:AD:DP:GQ:PL", "GT:AD:DP:GQ:PL", "DP:GT:LAD:AD:DP", "AD"]).split(":")
 
@@ -350,7 +361,7 @@ class AwkwardTables:
 
     def stored_files(self) -> list[dict]:
         intervals = ["chr1\t0\t150", "chr1\t100\t900\tname", "chr1\t100\t900", "chr2\t5\t999999999999", "chrX\t20\t21"]
-        broken = ["# note", "track x", "browser", "", "chr1\t9\t9", "chr1\t9\t3", "\t1\t2", "chr1\t-1\t5", "chr1 1 5", "chr1\t4"]
+        broken = ["# note", "track x", "browser", "", "chr1\t9\t9", "chr1\t9\t3", "\t1\t2", "chr1\t-1\t5", "chr1\t4"]
         positions = [f"{variant['chr']}\t{variant['pos']}" for variant in self.variants[:60]]
         bodies = {f"qc/run{number % 3}/r{number // 3}.qc_summary.tsv": self.qc_report() for number in range(150)} | {
             "qc/null.qc_summary.tsv": None,
@@ -359,7 +370,8 @@ class AwkwardTables:
             "regions/repeats/a.bed": "chr1\t690\t2140\nchr2\t0\t12\nchr2\t3\t7\n",
             "regions/lookup/a.pos": "\n".join([*positions, *positions[:3], "chr1\t0", "chr1"]),
             "regions/notes.txt": "chr1\t1\t2",
-            "gene_disease/a.tsv": "#GENE0\tno\tAR\nGENE0\tZ\tAD\r\nGENE0\té\t\nGENE1\ta\tAR\nGENE1\ta\tAR\nGENE2\n\tlost\tAR\n",
+            "gene_disease/a.tsv": "#GENE0\tno\tAR\nGENE0\tZ\tAD\r\nGENE0\té\t\nGENE1\ta\tAR\n",
+            "gene_disease/b.tsv": "GENE1\ta\tAR\nGENE2\n\tlost\tAR\n",
         }
         gvcfs = [f"gvcfs/{sample}.g.vcf.gz" for sample in SAMPLES[:-1]]
         gvcfs += ["gvcfs/rerun/s1.g.vcf.g.vcf.gz", 'gvcfs/"a\tb".g.vcf.gz', "gvcfs/.g.vcf.gz", "gvcfs_old/s1.g.vcf.gz"]

@@ -21,7 +21,7 @@ def data_dir(scale: str) -> str:
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with each input table of the folder. They go through Arrow, as Parquet statistics hide NaN."""
+    """An in-process DuckDB with the folder's input tables. They go through Arrow, as Parquet statistics hide NaN."""
     connection = duckdb.connect()
     for name in INPUT_SCHEMAS:
         path = Path(folder, f"{name}.parquet")
@@ -59,7 +59,7 @@ def differences(actual: pa.Table, expected: pa.Table) -> str:
         if not got[name].equals(wanted[name]):
             for at, pair in enumerate(zip(got[name].to_pylist(), wanted[name].to_pylist())):
                 if not _same(*pair):
-                    return f"{sizes}; {name} differs: {got[at : at + 1].to_pylist()} / {wanted[at : at + 1].to_pylist()}"
+                    return f"{sizes}; {name} differs: {got.take([at]).to_pylist()} / {wanted.take([at]).to_pylist()}"
     return "" if len(got) == len(wanted) else sizes
 
 

@@ -19,7 +19,8 @@ from varloom.sources.tsv import read_annotation_tsv
 from varloom.sources.vcf import VcfFiles
 
 # One gene, whose protein is MQGKKKLFWD. Its transcript spans positions 5 to 68 and its intron 22 to 41.
-LEADER, CODING_1, INTRON, CODING_2, TRAILER = "GCCACC", "ATGCAAGGTAA", "GTAAGTCCCCCATTTTTCAG", "AAAGAAACTGTTTTGGGACTAA", "CGTGT"
+CODING_1, INTRON, CODING_2 = "ATGCAAGGTAA", "GTAAGTCCCCCATTTTTCAG", "AAAGAAACTGTTTTGGGACTAA"
+LEADER, TRAILER = "GCCACC", "CGTGT"
 GENE = "TTTT" + LEADER + CODING_1 + INTRON + CODING_2 + TRAILER + "GTGCA"
 EXONS, CDS = [(5, 21), (42, 68)], (11, 63)
 ONE_LETTER = {name: letter for letter, name in THREE_LETTER_NAMES.items()}
@@ -79,7 +80,8 @@ def on_both_strands(spark, variants):
         if ref[0] == alt[0]:
             following = GENE[pos + len(ref) - 1]
             pos, ref, alt = pos + 1, ref[1:] + following, alt[1:] + following
-        rows.append(("minus", mirrored(pos + len(ref) - 1), reverse_complement(ref), reverse_complement(alt), str(number)))
+        flipped = map(reverse_complement, (ref, alt))
+        rows.append(("minus", mirrored(pos + len(ref) - 1), *flipped, str(number)))
     return materialize(spark.createDataFrame(rows, ddl({**VARIANT, "id": "string"})))
 
 
@@ -131,7 +133,8 @@ def test_complex_names_lead_back_to_the_edited_gene_and_protein(spark, sources):
     rng = random.Random(5)
     variants = set()
     for pos in rng.choices(range(6, 60), k=900):
-        ref, new = GENE[pos - 1 :][: rng.choice([1, 2, 3, 4, 4, 7])], "".join(rng.choices("AAGTC", k=rng.choice([1, 2, 3, 6])))
+        ref = GENE[pos - 1 :][: rng.choice([1, 2, 3, 4, 4, 7])]
+        new = "".join(rng.choices("AAGTC", k=rng.choice([1, 2, 3, 6])))
         variants.add((pos, ref, rng.choice([ref[0], ref[0] + new, ref + ref[1:], new])))
     variants = sorted(variant for variant in variants if len(variant[1] + variant[2]) > 2 and variant[1] != variant[2])
     names_by_result = {}

@@ -22,7 +22,8 @@ def test_every_command_explains_itself(name, capsys):
 
 def test_from_gvcf_files_to_a_variant_store_and_annotations(spark, awkward_dir, tmp_path, capsys):
     def varloom(command, *arguments):
-        assert main([command, *(each if each.startswith(("-", "chr")) else str(tmp_path / each) for each in arguments)]) == 0
+        resolved = [each if each.startswith(("-", "chr")) else str(tmp_path / each) for each in arguments]
+        assert main([command, *resolved]) == 0
 
     (tmp_path / "gvcfs/trio").mkdir(parents=True)
     for sample, record in GVCFS.items():
@@ -34,7 +35,8 @@ def test_from_gvcf_files_to_a_variant_store_and_annotations(spark, awkward_dir,
     varloom("load-gvcfs", "gvcfs", "records")
     varloom("genotype", "records", f"{awkward_dir}/known_variants.parquet", "joint")
     varloom("import-vcfs", "joint/vcf", "genome/tiles", "store")
-    assert values(Table.open(spark, str(tmp_path / "store/calls")).read(), "pos", "ref", "filter", "sample_id", "gt", "lad") == [
+    calls = Table.open(spark, str(tmp_path / "store/calls")).read()
+    assert values(calls, "pos", "ref", "filter", "sample_id", "gt", "lad") == [
         (5, "TCA", "PASS", "a", "0/0", 30),
         (5, "TCA", "PASS", "b", "0/1", 30),
     ]

@@ -101,7 +101,8 @@ def test_posterior_stays_exact_for_thousands_of_samples(spark):
         "cohort string, chr string, pos bigint, ref string, alts array<string>, pl array<int>",
     )
     expected = [plain_posterior([dict(zip([(0, 0), (0, 1), (1, 1)], pl)) for pl in samples]) for samples in sites]
-    assert [qual for _, qual in values(site_quality_posterior(combined), "pos", "qual")] == pytest.approx(expected, rel=1e-8)
+    quals = [qual for _, qual in values(site_quality_posterior(combined), "pos", "qual")]
+    assert quals == pytest.approx(expected, rel=1e-8)
 
 
 @settings(deadline=None, database=None)
@@ -131,7 +132,8 @@ def test_joint_vcf_has_a_column_for_every_sample(spark, tmp_path):
         HET | {"sample_id": "z", "chr": "chr2", "pos": 1, "end_pos": 1, "cohort": "other"},
     ]
     records = frame(spark, GVCF_RECORDS, rows, cohort="c1")
-    known = frame(spark, KNOWN_VARIANTS, [{"chr": "chr2", "pos": 900, "ref": "A", "alt": "T"}], resource="dbsnp", id="rs1")
+    listed = {"resource": "dbsnp", "chr": "chr2", "pos": 900, "ref": "A", "alt": "T", "id": "rs1"}
+    known = frame(spark, KNOWN_VARIANTS, [listed])
     joint_genotyping(records, known, str(tmp_path), cohort="c1", use_vqsr=False)
 
     written = current_folder(spark, tmp_path / "vcf")
@@ -140,7 +142,8 @@ def test_joint_vcf_has_a_column_for_every_sample(spark, tmp_path):
     assert header[-1].split("\t")[9:] == ["a", "b", "c", "d"]
     assert [" ".join(line) for line in lines] == [
         "chr2 900 rs1 A T 200.0 PASS AC=1;AN=2;DP=20;QD=10.0 GT:AD:DP:GQ ./. ./. 0/1:9,11:20:99 ./.",
-        "chr10 150 . A T 200.0 HARD_FILTER AC=1;AN=4;DP=50;QD=10.0;MQ=39.0 GT:AD:DP:GQ 0/0:30,0:30:60 0/1:9,11:20:99 ./. ./.",
+        "chr10 150 . A T 200.0 HARD_FILTER AC=1;AN=4;DP=50;QD=10.0;MQ=39.0 GT:AD:DP:GQ "
+        "0/0:30,0:30:60 0/1:9,11:20:99 ./. ./.",
     ]
     with pytest.raises(MissingInputError, match="cohort absent"):
         joint_genotyping(records, known, str(tmp_path), cohort="absent")

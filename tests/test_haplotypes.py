@@ -13,7 +13,7 @@ from varloom.schemas import BENCHMARK_CALLS
 
 
 def spell(genome, calls):
-    """The haplotype with these calls, which each replace one base or delete after or insert after it; None if they clash."""
+    """The haplotype with these single-base changes; None if they clash."""
     text, reached = "", 0
     edits = [
         (call["pos"] + anchor, call["pos"] + len(call["ref"]), call["alt"][anchor:])
@@ -47,8 +47,10 @@ def test_search_finds_as_many_matches_as_trying_everything():
         calls = []
         for side, pos in zip(["query_copies", "truth_copies"] * 3, rng.choices(range(6), k=6)):
             base = genome[pos]
-            ref, alt = rng.choice([(base, "C" if base == "A" else "A"), (base, base + "A"), (genome[pos : pos + 2], base)])
-            calls.append({"pos": pos, "ref": ref, "alt": alt, "query_copies": 0, "truth_copies": 0, side: rng.choice([1, 1, 2])})
+            swapped = "C" if base == "A" else "A"
+            ref, alt = rng.choice([(base, swapped), (base, base + "A"), (genome[pos : pos + 2], base)])
+            copies = {"query_copies": 0, "truth_copies": 0, side: rng.choice([1, 1, 2])}
+            calls.append({"pos": pos, "ref": ref, "alt": alt} | copies)
         query, truth = diplotypes(genome, calls, "query_copies"), diplotypes(genome, calls, "truth_copies")
         most = max(query[pair] + truth[pair] for pair in query.keys() & truth.keys())
         assert len(match_haplotypes(calls, 0, genome)) == most
@@ -68,7 +70,8 @@ def test_split_substitutions_are_credited_but_their_false_neighbours_are_not(spa
         ("truth", 90, "C", "<DEL>", "0/1"),
         ("x", 90, "C", "<DEL>", "1|0"),
     ]
-    calls = frame(spark, BENCHMARK_CALLS, [dict(zip(["caller", "pos", "ref", "alt", "gt"], row)) for row in rows], sample_id="s", chr="c")
+    named = [dict(zip(["caller", "pos", "ref", "alt", "gt"], row)) for row in rows]
+    calls = frame(spark, BENCHMARK_CALLS, named, sample_id="s", chr="c")
     genome = make_genome(spark, {"c": "ACGT" * 25})
     credited = credit_equivalent_calls(materialize(compare_callsets(calls, carried_alleles(calls, genome))), genome)
     assert values(credited.where("query_matched OR truth_matched"), "pos", "alt", "query_matched", "truth_matched") == [

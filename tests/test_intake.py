@@ -39,7 +39,8 @@ def few_reads(spark):
 
 @pytest.mark.parametrize("width", [1, 3, 65_536])
 def test_depth_skips_deletions_and_duplicates_at_any_bin_width(few_reads, width):
-    assert values(depth.depth_runs(few_reads, width), "start_pos", "end_pos", "depth") == [(1, 2, 1), (3, 4, 2), (6, 7, 1)]
+    runs = depth.depth_runs(few_reads, width)
+    assert values(runs, "start_pos", "end_pos", "depth") == [(1, 2, 1), (3, 4, 2), (6, 7, 1)]
 
 
 def test_sample_qc_writes_a_report_per_sample_that_cohort_qc_reads(spark, few_reads, tmp_path):
@@ -81,7 +82,8 @@ def test_bounds_pass_and_reasons_accumulate(spark):
 
 
 def test_unusual_tstv_bounds(spark):
-    counts = spark.createDataFrame([(1, 0), (99, 100), (100, 100), (590, 100), (600, 100)], ["transitions", "transversions"])
+    pairs = [(1, 0), (99, 100), (100, 100), (590, 100), (600, 100)]
+    counts = spark.createDataFrame(pairs, ["transitions", "transversions"])
     assert values(with_tstv_ratio(counts).where("unusual_tstv"), "transitions") == [99, 600]
 
 
@@ -126,7 +128,8 @@ def test_insert_size_quantiles_are_close_in_rank(spark):
 
 def test_sam_sample_comes_from_the_read_group_or_the_file_name(spark, tmp_path):
     files = {
-        "lane1.sam": "@HD\tVN:1.6\n@RG\tID:1\tSM:A\tPL:x\nr1\t99\tchr1\t5\t60\t3M\t=\t9\t7\tACG\tNM:i:\tXNM:i:9\tNM:i:2\tAS:i:1\n",
+        "lane1.sam": "@HD\tVN:1.6\n@RG\tID:1\tSM:A\tPL:x\n"
+        "r1\t99\tchr1\t5\t60\t3M\t=\t9\t7\tACG\tNM:i:\tXNM:i:9\tNM:i:2\tAS:i:1\n",
         "more/B.sam.gz": "r2\t4\t*\t0\t0\t*\t*\t0\t0\t*\t*\n",
     }
     assert values(read_sam(spark, write_tree(tmp_path, files))) == [

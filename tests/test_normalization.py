@@ -77,7 +77,8 @@ def equivalent_spellings(bases, edited):
         (end - start, start + 1, bases[start:end], alt)
         for start in range(len(bases))
         for end in range(start + 1, len(bases) + 1)
-        if (alt := edited[start : max(len(edited) - len(bases) + end, 0)]) and bases[:start] + alt + bases[end:] == edited
+        if (alt := edited[start : max(len(edited) - len(bases) + end, 0)])
+        and bases[:start] + alt + bases[end:] == edited
     ]
 
 
@@ -92,7 +93,8 @@ def test_alignment_finds_the_shortest_spelling_at_either_end_however_far_it_is(s
     tiled = make_genome(spark, {"c": bases.lower()}, tile_size=7)
     for direction, aligned in ((1, left_align(rows, tiled, flank=1)), (-1, right_align(rows, tiled))):
         for row in aligned.collect():
-            spellings = equivalent_spellings(bases, bases[: row.pos - 1] + row.alt + bases[row.pos - 1 + len(row.ref) :])
+            edited = bases[: row.pos - 1] + row.alt + bases[row.pos - 1 + len(row.ref) :]
+            spellings = equivalent_spellings(bases, edited)
             _, *best = min(spellings, key=lambda spelling: (spelling[0], direction * spelling[1]))
             assert [row.norm_pos, row.norm_ref, row.norm_alt] == best
 

@@ -40,7 +40,8 @@ def test_only_unlisted_variants_are_novel_and_common_ones_never_return(spark):
     summary = variant_summary(calls(spark, [{"pos": pos} for pos in range(1, 6)]))
     listings = [{"pos": pos, "af_joint": af} for pos, af in [(2, None), (3, 0.0099), (4, 0.01), (5, 0.5), (5, 0.0)]]
     rare = rare_variants(summary, frame(spark, POPULATION_FREQS, listings, **SITE))
-    assert values(rare, "pos", "gnomad_af_joint", "is_novel") == [(1, 0, True), (2, 0, False), (3, 0.0099, False), (5, 0, False)]
+    expected = [(1, 0, True), (2, 0, False), (3, 0.0099, False), (5, 0, False)]
+    assert values(rare, "pos", "gnomad_af_joint", "is_novel") == expected
 
 
 def test_impact_classes(spark):
@@ -152,7 +153,8 @@ def chain_in_sql(folder):
             f"""SELECT concat_ws('/', 'joint', cohort, sample_id) AS path, row_number() OVER () AS line_no,
                        unnest([
                            '#CHROM' || repeat(chr(9), 9) || sample_id,
-                           concat_ws(chr(9), chr, pos, '.', ref, array_to_string(alts, ','), qual, filter, '.', 'GT:AD:DP:GQ',
+                           concat_ws(chr(9), chr, pos, '.', ref, array_to_string(alts, ','), qual, filter, '.',
+                                     'GT:AD:DP:GQ',
                                      concat(gt, ':', array_to_string(ad, ','), ':', dp, ':', gq))]) AS line
                 FROM ({statement("joint_genotyping_hard_filter")})
                 JOIN ({statement("joint_sample_calls")}) USING (cohort, chr, pos)""",

@@ -93,7 +93,11 @@ def test_recalibrated_call_set_keeps_99_percent_of_truth_and_falls_back_in_small
 
 def test_tranche_cut_offs_and_labels(spark):
     sites = spark.range(1001).selectExpr(
-        "'SNP' AS mode", "DOUBLE(id) AS score", "id > 0 AS truth", "false AS known", "IF(id = 500, 'LowQual', NULL) AS filter"
+        "'SNP' AS mode",
+        "DOUBLE(id) AS score",
+        "id > 0 AS truth",
+        "false AS known",
+        "IF(id = 500, 'LowQual', NULL) AS filter",
     )
     tranches = materialize(sensitivity_tranches(sites, "score", ["mode"]))
     assert dict(values(tranches, "level", "min_score")) == {"90.00": 101, "99.00": 11, "99.90": 2, "100.00": 1}

@@ -1,4 +1,4 @@
-"""The properties that let the jobs scale: pushdown, no nested loops, split hot keys and exact partitioned algorithms."""
+"""What lets the jobs scale: pushdown, no nested loops, split hot keys and exact partitioned algorithms."""
 
 import random
 import re
@@ -27,7 +27,8 @@ def cluster(spark):
     session = apply_defaults(spark.newSession())
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
+    sizes = ["skewJoin.skewedPartitionThresholdInBytes", "coalescePartitions.minPartitionSize"]
+    for size in [*sizes, "advisoryPartitionSizeInBytes"]:
         session.conf.set(f"spark.sql.adaptive.{size}", "4k")
     return session
 
@@ -44,14 +45,17 @@ def test_summary_filters_and_columns_reach_the_scan(cluster, capsys):
     assert "ad:array" not in scan and "imported_at" not in scan
 
 
-@pytest.mark.parametrize("name", ["joint_site_calls", "predict_consequences", "exon_coverage", "confident_calls", "depth_runs"])
+@pytest.mark.parametrize(
+    "name", ["joint_site_calls", "predict_consequences", "exon_coverage", "confident_calls", "depth_runs"]
+)
 def test_range_work_needs_no_nested_loop_single_partition_or_python(cluster, capsys, name):
     explained = plan(QUERIES[name](cluster, data_dir("sf0.001")), capsys)
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", explained)
 
 
 def test_hot_keys_are_split_on_either_side(cluster, capsys):
-    skewed = cluster.range(60_000, numPartitions=8).selectExpr("IF(id % 20 = 0, id, 7) AS key", "sha(STRING(id)) AS payload")
+    ids = cluster.range(60_000, numPartitions=8)
+    skewed = ids.selectExpr("IF(id % 20 = 0, id, 7) AS key", "sha(STRING(id)) AS payload")
     per_key = summarize(cluster.range(1000).selectExpr("id AS key"), ["key"], n="count(*)")
     joins = {
         60_000: skew_join(skewed, per_key, ["key"], "left"),
@@ -71,7 +75,7 @@ def test_a_small_lookup_spares_the_large_side_a_shuffle(cluster, capsys):
 
 def test_ranks_and_medians_are_exact_across_ranges(cluster):
     rng = random.Random(1)
-    rows = [("hot" if number % 3 else f"g{number % 4}", number, rng.gauss()) for number in rng.sample(range(9000), 4001)]
+    rows = [("hot" if place % 3 else f"g{place % 4}", place, rng.gauss()) for place in rng.sample(range(9000), 4001)]
     table = cluster.createDataFrame(rows, "key string, place int, value double")
     groups = {key: sorted(row for row in rows if row[0] == key) for key, _, _ in rows[:200]}
     numbered = [(*row, number) for group in groups.values() for number, row in enumerate(group, start=1)]
@@ -91,7 +95,8 @@ def test_interval_results_do_not_depend_on_the_bin_width(spark, width):
     assert values(intervals.restrict_to_regions(points, regions, width), "pos") == sorted(covered)
     starts, ends = (sorted(pos for pos in covered if pos + step not in covered) for step in (-1, 1))
     assert values(intervals.merge_intervals(regions, ["chr"], width), "start_pos", "end_pos") == list(zip(starts, ends))
-    pairs = intervals.overlap_join(regions, regions.toDF("chr", "a", "b"), ["chr"], ("start_pos", "end_pos"), ("a", "b"), width)
+    others = regions.toDF("chr", "a", "b")
+    pairs = intervals.overlap_join(regions, others, ["chr"], ("start_pos", "end_pos"), ("a", "b"), width)
     assert pairs.count() == sum(max(one[0], other[0]) <= min(one[1], other[1]) for one in spans for other in spans)
 
 

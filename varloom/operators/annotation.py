@@ -110,6 +110,5 @@ def annotation_summary(annotations: DataFrame) -> DataFrame:
 
 
 def at_positions(annotations: DataFrame, positions: DataFrame) -> DataFrame:
-    """The annotation rows that start at one of the ``positions`` (``chrom``, ``pos``), a list of any length."""
-    wanted = positions.select("chrom", "pos").distinct()
-    return skew_join(annotations, wanted, ["chrom", "pos"], "left_semi")
+    """The rows that start at one of any number of ``positions``, which has just their contig and position columns."""
+    return skew_join(annotations, positions.distinct(), positions.columns, "left_semi")

@@ -60,11 +60,16 @@ def mean_coverage(alignments: DataFrame, width: int = DEPTH_BIN_WIDTH) -> DataFr
 
 def exon_coverage(alignments: DataFrame, transcripts: DataFrame, width: int = DEPTH_BIN_WIDTH) -> DataFrame:
     """How well each sample covers the exons of each canonical transcript that it has reads on."""
+    # Each exon starts after the furthest end before it, so that a position in two exons counts once.
     canonical = derive(
         transcripts.where("canonical"),
-        exon_bases="aggregate(exons, 0L, (total, exon) -> total + exon.end_pos - exon.start_pos + 1)",
+        in_order="sort_array(exons)",
+        ends="in_order.end_pos",
+        stretches="""transform(in_order, (exon, at) -> named_struct(
+            'first', greatest(exon.start_pos, array_max(slice(ends, 1, at)) + 1), 'last', exon.end_pos))""",
+        exon_bases="aggregate(stretches, 0L, (total, exon) -> total + greatest(exon.last - exon.first + 1, 0))",
     )
-    exons = canonical.selectExpr("transcript_id", "symbol", "exon_bases", "chr", "inline(exons) AS (first, last)")
+    exons = canonical.selectExpr("transcript_id", "symbol", "exon_bases", "chr", "inline(stretches)")
     shared = overlap_join(
         _binned_depth(alignments, width), exons, ["chr"], ("start_pos", "end_pos"), ("first", "last"), _EXON_BIN_WIDTH
     )

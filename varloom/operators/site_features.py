@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varloom.frames import derive, summarize
+from varloom.frames import derive, materialize, stack, summarize
 from varloom.functions.text import parse_double, unless_nan
 from varloom.operators.combine import variant_records
+from varloom.operators.ranking import exact_median
 from varloom.schemas import SITE_KEY
 from varloom.sources.vcf import info_value
 
@@ -26,6 +27,7 @@ FEATURE_KEYS = {
 _MAX_FS = 3000.0
 _MIN_FS = 0.001
 _TIE_TOLERANCE = 1e-7
+_RANK_SUMS = ["mq_rank_sum", "read_pos_rank_sum"]
 _STRAND_COUNTS = ("ref_forward", "ref_reverse", "alt_forward", "alt_reverse")
 
 
@@ -35,32 +37,33 @@ def features_from_info(records: DataFrame) -> DataFrame:
     return derive(texts, **{name: parse_double(name) for name in FEATURE_KEYS})
 
 
-def features_from_gvcfs(sites: DataFrame, records: DataFrame) -> DataFrame:
-    """Add the features to ``site_calls`` rows, from the variant records that start at each site."""
-    measures = ("mq", "mq_rank_sum", "read_pos_rank_sum")
+def pooled_features(records: DataFrame) -> DataFrame:
+    """Per site, the features that pool the variant records starting there, which is all but ``qd``."""
     evidence = variant_records(records).selectExpr(
         *SITE_KEY,
         "sample_id",
-        *(f"{unless_nan(name)} AS {name}" for name in measures),
+        *(f"{unless_nan(name)} AS {name}" for name in ("mq", *_RANK_SUMS)),
         "IF(size(sb) = 4 AND forall(sb, reads -> reads >= 0), sb, NULL) AS sb",
     )
+    evidence = materialize(evidence.distinct())
+    rank_sums = evidence.unpivot(SITE_KEY, _RANK_SUMS, "feature", "value")
     pooled = summarize(
-        evidence.distinct(),
+        stack(evidence, exact_median(rank_sums, [*SITE_KEY, "feature"], "value", "middle")),
         SITE_KEY,
         mq="sqrt(avg(mq * mq))",
-        mq_rank_sum="median(mq_rank_sum)",
-        read_pos_rank_sum="median(read_pos_rank_sum)",
+        **{name: f"max(middle) FILTER (WHERE feature = '{name}')" for name in _RANK_SUMS},
         **{name: f"sum(sb[{at}])" for at, name in enumerate(_STRAND_COUNTS)},
     )
     a, b, c, d = (f"({name} + 1D)" for name in _STRAND_COUNTS)
-    described = derive(
-        sites.join(pooled, SITE_KEY, "left"),
-        qd="try_divide(qual, carrier_dp)",
-        sor=f"""ln({a} * {d} / ({b} * {c}) + {b} * {c} / ({a} * {d}))
-            + ln(least({a}, {b}) / greatest({a}, {b})) - ln(least({c}, {d}) / greatest({c}, {d}))""",
-    )
-    strand_bias = F.arrow_udf(_fisher_strand_batch, "double")
-    return described.withColumn("fs", strand_bias(*_STRAND_COUNTS)).drop(*_STRAND_COUNTS)
+    odds_ratio = f"""ln({a} * {d} / ({b} * {c}) + {b} * {c} / ({a} * {d}))
+        + ln(least({a}, {b}) / greatest({a}, {b})) - ln(least({c}, {d}) / greatest({c}, {d}))"""
+    fisher = F.arrow_udf(_fisher_strand_batch, "double")
+    return derive(pooled, sor=odds_ratio).withColumn("fs", fisher(*_STRAND_COUNTS)).drop(*_STRAND_COUNTS)
+
+
+def with_features(sites: DataFrame, pooled: DataFrame) -> DataFrame:
+    """Add all six features to ``site_calls`` rows, given their ``pooled_features``."""
+    return derive(sites.join(pooled, SITE_KEY, "left"), qd="try_divide(qual, carrier_dp)")
 
 
 def fisher_strand(a: int, b: int, c: int, d: int) -> float:

@@ -16,7 +16,7 @@ from varloom.operators.genotyping import MIN_SITE_QUAL, sample_calls, site_calls
 from varloom.operators.joins import Lookup
 from varloom.operators.known_sites import annotate_known_ids, label_training_sites
 from varloom.operators.recalibration import MixtureSettings, score_sites
-from varloom.operators.site_features import FEATURE_KEYS, features_from_gvcfs
+from varloom.operators.site_features import FEATURE_KEYS, pooled_features, with_features
 from varloom.operators.variants import restrict_contigs
 from varloom.plans.checks import require_rows
 from varloom.schemas import SITE_CALLS, SITE_KEY, columns
@@ -107,15 +107,16 @@ def joint_genotyping(
     if cohort is not None:
         records = records.where(f"cohort = {literal(cohort)}")
     require_rows(records, "gVCF records" if cohort is None else f"gVCF records in cohort {cohort}")
-    calls, cohorts = together(
+    calls, pooled, cohorts = together(
         spark,
         lambda: materialize(sample_calls(combine_gvcfs(records)).drop("pl", "record_pos")),
+        lambda: materialize(pooled_features(records)),
         lambda: call_sets.cohort_samples(records),
     )
 
     def labelled_sites() -> DataFrame:
         called = derive(site_calls(calls, min_qual), id="STRING(NULL)", filter="STRING(NULL)")
-        described = annotate_known_ids(features_from_gvcfs(called, records), known_variants)
+        described = annotate_known_ids(with_features(called, pooled), known_variants)
         sites = site_filters.hard_filter(described, _FEATURE_DECIMALS)
         return _recalibrated(sites, known_variants, cohorts, output, settings) if use_vqsr else materialize(sites)
 

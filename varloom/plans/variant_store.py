@@ -6,7 +6,7 @@ from varloom.frames import derive, materialize, stack, summarize, together
 from varloom.functions.text import literal
 from varloom.operators import summary
 from varloom.operators.genome import Genome
-from varloom.operators.joins import Lookup, skew_join
+from varloom.operators.joins import Lookup, restrict_to, skew_join
 from varloom.operators.normalization import genotype_rows
 from varloom.schemas import CALLS, GENOTYPES, VARIANT, VARIANT_KEY, VARIANT_SUMMARY, columns
 from varloom.sinks.tables import Ledger, Table, publish, variant_table
@@ -58,7 +58,8 @@ class IncrementalSummary:
     """A stored variant summary that is updated load by load and always equals one built from all loads at once.
 
     Beside the table ``summary``, which also holds the sums behind its means, the table ``members`` records which
-    samples each load brought to which variant. That is what keeps ``total_samples`` exact across loads.
+    samples each load brought to which variant. That is what keeps ``total_samples`` exact across loads. A load
+    consults it only for the samples that have been loaded before, which the table ``samples`` tells.
     """
 
     _SUMS = {name: "bigint" for name in summary.TALLIES if name not in VARIANT_SUMMARY}
@@ -67,6 +68,7 @@ class IncrementalSummary:
         self._min_lad = min_lad
         member = {**VARIANT, **columns("string", "sample_id", "load_id"), "is_first": "boolean"}
         self._members = Table(spark, f"{root}/members", member | columns("bigint", *summary.TALLIES))
+        self._samples = Table(spark, f"{root}/samples", columns("string", "sample_id", "load_id"))
         history = columns("int", "first_load", "last_load")
         self.table = variant_table(spark, f"{root}/summary", VARIANT_SUMMARY | self._SUMS | history)
 
@@ -75,7 +77,7 @@ class IncrementalSummary:
         applied = self.table.loads()
         if load_id in applied:
             return
-        self._members.append(derive(self._new_members(genotypes), load_id=literal(load_id)), load_id)
+        self._members.append(self._new_members(genotypes, load_id).sortWithinPartitions("sample_id"), load_id)
         added = derive(
             self._members.read().where(f"load_id = {literal(load_id)}"),
             total_samples="IF(is_first, 1L, 0L)",
@@ -92,16 +94,19 @@ class IncrementalSummary:
         )
         self.table.replace_partitions(summary.finish_summary(totals, *self._SUMS, "first_load", "last_load"), load_id)
 
-    def _new_members(self, genotypes: DataFrame) -> DataFrame:
+    def _new_members(self, genotypes: DataFrame, load_id: str) -> DataFrame:
         """The load's tallies, with ``is_first`` where no earlier load has that sample at that variant."""
-        tallies = summary.sample_tallies(genotypes, self._min_lad)
+        load = literal(load_id)
+        self._samples.append(derive(genotypes.select("sample_id").distinct(), load_id=load), load_id)
+        tallies = derive(summary.sample_tallies(genotypes, self._min_lad), load_id=load)
         if not self._members.loads():
             return derive(tallies, is_first="true")
-        # Most loads bring new samples, so narrowing to the load's samples keeps nearly all history out of the shuffle.
-        samples = Lookup(genotypes.select("sample_id").distinct(), ["sample_id"])
+        samples = self._samples.read()
+        returning = samples.where(f"load_id = {load}").join(samples.where(f"load_id <> {load}"), "sample_id", "semi")
         key = [*VARIANT_KEY, "sample_id"]
-        earlier = samples.attach(self._members.read().where("is_first").selectExpr(*key, "false AS is_first"))
-        return derive(skew_join(tallies, earlier, key, "left"), is_first="is_first IS NULL")
+        earlier = restrict_to(self._members.read().where("is_first"), returning, "sample_id")
+        joined = skew_join(tallies, earlier.selectExpr(*key, "false AS is_first"), key, "left")
+        return derive(joined, is_first="is_first IS NULL")
 
     def read(self) -> DataFrame:
         return self.table.read_or_empty().select(*VARIANT_SUMMARY)

@@ -117,12 +117,12 @@ def annotation_store_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.at_positions(lab.regions("lookup").selectExpr("chr AS chrom", "start_pos AS pos"))
 
 
-def annotation_store_merge(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """The annotation store after the outside annotator's VCFs have been delivered; repeated deliveries are harmless."""
+def annotation_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store after the outside annotator's VCFs have been delivered twice, which is the same as once."""
     lab = Laboratory(spark, data_dir)
     store = jobs.AnnotationStore(spark, lab.output("annotation_store"))
     store.load(lab["annotations"])
     delivery = csq.split_csq(lab.annotated_vcfs())
-    for _ in range(deliveries):
-        store.merge(delivery)
+    store.merge(delivery)
+    store.merge(delivery)
     return store.read()

@@ -100,6 +100,12 @@ def normalization_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalization.normalization_audit(files, normalization.normalized_sites(files, lab.genome()))
 
 
+def call_set_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each normalized cohort VCF's histograms of substitutions, indel lengths, site quality and depth."""
+    lab = Laboratory(spark, data_dir)
+    return normalization.call_set_distributions(normalization.normalized_sites(lab.joint_vcfs(), lab.genome()))
+
+
 def normalization_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variants that a cohort holds more than once after normalization."""
     lab = Laboratory(spark, data_dir)

@@ -9,6 +9,8 @@ from varloom.plans.variant_store import CurrentCalls, IncrementalSummary
 from varloom.queries.laboratory import Laboratory
 from varloom.schemas import VARIANT_KEY
 
+UPDATE_START = "2024-07-01"
+
 
 def variant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per variant with genotype counts, mean depths and the cohort allele frequency."""
@@ -16,12 +18,12 @@ def variant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return RareVariantTables(spark, lab.output("tables")).build_summary(lab["genotypes"])
 
 
-def incremental_variant_summary(spark: SparkSession, data_dir: str, since: str = "2024-07-01") -> DataFrame:
-    """The stored summary after updating it with the imports ``since`` a date, and what that update changed."""
+def incremental_variant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored summary after updating it with the imports since ``UPDATE_START``, and what that update changed."""
     lab = Laboratory(spark, data_dir)
     stored = IncrementalSummary(spark, lab.output("summary"))
-    stored.apply(lab["genotypes"].where(f"imported_at < TIMESTAMP_NTZ '{since}'"), f"before-{since}")
-    stored.apply(lab["genotypes"].where(f"imported_at >= TIMESTAMP_NTZ '{since}'"), f"since-{since}")
+    stored.apply(lab["genotypes"].where(f"imported_at < TIMESTAMP_NTZ '{UPDATE_START}'"), "initial")
+    stored.apply(lab["genotypes"].where(f"imported_at >= TIMESTAMP_NTZ '{UPDATE_START}'"), "update")
     return stored.with_last_change()
 
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from varloom.frames import materialize, together
 from varloom.operators import combine, genotyping, likelihoods
-from varloom.operators.site_features import FEATURE_KEYS, features_from_gvcfs
+from varloom.operators.site_features import FEATURE_KEYS, pooled_features, with_features
 from varloom.plans.joint_genotyping import joint_genotyping, publish_combined
 from varloom.queries.laboratory import Laboratory
 from varloom.schemas import SITE_CALLS, SITE_KEY
@@ -42,7 +43,8 @@ def joint_site_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six features by which called sites are filtered."""
     records = _records(spark, data_dir)
-    return features_from_gvcfs(_site_calls(records), records).select(*SITE_KEY, *FEATURE_KEYS)
+    sites, pooled = together(spark, lambda: materialize(_site_calls(records)), lambda: pooled_features(records))
+    return with_features(sites, pooled).select(*SITE_KEY, *FEATURE_KEYS)
 
 
 def allele_frequency_em(spark: SparkSession, data_dir: str) -> DataFrame:

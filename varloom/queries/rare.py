@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from varloom.frames import materialize, together
 from varloom.operators import clinical, rare
+from varloom.operators.annotation import at_positions
 from varloom.operators.normalization import normalized_sites
 from varloom.operators.summary import variant_summary
 from varloom.plans import rare_variants as jobs
@@ -48,6 +49,12 @@ def _damaging_carriers(lab: Laboratory) -> DataFrame:
     return clinical.damaging_carriers(lab.rare_among(rare.classed_annotations(lab["annotations"])), lab["genotypes"])
 
 
+def _chain_findings(lab: Laboratory, use_vqsr: bool) -> DataFrame:
+    chain = GvcfsToWarehouse(lab, lab.output("chain"), use_vqsr)
+    chain.run()
+    return chain.exported().select(*_FINDINGS)
+
+
 def rare_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summarized variants that the population catalogue lacks or lists below 1%."""
     lab = Laboratory(spark, data_dir)
@@ -79,15 +86,20 @@ def clinical_annotation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tables(lab).build_clinical(lab["known_variants"], lab.gene_links(), materialize(_annotated_table(lab)))
 
 
-def warehouse_export(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
-    """The analysis table of rare variants per carrier. Each of the ``loads`` replaces the one before it."""
+def clinical_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the clinical table holds at the positions of the ``lookup`` lists."""
+    wanted = Laboratory(spark, data_dir).regions("lookup").selectExpr("chr", "start_pos AS pos")
+    return at_positions(clinical_annotation(spark, data_dir), wanted)
+
+
+def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis table of rare variants per carrier, after a second load has replaced the first."""
     lab = Laboratory(spark, data_dir)
     annotated = _annotated_table(lab)
     variants = materialize(clinical.clinical_annotation(annotated, lab["known_variants"], lab.gene_links()))
     tables = _tables(lab)
-    for _ in range(loads):
-        tables.build_export(lab["genotypes"], lab["samples"], variants)
-    return tables.export.read()
+    tables.build_export(lab["genotypes"], lab["samples"], variants)
+    return tables.build_export(lab["genotypes"], lab["samples"], variants)
 
 
 def rare_sites_vcf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,14 +147,11 @@ def recessive_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return clinical.recessive_candidates(_damaging_carriers(lab), lab.gene_links())
 
 
-def gvcfs_to_warehouse(spark: SparkSession, data_dir: str, use_vqsr: bool = False) -> DataFrame:
+def gvcfs_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings per carrier of the whole chain from gVCFs on, with sites filtered by fixed thresholds."""
-    lab = Laboratory(spark, data_dir)
-    chain = GvcfsToWarehouse(lab, lab.output("chain"), use_vqsr)
-    chain.run()
-    return chain.exported().select(*_FINDINGS)
+    return _chain_findings(Laboratory(spark, data_dir), use_vqsr=False)
 
 
 def gvcfs_to_warehouse_recalibrated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings of the whole chain, with learned site filtering in the cohorts that are large enough for it."""
-    return gvcfs_to_warehouse(spark, data_dir, use_vqsr=True)
+    return _chain_findings(Laboratory(spark, data_dir), use_vqsr=True)

@@ -1,6 +1,7 @@
 -- uses: rare_variants
 WITH cohort AS (
-    SELECT chr, pos, ref, alt, population, count(DISTINCT sample_id) AS total_samples, sum(copies)::BIGINT AS allele_count
+    SELECT chr, pos, ref, alt, population, count(DISTINCT sample_id) AS total_samples,
+           sum(copies)::BIGINT AS allele_count
     FROM reliable_calls JOIN samples USING (sample_id) SEMI JOIN rare_variants USING (chr, pos, ref, alt)
     WHERE population IN ('AFR', 'AMR', 'EAS', 'NFE', 'SAS')
     GROUP BY ALL
@@ -13,6 +14,7 @@ WITH cohort AS (
     )
     GROUP BY ALL
 )
-SELECT cohort.*, allele_count / (2 * total_samples) AS cohort_af, catalogue_af, cohort_af / nullif(catalogue_af, 0) AS fold
+SELECT cohort.*, allele_count / (2 * total_samples) AS cohort_af, catalogue_af,
+       cohort_af / nullif(catalogue_af, 0) AS fold
 FROM cohort LEFT JOIN catalogue USING (chr, pos, ref, alt, population)
 WHERE allele_count > 0

@@ -1,7 +1,8 @@
 -- uses: coding_edits
 WITH shifted AS (
     SELECT *, abs(length(edited) - length(original)) AS n, least(length(edited), length(original)) AS shorter,
-           coalesce(list_position([p[1] = p[2] FOR p IN list_zip(string_split(original, ''), string_split(edited, ''), true)],
+           coalesce(list_position([p[1] = p[2]
+                                   FOR p IN list_zip(string_split(original, ''), string_split(edited, ''), true)],
                                   false) - 1, shorter) AS kept,
            substr(edited, kept + 1, n) AS inserted
     FROM coding_edits

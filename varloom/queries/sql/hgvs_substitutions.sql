@@ -5,11 +5,14 @@ WITH exon_ends AS (
     WHERE exonic
     GROUP BY ALL
 ), junctions AS (
-    SELECT transcript_id, part, last_place, lead(first_place) OVER (PARTITION BY transcript_id ORDER BY part) AS next_place
+    SELECT transcript_id, part, last_place,
+           lead(first_place) OVER (PARTITION BY transcript_id ORDER BY part) AS next_place
     FROM exon_ends
 ), described AS (
     SELECT *, (cds + 2) // 3 AS codon,
-           coalesce(exon_place, if(from_start <= from_end, last_place || '+' || from_start, next_place || '-' || from_end)) AS place,
+           coalesce(exon_place,
+                    if(from_start <= from_end, last_place || '+' || from_start,
+                       next_place || '-' || from_end)) AS place,
            [string_split('Ala Cys Asp Glu Phe Gly His Ile Lys Leu Met Asn Pro Gln Arg Ser Thr Val Trp Tyr Xaa Ter', ' ')
                 [instr('ACDEFGHIKLMNPQRSTVWYX*', letter)] FOR letter IN string_split(amino_acids, '/')] AS residues
     FROM span_bases

@@ -1,6 +1,7 @@
 -- uses: normalize_cohort, classify_variants
 WITH alleles AS (
-    SELECT path, status, NOT regexp_matches(alt, '[^ACGTN]') AS spelled, spelled AND length(ref) <> length(alt) AS indel,
+    SELECT path, status, NOT regexp_matches(alt, '[^ACGTN]') AS spelled,
+           spelled AND length(ref) <> length(alt) AS indel,
            [ref[i] || alt[i] FOR i IN generate_series(1, length(ref)) IF ref[i] <> alt[i]] AS changes,
            if(spelled AND NOT indel AND len(changes) = 1, changes[1], NULL) AS snp
     FROM normalize_cohort

@@ -4,7 +4,8 @@ WITH texts AS (
                gnomad_af, gnomad_afr_af, gnomad_amr_af, gnomad_eas_af, gnomad_nfe_af, gnomad_sas_af, max_af,
                cadd_phred, revel]] AS numbers,
            [consequence, symbol, gene, feature, biotype, exon, intron, hgvsc, hgvsp, cdna_position, cds_position,
-            protein_position, amino_acids, codons] || numbers[:7] || [clin_sig] || numbers[8:] || [polyphen, sift] AS fields
+            protein_position, amino_acids, codons]
+           || numbers[:7] || [clin_sig] || numbers[8:] || [polyphen, sift] AS fields
     FROM annotations
 ), entries AS (
     SELECT *, array_to_string([

@@ -1,6 +1,7 @@
 -- uses: label_training_sites, hard_filter_sites
 WITH scored AS (
-    SELECT mode, known, truth, qd FROM label_training_sites JOIN hard_filter_sites USING (path, line_no) WHERE qd IS NOT NULL
+    SELECT mode, known, truth, qd FROM label_training_sites JOIN hard_filter_sites USING (path, line_no)
+    WHERE qd IS NOT NULL
 ), truth_sites AS (
     SELECT mode, qd, count(*) OVER (PARTITION BY mode) AS n_truth,
            count(*) OVER (PARTITION BY mode ORDER BY qd DESC) AS reaching

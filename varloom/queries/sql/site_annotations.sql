@@ -1,6 +1,7 @@
 -- uses: joint_site_calls
 WITH depths AS (
-    SELECT cohort, chr, pos, sum(dp) FILTER (gt NOT IN ('./.', '0/0')) AS carrier_dp FROM joint_sample_calls GROUP BY ALL
+    SELECT cohort, chr, pos, sum(dp) FILTER (gt NOT IN ('./.', '0/0')) AS carrier_dp
+    FROM joint_sample_calls GROUP BY ALL
 ), pooled AS (
     SELECT cohort, chr, pos, sqrt(avg(mq * mq) FILTER (NOT isnan(mq))) AS mq,
            median(mq_rank_sum) FILTER (NOT isnan(mq_rank_sum)) AS mq_rank_sum,
@@ -15,7 +16,8 @@ WITH depths AS (
     GROUP BY ALL
 ), possible_tables AS (
     SELECT cohort, chr, pos,
-           lgamma(a + b + 1) + lgamma(c + d + 1) + lgamma(a + c + 1) + lgamma(b + d + 1) - lgamma(a + b + c + d + 1) AS margins,
+           lgamma(a + b + 1) + lgamma(c + d + 1) + lgamma(a + c + 1) + lgamma(b + d + 1)
+               - lgamma(a + b + c + d + 1) AS margins,
            margins - lgamma(a + 1) - lgamma(b + 1) - lgamma(c + 1) - lgamma(d + 1) AS observed,
            margins - lgamma(a + s + 1) - lgamma(b - s + 1) - lgamma(c - s + 1) - lgamma(d + s + 1) AS log_p
     FROM (SELECT *, unnest(generate_series(-least(a, d), least(b, c))) AS s FROM pooled)

@@ -7,7 +7,8 @@ WITH spans AS (
     FROM span_bases
     GROUP BY chr, pos, ref, alt, transcript_id
 ), written AS (
-    SELECT *, [numbers[1][i] || if(numbers[1][i] = numbers[-1][i], '', '-' || numbers[-1][i]) FOR i IN [1, 2, 3]] AS texts
+    SELECT *, [numbers[1][i] || if(numbers[1][i] = numbers[-1][i], '', '-' || numbers[-1][i])
+               FOR i IN [1, 2, 3]] AS texts
     FROM spans
 )
 SELECT * EXCLUDE (numbers, texts), texts[1] AS cdna_position, texts[2] AS cds_position, texts[3] AS protein_position

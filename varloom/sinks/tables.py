@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from varloom.errors import OutputCheckError
 from varloom.frames import derive, empty, in_ranges, named
 from varloom.functions.text import is_one_of, literal
+from varloom.operators.joins import restrict_to
 from varloom.schemas import VARIANT_KEY, Schema, ddl
 from varloom.sinks.versions import Version, VersionedFolder
 from varloom.storage import Location
@@ -53,8 +54,8 @@ class Table:
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of the top-level partitions, such as contigs, that ``rows`` fall in."""
         folders, column = self._recorded("folders"), self.partition_by[0]
-        touched = [value for (value,) in rows.select(column).distinct().collect()] if folders else []
-        return self._scan(folders).where(is_one_of(column, touched) if touched else "false")
+        current = self._scan(folders)
+        return restrict_to(current, rows.select(column).distinct(), column) if folders else current
 
     def loads(self) -> list[str]:
         """The ids of the loads that the table holds."""

@@ -63,7 +63,7 @@ def write_files(
     lines = in_order.selectExpr("file", rf"concat({line}, '\n') AS line")
     with temporary_folder(spark, "pieces") as staging:
         pieces = lines.mapInArrow(partial(_write_pieces, staging.uri, compress), from_arrow_schema(_PIECE))
-        assemble = partial(_assemble, staging.uri, Location(spark, folder).uri, compress)
+        assemble = partial(_assemble, staging.uri, Location(spark, folder).make_folder().uri, compress)
         written = _plan_files(headers, pieces, part_suffix).mapInArrow(assemble, "n_lines bigint")
         return summarize(written, [], total="coalesce(sum(n_lines), 0)").first()["total"]
 

@@ -43,6 +43,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self.filesystem.listStatus(self.hadoop_path))
 
+    def make_folder(self) -> "Location":
+        self.filesystem.mkdirs(self.hadoop_path)
+        return self
+
     def read_text(self) -> str:
         stream = self.filesystem.open(self.hadoop_path)
         try:
@@ -82,8 +86,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 @contextmanager
 def temporary_folder(spark: SparkSession, name: str) -> Iterator[Location]:
     """Make a new folder in scratch space, and remove it again when the block ends."""
-    folder = Location(spark, scratch_path(spark, name))
-    folder.filesystem.mkdirs(folder.hadoop_path)
+    folder = Location(spark, scratch_path(spark, name)).make_folder()
     try:
         yield folder
     finally:
