@@ -57,7 +57,7 @@ class GvcfsToWarehouse:
         self._output = output
         self._use_vqsr = use_vqsr
         self._min_samples = min_samples
-        self._store = variant_table(self._spark, f"{output}/variant_store", CALLS, "sample_id")
+        self._store = variant_table(self._spark, f"{output}/variant_store", CALLS, repartition=False)
         self._tables = RareVariantTables(self._spark, output, min_lad, max_af)
         self._done: dict[str, Version] = {}
 

@@ -32,8 +32,11 @@ _FEATURE_DECIMALS = 6
 
 
 def publish_combined(records: DataFrame, output: str) -> DataFrame:
-    """Publish the combined records, one folder per cohort and contig, sorted by position."""
-    return publish(materialize(combine_gvcfs(records)), output, ["cohort", "chr"], ["pos", "sample_id"])
+    """Publish the combined records, in one folder per cohort and contig."""
+    shard = ["cohort", "chr"]
+    combined = combine_gvcfs(records).hint("rebalance", *shard)
+    table = Table(records.sparkSession, output, dict(combined.dtypes), shard, ["pos", "sample_id"], repartition=False)
+    return table.replace(combined)
 
 
 def recalibrate(

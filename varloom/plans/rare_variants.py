@@ -22,10 +22,8 @@ class RareVariantTables:
         self.max_af = max_af
         self.summary = variant_table(spark, f"{output}/variant_summary_table", VARIANT_SUMMARY)
         self.rare = variant_table(spark, f"{output}/rare_variant_summary_table", RARE_VARIANTS)
-        self.annotated = variant_table(
-            spark, f"{output}/rare_variant_annotated_table", ANNOTATED_VARIANTS, "transcript_id"
-        )
-        self.clinical = variant_table(spark, f"{output}/clinical_table", CLINICAL_VARIANTS, "transcript_id")
+        self.annotated = variant_table(spark, f"{output}/rare_variant_annotated_table", ANNOTATED_VARIANTS)
+        self.clinical = variant_table(spark, f"{output}/clinical_table", CLINICAL_VARIANTS)
         clustering = ["gene_symbol", "patient_id"]
         self.export = Table(spark, f"{output}/warehouse_table", CARRIER_VARIANTS, ["call_date"], clustering)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.frames import derive, materialize, stack, summarize, together
+from varloom.frames import derive, stack, summarize, together
 from varloom.functions.text import literal
 from varloom.operators import summary
 from varloom.operators.genome import Genome
@@ -19,7 +19,7 @@ def import_genotypes(files: VcfFiles, genome: Genome | None, store: str, other_a
     Files whose content has been imported before are skipped, wherever they lie now. Invalid lines are published as
     ``rejected``.
     """
-    calls = variant_table(files.spark, f"{store}/calls", CALLS, "sample_id")
+    calls = variant_table(files.spark, f"{store}/calls", CALLS, repartition=False)
     imported = Ledger(calls, f"{store}/files", columns("bigint", "n_lines", "digest"))
     contents = summarize(files.lines, ["path"], n_lines="count(*)", digest="bit_xor(xxhash64(line_no, line))")
     if calls.loads():
@@ -30,7 +30,7 @@ def import_genotypes(files: VcfFiles, genome: Genome | None, store: str, other_a
     problems = files.problems()
     together(
         files.spark,
-        lambda: imported.append(materialize(genotype_rows(files, genome, other_alt)), contents),
+        lambda: imported.append(genotype_rows(files, genome, other_alt), contents),
         lambda: publish(problems, f"{store}/rejected"),
     )
     return calls.read()
@@ -40,12 +40,13 @@ class CurrentCalls:
     """A variant store that holds only the newest call of each variant and sample."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = variant_table(spark, root, GENOTYPES, "sample_id")
+        self.table = variant_table(spark, root, GENOTYPES, repartition=False)
 
     def upsert(self, batch: DataFrame) -> None:
         """Merge a batch of calls, rewriting only its contigs. Batches may come in any order and any number of times."""
         candidates = stack(self.table.read_partitions_of(batch), summary.latest_calls(batch.select(*GENOTYPES)))
-        self.table.replace_partitions(candidates, reduce=summary.latest_calls)
+        # One shuffle serves both to bring rival calls together and to lay out the table.
+        self.table.replace_partitions(summary.latest_calls(candidates.repartitionByRange(*VARIANT_KEY, "sample_id")))
 
     def backfill(self, genotypes: DataFrame, period: str = "quarter") -> None:
         """``upsert`` a history of imports, one calendar ``period`` of ``imported_at`` at a time."""

@@ -1,7 +1,7 @@
 """Partitioned, sorted Parquet tables whose updates are all-or-nothing."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -13,15 +13,15 @@ from varloom.schemas import VARIANT_KEY, Schema, ddl
 from varloom.sinks.versions import Version, VersionedFolder
 from varloom.storage import Location
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 class Table:
     """Parquet in a ``VersionedFolder``, with folders by ``partition_by`` and rows sorted by ``order_by``.
 
     Rows are range-partitioned on all those columns, so a large partition is written by many tasks and each file covers
-    a narrow range that Parquet statistics can skip. A version's marker lists the folders that make up the table; they
-    may lie in earlier versions, so an update writes only what it changes.
+    a narrow range that Parquet statistics can skip. A writer that has done so already turns ``repartition`` off.
+
+    A version's marker lists the folders that make up the table. They may lie in earlier versions, so an update writes
+    only what it changes.
     """
 
     def __init__(
@@ -31,6 +31,7 @@ class Table:
         schema: Schema,
         partition_by: Sequence[str] = (),
         order_by: Sequence[str] = (),
+        repartition: bool = True,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -38,6 +39,7 @@ class Table:
         self.schema = schema
         self.partition_by = list(partition_by)
         self.order_by = list(order_by)
+        self._repartition = repartition
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Table":
@@ -77,16 +79,13 @@ class Table:
             with self.versions.publish() as version:
                 version.record.update(folders=earlier + self._write(version, rows), loads=[*loads, load_id])
 
-    def replace_partitions(self, rows: DataFrame, load_id: str | None = None, reduce: Transform | None = None) -> None:
-        """Replace the top-level partitions that ``rows`` fall in, unless that load is in the table already.
-
-        ``reduce`` is applied after the rows are laid out. Grouping by the layout columns then needs no second shuffle.
-        """
+    def replace_partitions(self, rows: DataFrame, load_id: str | None = None) -> None:
+        """Replace the top-level partitions that ``rows`` fall in, unless that load is in the table already."""
         earlier, loads = self._recorded("folders"), self.loads()
         if load_id in loads:
             return
         with self.versions.publish() as version:
-            written = self._partition_folders(self._write(version, rows, reduce))
+            written = self._partition_folders(self._write(version, rows))
             replaced = {folder.split("/")[1] for folder in written}
             kept = [folder for folder in self._partition_folders(earlier) if folder.split("/")[1] not in replaced]
             version.record.update(folders=kept + written, loads=loads + ([load_id] if load_id else []))
@@ -103,11 +102,11 @@ class Table:
             spelled_out += [f"{version}/{name}" for name in names if name.startswith(f"{self.partition_by[0]}=")]
         return spelled_out
 
-    def _write(self, version: Version, rows: DataFrame, reduce: Transform | None = None) -> list[str]:
+    def _write(self, version: Version, rows: DataFrame) -> list[str]:
         layout = [*self.partition_by, *self.order_by]
         rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()))
-        if layout:
-            rows = reduce(rows.repartitionByRange(*layout)) if reduce else in_ranges(rows, *layout)
+        if layout and self._repartition:
+            rows = in_ranges(rows, *layout)
         written = Observation()
         rows = rows.observe(written, *named(rows="count(*)"))
         if layout:
@@ -128,14 +127,14 @@ class Table:
         )
 
 
-def variant_table(spark: SparkSession, root: str, schema: Schema, *tie_breakers: str) -> Table:
-    """A table partitioned by contig and sorted by position, then by alleles and ``tie_breakers``."""
-    return Table(spark, root, schema, ["chr"], [*VARIANT_KEY[1:], *tie_breakers])
+def variant_table(spark: SparkSession, root: str, schema: Schema, repartition: bool = True) -> Table:
+    """A table partitioned by contig and sorted by position and alleles."""
+    return Table(spark, root, schema, ["chr"], VARIANT_KEY[1:], repartition)
 
 
-def publish(rows: DataFrame, root: str, partition_by: Sequence[str] = (), order_by: Sequence[str] = ()) -> DataFrame:
-    """Publish a result as a table with the schema that it has, and return it as written."""
-    return Table(rows.sparkSession, root, dict(rows.dtypes), partition_by, order_by).replace(rows)
+def publish(rows: DataFrame, root: str) -> DataFrame:
+    """Publish a result as an unsorted table with the schema that it has, and return it as written."""
+    return Table(rows.sparkSession, root, dict(rows.dtypes)).replace(rows)
 
 
 class Ledger:

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from varloom.frames import derive, in_ranges, summarize
+from varloom.frames import in_ranges, stack, summarize
 from varloom.functions.text import literal
 from varloom.storage import Location, task_filesystem, temporary_folder
 
@@ -70,17 +70,20 @@ def write_files(
 
 def _plan_files(headers: DataFrame, pieces: DataFrame, part_suffix: str | None) -> DataFrame:
     """One row per file to assemble, with its ``header`` and its ``pieces`` in order."""
-    planned = headers.select("file", "header").join(pieces.hint("shuffle_hash"), "file", "left")
+    files = summarize(
+        stack(headers.select("file", "header"), pieces),
+        ["file"],
+        header="max(header)",
+        pieces=f"sort_array(collect_list(struct({', '.join(_PIECE.names[1:])})) FILTER (WHERE header IS NULL))",
+    )
     if part_suffix:
-        part = f"concat(file, format_string('/part-%06d', coalesce(piece_no, 0)), {literal(part_suffix)})"
-        planned = derive(planned, file=part)
+        files = files.selectExpr("file", "header", "explode_outer(pieces) AS piece").selectExpr(
+            f"concat(file, format_string('/part-%06d', coalesce(piece.piece_no, 0)), {literal(part_suffix)}) AS file",
+            "header",
+            "array_compact(array(piece)) AS pieces",
+        )
     # These rows are tiny but stand for whole files, so adaptive execution must not merge their partitions.
-    return summarize(
-        planned.repartition(headers.sparkSession.sparkContext.defaultParallelism, "file"),
-        ["file", "header"],
-        pieces="sort_array(collect_list(struct(piece_no, staged_in, first_byte, n_bytes)) FILTER (WHERE n_lines > 0))",
-        n_lines="coalesce(sum(n_lines), 0)",
-    )
+    return files.repartition(headers.sparkSession.sparkContext.defaultParallelism, "file")
 
 
 def _write_chunks(stream: pa.NativeFile, chunks: Iterable[bytes | pa.Buffer], compress: bool) -> None:
@@ -135,4 +138,4 @@ def _assemble(
                         source = staged.get_stream(piece["first_byte"], piece["n_bytes"])
                         shutil.copyfileobj(source, stream, min(piece["n_bytes"], _COPY_BUFFER_BYTES))
             filesystem.move(pending, target)
-        yield batch.select(["n_lines"])
+        yield pa.record_batch({"n_lines": batch["pieces"].flatten().field("n_lines")})
