@@ -47,6 +47,16 @@ def test_from_gvcf_files_to_a_variant_store_and_annotations(spark, awkward_dir,
     assert "ACA" in capsys.readouterr().out
 
 
+def test_benchmark_reads_region_files_and_reports_rejected_lines(spark, awkward_dir, tmp_path, caplog):
+    (tmp_path / "regions").mkdir()
+    (tmp_path / "regions/a.bed").write_text("track name=made-up\nchr2\t0\t40\r\nchr2\t9\t3\n")
+    tables = [f"{awkward_dir}/{name}.parquet" for name in ("benchmark_calls", "genome_tiles")]
+    assert main(["benchmark", *tables, str(tmp_path / "regions"), str(tmp_path / "out")]) == 0
+    assert "rejected 1 of 2 region lines" in caplog.text
+    labelled = Table.open(spark, str(tmp_path / "out/labelled_calls")).read()
+    assert all(row.is_confident == (row.chr == "chr2" and row.pos <= 40) for row in labelled.collect())
+
+
 def test_a_missing_input_is_reported_without_a_traceback(spark, tmp_path, capsys):
     assert main(["manifest", str(tmp_path / "absent"), str(tmp_path / "manifest.tsv")]) == 1
     assert "folder not found" in capsys.readouterr().err

@@ -13,13 +13,13 @@ from varloom.sinks.tables import Table
 from varloom.sources.tables import INPUT_SCHEMAS, InputTables
 from varloom.streaming.genotypes import CarrierAlertStream, VariantSummaryStream
 from varloom.streaming.intake import GvcfArrivalStream, QcManifestStream
-from varloom.streaming.sources import watch_folder
+from varloom.streaming.sources import await_all, replay, start, watch_folder
 
 JOBS = {
-    "stream_variant_summary": (VariantSummaryStream, (), "genotypes", ()),
-    "stream_carrier_alerts": (CarrierAlertStream, (), "genotypes", ("population_freqs", "annotations")),
-    "stream_qc_manifest": (QcManifestStream, ("gvcfs/",), "stored_files", ()),
-    "stream_gvcf_arrivals": (GvcfArrivalStream, ("gvcfs/",), "stored_files", ()),
+    "stream_variant_summary": (VariantSummaryStream, "genotypes"),
+    "stream_carrier_alerts": (CarrierAlertStream, "genotypes", "population_freqs", "annotations"),
+    "stream_qc_manifest": (QcManifestStream, "stored_files"),
+    "stream_gvcf_arrivals": (GvcfArrivalStream, "stored_files"),
 }
 
 
@@ -34,15 +34,22 @@ def deliveries(source: Path, inbox: Path):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_result_does_not_depend_on_order_or_restarts(spark, awkward_dir, tmp_path, name):
-    job_type, options, streamed, standing = JOBS[name]
+    job_type, streamed, *standing = JOBS[name]
     inputs = InputTables(spark, awkward_dir)
     for inbox in deliveries(Path(inputs.path(streamed)), tmp_path / "inbox"):
-        job = job_type(spark, str(tmp_path / "out"), *options)
+        job = job_type(spark, str(tmp_path / "out"))
         stream = watch_folder(spark, inbox, INPUT_SCHEMAS[streamed])
         job.start(stream, *(inputs[table] for table in standing)).awaitTermination()
     assert differences(job.read().toArrow(), run_sql(statement(name), awkward_dir)) == ""
 
 
+def test_a_stored_table_is_replayed_whole_in_several_batches(spark, awkward_dir, tmp_path):
+    inputs, sizes = InputTables(spark, awkward_dir), []
+    writer = replay(inputs, "genotypes").writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    await_all(start(writer, str(tmp_path), keep_running=False))
+    assert len(sizes) == 3 and sum(sizes) == inputs["genotypes"].count()
+
+
 def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, awkward_dir, tmp_path, monkeypatch):
     publish = Table.replace_partitions
 

@@ -34,6 +34,9 @@ from varloom.sources.qc_reports import read_qc_reports
 from varloom.sources.regions import read_regions
 from varloom.sources.tables import InputTables, read_table
 from varloom.sources.vcf import VcfFiles
+from varloom.streaming.genotypes import CarrierAlertStream, VariantSummaryStream
+from varloom.streaming.intake import GvcfArrivalStream, QcManifestStream
+from varloom.streaming.sources import await_all, watch_folder
 
 COMMANDS: dict[str, Callable[..., None]] = {}
 
@@ -163,6 +166,18 @@ def import_vcfs(spark: SparkSession, vcfs: str, genome: str, store: str) -> None
     variant_store.import_genotypes(_vcfs(spark, vcfs), _genome(spark, genome), store)
 
 
+@command
+def upsert(spark: SparkSession, genotypes: str, store: str) -> None:
+    """Merge a table of calls into a store that keeps only the newest call of each variant and sample."""
+    variant_store.CurrentCalls(spark, store).upsert(_table(spark, genotypes, schemas.GENOTYPES))
+
+
+@command
+def update_summary(spark: SparkSession, genotypes: str, load_id: str, output: str, min_lad: int = MIN_LAD) -> None:
+    """Add a load of calls to a stored variant summary, unless it already holds a load of that name."""
+    variant_store.IncrementalSummary(spark, output, min_lad).apply(_table(spark, genotypes, schemas.CALLS), load_id)
+
+
 @command
 def rare_tables(
     spark: SparkSession, data_dir: str, output: str, min_lad: int = MIN_LAD, max_af: float = MAX_AF
@@ -229,6 +244,27 @@ def run(
         print(f"{stage}\t{n_rows}")
 
 
+@command
+def follow_imports(spark: SparkSession, inbox: str, data_dir: str, output: str, keep_running: bool = False) -> None:
+    """Keep OUTPUT/summary and OUTPUT/alerts current from the Parquet files of calls that arrive in INBOX."""
+    tables, calls = InputTables(spark, data_dir), watch_folder(spark, inbox, schemas.GENOTYPES)
+    catalogues = tables["population_freqs"], tables["annotations"]
+    await_all(
+        VariantSummaryStream(spark, f"{output}/summary").start(calls, keep_running),
+        CarrierAlertStream(spark, f"{output}/alerts").start(calls, *catalogues, keep_running),
+    )
+
+
+@command
+def follow_storage(spark: SparkSession, inbox: str, output: str, keep_running: bool = False) -> None:
+    """Keep OUTPUT/qc and OUTPUT/arrivals current from the Parquet files of storage listings that arrive in INBOX."""
+    files = watch_folder(spark, inbox, schemas.STORED_FILES)
+    await_all(
+        QcManifestStream(spark, f"{output}/qc").start(files, keep_running),
+        GvcfArrivalStream(spark, f"{output}/arrivals").start(files, keep_running),
+    )
+
+
 @command
 def queries(_spark: SparkSession) -> None:
     """List the ready-made queries."""

@@ -68,3 +68,7 @@ class Lookup:
         if self.is_broadcast:
             return _join(rows, F.broadcast(table), self.keys, how, condition)
         return skew_join(rows, table, self.keys, how, condition)
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows whose key the lookup lacks, if that takes no shuffle. Use it to lighten a later join."""
+        return self.attach(rows, how="left_semi") if self.is_broadcast else rows

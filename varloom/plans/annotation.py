@@ -1,12 +1,14 @@
 """Annotating sites, and the store that keeps annotations for lookup by position."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from varloom.frames import derive, materialize, spread, stack, together
 from varloom.functions.text import literal
 from varloom.operators import annotation, csq
-from varloom.operators.joins import skew_join
-from varloom.schemas import ANNOTATION_KEY, ANNOTATIONS
+from varloom.operators.joins import Lookup, skew_join
+from varloom.schemas import ANNOTATION_KEY, ANNOTATIONS, VARIANT_KEY
 from varloom.sinks.tables import Table, publish
 from varloom.sinks.tsv import write_annotation_tsv
 from varloom.sinks.vcf import publish_sites_vcf
@@ -26,8 +28,14 @@ def annotate_sites(sites: DataFrame, sources: annotation.AnnotationSources, outp
 
     Publishes it as ``table``, as ``vcf`` and as ``tsv``, and its ``summary``.
     """
-    stored_sites = spread(materialize(sites), "chr", "pos")
-    annotations = publish(annotation.annotate_sites(stored_sites, sources), f"{output}/table")
+    # The catalogues can be far larger than the call set, and then most of their rows need not be shuffled at all.
+    wanted = Lookup(sites, VARIANT_KEY)
+    relevant = replace(
+        sources,
+        population_freqs=wanted.narrow(sources.population_freqs),
+        known_variants=wanted.narrow(sources.known_variants),
+    )
+    annotations = publish(annotation.annotate_sites(spread(wanted.table, "chr", "pos"), relevant), f"{output}/table")
     together(
         sites.sparkSession,
         lambda: annotated_vcf(annotations, f"{output}/vcf", sources.assembly),

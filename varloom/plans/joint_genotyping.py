@@ -33,17 +33,14 @@ _FEATURE_DECIMALS = 6
 
 def publish_combined(records: DataFrame, output: str) -> DataFrame:
     """Publish the combined records, in one folder per cohort and contig."""
-    shard = ["cohort", "chr"]
-    combined = combine_gvcfs(records).hint("rebalance", *shard)
-    table = Table(records.sparkSession, output, dict(combined.dtypes), shard, ["pos", "sample_id"], repartition=False)
-    return table.replace(combined)
+    return publish(combine_gvcfs(records), output, ["cohort", "chr"])
 
 
 def recalibrate(
     sites: DataFrame, by: list[str], output: str, settings: MixtureSettings = MixtureSettings()
 ) -> tuple[DataFrame, DataFrame]:
     """Score stored, labelled sites per group; publish and return the tables ``scores`` and ``tranches``."""
-    scores = publish(score_sites(sites, by, settings), f"{output}/scores")
+    scores = publish(score_sites(sites, by, settings), f"{output}/scores", by)
     return scores, publish(site_filters.sensitivity_tranches(scores, "vqslod", by), f"{output}/tranches")
 
 

@@ -20,7 +20,7 @@ def ensure(spark: SparkSession, root: str, build: Callable[[], Any], *depends_on
     ``depends_on`` lists what the output is made from: settings, input fingerprints and the versions of earlier stages.
     A version is stamped with a digest of them once it is complete, so a change rebuilds it and all that follows it.
     """
-    described = json.dumps(depends_on, default=lambda item: item.name if isinstance(item, Version) else repr(item))
+    described = json.dumps([item.record["id"] if isinstance(item, Version) else item for item in depends_on])
     stamp = f"_MADE_FROM_{hashlib.sha256(described.encode()).hexdigest()[:16]}"
     versions = VersionedFolder(spark, root)
     version = versions.latest()

@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.functions.text import literal
 from varloom.queries.laboratory import Laboratory
-from varloom.sources.tables import GVCF_PREFIX, QC_PREFIX
 from varloom.streaming.genotypes import CarrierAlertStream, VariantSummaryStream
 from varloom.streaming.intake import GvcfArrivalStream, QcManifestStream
 from varloom.streaming.sources import replay
@@ -29,14 +27,14 @@ def stream_carrier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_qc_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of passing samples, kept current while QC reports arrive."""
     lab = Laboratory(spark, data_dir)
-    job = QcManifestStream(spark, lab.output("manifest_stream"), GVCF_PREFIX)
-    job.start(replay(lab, "stored_files").where(f"startswith(path, {literal(QC_PREFIX)})")).awaitTermination()
+    job = QcManifestStream(spark, lab.output("manifest_stream"))
+    job.start(replay(lab, "stored_files")).awaitTermination()
     return job.read()
 
 
 def stream_gvcf_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gVCFs announced as ready while they and their indexes arrive."""
     lab = Laboratory(spark, data_dir)
-    job = GvcfArrivalStream(spark, lab.output("arrival_stream"), GVCF_PREFIX)
+    job = GvcfArrivalStream(spark, lab.output("arrival_stream"))
     job.start(replay(lab, "stored_files")).awaitTermination()
     return job.read()

@@ -14,6 +14,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Listing one folder per contig or calling week is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # The JVM only interprets longer methods, which whole-stage code for wide annotation rows can be.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Bases and flags are ASCII, and loading ICU's case tables takes each executor several seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
 }

@@ -132,9 +132,10 @@ def variant_table(spark: SparkSession, root: str, schema: Schema, repartition: b
     return Table(spark, root, schema, ["chr"], VARIANT_KEY[1:], repartition)
 
 
-def publish(rows: DataFrame, root: str) -> DataFrame:
+def publish(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Publish a result as an unsorted table with the schema that it has, and return it as written."""
-    return Table(rows.sparkSession, root, dict(rows.dtypes)).replace(rows)
+    table = Table(rows.sparkSession, root, dict(rows.dtypes), partition_by, repartition=False)
+    return table.replace(rows.hint("rebalance", *partition_by) if partition_by else rows)
 
 
 class Ledger:

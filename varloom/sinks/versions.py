@@ -7,6 +7,7 @@ overwritten or deleted. An output has one writer at a time.
 
 import json
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -74,5 +75,6 @@ class VersionedFolder:
     def publish(self) -> Iterator[Version]:
         """Hand out an unused version and mark it complete if the block ends without an error."""
         version = self._version(max(self._numbers(), default=0) + 1)
+        version.record["id"] = uuid.uuid4().hex
         yield version
         Location(self.spark, f"{version.path}/{COMPLETE_MARKER}").create_text(json.dumps(version.record))

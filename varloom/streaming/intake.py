@@ -9,7 +9,7 @@ from varloom.operators.manifests import GVCF_SUFFIX, INDEX_SUFFIX, discover_gvcf
 from varloom.schemas import MANIFEST, columns
 from varloom.sinks.tables import Table
 from varloom.sources.qc_reports import parse_qc_reports
-from varloom.sources.tables import read_table
+from varloom.sources.tables import GVCF_PREFIX, QC_PREFIX, read_table
 from varloom.streaming.sources import start
 
 CURRENT_MANIFEST = {**MANIFEST, "report": "string"}
@@ -23,14 +23,16 @@ READY_GVCFS = {
 class QcManifestStream:
     """Keeps the manifest of passing samples current. A sample's newest report decides, whenever it arrives."""
 
-    def __init__(self, spark: SparkSession, output: str, gvcf_prefix: str):
+    def __init__(self, spark: SparkSession, output: str, qc_prefix: str = QC_PREFIX, gvcf_prefix: str = GVCF_PREFIX):
         self._output = output
+        self._qc_prefix = qc_prefix
         self._gvcf_prefix = gvcf_prefix
         self._manifest = Table(spark, f"{output}/manifest", CURRENT_MANIFEST)
 
     def start(self, files: DataFrame, keep_running: bool = False) -> StreamingQuery:
         """The state is one deciding report per sample, and only the samples of a batch are passed on."""
-        reports = parse_qc_reports(files).where("sample_id IS NOT NULL")
+        listed = files.where(f"startswith(path, {literal(self._qc_prefix)})")
+        reports = parse_qc_reports(listed).where("sample_id IS NOT NULL")
         newest = summarize(reports, ["sample_id"], newest="max(struct(modified_at, path, row_no, qc_status))")
         verdicts = newest.selectExpr("sample_id", "newest.path AS report", "newest.qc_status AS qc_status")
         return start(verdicts.writeStream.outputMode("update").foreachBatch(self._apply), self._output, keep_running)
@@ -47,7 +49,7 @@ class QcManifestStream:
 class GvcfArrivalStream:
     """Announces each gVCF once, as soon as both it and its index are there, in whichever order they come."""
 
-    def __init__(self, spark: SparkSession, output: str, prefix: str):
+    def __init__(self, spark: SparkSession, output: str, prefix: str = GVCF_PREFIX):
         self._spark = spark
         self._output = output
         self._prefix = prefix

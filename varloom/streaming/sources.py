@@ -39,3 +39,10 @@ def start(writer: DataStreamWriter, output: str, keep_running: bool) -> Streamin
     """
     writer = writer.option("checkpointLocation", f"{output}/checkpoint")
     return (writer if keep_running else writer.trigger(availableNow=True)).start()
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended, raising the error of the first that fails."""
+    running = list(queries)
+    while running:
+        running = [query for query in running if not query.awaitTermination(timeout=1)]
