@@ -46,7 +46,7 @@ def test_result_does_not_depend_on_order_or_restarts(spark, awkward_dir, tmp_pat
 def test_a_stored_table_is_replayed_whole_in_several_batches(spark, awkward_dir, tmp_path):
     inputs, sizes = InputTables(spark, awkward_dir), []
     writer = replay(inputs, "genotypes").writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
-    await_all(start(writer, str(tmp_path), keep_running=False))
+    await_all(start(spark, writer, str(tmp_path), keep_running=False))
     assert len(sizes) == 3 and sum(sizes) == inputs["genotypes"].count()
 
 

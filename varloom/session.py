@@ -12,8 +12,9 @@ SQL_DEFAULTS = {
     # Genomic rows compress extremely well and fan out to samples or transcripts, so few bytes can be much work.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    # Listing one folder per contig or calling week is quicker than starting a job to do it.
+    # One folder per contig or calling week is not worth a listing job, nor one folder per sample a task each.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
     # The JVM only interprets longer methods, which whole-stage code for wide annotation rows can be.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Bases and flags are ASCII, and loading ICU's case tables takes each executor several seconds.

@@ -22,12 +22,13 @@ class VariantSummaryStream:
     """
 
     def __init__(self, spark: SparkSession, output: str, min_lad: int = MIN_LAD):
+        self._spark = spark
         self._output = output
         self._summary = IncrementalSummary(spark, output, min_lad)
 
     def start(self, genotypes: DataFrame, keep_running: bool = False) -> StreamingQuery:
         writer = genotypes.writeStream.foreachBatch(lambda batch, number: self._summary.apply(batch, f"batch-{number}"))
-        return start(writer, self._output, keep_running)
+        return start(self._spark, writer, self._output, keep_running)
 
     def read(self) -> DataFrame:
         return self._summary.read()
@@ -50,7 +51,7 @@ class CarrierAlertStream:
         carried = watched.attach(carrier_calls(genotypes, self._min_lad), "genes", "is_novel")
         alerts = carried.select(*ALERTS).dropDuplicates([*VARIANT_KEY, "sample_id"])
         writer = alerts.writeStream.format("parquet").option("path", f"{self._output}/alerts")
-        return start(writer, self._output, keep_running)
+        return start(self._spark, writer, self._output, keep_running)
 
     def read(self) -> DataFrame:
         return read_table(self._spark, f"{self._output}/alerts", ALERTS)

@@ -24,6 +24,7 @@ class QcManifestStream:
     """Keeps the manifest of passing samples current. A sample's newest report decides, whenever it arrives."""
 
     def __init__(self, spark: SparkSession, output: str, qc_prefix: str = QC_PREFIX, gvcf_prefix: str = GVCF_PREFIX):
+        self._spark = spark
         self._output = output
         self._qc_prefix = qc_prefix
         self._gvcf_prefix = gvcf_prefix
@@ -35,7 +36,8 @@ class QcManifestStream:
         reports = parse_qc_reports(listed).where("sample_id IS NOT NULL")
         newest = summarize(reports, ["sample_id"], newest="max(struct(modified_at, path, row_no, qc_status))")
         verdicts = newest.selectExpr("sample_id", "newest.path AS report", "newest.qc_status AS qc_status")
-        return start(verdicts.writeStream.outputMode("update").foreachBatch(self._apply), self._output, keep_running)
+        writer = verdicts.writeStream.outputMode("update").foreachBatch(self._apply)
+        return start(self._spark, writer, self._output, keep_running)
 
     def _apply(self, verdicts: DataFrame, _batch_id: int) -> None:
         verdicts = materialize(verdicts)
@@ -66,7 +68,7 @@ class GvcfArrivalStream:
             stale_index="indexed_at < modified_at",
         ).select(*READY_GVCFS)
         writer = ready.writeStream.format("parquet").option("path", f"{self._output}/ready")
-        return start(writer, self._output, keep_running)
+        return start(self._spark, writer, self._output, keep_running)
 
     def read(self) -> DataFrame:
         return read_table(self._spark, f"{self._output}/ready", READY_GVCFS)
