@@ -18,11 +18,11 @@ from varloom.sinks.versions import VersionedFolder
 from varloom.sources.tsv import read_annotation_tsv
 from varloom.sources.vcf import VcfFiles
 
-# One gene, whose protein is MQGKKKLFWD. Its transcript spans positions 5 to 68 and its intron 22 to 41.
+# One gene, whose protein is MQGKKKLFWD. Its transcript spans positions 5 to 75 and its intron 22 to 41.
 CODING_1, INTRON, CODING_2 = "ATGCAAGGTAA", "GTAAGTCCCCCATTTTTCAG", "AAAGAAACTGTTTTGGGACTAA"
-LEADER, TRAILER = "GCCACC", "CGTGT"
+LEADER, TRAILER = "GCCACC", "GCATGACCGTGT"
 GENE = "TTTT" + LEADER + CODING_1 + INTRON + CODING_2 + TRAILER + "GTGCA"
-EXONS, CDS = [(5, 21), (42, 68)], (11, 63)
+EXONS, CDS = [(5, 21), (42, 75)], (11, 63)
 ONE_LETTER = {name: letter for letter, name in THREE_LETTER_NAMES.items()}
 
 EXPECTED = {
@@ -43,9 +43,11 @@ EXPECTED = {
     (41, "G", "C"): ("splice_acceptor_variant", "c.12-1G>C", None),
     (45, "GAAA", "G"): ("inframe_deletion", "c.16_18del", "p.Lys6del"),
     (45, "G", "GAAA"): ("inframe_insertion", "c.16_18dup", "p.Lys6dup"),
+    (60, "CT", "AC"): ("stop_lost", "c.30_31delinsAC", "p.Asp10_Ter11delinsGluGlnAlaTer"),
     (61, "T", "C"): ("stop_lost", "c.31T>C", "p.Ter11GlnextTer?"),
-    (64, "CGT", "C"): ("3_prime_UTR_variant", "c.*7_*8del", None),
-    (72, "C", "T"): ("downstream_gene_variant", None, None),
+    (61, "TA", "GG"): ("stop_lost", "c.31_32delinsGG", "p.Ter11GlyextTer2"),
+    (71, "CGT", "C"): ("3_prime_UTR_variant", "c.*14_*15del", None),
+    (79, "C", "T"): ("downstream_gene_variant", None, None),
 }
 
 
@@ -120,11 +122,11 @@ def check_protein_name(name, before, after):
     assert before[first - 1] == ONE_LETTER[residue]
     if change == "=":
         assert before == after
-    elif open_ended := re.fullmatch(r"(...)(?:fs|ext)Ter(.+)", change):
+    elif open_ended := re.fullmatch(r"(...)(fs|ext)Ter(.+)", change):
         assert (after + "X")[:first] == before[: first - 1] + ONE_LETTER[open_ended[1]] != before[:first]
-        assert open_ended[2] == "?" or after.index("*") + 2 - first == int(open_ended[2])
+        assert open_ended[3] == (str(len(after) - first + (open_ended[2] == "fs")) if "*" in after else "?")
     else:
-        kind, names = re.fullmatch("(delins|del|dup|ins|)(.*)", change).groups()
+        kind, names = re.fullmatch("(delins|del|dup|ins|)(.*)", change.removesuffix("extTer?")).groups()
         added = "".join(ONE_LETTER[each] for each in re.findall("...", names))
         assert "".join(edited(before, first, last, kind, added).partition("*")[:2]) == after
 
@@ -132,7 +134,7 @@ def check_protein_name(name, before, after):
 def test_complex_names_lead_back_to_the_edited_gene_and_protein(spark, sources):
     rng = random.Random(5)
     variants = set()
-    for pos in rng.choices(range(6, 60), k=900):
+    for pos in rng.choices(range(6, 64), k=900):
         ref = GENE[pos - 1 :][: rng.choice([1, 2, 3, 4, 4, 7])]
         new = "".join(rng.choices("AAGTC", k=rng.choice([1, 2, 3, 6])))
         variants.add((pos, ref, rng.choice([ref[0], ref[0] + new, ref + ref[1:], new])))
@@ -144,7 +146,7 @@ def test_complex_names_lead_back_to_the_edited_gene_and_protein(spark, sources):
         name = row.hgvsc.split(":c.")[1]
         first, last, kind, added = re.fullmatch(r"([-+*\d]+)(?:_([-+*\d]+))?(delins|del|dup|ins|.>)(.*)", name).groups()
         if row.codons:
-            cds = CODING_1 + CODING_2
+            cds = CODING_1 + CODING_2 + TRAILER
             old, new = row.codons.replace("-", "").split("/")
             offset = 3 * int(row.protein_position.split("-")[0]) - 3
             check_protein_name(row.hgvsp, protein(cds), protein(cds[:offset] + new + cds[offset + len(old) :]))

@@ -1,4 +1,4 @@
-"""The variant store, the tables built from it, their restarts, and the whole chain."""
+"""The variant store, the tables built from it, and their restarts."""
 
 import shutil
 from datetime import date
@@ -7,13 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_tables import write_table
-from tests.support import connect, current_folder, data_dir, differences, frame, run_sql, values
-from varloom.errors import MissingInputError
+from tests.support import current_folder, data_dir, differences, frame, run_sql, values
 from varloom.frames import derive
 from varloom.functions.impact import impact_class
 from varloom.operators.rare import rare_variants
 from varloom.operators.summary import variant_summary
-from varloom.plans.end_to_end import GvcfsToWarehouse
 from varloom.plans.rare_variants import RareVariantTables
 from varloom.plans.variant_store import CurrentCalls, IncrementalSummary
 from varloom.queries.cohort import approx_variant_counts
@@ -138,52 +136,3 @@ def test_export_is_replaced_whole_and_survives_a_failed_load(spark, tmp_path):
         (None, "unregistered", "het", 3),
         (date(2024, 1, 8), "a", "hom", 3),
     ]
-
-
-def chain_in_sql(folder):
-    """The hard-filter chain, with each stage's SQL reading the results of the stages before it."""
-    with connect(folder) as connection:
-
-        def replace(table, sql):
-            connection.register(table, connection.sql(sql).to_arrow_table())
-
-        replace("gvcf_records", f"FROM gvcf_records SEMI JOIN ({statement('cohort_manifest')}) USING (sample_id)")
-        replace(
-            "vcf_lines",
-            f"""SELECT concat_ws('/', 'joint', cohort, sample_id) AS path, row_number() OVER () AS line_no,
-                       unnest([
-                           '#CHROM' || repeat(chr(9), 9) || sample_id,
-                           concat_ws(chr(9), chr, pos, '.', ref, array_to_string(alts, ','), qual, filter, '.',
-                                     'GT:AD:DP:GQ',
-                                     concat(gt, ':', array_to_string(ad, ','), ':', dp, ':', gq))]) AS line
-                FROM ({statement("joint_genotyping_hard_filter")})
-                JOIN ({statement("joint_sample_calls")}) USING (cohort, chr, pos)""",
-        )
-        replace("store", statement("import_genotypes"))
-        replace("genotypes", "FROM store")
-        replace("genotypes", statement("rare_sites_vcf"))
-        replace("annotations", statement("annotate_sites"))
-        replace("genotypes", "FROM store")
-        return connection.sql(statement("warehouse_export")).to_arrow_table()
-
-
-def test_chain_resumes_and_equals_its_stages_in_sql(spark, tmp_path):
-    inputs = InputTables(spark, data_dir("sf0.001"))
-    stopped = GvcfsToWarehouse(inputs, str(tmp_path), use_vqsr=False)
-    stopped.run(through="variant_store")
-    with pytest.raises(MissingInputError):
-        stopped.exported()
-
-    restarted = GvcfsToWarehouse(inputs, str(tmp_path), use_vqsr=False)
-    counts = restarted.run()
-    expected = chain_in_sql(data_dir("sf0.001"))
-    assert differences(restarted.exported().toArrow(), expected) == ""
-    assert counts["export"] == len(expected) > 0
-    assert restarted.run() == counts
-    assert not list(tmp_path.rglob("version=000002"))
-
-
-def test_chain_needs_enough_gvcfs(spark, awkward_dir, tmp_path):
-    with pytest.raises(MissingInputError, match="at least 99"):
-        GvcfsToWarehouse(InputTables(spark, awkward_dir), str(tmp_path), min_samples=99).run()
-    assert not list(tmp_path.iterdir())

@@ -24,8 +24,9 @@ def literal_map(mapping: Mapping[str, str]) -> str:
 
 
 def translated(text: str, mapping: Mapping[str, str]) -> str:
-    """The value that ``mapping`` has for the text, or null."""
-    return f"try_element_at({literal_map(mapping)}, {text})"
+    """The value that ``mapping`` has for the text, or null. Keys and values must be free of commas and colons."""
+    entries = ",".join(f"{key}:{value}" for key, value in mapping.items())
+    return f"try_element_at(str_to_map({literal(entries)}), {text})"
 
 
 def matches(text: str, pattern: str) -> str:

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from varloom.frames import derive
+from varloom.frames import derive, summarize, together
 from varloom.functions.alleles import is_bases
 from varloom.functions.proteins import three_letter, through_first_stop, translate_codons
 from varloom.functions.text import is_one_of, shared_prefix_length, shared_suffix_length
 from varloom.operators.genome import Genome
 from varloom.operators.left_alignment import left_align, right_align
 from varloom.operators.transcripts import exon_at, in_reading_direction
+from varloom.schemas import VARIANT_KEY
 
 IS_SUBSTITUTION = f"({is_one_of('ref', 'ACGT')} AND {is_one_of('alt', 'ACGT')} AND ref <> alt)"
 IS_SIMPLE_INDEL = "(ref <> alt AND (startswith(ref, alt) OR startswith(alt, ref)))"
@@ -89,7 +90,8 @@ def name_coding_indels(changes: DataFrame) -> DataFrame:
 def with_extreme_spellings(sites: DataFrame, genome: Genome) -> DataFrame:
     """Add ``leftmost`` and ``rightmost``: the bare edit (``start``, ``removed``, ``added``) at either end of its range.
 
-    An insertion goes before ``start``. A site whose REF the genome does not confirm is trimmed but not moved.
+    An insertion goes before ``start``. Sites must be distinct; one whose REF the genome does not confirm is trimmed
+    but not moved.
     """
 
     def bare_edit(aligned: DataFrame, name: str) -> DataFrame:
@@ -104,7 +106,31 @@ def with_extreme_spellings(sites: DataFrame, genome: Genome) -> DataFrame:
             **{name: f"named_struct('start', norm_pos + _head, 'removed', {removed}, 'added', {added})"},
         ).drop("norm_pos", "norm_ref", "norm_alt", "status")
 
-    return bare_edit(right_align(bare_edit(left_align(sites, genome), "leftmost"), genome), "rightmost")
+    leftmost, rightmost = together(
+        sites.sparkSession,
+        lambda: bare_edit(left_align(sites, genome), "leftmost"),
+        lambda: bare_edit(right_align(sites.select(*VARIANT_KEY), genome), "rightmost"),
+    )
+    return leftmost.join(rightmost, VARIANT_KEY)
+
+
+def with_trailers(transcripts: DataFrame, genome: Genome) -> DataFrame:
+    """Add ``trailer``: the spliced bases after the coding sequence, where a lost or shifted stop is looked for."""
+    coding = transcripts.where("cds_start IS NOT NULL AND cds_end IS NOT NULL")
+    stretches = coding.selectExpr("*", "explode(exons) AS exon").selectExpr(
+        "transcript_id",
+        "chr",
+        "strand <> -1 AS is_forward",
+        "IF(is_forward, greatest(exon.start_pos, cds_end + 1), exon.start_pos) AS low",
+        "IF(is_forward, exon.end_pos, least(exon.end_pos, cds_start - 1)) AS high",
+    )
+    spliced = summarize(
+        genome.fetch(stretches.where("low <= high"), "low", "high"),
+        ["transcript_id", "is_forward"],
+        bases="array_join(sort_array(collect_list(struct(low, bases))).bases, '')",
+    )
+    trailers = spliced.selectExpr("transcript_id", f"{in_reading_direction('bases')} AS trailer")
+    return transcripts.join(trailers, "transcript_id", "left")
 
 
 def _name_genomic_edit(changes: DataFrame) -> DataFrame:
@@ -138,15 +164,17 @@ def _compare_proteins(changes: DataFrame) -> DataFrame:
     They first differ at residue ``_at``, and go on with ``_old_rest`` and ``_new_rest``. Without their shared end,
     ``_n_lost`` residues give way to those ``_added``.
     """
+    shared_end = shared_suffix_length("_old_rest", "_new_rest")
     compared_rest = "IF(_is_frameshift, left(_rest, length(_new_bases) + 3), _rest)"
     return derive(
         changes,
         _is_frameshift="(length(alt) - length(ref)) % 3 <> 0",
-        _rest=f"""CASE
-            WHEN NOT (changes_cds AND {IS_COMPLEX}) THEN NULL
-            WHEN length(ref) = length(alt) THEN ''
-            ELSE substring(cds, codon_offset + length(ref_codons) + 1)
-        END""",
+        _stops_early="contains(alt_residues, '*') AND NOT contains(ref_residues, '*')",
+        _reads_on="contains(ref_residues, '*') AND NOT contains(alt_residues, '*')",
+        _message=f"""IF(changes_cds AND {IS_COMPLEX},
+            concat_ws('', cds, IF(octet_length(cds) = cds_length, trailer, NULL)), NULL)""",
+        _rest="""IF(length(ref) = length(alt) AND NOT _reads_on,
+            left(_message, 0), substring(_message, codon_offset + length(ref_codons) + 1))""",
         _new_bases=through_first_stop("concat(alt_codons, _rest)"),
         _old=translate_codons(through_first_stop(f"concat(ref_codons, {compared_rest})")),
         _new=translate_codons("_new_bases"),
@@ -154,21 +182,20 @@ def _compare_proteins(changes: DataFrame) -> DataFrame:
         _at="INT(first_codon + _same)",
         _old_rest="substring(_old, _same + 1)",
         _new_rest="substring(_new, _same + 1)",
-        _stops_early="contains(alt_residues, '*') AND NOT contains(ref_residues, '*')",
-        _same_end=f"IF(_rest IS NULL OR _stops_early, 0, {shared_suffix_length('_old_rest', '_new_rest')})",
+        _same_end=f"IF(_rest IS NULL OR _stops_early OR _reads_on, 0, {shared_end})",
         _n_lost="IF(_stops_early, INT(greatest(last_codon - _at + 1, 0)), length(_old_rest) - _same_end)",
         _added="left(_new_rest, length(_new_rest) - _same_end)",
     )
 
 
 def _name_protein_change(changes: DataFrame) -> DataFrame:
-    """Add ``complex_hgvsp``. A new stop that lies beyond the coding sequence is written ``Ter?``."""
+    """Add ``complex_hgvsp``. A new stop that lies beyond the transcript is written ``Ter?``."""
 
     def residue(number: str) -> str:
-        codon = f"substring(cds, 3 * {number} - 2, 3)"
+        codon = f"substring(_message, 3 * {number} - 2, 3)"
         return f"concat({three_letter(translate_codons(codon))}, {number})"
 
-    preceding = translate_codons("right(left(cds, 3 * (_at - 1)), 3 * length(_added))")
+    preceding = translate_codons("right(left(_message, 3 * (_at - 1)), 3 * length(_added))")
     described = derive(
         _compare_proteins(changes),
         _kind=f"""CASE
@@ -190,12 +217,13 @@ def _name_protein_change(changes: DataFrame) -> DataFrame:
             ELSE IF(_kind IN ('del', 'delins'), _at + _n_lost - 1, _at) END""",
         _where=f"concat({residue('_from')}, IF(_from = _to, '', concat('_', {residue('_to')})))",
         _first_new=three_letter("IF(_new_rest = '', 'X', left(_new_rest, 1))"),
+        _new_stop="IF(endswith(_new_rest, '*'), length(_new_rest), NULL)",
     )
     name = f"""IF(_kind = 'start', 'p.Met1?', concat('p.', _where, CASE
-        WHEN _kind = 'ext' THEN concat(_first_new, 'extTer?')
-        WHEN _kind = 'fs' THEN concat(_first_new, 'fsTer', IF(endswith(_new_rest, '*'), STRING(length(_new_rest)), '?'))
-        WHEN _kind IN ('', 'ins', 'delins') THEN concat(_kind, {three_letter("_added")})
-        ELSE _kind
+        WHEN _kind = 'ext' THEN concat(_first_new, 'extTer', coalesce(STRING(_new_stop - 1), '?'))
+        WHEN _kind = 'fs' THEN concat(_first_new, 'fsTer', coalesce(STRING(_new_stop), '?'))
+        WHEN _kind IN ('=', 'Ter', 'dup') THEN _kind
+        ELSE concat(_kind, {three_letter("_added")}, IF(_reads_on AND _new_stop IS NULL, 'extTer?', ''))
     END))"""
     return described.selectExpr(*changes.columns, f"{name} AS complex_hgvsp")
 
@@ -203,7 +231,8 @@ def _name_protein_change(changes: DataFrame) -> DataFrame:
 def name_complex_variants(changes: DataFrame) -> DataFrame:
     """Add ``complex_hgvsc`` and ``complex_hgvsp`` for everything but single-base substitutions.
 
-    The rows are those of ``name_coding_indels``, for sites that have been through ``with_extreme_spellings``.
+    The rows are those of ``name_coding_indels``, for sites ``with_extreme_spellings`` and transcripts
+    ``with_trailers``.
     """
     named = _name_protein_change(_name_genomic_edit(changes))
     return derive(named, complex_hgvsc="coalesce(indel_hgvsc, _edit_hgvsc)").drop("_edit_hgvsc")
