@@ -8,6 +8,7 @@ import pytest
 
 from tests.awkward_tables import write_table
 from tests.support import current_folder, data_dir, differences, frame, run_sql, values
+from varloom.errors import InvalidInputError
 from varloom.frames import derive
 from varloom.functions.impact import impact_class
 from varloom.operators.rare import rare_variants
@@ -82,6 +83,18 @@ def test_upserts_may_come_in_any_order_and_more_than_once(spark, awkward_dir, tm
     assert differences(store.table.read().select(*expected.column_names).toArrow(), expected) == ""
 
 
+def test_a_store_in_sample_groups_rewrites_only_the_groups_of_a_batch(spark, awkward_dir, tmp_path):
+    genotypes = InputTables(spark, awkward_dir)["genotypes"]
+    store = CurrentCalls(spark, str(tmp_path), sample_groups=8)
+    store.upsert(genotypes.where("sample_id <> 's1' OR import_id = 1"))
+    store.upsert(genotypes.where("sample_id = 's1' AND import_id = 2"))
+    assert len(list(tmp_path.glob("version=000002/sample_group*"))) == 1
+    expected = run_sql(statement("variant_store_upsert"), awkward_dir)
+    assert differences(store.table.read().select(*expected.column_names).toArrow(), expected) == ""
+    with pytest.raises(InvalidInputError, match="partitioned by"):
+        CurrentCalls(spark, str(tmp_path), sample_groups=4).upsert(genotypes)
+
+
 def test_a_load_that_is_cut_short_or_repeated_counts_once(spark, awkward_dir, tmp_path, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt

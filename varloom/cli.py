@@ -167,9 +167,9 @@ def import_vcfs(spark: SparkSession, vcfs: str, genome: str, store: str) -> None
 
 
 @command
-def upsert(spark: SparkSession, genotypes: str, store: str) -> None:
+def upsert(spark: SparkSession, genotypes: str, store: str, sample_groups: int = 1) -> None:
     """Merge a table of calls into a store that keeps only the newest call of each variant and sample."""
-    variant_store.CurrentCalls(spark, store).upsert(_table(spark, genotypes, schemas.GENOTYPES))
+    variant_store.CurrentCalls(spark, store, sample_groups).upsert(_table(spark, genotypes, schemas.GENOTYPES))
 
 
 @command

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varloom.frames import materialize_counting, stack
-from varloom.functions.text import is_one_of
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _LONGEST_FILTER = 1000
@@ -43,11 +42,11 @@ def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
 
 
 def restrict_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """A semi-join on a text column. A short list of wanted values becomes a filter, which lets a scan skip data."""
+    """A semi-join on one column. A short list of wanted values becomes a filter, which lets a scan skip data."""
     values = [value for (value,) in wanted.select(column).take(_LONGEST_FILTER + 1)]
     if len(values) > _LONGEST_FILTER:
         return skew_join(rows, wanted.select(column), [column], "left_semi")
-    return rows.where(is_one_of(column, values) if values else "false")
+    return rows.where(F.col(column).isin(values))
 
 
 class Lookup:

@@ -72,10 +72,10 @@ def allele_frequency_spectrum(summary: DataFrame) -> DataFrame:
     )
 
 
-def latest_calls(calls: DataFrame) -> DataFrame:
+def latest_calls(calls: DataFrame, key: Sequence[str] = (*VARIANT_KEY, "sample_id")) -> DataFrame:
     """The newest call of each variant and sample. Ties are broken by value, so the order of arrival never matters."""
     precedence = ", ".join(
         f"{name} DESC NULLS LAST" for name in ("imported_at", "import_id", "gq", "dp", "lad", "gt", "filter", "ad")
     )
-    rank = f"row_number() OVER (PARTITION BY {', '.join(VARIANT_KEY)}, sample_id ORDER BY {precedence})"
+    rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {precedence})"
     return derive(calls, _rank=rank).where("_rank = 1").drop("_rank")

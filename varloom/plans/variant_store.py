@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.frames import derive, stack, summarize, together
+from varloom.frames import derive, named, stack, summarize, together
 from varloom.functions.text import literal
 from varloom.operators import summary
 from varloom.operators.genome import Genome
@@ -20,8 +20,8 @@ def import_genotypes(files: VcfFiles, genome: Genome | None, store: str, other_a
     ``rejected``.
     """
     calls = variant_table(files.spark, f"{store}/calls", CALLS, repartition=False)
-    imported = Ledger(calls, f"{store}/files", columns("bigint", "n_lines", "digest"))
-    contents = summarize(files.lines, ["path"], n_lines="count(*)", digest="bit_xor(xxhash64(line_no, line))")
+    imported = Ledger(calls, f"{store}/files", columns("bigint", "n_data_lines", "digest"))
+    contents = files.inventory()
     if calls.loads():
         new_files = Lookup(imported.missing(contents), ["path"])
         if new_files.table.isEmpty():
@@ -37,16 +37,25 @@ def import_genotypes(files: VcfFiles, genome: Genome | None, store: str, other_a
 
 
 class CurrentCalls:
-    """A variant store that holds only the newest call of each variant and sample."""
+    """A variant store that holds only the newest call of each variant and sample.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.table = variant_table(spark, root, GENOTYPES, repartition=False)
+    A merge rewrites the partitions that its batch touches. Whole genomes touch every contig, so a large store should
+    also be split into ``sample_groups``: a batch then rewrites only the groups that its samples hash to.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, sample_groups: int = 1):
+        group = {f"sample_group_of_{sample_groups}": f"pmod(hash(sample_id), {sample_groups})"}
+        self._group = group if sample_groups > 1 else {}
+        schema = GENOTYPES | columns("int", *self._group)
+        self.table = Table(spark, root, schema, [*self._group, "chr"], VARIANT_KEY[1:], repartition=False)
 
     def upsert(self, batch: DataFrame) -> None:
-        """Merge a batch of calls, rewriting only its contigs. Batches may come in any order and any number of times."""
-        candidates = stack(self.table.read_partitions_of(batch), summary.latest_calls(batch.select(*GENOTYPES)))
+        """Merge a batch of calls. Batches may come in any order and any number of times."""
+        key = [*self._group, *VARIANT_KEY, "sample_id"]
+        batch = batch.select(*GENOTYPES, *named(**self._group))
+        candidates = stack(self.table.read_partitions_of(batch), summary.latest_calls(batch, key))
         # One shuffle serves both to bring rival calls together and to lay out the table.
-        self.table.replace_partitions(summary.latest_calls(candidates.repartitionByRange(*VARIANT_KEY, "sample_id")))
+        self.table.replace_partitions(summary.latest_calls(candidates.repartitionByRange(*key), key))
 
     def backfill(self, genotypes: DataFrame, period: str = "quarter") -> None:
         """``upsert`` a history of imports, one calendar ``period`` of ``imported_at`` at a time."""

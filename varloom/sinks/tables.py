@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from varloom.errors import OutputCheckError
+from varloom.errors import InvalidInputError, OutputCheckError
 from varloom.frames import derive, empty, in_ranges, named
 from varloom.functions.text import is_one_of, literal
 from varloom.operators.joins import restrict_to
@@ -92,7 +92,11 @@ class Table:
 
     def _recorded(self, entry: str) -> list[str]:
         version = self.versions.latest()
-        return version.record[entry] if version else []
+        if version is None:
+            return []
+        if (written_by := version.record["definition"]["partition_by"]) != self.partition_by:
+            raise InvalidInputError(f"{self.root} is partitioned by {written_by}, not by {self.partition_by}")
+        return version.record[entry]
 
     def _partition_folders(self, folders: list[str]) -> list[str]:
         """Spell out each whole version among ``folders`` as the partition folders in it."""

@@ -67,8 +67,13 @@ class VcfFiles:
 
     @cached_property
     def headers(self) -> Lookup:
-        """``describe_files``, by path."""
-        return Lookup(describe_files(self.lines), ["path"])
+        """``describe_files`` for the files with header lines. Parquet statistics let the scan skip their records."""
+        return Lookup(describe_files(self.lines.where("startswith(line, '#')")).drop("n_data_lines"), ["path"])
+
+    def inventory(self) -> DataFrame:
+        """Every file's ``path``, its ``n_data_lines`` and a ``digest`` of its content."""
+        digest = "bit_xor(xxhash64(line_no, line))"
+        return summarize(self.lines, ["path"], n_data_lines=f"count_if({IS_DATA_LINE})", digest=digest)
 
     @cached_property
     def _data_lines(self) -> DataFrame:
@@ -76,7 +81,7 @@ class VcfFiles:
 
     def _checked(self, *header_columns: str) -> DataFrame:
         """Data lines with ``reason``, null if valid. The sample columns stay unsplit, as the tenth of ``fields``."""
-        lines = self.headers.attach(self._data_lines, "array_size(columns) AS n_columns", *header_columns)
+        lines = self.headers.attach(self._data_lines, "array_size(columns) AS n_columns", *header_columns, how="left")
         fields = derive(
             lines,
             fields=r"split(line, '\t', 10)",
@@ -96,7 +101,7 @@ class VcfFiles:
     def problems(self) -> DataFrame:
         """Invalid data lines with the first ``reason`` that applies, and line 0 of files without data lines."""
         invalid = self._checked().where("reason IS NOT NULL").select(*LINE_KEY, "reason", "line")
-        without_records = self.headers.table.where("n_data_lines = 0")
+        without_records = self.inventory().where("n_data_lines = 0")
         return stack(invalid, without_records.selectExpr("path", "0L AS line_no", "'no_records' AS reason"))
 
     def records(self, *header_columns: str, **header_expressions: str) -> DataFrame:
