@@ -87,12 +87,32 @@ def on_both_strands(spark, variants):
     return materialize(spark.createDataFrame(rows, ddl({**VARIANT, "id": "string"})))
 
 
-def test_terms_and_names_are_the_same_on_both_strands(spark, sources):
-    rows = annotation.annotate_sites(on_both_strands(spark, EXPECTED), sources).collect()
-    assert len(rows) == 2 * len(EXPECTED)
-    for row in rows:
+def random_complex_variants():
+    rng = random.Random(5)
+    variants = set()
+    for pos in rng.choices(range(6, 64), k=900):
+        ref = GENE[pos - 1 :][: rng.choice([1, 2, 3, 4, 4, 7])]
+        new = "".join(rng.choices("AAGTC", k=rng.choice([1, 2, 3, 6])))
+        variants.add((pos, ref, rng.choice([ref[0], ref[0] + new, ref + ref[1:], new])))
+    return {(pos, ref, alt) for pos, ref, alt in variants if len(ref + alt) > 2 and ref != alt}
+
+
+@pytest.fixture(scope="module")
+def annotated(spark, sources):
+    """The two annotation rows, one per strand, of each fixed and each random variant."""
+    variants = sorted({*EXPECTED, *random_complex_variants()})
+    rows = {variant: [] for variant in variants}
+    for row in annotation.annotate_sites(on_both_strands(spark, variants), sources).collect():
+        rows[variants[int(row.id)]].append(row)
+    assert {len(pair) for pair in rows.values()} == {2}
+    return rows
+
+
+@pytest.mark.parametrize("variant", EXPECTED, ids=str)
+def test_terms_and_names_are_the_same_on_both_strands(annotated, variant):
+    for row in annotated[variant]:
         name = row.hgvsc and row.hgvsc.removeprefix(f"{row.chrom}:")
-        assert (row.consequence, name, row.hgvsp) == list(EXPECTED.values())[int(row.id)], row
+        assert (row.consequence, name, row.hgvsp) == EXPECTED[variant]
 
 
 def genomic_position(place):
@@ -131,17 +151,9 @@ def check_protein_name(name, before, after):
         assert "".join(edited(before, first, last, kind, added).partition("*")[:2]) == after
 
 
-def test_complex_names_lead_back_to_the_edited_gene_and_protein(spark, sources):
-    rng = random.Random(5)
-    variants = set()
-    for pos in rng.choices(range(6, 64), k=900):
-        ref = GENE[pos - 1 :][: rng.choice([1, 2, 3, 4, 4, 7])]
-        new = "".join(rng.choices("AAGTC", k=rng.choice([1, 2, 3, 6])))
-        variants.add((pos, ref, rng.choice([ref[0], ref[0] + new, ref + ref[1:], new])))
-    variants = sorted(variant for variant in variants if len(variant[1] + variant[2]) > 2 and variant[1] != variant[2])
+def test_complex_names_lead_back_to_the_edited_gene_and_protein(annotated):
     names_by_result = {}
-    for row in annotation.annotate_sites(on_both_strands(spark, variants), sources).collect():
-        pos, ref, alt = variants[int(row.id)]
+    for pos, ref, alt, row in ((*variant, row) for variant in random_complex_variants() for row in annotated[variant]):
         result = GENE[: pos - 1] + alt + GENE[pos - 1 + len(ref) :]
         name = row.hgvsc.split(":c.")[1]
         first, last, kind, added = re.fullmatch(r"([-+*\d]+)(?:_([-+*\d]+))?(delins|del|dup|ins|.>)(.*)", name).groups()

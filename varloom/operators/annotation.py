@@ -63,8 +63,7 @@ def annotate_scores(pairs: DataFrame, known_variants: DataFrame) -> DataFrame:
 def _transcript_effects(sites: DataFrame, sources: AnnotationSources) -> DataFrame:
     spelled, transcripts = sites, sources.transcripts
     if sources.genome:
-        spelled = hgvs.with_extreme_spellings(sites, sources.genome)
-        transcripts = hgvs.with_trailers(transcripts, sources.genome)
+        spelled, transcripts = hgvs.with_genome_context(sites, transcripts, sources.genome)
     changes = predict_consequences(coding_change(locate(spelled, transcripts)))
     named = hgvs.name_coding_indels(hgvs.name_substitutions(changes))
     if sources.genome:

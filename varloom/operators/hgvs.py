@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from varloom.frames import derive, summarize, together
+from varloom.frames import derive, materialize, spread, summarize, together
 from varloom.functions.alleles import is_bases
 from varloom.functions.proteins import three_letter, through_first_stop, translate_codons
 from varloom.functions.text import is_one_of, shared_prefix_length, shared_suffix_length
@@ -87,11 +87,10 @@ def name_coding_indels(changes: DataFrame) -> DataFrame:
     )
 
 
-def with_extreme_spellings(sites: DataFrame, genome: Genome) -> DataFrame:
+def _with_extreme_spellings(sites: DataFrame, genome: Genome) -> DataFrame:
     """Add ``leftmost`` and ``rightmost``: the bare edit (``start``, ``removed``, ``added``) at either end of its range.
 
-    An insertion goes before ``start``. Sites must be distinct; one whose REF the genome does not confirm is trimmed
-    but not moved.
+    An insertion goes before ``start``. A site whose REF the genome does not confirm is trimmed but not moved.
     """
 
     def bare_edit(aligned: DataFrame, name: str) -> DataFrame:
@@ -109,12 +108,12 @@ def with_extreme_spellings(sites: DataFrame, genome: Genome) -> DataFrame:
     leftmost, rightmost = together(
         sites.sparkSession,
         lambda: bare_edit(left_align(sites, genome), "leftmost"),
-        lambda: bare_edit(right_align(sites.select(*VARIANT_KEY), genome), "rightmost"),
+        lambda: bare_edit(right_align(sites.select(*VARIANT_KEY).distinct(), genome), "rightmost"),
     )
     return leftmost.join(rightmost, VARIANT_KEY)
 
 
-def with_trailers(transcripts: DataFrame, genome: Genome) -> DataFrame:
+def _with_trailers(transcripts: DataFrame, genome: Genome) -> DataFrame:
     """Add ``trailer``: the spliced bases after the coding sequence, where a lost or shifted stop is looked for."""
     coding = transcripts.where("cds_start IS NOT NULL AND cds_end IS NOT NULL")
     stretches = coding.selectExpr("*", "explode(exons) AS exon").selectExpr(
@@ -133,6 +132,15 @@ def with_trailers(transcripts: DataFrame, genome: Genome) -> DataFrame:
     return transcripts.join(trailers, "transcript_id", "left")
 
 
+def with_genome_context(sites: DataFrame, transcripts: DataFrame, genome: Genome) -> list[DataFrame]:
+    """The sites and the transcripts as stored tables, with what ``name_complex_variants`` needs from the genome."""
+    return together(
+        sites.sparkSession,
+        lambda: spread(materialize(_with_extreme_spellings(sites, genome)), "chr", "pos"),
+        lambda: materialize(_with_trailers(transcripts, genome)),
+    )
+
+
 def _name_genomic_edit(changes: DataFrame) -> DataFrame:
     """Add ``_edit_hgvsc``, from the spelling that lies furthest towards the transcript's 3' end."""
     edits = derive(
@@ -231,8 +239,7 @@ def _name_protein_change(changes: DataFrame) -> DataFrame:
 def name_complex_variants(changes: DataFrame) -> DataFrame:
     """Add ``complex_hgvsc`` and ``complex_hgvsp`` for everything but single-base substitutions.
 
-    The rows are those of ``name_coding_indels``, for sites ``with_extreme_spellings`` and transcripts
-    ``with_trailers``.
+    The rows are those of ``name_coding_indels``, for sites and transcripts ``with_genome_context``.
     """
     named = _name_protein_change(_name_genomic_edit(changes))
     return derive(named, complex_hgvsc="coalesce(indel_hgvsc, _edit_hgvsc)").drop("_edit_hgvsc")

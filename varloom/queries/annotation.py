@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.frames import derive, materialize, spread, stack, together
+from varloom.frames import derive, materialize, spread, stack
 from varloom.operators import annotation, consequences, csq, hgvs, transcripts
 from varloom.operators.transcripts import PAIR_KEY
 from varloom.plans import annotation as jobs
@@ -67,13 +67,9 @@ def hgvs_coding_indels(spark: SparkSession, data_dir: str) -> DataFrame:
 def hgvs_complex_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The HGVS names of all indels and multi-base substitutions inside a transcript, with any protein effect."""
     lab = Laboratory(spark, data_dir)
-    genome = lab.genome()
-    sites, models = together(
-        spark,
-        lambda: materialize(hgvs.with_extreme_spellings(materialize(lab.sites().where(hgvs.IS_COMPLEX)), genome)),
-        lambda: materialize(hgvs.with_trailers(lab["transcripts"], genome)),
-    )
-    changes = transcripts.coding_change(transcripts.locate(spread(sites, "chr", "pos"), models))
+    sites = materialize(lab.sites().where(hgvs.IS_COMPLEX))
+    sites, models = hgvs.with_genome_context(sites, lab["transcripts"], lab.genome())
+    changes = transcripts.coding_change(transcripts.locate(sites, models))
     named = hgvs.name_complex_variants(hgvs.name_coding_indels(changes))
     return named.selectExpr(*PAIR_KEY, "complex_hgvsc AS hgvsc", "complex_hgvsp AS hgvsp")
 
