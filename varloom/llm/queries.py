@@ -3,9 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varloom.frames import derive
+from varloom.llm.decontamination import with_matches
+from varloom.llm.language import identify_languages, train_text_model
+from varloom.llm.packing import pack
 from varloom.llm.repeats import cut_repeats
+from varloom.llm.rule_ensemble import RuleEnsemble, train_rule_ensemble
+from varloom.llm.scratch import store
+from varloom.llm.simhash import near_duplicates
 from varloom.llm.suffix_tree import train_suffix_tree
-from varloom.llm.tables import corpus_table, held_out
+from varloom.llm.tables import corpus_table, examples, held_out
+from varloom.llm.tokens import token_pieces, tokenizer_file
+from varloom.llm.toxicity import train_toxicity
+from varloom.llm.wacz import Packages, write_packages
+from varloom.llm.warc import page_records, payload_digest, resolve_revisits
+from varloom.llm.weak_supervision import quality_posteriors
+from varloom.storage import scratch_path
+
+LABEL_FOLDS = 5
+QUALITY_THRESHOLD = 0.3
+SEQUENCE_TOKENS = 2048
+TOKENIZER = "byte_bpe_50k.json"
+# The table of pages does not say when they were fetched.
+_UNKNOWN_DATE = "1970-01-01T00:00:00Z"
+
+
+def _training_examples(docs: DataFrame, data_dir: str, label: str) -> DataFrame:
+    return examples(docs, corpus_table(docs.sparkSession, data_dir, "labels").where(~held_out(LABEL_FOLDS)), label)
+
+
+def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out(LABEL_FOLDS).alias("held_out"), "score", predicted)
+
+
+def quality_model(docs: DataFrame, data_dir: str) -> RuleEnsemble:
+    """The rule ensemble that the folder's quality labels teach about ``docs``, a fifth of them held out."""
+    return train_rule_ensemble(_training_examples(docs, data_dir, "quality"))
 
 
 def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +66,59 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "CAST(size(spans) AS BIGINT) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labels."""
+    docs = corpus_table(spark, data_dir, "documents")
+    return _predictions(train_toxicity(_training_examples(docs, data_dir, "toxic")).score(docs), 0.5)
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page, with a text model that has learned from all documents."""
+    model = train_text_model(corpus_table(spark, data_dir, "documents"))
+    return identify_languages(corpus_table(spark, data_dir, "pages"), model)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page in ZIP packages, and report what reading them back finds for it."""
+    folder = scratch_path(spark, "archives")
+    write_packages(page_records(corpus_table(spark, data_dir, "pages"), _UNKNOWN_DATE, min_revisit_bytes=0), folder)
+    records = Packages(spark, folder).records().select("page_id", "record_type", "record_id", "refers_to", "payload")
+    measured = derive(records, payload_bytes="BIGINT(length(payload))", payload_digest=payload_digest("payload"))
+    resolved = resolve_revisits(store(measured.drop("payload")), "payload_bytes", "payload_digest")
+    return resolved.selectExpr("page_id", "payload_bytes", "payload_digest", "record_type", "original AS refers_to")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and the items that it holds."""
+    found = with_matches(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))
+    return found.selectExpr("document.doc_id", "size(matches) > 0 AS contaminated", "matches")
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and the first document of its group of near copies."""
+    grouped = near_duplicates(corpus_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
+    return derive(grouped, fingerprint="lower(lpad(hex(fingerprint), 16, '0'))")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in the training sequences, with a checksum of its ids."""
+    pieces = token_pieces(corpus_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER), SEQUENCE_TOKENS)
+    return pack(derive(pieces, ids_crc32="crc32(ids)").drop("ids"), SEQUENCE_TOKENS)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learned from four fifths of the labels."""
+    docs = corpus_table(spark, data_dir, "documents")
+    return _predictions(quality_model(docs, data_dir).score(docs), QUALITY_THRESHOLD)
+
+
+def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents the voting rules keep, of those that are not too short or too repetitive to be considered."""
+    judged, _ = quality_posteriors(corpus_table(spark, data_dir, "documents"))
+    verdicts = derive(
+        judged, base_failed="n_words < 10 OR 100 * n_repeat_words > 20 * n_words", kept="NOT base_failed AND posterior >= 0.5"
+    )
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "posterior")

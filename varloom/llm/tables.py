@@ -1,5 +1,8 @@
 """The Parquet tables of a corpus, and the training examples that they hold."""
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +39,13 @@ def examples(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     return lookup.attach(docs.select("doc_id", "text"), "label")
 
 
-def bounded_sample(labelled: DataFrame, n_rows: int, max_rows: int, features: Column) -> DataFrame:
-    """``features, label`` of at most ``max_rows`` of the ``n_rows`` examples, whatever their order or partitioning."""
-    share = min(1.0, 1.1 * max_rows / max(n_rows, 1))
-    drawn = labelled.withColumn("draw", F.expr("pmod(xxhash64(doc_id), 1000000000000) / 1e12"))
-    described = drawn.where(F.col("draw") < share).select("draw", features.alias("features"), "label")
-    return described.orderBy("draw", "features").limit(max_rows).drop("draw")
+def bounded_sample(
+    labelled: DataFrame, n_rows: int, max_rows: int, describe: Callable[[DataFrame], DataFrame]
+) -> pa.Table:
+    """Collect at most ``max_rows`` of the ``n_rows`` examples, the same whatever their order or partitioning.
+
+    ``describe`` turns examples into rows of bounded size that keep ``doc_id``. It sees little more than the sample.
+    """
+    draw = F.expr("pmod(xxhash64(doc_id), 1000000000000) / 1e12")
+    described = describe(labelled.where(draw < 1.1 * max_rows / max(n_rows, 1)))
+    return described.orderBy(draw, *described.columns).limit(max_rows).toArrow()

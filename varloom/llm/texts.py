@@ -14,6 +14,7 @@ from varloom.llm.arrays import from_blobs, offsets_of, portions, to_blobs
 
 WHITESPACE = b" \t\n\v\f\r"
 _IS_IN_WORD = bytes(byte not in WHITESPACE for byte in range(256))
+_WITHOUT_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 _NGRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -63,6 +64,10 @@ class Texts:
     def ascii_lower(self) -> "Texts":
         return self.translated(bytes(range(256)).lower())
 
+    def folded(self) -> "Texts":
+        """In lower case, and with spaces for all ASCII characters other than letters and digits."""
+        return Texts.of(pc.utf8_lower(self.strings())).translated(_WITHOUT_PUNCTUATION)
+
     def words(self) -> Words:
         """The maximal runs of bytes other than ``WHITESPACE``."""
         inside = self.translated(_IS_IN_WORD).data.view(bool)
@@ -75,22 +80,22 @@ class Texts:
         return Words(spelling, starts, ends, np.searchsorted(starts, self.offsets))
 
     def ngrams(self, orders: Sequence[int], bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hash the character n-grams of the lower-cased texts, each padded with a space, to ``bits`` bits.
+        """Hash the character n-grams of the lower-cased words, each with a space on either side, to ``bits`` bits.
 
         Returns a row of hashes per order with a column per character, and the offsets of each text's columns. Hash 0
-        stands for no n-gram, where too few characters precede.
+        stands for no n-gram, where too few characters of the word precede.
         """
-        padded = pc.binary_join_element_wise(" ", pc.utf8_lower(self.strings()), " ", "")
+        padded = pc.binary_join_element_wise(" ", self.folded().strings(), " ", "")
         offsets = offsets_of(np.asarray(pc.utf8_length(padded)))
         characters = np.frombuffer(Texts.of(padded).data.tobytes().decode().encode("utf-32-le"), np.uint32)
+        in_word = characters != ord(" ")
         hashes = np.empty((len(orders), len(characters)), np.uint32)
-        rolling = np.ones(len(characters), np.uint32)
+        rolling, is_whole = np.ones(len(characters), np.uint32), in_word
         for order in range(1, max(orders) + 1):
             rolling = (np.roll(rolling ^ (rolling >> 15), 1) + characters) * _NGRAM_MULTIPLIER
             if order in orders:
-                row = hashes[orders.index(order)]
-                np.maximum(rolling >> (32 - bits), 1, out=row)
-                row[np.minimum(offsets[:-1, None] + np.arange(order - 1), offsets[1:, None] - 1)] = 0
+                np.multiply(np.maximum(rolling >> (32 - bits), 1), is_whole, out=hashes[orders.index(order)])
+            is_whole = np.roll(is_whole & in_word, 1) | (in_word & (order == 1))
         return hashes, offsets
 
 
