@@ -2,6 +2,8 @@
 
 import random
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,3 +46,10 @@ def given_rows(scale: str, table: str, *columns: str) -> list[tuple]:
 def ordered(rows: list[tuple]) -> list[tuple]:
     """Rows sorted with nulls first, like ``tests.support.values``."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def corpus_sql(sql: str, **tables: pa.Table) -> pa.Table:
+    with duckdb.connect() as connection:
+        for name, table in tables.items():
+            connection.register(name, table)
+        return connection.sql(sql).to_arrow_table()
