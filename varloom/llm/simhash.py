@@ -26,7 +26,7 @@ from varloom.storage import temporary_folder
 _SEED = 42
 _PORTION_BYTES = 1 << 20
 _TILE_SIDE = 1024
-_REPLICATED_PER_TASK = 500_000
+_REPLICATED_AT_ONCE = 15_000
 _PAIRS_AT_ONCE = 1 << 17
 
 
@@ -41,8 +41,8 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
 def simhash(text: Column, shingle_words: int = 3) -> Column:
     """The 64-bit fingerprint of a whole text: each bit is set if it is in over half of its shingles' XXH64 hashes.
 
-    A-Z are lower-cased, and words end at ASCII white space. Repeated shingles count each time, and a text of fewer words
-    is one shingle. A null text or one without words has the fingerprint 0.
+    A-Z are lower-cased, and words end at ASCII white space. Repeated shingles count each time, and a text of fewer
+    words is one shingle. A null text or one without words has the fingerprint 0.
     """
 
     def fingerprints(texts: Texts) -> pa.Array:
@@ -51,29 +51,32 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
     return text_function(fingerprints, "long", _PORTION_BYTES)(text)
 
 
-def _tiles(fingerprints: DataFrame, anchors: Anchors, max_distance: int) -> DataFrame:
+def _tiles(fingerprints: DataFrame, anchors: Anchors, max_distance: int, n_portions: int) -> DataFrame:
     """Rows of some ``residents`` of an anchor, whose home it is, and some of the ``visitors`` that are sent to it."""
 
     def home(column: pa.Array) -> pa.Array:
         return pa.array(anchors.near(column.to_numpy(), 0)[0])
 
-    def replicate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near, visitors = anchors.near(batch["fingerprint"].to_numpy(), max_distance)
-            order = np.argsort(near)
-            offsets = run_offsets(near[order], np.arange(len(order)) // _TILE_SIDE)
-            yield pa.record_batch({"anchor": near[order[offsets[:-1]]], "visitors": to_lists(visitors[order], offsets)})
+    def replicate(portion: pa.Table) -> pa.Table:
+        near, visitors = anchors.near(portion["fingerprint"].to_numpy(), max_distance)
+        order = np.argsort(near)
+        offsets = run_offsets(near[order], np.arange(len(order)) // _TILE_SIDE)
+        return pa.table({"anchor": near[order[offsets[:-1]]], "visitors": to_lists(visitors[order], offsets)})
 
     homes = fingerprints.withColumn("anchor", F.arrow_udf(home, "long")("fingerprint"))
     crowding = summarize(homes, ["anchor"], n_tiles=f"ceil(count(*) / {_TILE_SIDE})")
     dealt = derive(skew_join(homes, crowding, ["anchor"]), tile="pmod(xxhash64(fingerprint), n_tiles)")
     residents = summarize(dealt, ["anchor", "tile"], residents="collect_list(fingerprint)")
-    visitors = fingerprints.mapInArrow(replicate, "anchor long, visitors array<long>")
+    portioned = derive(fingerprints, portion=f"pmod(xxhash64(fingerprint), {n_portions})")
+    visitors = portioned.groupBy("portion").applyInArrow(replicate, "anchor long, visitors array<long>")
     return skew_join(visitors, residents, ["anchor"]).select("residents", "visitors")
 
 
-def close_links(fingerprints: DataFrame, anchors: Anchors, max_distance: int) -> DataFrame:
-    """``high, low`` links that connect distinct fingerprints exactly as all pairs within ``max_distance`` bits do."""
+def close_links(fingerprints: DataFrame, anchors: Anchors, max_distance: int, n_portions: int = 1) -> DataFrame:
+    """``high, low`` links that connect distinct fingerprints exactly as all pairs within ``max_distance`` bits do.
+
+    Fingerprints are replicated in ``n_portions``, each of which sends an anchor its visitors in one row.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,11 +86,12 @@ def close_links(fingerprints: DataFrame, anchors: Anchors, max_distance: int) ->
             forests = [np.zeros((2, 0), np.int64)]
             for part in portions(offsets_of(counts), _PAIRS_AT_ONCE):
                 ones, others = np.repeat(visitors[part], counts[part]), residents[ranges(firsts[part], counts[part])]
-                close = np.flatnonzero((np.bitwise_count((ones ^ others).view(np.uint64)) <= max_distance) & (ones > others))
+                distances = np.bitwise_count((ones ^ others).view(np.uint64))
+                close = np.flatnonzero((distances <= max_distance) & (ones > others))
                 forests.append(spanning_stars(np.stack([ones[close], others[close]])))
             yield pa.record_batch(list(spanning_stars(np.hstack(forests))), names=["high", "low"])
 
-    return _tiles(fingerprints, anchors, max_distance).mapInArrow(compare, "high long, low long")
+    return _tiles(fingerprints, anchors, max_distance, n_portions).mapInArrow(compare, "high long, low long")
 
 
 def fingerprint_components(fingerprinted: DataFrame, max_distance: int = 3, per_anchor: int = 512) -> DataFrame:
@@ -100,8 +104,8 @@ def fingerprint_components(fingerprinted: DataFrame, max_distance: int = 3, per_
         merged = summarize(fingerprinted, ["fingerprint"], first_id="min(doc_id)")
         classes, counted = store_counting(merged, folder, n="count(*)")
         anchors = Anchors.sized_for(counted["n"], per_anchor, max_distance)
-        nodes = classes.select("fingerprint").repartition(part_count(spark, counted["n"], _REPLICATED_PER_TASK), "fingerprint")
-        roots = component_roots(close_links(nodes, anchors, max_distance), folder)
+        n_portions = part_count(spark, counted["n"], _REPLICATED_AT_ONCE)
+        roots = component_roots(close_links(classes.select("fingerprint"), anchors, max_distance, n_portions), folder)
         rooted = skew_join(classes, roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left")
         rooted = derive(rooted, root="coalesce(root, fingerprint)")
         named = skew_join(rooted, summarize(rooted, ["root"], component_id="min(first_id)"), ["root"])
