@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from varloom.schemas import ANCESTRIES, EFFECTS, ddl
+from varloom.schemas import ANCESTRIES, EFFECTS, PEDIGREE, ddl
 from varloom.sources.tables import INPUT_SCHEMAS
 
 SAMPLES = ["s1", "s2", "s3", "S4", "s 5", "_s6", "é/7", "s8:%41+", ".s9", "s10", "s11", "s12"]
@@ -259,6 +259,16 @@ class AwkwardTables:
         ]
         return self.with_repeats(rows)
 
+    def family_gvcf_records(self) -> list[dict]:
+        return self.gvcf_records()
+
+    def pedigree(self) -> list[dict]:
+        s = SAMPLES
+        parents = [(s[1], s[2]), (s[6], s[7]), (s[6], s[7]), (s[7], s[6]), (s[4], s[0]), (s[0], s[0]), (None, s[7])]
+        parents += [(s[8], "unregistered"), (s[6], s[7]), (s[8], s[11])]
+        sexes = ["male", "female", "Male", None, "male"] * 2
+        return [dict(zip(PEDIGREE, (child, *both, sex))) for child, both, sex in zip(SAMPLES, parents, sexes)]
+
     def vcf_record(self, n_samples: int) -> str:
         variant = self.pick(self.variants[:300])
         alts = [variant["alt"], *(self.alt_for(variant["ref"]) for _ in range(self.pick([0, 0, 1, 2, 11])))]

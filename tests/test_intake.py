@@ -4,6 +4,7 @@ import gzip
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import data_dir, frame, run_sql, text_lines, values
 from varloom.errors import InvalidInputError, MissingInputError
@@ -15,6 +16,7 @@ from varloom.schemas import ALIGNMENTS, GVCF_RECORDS, SAMPLE_QC
 from varloom.sinks.tables import Table
 from varloom.sources.fasta import read_fasta
 from varloom.sources.files import list_files
+from varloom.sources.gvcf import read_gvcfs
 from varloom.sources.qc_reports import read_qc_reports
 from varloom.sources.sam import read_sam
 
@@ -22,7 +24,7 @@ from varloom.sources.sam import read_sam
 def write_tree(root, files):
     for name, content in files.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(gzip.compress(content.encode()) if name.endswith("sam.gz") else content.encode())
+        (root / name).write_bytes(gzip.compress(content.encode()) if name.endswith(".gz") else content.encode())
     return str(root)
 
 
@@ -138,6 +140,75 @@ def test_sam_sample_comes_from_the_read_group_or_the_file_name(spark, tmp_path):
     ]
 
 
+def test_sam_reads_go_to_the_sample_of_their_group_and_bad_lines_are_set_aside(spark, tmp_path):
+    # The last three lines are broken on purpose.
+    read = "\t0\tchr1\t5\t60\t1M\t*\t0\t0\tA\t*"
+    lines = ["@RG\tID:1\tSM:A", "@RG\tSM:B\tID:2", f"r1{read}\tRG:Z:2", f"r2{read}\tRG:Z:1", f"r3{read}", "r4\t0\tchr1"]
+    root = write_tree(tmp_path / "sam", {"_pool.sam": "\n".join([*lines, "r5" + read.replace("60", "x")])})
+    assert values(intake.load_alignments(spark, root, str(tmp_path / "reads")), "qname", "sample_id") == [
+        ("r1", "B"),
+        ("r2", "A"),
+    ]
+    rejected = Table.open(spark, str(tmp_path / "reads.rejected")).read()
+    assert values(rejected, "reason") == ["bad_number", "field_count", "unknown_read_group"]
+
+
+def gvcf(samples, *records):
+    return "\n".join([f"#CHROM POS ID REF ALT QUAL FILTER INFO FORMAT {samples}", *records]).replace(" ", "\t")
+
+
+BLOCK = "chr1 1 . G <NON_REF> . . END=9 GT:DP 0/0:7"
+# The files in the folder "bad" are broken on purpose.
+GVCFS = {
+    "c/_b.g.vcf.gz": gvcf("_b", BLOCK),
+    "_c 2/.two.g.vcf": gvcf("x y", BLOCK + " 0/0:8"),
+    "bad/cut.g.vcf": gvcf("cut", BLOCK, "chr1 1", BLOCK.replace(" 1 ", " one ")),
+    "bad/headless.g.vcf": BLOCK.replace(" ", "\t"),
+    "bad/empty.g.vcf": "",
+}
+
+
+def test_every_gvcf_and_sample_is_loaded_or_set_aside(spark, tmp_path):
+    root = write_tree(tmp_path / "gvcfs", GVCFS)
+    records = intake.load_gvcfs(spark, root, str(tmp_path / "records"))
+    loaded = [("_c 2", "x", 7), ("_c 2", "y", 8), ("bad", "cut", 7), ("c", "_b", 7)]
+    assert values(records, "cohort", "sample_id", "dp") == loaded
+    assert values(Table.open(spark, str(tmp_path / "records.rejected")).read(), "path", "reason") == [
+        ("gvcfs/bad/cut.g.vcf", "bad_pos"),
+        ("gvcfs/bad/cut.g.vcf", "field_count"),
+        ("gvcfs/bad/empty.g.vcf", "empty"),
+        ("gvcfs/bad/headless.g.vcf", "no_header"),
+    ]
+    with pytest.raises(PySparkException, match="gvcfs/bad/.* has an invalid line"):
+        read_gvcfs(spark, root).collect()
+
+
+def test_exactly_the_gvcfs_of_a_manifest_are_loaded(spark, tmp_path):
+    root = write_tree(tmp_path / "gvcfs", GVCFS)
+
+    def load(*entries):
+        lines = ["sample_id\tgvcf\tgvcf_index", *(f"{sample}\t{path}\t{path}.tbi" for sample, path in entries)]
+        (tmp_path / "manifest.tsv").write_text("\n".join(lines))
+        return intake.load_listed_gvcfs(spark, str(tmp_path / "manifest.tsv"), str(tmp_path / "records"))
+
+    listed = ("_b", f"{root}/c/_b.g.vcf.gz")
+    assert values(load(listed, listed, ("x", f"file://{root}/_c 2/.two.g.vcf")), "sample_id") == ["_b", "x", "y"]
+    with pytest.raises(MissingInputError, match="c/lost.g.vcf.gz"):
+        load(listed, ("lost", f"{root}/c/lost.g.vcf.gz"))
+    with pytest.raises(MissingInputError, match="no valid record of sample other"):
+        load(("other", listed[1]))
+
+
+def test_a_tree_too_wide_for_one_task_is_listed_whole(spark, tmp_path):
+    root = write_tree(tmp_path, {f"{number}/deeper/file": "" for number in range(250)})
+    assert list_files(spark, root).distinct().count() == 250
+
+
+def test_a_fasta_title_may_have_any_length(spark, tmp_path):
+    files = {"_genome.fa": f">a\nAC\n>b {'x' * 5000}\nGT\n", "_genome.fa.fai": "a\t2\t3\t2\t3\nb\t2\t5010\t2\t3\n"}
+    assert values(read_fasta(spark, write_tree(tmp_path, files)), "chr", "seq") == [("a", "AC"), ("b", "GT")]
+
+
 FASTA = ">one first contig\nACGTa\ncgtNN\nAC\n>two\r\nGGG\r\nT"
 INDEX = "one\t12\t18\t5\t6\ntwo\t4\t39\t3\t5\n"
 

@@ -1,7 +1,8 @@
 """Small DataFrame helpers used throughout the package."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.schemas import Schema
-from varloom.storage import scratch_path
+from varloom.storage import scratch_path, temporary_folder
 
 
 def named(**expressions: str) -> list[Column]:
@@ -75,6 +76,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, after which the copy is removed."""
+    with temporary_folder(rows.sparkSession, "rows") as folder:
+        rows.write.parquet(f"{folder.path}/rows")
+        yield rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+
 def materialize_counting(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, also returning SQL aggregates over all rows that are gathered in the same pass."""
     observation = Observation()

@@ -44,12 +44,15 @@ def depth_runs(alignments: DataFrame, width: int = DEPTH_BIN_WIDTH) -> DataFrame
     return runs.select("sample_id", "chr", "start_pos", "end_pos", "depth")
 
 
-def mean_coverage(alignments: DataFrame, width: int = DEPTH_BIN_WIDTH) -> DataFrame:
-    """Each sample's mean depth over the positions that it covers, not over the genome; null if it covers none."""
+def mean_coverage(alignments: DataFrame, width: int = DEPTH_BIN_WIDTH, samples: DataFrame | None = None) -> DataFrame:
+    """Each sample's mean depth over the positions that it covers, not over the genome; null if it covers none.
+
+    A table that already lists the ``samples`` saves a second scan of the reads.
+    """
     runs = _binned_depth(alignments, width).selectExpr("sample_id", "end_pos - start_pos + 1 AS length", "depth")
-    every_sample = derive(alignments.select("sample_id").distinct(), length="0L", depth="0L")
+    listed = (alignments if samples is None else samples).select("sample_id").distinct()
     return summarize(
-        stack(runs, every_sample),
+        stack(runs, derive(listed, length="0L", depth="0L")),
         ["sample_id"],
         aligned_bases="sum(length * depth)",
         covered_positions="sum(length)",

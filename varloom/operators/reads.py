@@ -4,7 +4,7 @@ from enum import IntFlag
 
 from pyspark.sql import DataFrame
 
-from varloom.frames import derive, summarize
+from varloom.frames import summarize
 
 
 class Flag(IntFlag):
@@ -31,53 +31,60 @@ def flagged(all_of: Flag = Flag.NONE, none_of: Flag = Flag.NONE) -> str:
     return f"(flag & {(all_of | none_of).value}) = {all_of.value}"
 
 
-def flag_stats(alignments: DataFrame) -> DataFrame:
-    """Count reads by flag category. All counts after ``qc_failed``, and the mapping rate, leave QC failures out."""
-
-    def passed(all_of: Flag = Flag.NONE, none_of: Flag = Flag.NONE) -> str:
-        return f"count_if({flagged(all_of, none_of | Flag.QC_FAILED)})"
+def _passed(all_of: Flag = Flag.NONE, none_of: Flag = Flag.NONE) -> str:
+    return f"count_if({flagged(all_of, none_of | Flag.QC_FAILED)})"
+
+
+def _paired(all_of: Flag = Flag.NONE, none_of: Flag = Flag.NONE) -> str:
+    return _passed(all_of | Flag.PAIRED, none_of | NOT_PRIMARY)
+
+
+FLAG_STATS = {
+    "total": "count(*)",
+    "qc_failed": f"count_if({flagged(Flag.QC_FAILED)})",
+    "passed": _passed(),
+    "secondary": _passed(Flag.SECONDARY),
+    "supplementary": _passed(Flag.SUPPLEMENTARY),
+    "duplicates": _passed(Flag.DUPLICATE),
+    "mapped": _passed(none_of=Flag.UNMAPPED),
+    "paired": _paired(),
+    "read1": _paired(Flag.READ1),
+    "read2": _paired(Flag.READ2),
+    "properly_paired": _paired(Flag.PROPER_PAIR, none_of=Flag.UNMAPPED),
+    "singletons": _paired(Flag.MATE_UNMAPPED, none_of=Flag.UNMAPPED),
+    "mapping_rate": f"try_divide(100 * {_passed(none_of=Flag.UNMAPPED)}, {_passed()})",
+}
+
+_PRIMARY, _MAPPED = flagged(none_of=NOT_PRIMARY), flagged(none_of=NOT_PRIMARY | Flag.UNMAPPED)
+_COMPARED = f"FILTER (WHERE {_MAPPED} AND nm IS NOT NULL AND read_length IS NOT NULL)"
+_INSERTS = f"FILTER (WHERE {flagged(Flag.PROPER_PAIR, none_of=NOT_PRIMARY | Flag.UNMAPPED)} AND tlen > 0)"
+ALIGNMENT_STATS = {
+    "n_reads": f"count_if({_PRIMARY})",
+    "total_bases": f"sum(read_length) FILTER (WHERE {_PRIMARY})",
+    "avg_length": f"avg(read_length) FILTER (WHERE {_PRIMARY})",
+    "max_length": f"max(read_length) FILTER (WHERE {_PRIMARY})",
+    "avg_mapq": f"avg(mapq) FILTER (WHERE {_MAPPED})",
+    "n_mapq0": f"count_if({_MAPPED} AND mapq = 0)",
+    "mismatches": f"sum(nm) FILTER (WHERE {_MAPPED})",
+    "error_rate": f"try_divide(sum(nm) {_COMPARED}, sum(read_length) {_COMPARED})",
+    "avg_insert": f"avg(tlen) {_INSERTS}",
+    "sd_insert": f"stddev_samp(tlen) {_INSERTS}",
+}
 
-    def paired(all_of: Flag = Flag.NONE, none_of: Flag = Flag.NONE) -> str:
-        return passed(all_of | Flag.PAIRED, none_of | NOT_PRIMARY)
 
-    counts = summarize(
-        alignments,
-        ["sample_id"],
-        total="count(*)",
-        qc_failed=f"count_if({flagged(Flag.QC_FAILED)})",
-        passed=passed(),
-        secondary=passed(Flag.SECONDARY),
-        supplementary=passed(Flag.SUPPLEMENTARY),
-        duplicates=passed(Flag.DUPLICATE),
-        mapped=passed(none_of=Flag.UNMAPPED),
-        paired=paired(),
-        read1=paired(Flag.READ1),
-        read2=paired(Flag.READ2),
-        properly_paired=paired(Flag.PROPER_PAIR, none_of=Flag.UNMAPPED),
-        singletons=paired(Flag.MATE_UNMAPPED, none_of=Flag.UNMAPPED),
-    )
-    return derive(counts, mapping_rate="try_divide(100 * mapped, passed)")
+def flag_stats(alignments: DataFrame) -> DataFrame:
+    """Count reads by flag category. All counts after ``qc_failed``, and the mapping rate, leave QC failures out."""
+    return summarize(alignments, ["sample_id"], **FLAG_STATS)
 
 
 def alignment_stats(alignments: DataFrame) -> DataFrame:
     """Read length over primary reads; mapping quality, mismatches and insert size over the mapped ones."""
-    mapped = flagged(none_of=Flag.UNMAPPED)
-    compared = f"FILTER (WHERE {mapped} AND nm IS NOT NULL AND read_length IS NOT NULL)"
-    inserts = f"FILTER (WHERE {flagged(Flag.PROPER_PAIR, none_of=Flag.UNMAPPED)} AND tlen > 0)"
-    return summarize(
-        alignments.where(flagged(none_of=NOT_PRIMARY)),
-        ["sample_id"],
-        n_reads="count(*)",
-        total_bases="sum(read_length)",
-        avg_length="avg(read_length)",
-        max_length="max(read_length)",
-        avg_mapq=f"avg(mapq) FILTER (WHERE {mapped})",
-        n_mapq0=f"count_if({mapped} AND mapq = 0)",
-        mismatches=f"sum(nm) FILTER (WHERE {mapped})",
-        error_rate=f"try_divide(sum(nm) {compared}, sum(read_length) {compared})",
-        avg_insert=f"avg(tlen) {inserts}",
-        sd_insert=f"stddev_samp(tlen) {inserts}",
-    )
+    return summarize(alignments.where(_PRIMARY), ["sample_id"], **ALIGNMENT_STATS)
+
+
+def read_stats(alignments: DataFrame) -> DataFrame:
+    """The columns of ``flag_stats`` and of ``alignment_stats``, in one pass, for every sample that has a read."""
+    return summarize(alignments, ["sample_id"], **FLAG_STATS, **ALIGNMENT_STATS)
 
 
 def insert_size_quantiles(alignments: DataFrame, rank_error: float = 0.002) -> DataFrame:

@@ -3,19 +3,20 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from varloom.errors import MissingInputError
-from varloom.frames import derive, materialize, together
+from varloom.frames import derive, materialize, named, stack, together
 from varloom.functions.contigs import contig_rank
 from varloom.operators import depth, manifests, qc, reads, variants
 from varloom.plans.checks import warn_unusual_tstv
-from varloom.schemas import SAMPLE_QC
+from varloom.schemas import ALIGNMENTS, GVCF_RECORDS, SAMPLE_QC, Schema
 from varloom.sinks.tables import publish
 from varloom.sinks.tsv import write_qc_reports, write_tsv
 from varloom.sources.fasta import TILE_SIZE, read_fasta
-from varloom.sources.gvcf import read_gvcfs
-from varloom.sources.sam import read_sam
+from varloom.sources.files import TextFiles
+from varloom.sources.gvcf import GVCF_SUFFIXES, parse_gvcfs
+from varloom.sources.sam import SAM_SUFFIXES, parse_sam
 from varloom.sources.tsv import read_manifest
 
 log = logging.getLogger(__name__)
@@ -38,14 +39,39 @@ def load_genome(spark: SparkSession, fasta: str, output: str, tile_size: int = T
     )[0]
 
 
+def _load(files: TextFiles, parsed: DataFrame, schema: Schema, output: str) -> DataFrame:
+    """Publish the valid rows, and as ``{output}.rejected`` the other lines and the empty files, with their reasons."""
+    seen = Observation()
+    counted = parsed.observe(seen, *named(invalid="count(reason)"))
+    loaded = publish(counted.where("reason IS NULL").select(*schema), output)
+    problems = [files.listing.where("size_bytes = 0").selectExpr("path", "'empty' AS reason", "STRING(NULL) AS line")]
+    if seen.get["invalid"]:
+        problems.append(parsed.where("reason IS NOT NULL").select("path", "reason", "line"))
+    if n_problems := publish(stack(*problems), f"{output.rstrip('/')}.rejected").count():
+        log.warning("set aside %d invalid line(s) and empty file(s) in %s.rejected", n_problems, output.rstrip("/"))
+    return loaded
+
+
 def load_alignments(spark: SparkSession, sam: str, output: str) -> DataFrame:
-    """Publish the reads of SAM files as a table and return it."""
-    return publish(read_sam(spark, sam), output)
+    """Publish the reads of SAM files as a table and return it. Invalid lines go to ``{output}.rejected``."""
+    files = TextFiles.below(spark, sam, SAM_SUFFIXES)
+    return _load(files, parse_sam(files), ALIGNMENTS, output)
 
 
 def load_gvcfs(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Publish the records of a folder of gVCFs, laid out by cohort, as a table and return it."""
-    return publish(read_gvcfs(spark, folder), output)
+    """Publish and return the records of gVCFs in a folder per cohort. Invalid lines go to ``{output}.rejected``."""
+    files = TextFiles.below(spark, folder, GVCF_SUFFIXES)
+    return _load(files, parse_gvcfs(files), GVCF_RECORDS, output)
+
+
+def load_listed_gvcfs(spark: SparkSession, manifest: str, output: str) -> DataFrame:
+    """``load_gvcfs`` for exactly the files of a manifest. Fails, naming it, if one is missing or lacks its sample."""
+    entries = read_manifest(spark, manifest)
+    files = TextFiles.at(entries.selectExpr("gvcf AS path"))
+    records = _load(files, parse_gvcfs(files), GVCF_RECORDS, output)
+    if lost := entries.join(records.select("sample_id").distinct(), "sample_id", "left_anti").first():
+        raise MissingInputError(f"{lost['gvcf']} has no valid record of sample {lost['sample_id']}")
+    return records
 
 
 def sample_variant_stats(records: DataFrame, output: str) -> DataFrame:
@@ -63,12 +89,17 @@ def sample_qc(
     Writes ``{sample_id}.qc_summary.tsv`` per sample, and beside them the tables ``flag_stats``, ``alignment_stats``,
     ``coverage``, ``variant_stats`` and ``verdicts``.
     """
-    coverage, flags, variant_counts, _ = together(
+    per_sample, variant_counts = together(
         alignments.sparkSession,
-        lambda: publish(depth.mean_coverage(alignments), f"{output}/coverage"),
-        lambda: publish(reads.flag_stats(alignments), f"{output}/flag_stats"),
+        lambda: materialize(reads.read_stats(alignments)),
         lambda: sample_variant_stats(gvcf_records, f"{output}/variant_stats"),
-        lambda: publish(reads.alignment_stats(alignments), f"{output}/alignment_stats"),
+    )
+    with_primary_reads = per_sample.where("n_reads > 0").select("sample_id", *reads.ALIGNMENT_STATS)
+    coverage, flags, _ = together(
+        alignments.sparkSession,
+        lambda: publish(depth.mean_coverage(alignments, samples=per_sample), f"{output}/coverage"),
+        lambda: publish(per_sample.select("sample_id", *reads.FLAG_STATS), f"{output}/flag_stats"),
+        lambda: publish(with_primary_reads, f"{output}/alignment_stats"),
     )
     judged = qc.judge_samples(qc.sample_metrics(coverage, flags, variant_counts), thresholds)
     verdicts = publish(judged, f"{output}/verdicts")

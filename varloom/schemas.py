@@ -29,6 +29,8 @@ STORED_FILES = {**FILE_LISTING, "body": "string"}
 
 TEXT_LINES = {"path": "string", "line_no": "bigint", "line": "string"}
 
+REJECTED_LINES = {"path": "string", "line_no": "bigint", "reason": "string", "line": "string"}
+
 ALIGNMENTS = {
     "sample_id": "string",
     "qname": "string",
@@ -104,6 +106,8 @@ TRANSCRIPTS = {
 
 BENCHMARK_CALLS = {**columns("string", "caller", "sample_id"), **VARIANT, "gt": "string"}
 
+PEDIGREE = columns("string", "sample_id", "mother", "father", "sex")
+
 MANIFEST = columns("string", "sample_id", "gvcf", "gvcf_index")
 
 SAMPLE_QC = {

@@ -16,24 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from varloom.errors import InvalidInputError, MissingInputError
 from varloom.frames import derive, materialize_counting
 from varloom.functions.text import parse_long
-from varloom.sources.files import scan_files, scan_text
+from varloom.sources.files import TextFiles
 from varloom.storage import Location, task_filesystem
 
 TILE_SIZE = 10_000
 
-_FASTA_GLOB = "*.{fa,fasta,fna}"
+_FASTA_SUFFIXES = (".fa", ".fasta", ".fna")
 _INDEX_NUMBERS = ("contig_length", "first_byte", "line_bases", "line_bytes")
 _BASES_PER_TASK = 32_000_000
-# Enough to see a contig's title line before its first base, and the line end and next title after its last.
-_TITLE_BYTES = 4096
+# Enough to see the line end and the next title after a contig's last base.
 _TRAILING_BYTES = 3
 
 
 def _read_index(spark: SparkSession, location: Location) -> tuple[DataFrame, int]:
     """The index entries beside the ``path`` of their FASTA file, and the total number of bases."""
     index_path = f"{location.path}.fai" if location.is_file() else location.path
-    fasta_files = scan_files(spark, location.path, _FASTA_GLOB).selectExpr("path", "true AS has_fasta")
-    lines = derive(scan_text(spark, index_path, "*.fai").where("line <> ''"), fields=r"split(line, '\t')")
+    fastas = TextFiles.below(spark, location.path, _FASTA_SUFFIXES).listing.selectExpr("path", "true AS has_fasta")
+    indexes = TextFiles.below(spark, index_path, [".fai"])
+    lines = derive(indexes.lines().where("line <> ''").join(indexes.listing, "file_id"), fields=r"split(line, '\t')")
     entries = lines.selectExpr(
         "left(path, length(path) - length('.fai')) AS path",
         "fields[0] AS chr",
@@ -41,7 +41,7 @@ def _read_index(spark: SparkSession, location: Location) -> tuple[DataFrame, int
     )
     is_readable = "first_byte > 0 AND (contig_length = 0 OR contig_length > 0 AND line_bases BETWEEN 1 AND line_bytes)"
     index, found = materialize_counting(
-        derive(entries.join(fasta_files, "path", "full"), listings="count(*) OVER (PARTITION BY chr)"),
+        derive(entries.join(fastas, "path", "full"), listings="count(*) OVER (PARTITION BY chr)"),
         bases="sum(contig_length)",
         unindexed="min(IF(chr IS NULL, path, NULL))",
         absent="min(IF(has_fasta, NULL, path))",
@@ -75,18 +75,17 @@ def read_fasta(spark: SparkSession, path: str, tile_size: int = TILE_SIZE) -> Da
         end_pos=f"least(start_pos + {tile_size} - 1, contig_length)",
         offset=byte_of("start_pos"),
         n_bytes=f"INT({byte_of('end_pos')} - offset + 1)",
-        n_before=f"INT(IF(tile = 0, least(first_byte, {_TITLE_BYTES}), 0))",
-    ).select("path", "chr", "tile", "start_pos", "end_pos", "contig_length", "offset", "n_bytes", "n_before")
+    ).select("path", "chr", "tile", "start_pos", "end_pos", "contig_length", "offset", "n_bytes")
     n_tasks = max(spark.sparkContext.defaultParallelism, n_bases // _BASES_PER_TASK)
     ranges = planned.repartitionByRange(n_tasks, "path", "offset").sortWithinPartitions("path", "offset")
     fetched = ranges.mapInArrow(
-        partial(_read_ranges, posixpath.dirname(location.uri)), derive(planned, raw="BINARY('')").schema
+        partial(_read_ranges, posixpath.dirname(location.uri)), derive(planned, raw="X''", title_line="X''").schema
     )
     checked = derive(
         fetched,
-        seq=r"upper(replace(replace(STRING(substring(raw, n_before + 1, n_bytes)), '\n', ''), '\r', ''))",
-        title=r"regexp_extract(STRING(substring(raw, 1, n_before)), r'(?:\A|\n)>(\S*)[^\n]*\n\z')",
-        trailing="STRING(substring(raw, n_before + n_bytes + 1))",
+        seq=r"upper(replace(replace(STRING(substring(raw, 1, n_bytes)), '\n', ''), '\r', ''))",
+        title=r"regexp_extract(STRING(title_line), r'\A>(\S*)[^\n]*\n\z')",
+        trailing="STRING(substring(raw, n_bytes + 1))",
         agrees=r"""length(seq) = end_pos - start_pos + 1 AND NOT contains(seq, '>')
             AND (tile > 0 OR title = chr)
             AND (end_pos < contig_length OR trailing RLIKE r'\A(?:[\r\n]*\z|[\r\n]+>)')""",
@@ -99,13 +98,24 @@ def read_fasta(spark: SparkSession, path: str, tile_size: int = TILE_SIZE) -> Da
     return tiles.drop("agrees")
 
 
+def _line_before(file: pa.NativeFile, offset: int) -> bytes:
+    """The line that ends at ``offset``, however long it is."""
+    n_bytes = 256
+    while True:
+        text = file.read_at(min(n_bytes, offset), max(offset - n_bytes, 0))
+        if (start := text.rfind(b"\n", 0, -1) + 1) or n_bytes >= offset:
+            return text[start:]
+        n_bytes *= 4
+
+
 def _read_ranges(parent_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, parent = task_filesystem(parent_uri)
     for batch in batches:
-        raw = []
+        raw, titles = [], []
         for path, tiles in groupby(batch.to_pylist(), itemgetter("path")):
             with filesystem.open_input_file(f"{parent}/{path}") as file:
                 for tile in tiles:
-                    start = min(tile["offset"] - tile["n_before"], file.size())
-                    raw.append(file.read_at(tile["n_before"] + tile["n_bytes"] + _TRAILING_BYTES, start))
-        yield batch.append_column("raw", pa.array(raw, pa.binary()))
+                    start = min(tile["offset"], file.size())
+                    raw.append(file.read_at(tile["n_bytes"] + _TRAILING_BYTES, start))
+                    titles.append(b"" if tile["tile"] else _line_before(file, start))
+        yield batch.append_column("raw", pa.array(raw)).append_column("title_line", pa.array(titles))

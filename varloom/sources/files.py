@@ -1,21 +1,30 @@
 """Folder trees as tables: file listings, the bodies of small files and the numbered lines of large ones."""
 
+import codecs
 import io
+import math
 import posixpath
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from itertools import batched, takewhile
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varloom.errors import InvalidInputError, MissingInputError
 from varloom.frames import derive, materialize, materialize_counting, one_row, stack, summarize
-from varloom.functions.text import literal, percent_decoded
+from varloom.functions.text import literal
 from varloom.operators.joins import Lookup
 from varloom.schemas import STORED_FILES, ddl
-from varloom.storage import Location, task_filesystem
+from varloom.storage import UNPUBLISHED, Location, task_filesystem
+
+SPLIT_BYTES = 128 << 20
 
 _ENTRY_SCHEMA = pa.schema(
     {
@@ -27,22 +36,24 @@ _ENTRY_SCHEMA = pa.schema(
     }
 )
 _ENTRIES_PER_BATCH = 10_000
+_EXTRA_FOLDERS_PER_TASK = 200
+_READ_BYTES = 4 << 20
 
 
 def list_files(spark: SparkSession, folder: str, read_suffix: str | None = None) -> DataFrame:
     """Every file below ``folder`` in the shape of ``stored_files``, with paths that start with ``folder``.
 
-    Unlike Spark's own listing, this includes empty files and names that start with an underscore. Executors list the
-    tree level by level. With a ``read_suffix``, only files with that ending are returned, and with their ``body``.
+    Unlike Spark's own listing, this includes empty files and names that start with an underscore or a dot; only the
+    drafts and retired versions of this package's outputs are left out. Executors list the tree. With a ``read_suffix``,
+    only files with that ending are returned, and with their ``body``.
     """
     uri = Location(spark, folder).require("folder").uri
     cores = spark.sparkContext.defaultParallelism
     levels = []
     folders, n_folders = one_row(spark, path="''"), 1
     while n_folders:
-        listed = folders.repartition(min(n_folders, cores), "path").mapInArrow(
-            partial(_list_folders, uri), ddl({**STORED_FILES, "is_folder": "boolean"})
-        )
+        dealt = folders.repartition(min(n_folders, cores), "path") if levels else folders
+        listed = dealt.mapInArrow(partial(_list_folders, uri), ddl({**STORED_FILES, "is_folder": "boolean"}))
         entries, found = materialize_counting(listed, folders="count_if(is_folder)")
         levels.append(entries.where("NOT is_folder").drop("is_folder"))
         folders, n_folders = entries.where("is_folder").select("path"), found["folders"]
@@ -54,19 +65,24 @@ def list_files(spark: SparkSession, folder: str, read_suffix: str | None = None)
 
 
 def _list_folders(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task also enters the first subfolders that it meets. The others are returned, to be dealt out anew."""
     filesystem, root = task_filesystem(root_uri)
-    entries = (
-        {
-            "path": f"{folder}/{info.base_name}",
-            "size_bytes": info.size,
-            "modified_at": info.mtime,
-            "is_folder": info.type == arrow_fs.FileType.Directory,
-        }
-        for batch in batches
-        for folder in batch["path"].to_pylist()
-        for info in filesystem.get_file_info(arrow_fs.FileSelector(root + folder))
-    )
-    for some in batched(entries, _ENTRIES_PER_BATCH):
+
+    def entries() -> Iterator[dict]:
+        folders, n_entered = deque(folder for batch in batches for folder in batch["path"].to_pylist()), 0
+        while folders:
+            folder = folders.popleft()
+            for info in filesystem.get_file_info(arrow_fs.FileSelector(root + folder)):
+                path, is_folder = f"{folder}/{info.base_name}", info.type == arrow_fs.FileType.Directory
+                if is_folder and info.base_name == UNPUBLISHED:
+                    continue
+                if is_folder and n_entered < _EXTRA_FOLDERS_PER_TASK:
+                    folders.append(path)
+                    n_entered += 1
+                else:
+                    yield {"path": path, "size_bytes": info.size, "modified_at": info.mtime, "is_folder": is_folder}
+
+    for some in batched(entries(), _ENTRIES_PER_BATCH):
         yield pa.RecordBatch.from_pylist(list(some), _ENTRY_SCHEMA)
 
 
@@ -88,58 +104,136 @@ def body_lines(files: DataFrame) -> DataFrame:
     return lines.selectExpr("path", "line_index + 1L AS line_no", "line")
 
 
-def scan_files(spark: SparkSession, path: str, name_glob: str, file_format: str = "binaryFile") -> DataFrame:
-    """Spark's scan of one file, or of those below a folder whose names match, with their ``uri`` and ``path``.
-
-    ``path`` starts with the name of the file or folder that was given.
-    """
-    location = Location(spark, path).require("input")
-    parent_depth = location.uri.split(":", 1)[1].removeprefix("//").count("/")
-    parent = f"^[^:]+:(?://[^/]*)?(?:[^/]*/){{{parent_depth}}}"
-    name_glob = "*" if location.is_file() else name_glob
-    return derive(
-        spark.read.load(path, file_format, recursiveFileLookup=True, pathGlobFilter=name_glob),
-        uri="_metadata.file_path",
-        split_start="_metadata.file_block_start",
-        path=percent_decoded(f"regexp_replace(_metadata.file_path, '{parent}', '')"),
-    )
-
-
-def scan_text(spark: SparkSession, path: str, name_glob: str) -> DataFrame:
-    """Each ``line`` of plain or gzipped files, with the columns of ``scan_files``."""
-    return scan_files(spark, path, name_glob, "text").withColumnRenamed("value", "line")
+def _uri_path(path: str) -> str:
+    return f"replace(replace(url_encode({path}), '+', '%20'), '%2F', '/')"
 
 
-def scan_headers(spark: SparkSession, path: str, name_glob: str, prefix: str) -> DataFrame:
-    """Each file's ``uri``, ``path`` and ``header``: its header lines that start with ``prefix``.
+class TextFiles:
+    """Plain or gzipped text files. ``listing`` has each one's ``file_id``, ``uri``, ``path`` and ``size_bytes``.
 
-    The header ends at the first line that does not start like ``prefix``, and nothing after that is read.
+    Tasks read exactly the listed files. Spark's own readers would pass over those named like ``_b.vcf`` without a word.
     """
-    parent_uri = posixpath.dirname(Location(spark, path).uri)
-    read = F.arrow_udf(lambda paths: _read_headers(parent_uri, prefix, paths), "array<string>")
-    return scan_files(spark, path, name_glob).select("uri", "path", read("path").alias("header"))
 
+    def __init__(self, listing: DataFrame):
+        self.listing = listing.selectExpr("xxhash64(uri, path) AS file_id", "uri", "path", "size_bytes")
+
+    @classmethod
+    def below(cls, spark: SparkSession, path: str, suffixes: Sequence[str]) -> "TextFiles":
+        """One file, or those below a folder that have one of the endings. Paths start with the name that was given."""
+        location = Location(spark, path).require("input")
+        if location.is_file():
+            files = one_row(spark, rest="''", size_bytes=f"{location.size()}L")
+        else:
+            has_suffix = " OR ".join(f"endswith(path, {literal(suffix)})" for suffix in suffixes)
+            files = derive(list_files(spark, path).where(has_suffix), rest=f"substr(path, {len(path.rstrip('/')) + 1})")
+        uri = f"concat({literal(location.uri)}, {_uri_path('rest')})"
+        return cls(derive(files, uri=uri, path=f"concat({literal(location.hadoop_path.getName())}, rest)"))
+
+    @classmethod
+    def at(cls, paths: DataFrame) -> "TextFiles":
+        """The distinct files of a column ``path``, as a manifest lists them. Fails if one is missing or empty."""
+        spark, store = paths.sparkSession, "^[a-z][a-z0-9+.-]*:(?://[^/]*)?(?=/)"
+        root, here = (literal(Location(spark, folder).uri.removesuffix("/")) for folder in ("/", "."))
+        named = derive(
+            paths.select("path").distinct(),
+            store=f"regexp_extract(path, '{store}', 0)",
+            base=f"IF(store <> '', store, IF(startswith(path, '/'), {root}, concat({here}, '/')))",
+            uri=f"concat(base, {_uri_path('substr(path, length(store) + 1)')})",
+        )
+        listing, found = materialize_counting(
+            named.withColumn("size_bytes", F.arrow_udf(_file_sizes, "long")("uri")),
+            n_lost="count_if(coalesce(size_bytes, 0) = 0)",
+            lost="min(IF(size_bytes > 0, NULL, path))",
+        )
+        if found["n_lost"]:
+            raise MissingInputError(f"{found['n_lost']} listed file(s) missing or empty, such as {found['lost']}")
+        return cls(listing)
+
+    def lines(self, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+        """Each ``line`` with its ``file_id``, the ``split_start`` of its split, and its ``line_no`` within that.
+
+        Plain files are read in splits of ``split_bytes``; a gzipped one is a single split.
+        """
+        is_plain = "NOT endswith(path, '.gz')"
+        splits = self.listing.where("size_bytes > 0").selectExpr(
+            "*", f"explode(sequence(0L, IF({is_plain}, size_bytes - 1, 0L), {split_bytes}L)) AS split_start"
+        )
+        n_splits, n_bytes = splits.selectExpr("count(*)", f"sum(least(size_bytes, {split_bytes}))").first()
+        cores = self.listing.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(1, min(n_splits, cores), math.ceil((n_bytes or 0) / split_bytes))
+        return (
+            derive(splits, split_end=f"IF({is_plain}, split_start + {split_bytes}, NULL)")
+            .repartition(n_tasks)
+            .mapInArrow(_read_splits, "file_id long, split_start long, line_no long, line binary")
+            .withColumn("line", F.col("line").cast("string"))
+        )
 
-def _read_headers(parent_uri: str, prefix: str, paths: pa.Array) -> pa.Array:
-    filesystem, parent = task_filesystem(parent_uri)
-
-    def read(path: str) -> list[str]:
-        with io.TextIOWrapper(filesystem.open_input_stream(f"{parent}/{path}"), "utf-8", "replace") as text:
+    def numbered_lines(self, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+        """The lines as ``path``, ``line_no`` and ``line``.
+
+        The text is converted to Parquet once, so gzip is unpacked only once and later passes are splittable.
+        """
+        lines = materialize(self.lines(split_bytes))
+        splits = summarize(lines, ["file_id", "split_start"], n="count(*)").join(self.listing, "file_id")
+        shifts = derive(splits, shift="sum(n) OVER (PARTITION BY file_id ORDER BY split_start) - n")
+        shifted = Lookup(shifts.drop("uri"), ["file_id", "split_start"]).attach(lines, "path", "shift")
+        return shifted.selectExpr("path", "line_no + shift AS line_no", "line")
+
+    def headers(self, prefix: str) -> DataFrame:
+        """The listing with each file's ``header``: its header lines that start with ``prefix``.
+
+        The header ends at the first line that does not start like ``prefix``, and nothing after that is read.
+        """
+        read = F.arrow_udf(lambda uris: _read_headers(prefix, uris), "array<string>")
+        return self.listing.withColumn("header", read("uri"))
+
+
+def _file_sizes(uris: pa.Array) -> pa.Array:
+    files = map(task_filesystem, uris.to_pylist())
+    return pa.array((filesystem.get_file_info(path).size for filesystem, path in files), pa.int64())
+
+
+@contextmanager
+def _opened(uri: str) -> Iterator[io.BufferedReader]:
+    filesystem, path = task_filesystem(uri)
+    try:
+        stream = filesystem.open_input_stream(path) if path.endswith(".gz") else filesystem.open_input_file(path)
+        with io.BufferedReader(stream) as file:
+            yield file
+    except OSError as error:
+        raise InvalidInputError(f"cannot read {uri}: {error}") from error
+
+
+def _chunks(uri: str, start: int, end: float) -> Iterator[bytes]:
+    """The whole lines that begin from ``start`` up to ``end``, some megabytes at a time."""
+    with _opened(uri) as file:
+        at = file.seek(start - 1) + len(file.readline()) if start else 0
+        while at < end and (chunk := file.read(min(_READ_BYTES, end - at))):
+            chunk += b"" if chunk.endswith(b"\n") else file.readline()
+            yield chunk if at else chunk.removeprefix(codecs.BOM_UTF8)
+            at += len(chunk)
+
+
+def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for split in (split for batch in batches for split in batch.to_pylist()):
+        n_lines = 0
+        for chunk in _chunks(split["uri"], split["split_start"], split["split_end"] or math.inf):
+            lines = pc.split_pattern(pa.array([chunk.replace(b"\r\n", b"\n").removesuffix(b"\n")]), "\n").flatten()
+            places = {name: np.full(len(lines), split[name]) for name in ("file_id", "split_start")}
+            yield pa.record_batch({**places, "line_no": n_lines + 1 + np.arange(len(lines)), "line": lines})
+            n_lines += len(lines)
+
+
+def _read_headers(prefix: str, uris: pa.Array) -> pa.Array:
+    def read(uri: str) -> list[str]:
+        with _opened(uri) as file, io.TextIOWrapper(file, "utf-8-sig", "replace") as text:
             header = takewhile(lambda line: line[0] in (prefix[0], "\n"), text)
             return [line.rstrip("\n") for line in header if line.startswith(prefix)]
 
-    return pa.array(map(read, paths.to_pylist()), pa.list_(pa.string()))
-
+    return pa.array(map(read, uris.to_pylist()), pa.list_(pa.string()))
 
-def read_lines(spark: SparkSession, path: str, name_glob: str) -> DataFrame:
-    """The lines of ``scan_text`` as ``path``, ``line_no`` and ``line``.
 
-    The text is converted to Parquet once, so gzip is unpacked only once and later passes are splittable. A task gives
-    consecutive ids to the lines of a split, and the line counts of earlier splits turn those into line numbers.
-    """
-    scanned = scan_text(spark, path, name_glob).drop("uri")
-    lines = materialize(derive(scanned, line_id="monotonically_increasing_id()"))
-    splits = summarize(lines, ["path", "split_start"], first_id="min(line_id)", n="count(*)")
-    shifts = derive(splits, shift="sum(n) OVER (PARTITION BY path ORDER BY split_start) - n + 1 - first_id")
-    shifted = Lookup(shifts, ["path", "split_start"]).attach(lines, "shift")
-    return shifted.selectExpr("path", "line_id + shift AS line_no", "line")
+def accepted(parsed: DataFrame, *columns: str) -> DataFrame:
+    """The ``columns`` of parsed lines. Reading them fails, naming the file, at any line that has a ``reason``."""
+    failure = "raise_error(concat(path, ' has an invalid line (', reason, '): ', left(line, 200)))"
+    return parsed.where(f"IF(reason IS NULL, true, {failure})").select(*columns)

@@ -1,15 +1,17 @@
-"""A folder of single-sample gVCF files as one table."""
+"""gVCF files as one table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.frames import derive
+from varloom.frames import derive, derive_once
 from varloom.functions.text import path_segment, percent_decoded, unless_dot
 from varloom.operators.joins import Lookup
 from varloom.schemas import GVCF_RECORDS
 from varloom.sinks.gvcf import GVCF_FORMAT, GVCF_INFO
-from varloom.sources.files import scan_headers, scan_text
+from varloom.sources.files import TextFiles, accepted
 from varloom.sources.vcf import IS_DATA_LINE, info_value, with_format_places
 
+GVCF_SUFFIXES = (".g.vcf", ".g.vcf.gz")
+
 
 def _text(field: str) -> str:
     return f"IF({field} = '.', NULL, {percent_decoded(field)})"
@@ -24,30 +26,39 @@ def _items(field: str) -> str:
     return rf"IF(startswith({field}, '.') AND {field} RLIKE r'\A\.(?:,\.)*+\z', NULL, split({field}, ','))"
 
 
-def read_gvcfs(spark: SparkSession, folder: str, name_glob: str = "*.g.{vcf,vcf.gz}") -> DataFrame:
-    """Load ``{cohort}/{name}.g.vcf.gz`` files in the shape of ``gvcf_records``. Reference blocks stay intervals.
+def parse_gvcfs(files: TextFiles) -> DataFrame:
+    """One row per record and sample column in the shape of ``gvcf_records``, with its file's ``path``.
 
-    The sample is the one that a file's ``#CHROM`` line names. Values that cannot be read are null.
+    The cohort is the file's folder, and samples are named by its ``#CHROM`` line. Reference blocks stay intervals, and
+    values that cannot be read are null. A ``line`` that is no record at all gives one row, which has a ``reason``.
     """
-    files = derive(
-        scan_headers(spark, folder, name_glob, "#CHROM"),
+    described = derive(
+        files.headers("#CHROM"),
         folder=percent_decoded(path_segment("uri", -2)),
         cohort=percent_decoded("folder"),
-        sample_column=r"get(split(get(header, 0), '\t'), 9)",
-        sample_id=_text("sample_column"),
+        columns=r"split(get(header, 0), '\t')",
+        samples=f"transform(slice(columns, 10, size(columns)), name -> {_text('name')})",
+    )
+    headers = Lookup(described.select("file_id", "path", "cohort", "samples"), ["file_id"])
+    lines = headers.attach(files.lines().where(IS_DATA_LINE), "path", "cohort", "samples")
+    checked = derive_once(
+        derive(lines, fields=r"split(line, '\t')", pos=_number("get(fields, 1)", "BIGINT")),
+        reason="""CASE
+            WHEN samples IS NULL THEN 'no_header'
+            WHEN size(samples) = 0 THEN 'no_samples'
+            WHEN size(fields) <> 9 + size(samples) THEN 'field_count'
+            WHEN pos IS NULL THEN 'bad_pos'
+        END""",
     )
-    lines = scan_text(spark, folder, name_glob).where(IS_DATA_LINE)
     records = derive(
-        Lookup(files.select("uri", "cohort", "sample_id"), ["uri"]).attach(lines, "cohort", "sample_id"),
-        fields=r"split(line, '\t')",
+        checked.selectExpr("*", "posexplode_outer(IF(reason IS NULL, samples, NULL)) AS (column_no, sample_id)"),
         format="get(fields, 8)",
-        cell="split(get(fields, 9), ':')",
+        cell="split(get(fields, 9 + column_no), ':')",
         **{f"{name}_text": info_value("get(fields, 7)", key) for key, name in GVCF_INFO.items()},
     )
     return derive(
         with_format_places(records, *GVCF_FORMAT),
         chr=_text("fields[0]"),
-        pos=_number("get(fields, 1)", "BIGINT"),
         ref=_text("get(fields, 3)"),
         end_pos=f"coalesce({_number('end_pos_text', 'BIGINT')}, pos + length(ref) - 1)",
         alts=f"transform({_items('get(fields, 4)')}, alt -> {_text('alt')})",
@@ -56,4 +67,9 @@ def read_gvcfs(spark: SparkSession, folder: str, name_glob: str = "*.g.{vcf,vcf.
         **{name: _number(f"get(cell, {name}_at)", "INT") for name in ("dp", "gq")},
         **{name: f"try_cast({_items(f'get(cell, {name}_at)')} AS ARRAY<INT>)" for name in ("ad", "pl", "sb")},
         **{name: _number(f"{name}_text", "DOUBLE") for name in ("mq", "mq_rank_sum", "read_pos_rank_sum")},
-    ).selectExpr(*GVCF_RECORDS)
+    ).select(*GVCF_RECORDS, "path", "reason", "line")
+
+
+def read_gvcfs(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of ``{cohort}/{name}.g.vcf.gz`` files, gzipped or not, all of which must be valid."""
+    return accepted(parse_gvcfs(TextFiles.below(spark, folder, GVCF_SUFFIXES)), *GVCF_RECORDS)

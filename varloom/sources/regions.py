@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from varloom.frames import derive, materialize_counting
 from varloom.functions.text import parse_long, path_segment
 from varloom.schemas import LINE_KEY
-from varloom.sources.files import read_lines
+from varloom.sources.files import TextFiles
 
 log = logging.getLogger(__name__)
 
@@ -38,4 +38,4 @@ def parse_regions(lines: DataFrame) -> DataFrame:
 
 def read_regions(spark: SparkSession, path: str) -> DataFrame:
     """``parse_regions`` for one file or for those below a folder."""
-    return parse_regions(read_lines(spark, path, "*.{bed,pos}"))
+    return parse_regions(TextFiles.below(spark, path, [".bed", ".pos"]).numbered_lines())

@@ -2,40 +2,66 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.frames import derive
-from varloom.functions.text import path_segment, percent_decoded
+from varloom.frames import derive, derive_once
+from varloom.functions.text import path_segment
 from varloom.operators.joins import Lookup
-from varloom.sources.files import scan_headers, scan_text
+from varloom.schemas import ALIGNMENTS
+from varloom.sources.files import TextFiles, accepted
 
-_SAM_GLOB = "*.{sam,sam.gz}"
+SAM_SUFFIXES = (".sam", ".sam.gz")
 _MANDATORY_FIELDS = 11
 
 
-def read_sam(spark: SparkSession, path: str) -> DataFrame:
-    """The reads of a plain or gzipped SAM file, or of those below a folder, in the shape of ``alignments``.
+def _tag(fields: str, name: str) -> str:
+    return rf"get(regexp_extract_all({fields}, '(?:^|\t){name}:([^\t]*)'), 0)"
+
+
+def parse_sam(files: TextFiles) -> DataFrame:
+    """One row per read in the shape of ``alignments``, with its ``path`` and ``line``, and a ``reason`` if invalid.
 
-    A file holds one sample: the ``SM`` of its read groups or, failing that, its name without the ending.
+    A read belongs to the one sample that its file's read groups name, or to that of its own group if they name several.
+    If they name none, the sample is the file's name without the ending.
     """
-    declared_sample = r"get(regexp_extract_all(array_join(header, '\t'), '\tSM:([^\t]*)'), 0)"
-    named_sample = percent_decoded(f"regexp_replace({path_segment('uri', -1)}, '[.]sam([.]gz)?$', '')")
-    files = scan_headers(spark, path, _SAM_GLOB, "@RG").selectExpr(
-        "uri", f"coalesce({declared_sample}, {named_sample}) AS sample_id"
+    described = derive(
+        files.headers("@RG"),
+        group_ids=f"transform(header, line -> {_tag('line', 'ID')})",
+        group_samples=f"transform(header, line -> {_tag('line', 'SM')})",
+        samples="array_distinct(array_compact(group_samples))",
+        only_sample=f"""CASE size(samples)
+            WHEN 0 THEN regexp_replace({path_segment("path", -1)}, '[.]sam([.]gz)?$', '') WHEN 1 THEN samples[0] END""",
     )
-    lines = scan_text(spark, path, _SAM_GLOB).where("line <> '' AND NOT startswith(line, '@')")
-    reads = derive(
-        Lookup(files, ["uri"]).attach(lines, "sample_id"),
+    about = ["path", "only_sample", "group_ids", "group_samples"]
+    lines = files.lines().where("line <> '' AND NOT startswith(line, '@')")
+    split = derive(
+        Lookup(described.select("file_id", *about), ["file_id"]).attach(lines, *about),
         fields=rf"split(line, '\t', {_MANDATORY_FIELDS + 1})",
-        edit_distance=rf"get(regexp_extract_all(get(fields, {_MANDATORY_FIELDS}), '(?:^|\t)NM:i:([^\t]*)'), 0)",
+        tags=f"get(fields, {_MANDATORY_FIELDS})",
     )
-    return reads.selectExpr(
-        "sample_id",
-        "get(fields, 0) AS qname",
-        "try_cast(get(fields, 1) AS INT) AS flag",
-        "nullif(get(fields, 2), '*') AS chr",
-        "nullif(try_cast(get(fields, 3) AS BIGINT), 0) AS pos",
-        "try_cast(get(fields, 4) AS INT) AS mapq",
-        "nullif(get(fields, 5), '*') AS cigar",
-        "try_cast(get(fields, 8) AS BIGINT) AS tlen",
-        "octet_length(nullif(get(fields, 9), '*')) AS read_length",
-        "try_cast(edit_distance AS INT) AS nm",
+    own_sample = f"get(group_samples, INT(array_position(group_ids, {_tag('tags', 'RG:Z')})) - 1)"
+    required = derive_once(
+        split,
+        sample_id=f"coalesce(only_sample, {own_sample})",
+        flag="try_cast(get(fields, 1) AS INT)",
+        start="try_cast(get(fields, 3) AS BIGINT)",
+        mapq="try_cast(get(fields, 4) AS INT)",
+        tlen="try_cast(get(fields, 8) AS BIGINT)",
     )
+    return derive(
+        required,
+        qname="fields[0]",
+        chr="nullif(get(fields, 2), '*')",
+        pos="nullif(start, 0)",
+        cigar="nullif(get(fields, 5), '*')",
+        read_length="octet_length(nullif(get(fields, 9), '*'))",
+        nm=f"try_cast({_tag('tags', 'NM:i')} AS INT)",
+        reason=f"""CASE
+            WHEN size(fields) < {_MANDATORY_FIELDS} THEN 'field_count'
+            WHEN flag IS NULL OR start IS NULL OR mapq IS NULL OR tlen IS NULL THEN 'bad_number'
+            WHEN sample_id IS NULL THEN 'unknown_read_group'
+        END""",
+    ).select(*ALIGNMENTS, "path", "reason", "line")
+
+
+def read_sam(spark: SparkSession, path: str) -> DataFrame:
+    """The reads of a plain or gzipped SAM file, or of those below a folder, all of which must be valid."""
+    return accepted(parse_sam(TextFiles.below(spark, path, SAM_SUFFIXES)), *ALIGNMENTS)

@@ -22,6 +22,8 @@ INPUT_SCHEMAS = {
     "genome_tiles": schemas.GENOME_TILES,
     "transcripts": schemas.TRANSCRIPTS,
     "benchmark_calls": schemas.BENCHMARK_CALLS,
+    "pedigree": schemas.PEDIGREE,
+    "family_gvcf_records": schemas.GVCF_RECORDS,
 }
 
 # Where in ``stored_files`` and ``vcf_lines`` each kind of file lies.

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from varloom.frames import derive
 from varloom.schemas import ANNOTATIONS, MANIFEST, Schema, columns, ddl
-from varloom.sources.files import scan_text
 from varloom.storage import Location
 
 GENE_LINKS = columns("string", "gene_symbol", "phenotype", "inheritance")
@@ -27,7 +26,8 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 def read_annotation_tsv(spark: SparkSession, folder: str, view: str | None = None) -> DataFrame:
     """Headerless 31-column annotation text as a typed table, also registered for SQL as ``view`` if that is given."""
-    annotations = _typed_fields(scan_text(spark, folder, "*"), ANNOTATIONS, "'', '.'")
+    lines = spark.read.text(Location(spark, folder).require("annotations").path, recursiveFileLookup=True).toDF("line")
+    annotations = _typed_fields(lines, ANNOTATIONS, "'', '.'")
     if view:
         annotations.createOrReplaceTempView(view)
     return annotations

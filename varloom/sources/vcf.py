@@ -1,16 +1,20 @@
 """VCF text as tables of headers, records, rejected lines and calls."""
 
-from functools import cached_property
+from collections.abc import Mapping, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.frames import derive, derive_once, spread, stack, summarize
-from varloom.functions.text import matches, parse_double, parse_int, parse_int_list, parse_long, unless_dot
+from varloom.errors import InvalidInputError, MissingInputError
+from varloom.frames import derive, derive_once, spread, stack, summarize, together
+from varloom.functions.text import literal, matches, parse_double, parse_int, parse_int_list, parse_long, unless_dot
 from varloom.operators.joins import Lookup
 from varloom.schemas import LINE_KEY
-from varloom.sources.files import read_lines, scan_text
+from varloom.sources.files import TextFiles
 
-VCF_GLOB = "*.{vcf,vcf.gz}"
+VCF_SUFFIXES = (".vcf", ".vcf.gz")
+# The name under which ``VcfFiles.read_named`` was given a file.
+NAME_OF_PATH = "substring_index(path, '=', 1)"
 IS_DATA_LINE = "line <> '' AND NOT startswith(line, '#')"
 
 # The typed columns of a call, each with the parser of the FORMAT value of that name in capitals.
@@ -53,27 +57,67 @@ def describe_files(lines: DataFrame) -> DataFrame:
 class VcfFiles:
     """A set of VCF files, given as a table of lines (``path``, ``line_no``, ``line``).
 
-    Each line is read by its own file's header. Invalid lines never stop a load; ``problems`` lists them.
+    Each line is read by its own file's header. Invalid lines never stop a load; ``problems`` lists them. A
+    ``listing`` of ``path`` and ``uri`` also makes known the files that have no line at all.
     """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, listing: DataFrame | None = None):
         self.spark = lines.sparkSession
         self.lines = lines
+        self.listing = listing
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "VcfFiles":
         """A plain or gzipped VCF file, or all of those below a folder."""
-        return cls(read_lines(spark, path, VCF_GLOB))
+        files = TextFiles.below(spark, path, VCF_SUFFIXES)
+        return cls(files.numbered_lines(), files.listing)
+
+    @classmethod
+    def read_named(cls, spark: SparkSession, paths: Mapping[str, Sequence[str]]) -> "VcfFiles":
+        """Files and folders, each under a name that ``NAME_OF_PATH`` recovers. Fails if one is missing or empty."""
+
+        def listed(name: str, path: str) -> DataFrame:
+            listing = TextFiles.below(spark, path, VCF_SUFFIXES).listing
+            if listing.isEmpty():
+                raise MissingInputError(f"no VCF file in {path}")
+            parent = "".join(path.rstrip("/").rpartition("/")[:2])
+            return derive(listing, path=f"concat({literal(f'{name}={parent}')}, path)")
+
+        if not any(paths.values()) or any("=" in name for name in paths):
+            raise InvalidInputError("need at least one VCF, under a name that has no '=' in it")
+        listings = together(spark, *(partial(listed, name, path) for name in paths for path in paths[name]))
+        texts = TextFiles(stack(*listings).distinct())
+        files = cls(texts.numbered_lines(), texts.listing)
+        if blank := files.inventory().where("n_lines = 0").first():
+            raise MissingInputError(f"empty file: {blank['path'].partition('=')[2]}")
+        return files
+
+    @classmethod
+    def read_parts(cls, spark: SparkSession, folder: str) -> "VcfFiles":
+        """VCFs that this package has published. Their gzipped parts are small enough to be read in place."""
+        files = TextFiles.below(spark, folder, [".vcf.gz"])
+        lines = Lookup(files.listing.drop("uri"), ["file_id"]).attach(files.lines(), "path")
+        parts = cls(lines.select(*LINE_KEY, "line"), files.listing)
+        parts.header_lines = files.headers("#").selectExpr("path", "posexplode(header) AS (line_no, line)")
+        return parts
+
+    @cached_property
+    def header_lines(self) -> DataFrame:
+        """Parquet statistics let this scan skip the records."""
+        return self.lines.where("startswith(line, '#')")
 
     @cached_property
     def headers(self) -> Lookup:
-        """``describe_files`` for the files with header lines. Parquet statistics let the scan skip their records."""
-        return Lookup(describe_files(self.lines.where("startswith(line, '#')")).drop("n_data_lines"), ["path"])
+        """``describe_files`` for the files with header lines."""
+        return Lookup(describe_files(self.header_lines).drop("n_data_lines"), ["path"])
 
     def inventory(self) -> DataFrame:
-        """Every file's ``path``, its ``n_data_lines`` and a ``digest`` of its content."""
-        digest = "bit_xor(xxhash64(line_no, line))"
-        return summarize(self.lines, ["path"], n_data_lines=f"count_if({IS_DATA_LINE})", digest=digest)
+        """Every file's ``path``, ``uri``, ``n_lines``, ``n_data_lines`` and a ``digest`` of its content."""
+        counts = {"n_lines": "count(*)", "n_data_lines": f"count_if({IS_DATA_LINE})"}
+        found = summarize(self.lines, ["path"], **counts, digest="bit_xor(xxhash64(line_no, line))")
+        if self.listing is None:
+            return derive(found, uri="path")
+        return self.listing.select("path", "uri").join(found, "path", "left").fillna(0)
 
     @cached_property
     def _data_lines(self) -> DataFrame:
@@ -133,7 +177,7 @@ class VcfFiles:
 
 def read_sites(spark: SparkSession, path: str) -> DataFrame:
     """The ``chr``, ``pos``, ``id``, ``ref`` and ``alt`` of VCFs that are known to be valid, in one pass."""
-    lines = scan_text(spark, path, VCF_GLOB).where(IS_DATA_LINE)
+    lines = TextFiles.below(spark, path, VCF_SUFFIXES).lines().where(IS_DATA_LINE)
     return derive(lines, fields=r"split(substring_index(line, '\t', 5), '\t')").selectExpr(
         "fields[0] AS chr",
         "BIGINT(fields[1]) AS pos",

@@ -11,13 +11,17 @@ from pyspark.sql import SparkSession
 
 from varloom.errors import ConfigurationError, MissingInputError
 
+# Where an output keeps its drafts and retired versions. Spark and Hive skip such a name.
+UNPUBLISHED = "_unpublished"
+
 
 class Location:
     """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.hadoop_path = self._path_type(path)
         self.filesystem = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -37,16 +41,31 @@ class Location:
     def is_file(self) -> bool:
         return self.filesystem.getFileStatus(self.hadoop_path).isFile()
 
+    def size(self) -> int:
+        return self.filesystem.getFileStatus(self.hadoop_path).getLen()
+
     def children(self) -> list[str]:
         """The sorted names directly inside this folder; none if it does not exist."""
         if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self.filesystem.listStatus(self.hadoop_path))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below this folder, relative to it, that match a glob."""
+        escaped = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
+        found = self.filesystem.globStatus(self._path_type(f"{escaped}/{pattern}")) or []
+        return ["/".join(status.getPath().toString().split("/")[-1 - pattern.count("/") :]) for status in found]
+
     def make_folder(self) -> "Location":
         self.filesystem.mkdirs(self.hadoop_path)
         return self
 
+    def move_to(self, target: "Location") -> None:
+        """Rename to a path that is not in use."""
+        self.filesystem.mkdirs(target.hadoop_path.getParent())
+        if target.exists() or not self.filesystem.rename(self.hadoop_path, target.hadoop_path):
+            raise FileExistsError(target.path)
+
     def read_text(self) -> str:
         stream = self.filesystem.open(self.hadoop_path)
         try:
