@@ -15,7 +15,7 @@ from varloom.plans import normalization
 from varloom.plans.variant_store import import_genotypes
 from varloom.schemas import GVCF_RECORDS, VARIANT, ddl
 from varloom.sinks.tables import Table
-from varloom.sources.files import read_lines
+from varloom.sources.files import TextFiles
 from varloom.sources.vcf import VcfFiles
 
 CONTIGS = {"chr1": "GATTTCACACAG", "chr2": "AAAC", "chr10": "ACGT"}
@@ -111,10 +111,8 @@ def test_other_alts_can_count_as_reference(spark):
 
 
 def test_lines_are_numbered_across_splits(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
     write_vcf(tmp_path / "in put/a+é.vcf", *map(str, range(1, 400)))
-    lines = read_lines(session, str(tmp_path / "in put"), "*.vcf")
+    lines = TextFiles.below(spark, str(tmp_path / "in put"), [".vcf"]).numbered_lines(split_bytes=300)
     assert values(lines) == [("in put/a+é.vcf", number, str(number)) for number in range(1, 400)]
 
 
@@ -172,6 +170,31 @@ def test_importing_a_file_again_adds_no_rows(spark, genome, delivery, tmp_path):
     assert import_all() == 13
 
 
+def test_imports_do_not_depend_on_batching_and_keep_all_rejections(spark, tmp_path):
+    for name in ("_a.vcf", "b.vcf"):
+        write_vcf(tmp_path / "in" / name, f"{COLUMNS} s9", "chr1 1 . G A . . . GT 0/1")
+    write_vcf(tmp_path / "in/.broken.vcf.gz", f"{COLUMNS} s9", "chr1 made-up cut line")
+
+    def imported(store, *paths):
+        for path in paths:
+            calls = import_genotypes(VcfFiles.read(spark, str(tmp_path / path)), None, str(tmp_path / store))
+        return calls.count(), values(spark.read.parquet(str(tmp_path / store / "rejected")), "line_no", "reason")
+
+    in_turn = imported("one", "in/.broken.vcf.gz", "in/_a.vcf", "in")
+    assert in_turn == imported("other", "in") == (2, [(2, "field_count")])
+
+
+def test_a_file_without_a_single_byte_is_reported(spark, delivery, tmp_path):
+    for name in ("_nothing.vcf", "nothing.vcf.gz"):
+        (tmp_path / "joint/c" / name).touch()
+    problems = normalization.validate_vcfs(VcfFiles.read(spark, delivery), str(tmp_path / "out"))
+    assert values(problems, "path", "line_no", "reason") == [
+        ("joint/c/_nothing.vcf", 0, "no_records"),
+        ("joint/c/a.vcf", 7, "field_count"),
+        ("joint/c/nothing.vcf.gz", 0, "no_records"),
+    ]
+
+
 def test_sample_gvcfs_keep_their_blocks_and_warn_about_tstv(spark, genome, tmp_path, caplog):
     rows = [
         {"pos": 1, "end_pos": 8, "ref": "G", "alts": ["<NON_REF>"], "gt": "0/0"},

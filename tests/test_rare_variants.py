@@ -83,16 +83,22 @@ def test_upserts_may_come_in_any_order_and_more_than_once(spark, awkward_dir, tm
     assert differences(store.table.read().select(*expected.column_names).toArrow(), expected) == ""
 
 
-def test_a_store_in_sample_groups_rewrites_only_the_groups_of_a_batch(spark, awkward_dir, tmp_path):
+def test_a_batch_rewrites_only_the_groups_of_the_samples_that_come_again(spark, awkward_dir, tmp_path):
+    def folders():
+        return sorted({str(path.parent.relative_to(tmp_path)) for path in tmp_path.rglob("chr=*")})
+
     genotypes = InputTables(spark, awkward_dir)["genotypes"]
-    store = CurrentCalls(spark, str(tmp_path), sample_groups=8)
-    store.upsert(genotypes.where("sample_id <> 's1' OR import_id = 1"))
+    store = CurrentCalls(spark, str(tmp_path))
+    store.upsert(genotypes.where("sample_id <> 's1'"))
+    store.upsert(genotypes.where("sample_id = 's1' AND import_id = 1"))
+    assert folders() == ["version=000001/sample_group=0", "version=000002/sample_group=1"]
     store.upsert(genotypes.where("sample_id = 's1' AND import_id = 2"))
-    assert len(list(tmp_path.glob("version=000002/sample_group*"))) == 1
+    assert folders() == ["version=000001/sample_group=0", "version=000003/sample_group=1"]
     expected = run_sql(statement("variant_store_upsert"), awkward_dir)
-    assert differences(store.table.read().select(*expected.column_names).toArrow(), expected) == ""
+    for stored in (store.table.read(), spark.read.parquet(str(tmp_path))):
+        assert differences(stored.select(*expected.column_names).toArrow(), expected) == ""
     with pytest.raises(InvalidInputError, match="partitioned by"):
-        CurrentCalls(spark, str(tmp_path), sample_groups=4).upsert(genotypes)
+        Table(spark, str(tmp_path), GENOTYPES, ["chr"]).replace_partitions(genotypes)
 
 
 def test_a_load_that_is_cut_short_or_repeated_counts_once(spark, awkward_dir, tmp_path, monkeypatch):
@@ -149,3 +155,14 @@ def test_export_is_replaced_whole_and_survives_a_failed_load(spark, tmp_path):
         (None, "unregistered", "het", 3),
         (date(2024, 1, 8), "a", "hom", 3),
     ]
+    assert values(spark.read.parquet(tables.export.root), "call_date") == [None] * 3 + [date(2024, 1, 8)] * 3
+
+
+def test_what_an_earlier_run_published_is_hidden_but_never_deleted(spark, tmp_path):
+    Table(spark, str(tmp_path / "first"), {"id": "bigint"}).replace(spark.range(2))
+    table = Table(spark, str(shutil.copytree(tmp_path / "first", tmp_path / "found")), {"id": "bigint"})
+    for start in (10, 20):
+        table.replace(spark.range(start, start + 1))
+    assert values(spark.read.parquet(table.root), "id") == [20]
+    (retired,) = table.versions.superseded()
+    assert values(spark.read.parquet(retired), "id") == [0, 1]

@@ -46,10 +46,19 @@ def test_result_does_not_depend_on_order_or_restarts(spark, awkward_dir, tmp_pat
 def test_a_stored_table_is_replayed_whole_in_several_batches(spark, awkward_dir, tmp_path):
     inputs, sizes = InputTables(spark, awkward_dir), []
     writer = replay(inputs, "genotypes").writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
-    await_all(start(spark, writer, str(tmp_path), keep_running=False))
+    await_all(start(writer, str(tmp_path), keep_running=False))
     assert len(sizes) == 3 and sum(sizes) == inputs["genotypes"].count()
 
 
+def test_state_keeps_the_configured_partitions(spark, awkward_dir, tmp_path):
+    session, configured = spark.newSession(), spark.sparkContext.defaultParallelism + 1
+    session.conf.set("spark.sql.shuffle.partitions", configured)
+    query = QcManifestStream(session, str(tmp_path)).start(replay(InputTables(session, awkward_dir), "stored_files"))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == configured
+    assert [path.name for path in tmp_path.glob("manifest/**/*version*")] == ["version=000003"]
+
+
 def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, awkward_dir, tmp_path, monkeypatch):
     publish = Table.replace_partitions
 

@@ -4,12 +4,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.frames import derive, materialize, spread, stack, together
+from varloom.frames import derive, materialize, materialized, spread, stack, together
 from varloom.functions.text import literal
 from varloom.operators import annotation, csq
 from varloom.operators.joins import Lookup, skew_join
 from varloom.schemas import ANNOTATION_KEY, ANNOTATIONS, VARIANT_KEY
-from varloom.sinks.tables import Table, publish
+from varloom.sinks.tables import REGION, REGION_BASES, Table, publish
 from varloom.sinks.tsv import write_annotation_tsv
 from varloom.sinks.vcf import publish_sites_vcf
 from varloom.sources.vcf import VcfFiles
@@ -53,25 +53,26 @@ def flatten_annotated_vcfs(files: VcfFiles, output: str) -> DataFrame:
 
 
 class AnnotationStore:
-    """Annotations partitioned by contig and sorted by position.
+    """Annotations partitioned by contig and region, and sorted by position.
 
     ``origin`` is ``new`` for the rows of the last delivery and ``kept`` for all others.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = Table(spark, root, {**ANNOTATIONS, "delivery": "int"}, ["chrom"], ANNOTATION_KEY[1:])
+        schema = {**ANNOTATIONS, "delivery": "int", "region": "bigint"}
+        self._table = Table(spark, root, schema, ["chrom", "region"], ANNOTATION_KEY[1:])
 
     def load(self, annotations: DataFrame) -> None:
         """Replace the whole store."""
-        self._table.replace(derive(annotations, delivery="NULL"))
+        self._table.replace(derive(annotations, delivery="NULL", region=REGION))
 
     def merge(self, delivery: DataFrame) -> None:
-        """Replace all rows of each variant in the delivery, rewriting only its contigs. Repeating it is harmless."""
+        """Replace all rows of each variant in the delivery, rewriting only its regions. Repeating it is harmless."""
         number = len(self._table.loads()) + 1
-        delivery = materialize(derive(delivery.select(*ANNOTATIONS), delivery=str(number)))
-        variants = delivery.select(*ANNOTATION_KEY).distinct()
-        kept = skew_join(self._table.read_partitions_of(delivery), variants, ANNOTATION_KEY, "left_anti")
-        self._table.replace_partitions(stack(kept, delivery), f"delivery-{number}")
+        with materialized(derive(delivery.select(*ANNOTATIONS), delivery=str(number), region=REGION)) as delivered:
+            variants = delivered.select(*ANNOTATION_KEY).distinct()
+            kept = skew_join(self._table.read_partitions_of(delivered), variants, ANNOTATION_KEY, "left_anti")
+            self._table.replace_partitions(stack(kept, delivered), f"delivery-{number}")
 
     def read(self) -> DataFrame:
         origin = f"IF(delivery = {len(self._table.loads())}, 'new', 'kept') AS origin"
@@ -79,7 +80,8 @@ class AnnotationStore:
 
     def at(self, chrom: str, pos: int) -> DataFrame:
         """The rows at one position. Only the files whose range holds it are read."""
-        return self._table.read().where(f"chrom = {literal(chrom)} AND pos = {pos:d}").selectExpr(*ANNOTATIONS)
+        place = f"chrom = {literal(chrom)} AND region = {pos:d} DIV {REGION_BASES} AND pos = {pos:d}"
+        return self._table.read().where(place).selectExpr(*ANNOTATIONS)
 
     def at_positions(self, positions: DataFrame) -> DataFrame:
         """The rows at any number of ``positions`` (``chrom``, ``pos``)."""

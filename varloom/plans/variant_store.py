@@ -1,58 +1,73 @@
 """Loading the variant store, and keeping it and its summary current."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.frames import derive, named, stack, summarize, together
+from varloom.frames import derive, materialized, stack, summarize, together
 from varloom.functions.text import literal
 from varloom.operators import summary
 from varloom.operators.genome import Genome
 from varloom.operators.joins import Lookup, restrict_to, skew_join
 from varloom.operators.normalization import genotype_rows
-from varloom.schemas import CALLS, GENOTYPES, VARIANT, VARIANT_KEY, VARIANT_SUMMARY, columns
-from varloom.sinks.tables import Ledger, Table, publish, variant_table
+from varloom.schemas import CALLS, GENOTYPES, REJECTED_LINES, VARIANT, VARIANT_KEY, VARIANT_SUMMARY, columns
+from varloom.sinks.tables import REGION, Ledger, Table, variant_table
 from varloom.sources.vcf import VcfFiles
 
+SAMPLES_PER_GROUP = 500
+
 
 def import_genotypes(files: VcfFiles, genome: Genome | None, store: str, other_alt: str = ".") -> DataFrame:
     """Add the calls of cohort VCFs to the table ``calls`` in ``store``, and return that whole table.
 
-    Files whose content has been imported before are skipped, wherever they lie now. Invalid lines are published as
-    ``rejected``.
+    A file is skipped if it has been imported before, from the same place and with the same content. So the result does
+    not depend on how files are batched. The invalid lines of all imports are collected in the table ``rejected``.
     """
     calls = variant_table(files.spark, f"{store}/calls", CALLS, repartition=False)
-    imported = Ledger(calls, f"{store}/files", columns("bigint", "n_data_lines", "digest"))
-    contents = files.inventory()
+    imported = Ledger(calls, f"{store}/files", {"uri": "string", "digest": "bigint"})
+    new_files = Lookup(imported.missing(files.inventory()), ["path"])
+    n_new, digest = new_files.table.selectExpr("count(*)", "hex(bit_xor(xxhash64(uri, digest)))").first()
+    if not n_new:
+        return calls.read_or_empty()
     if calls.loads():
-        new_files = Lookup(imported.missing(contents), ["path"])
-        if new_files.table.isEmpty():
-            return calls.read()
-        files, contents = VcfFiles(new_files.attach(files.lines)), new_files.table
-    problems = files.problems()
-    together(
-        files.spark,
-        lambda: imported.append(genotype_rows(files, genome, other_alt), contents),
-        lambda: publish(problems, f"{store}/rejected"),
+        files = VcfFiles(new_files.attach(files.lines), new_files.table)
+    problems, rejected = files.problems(), Table(files.spark, f"{store}/rejected", REJECTED_LINES)
+    # The calls are committed last, so an import that is cut short is repeated under the same load id.
+    rows, _ = together(
+        files.spark, lambda: genotype_rows(files, genome, other_alt), lambda: rejected.append(problems, digest)
     )
+    imported.append(rows, new_files.table)
     return calls.read()
 
 
 class CurrentCalls:
     """A variant store that holds only the newest call of each variant and sample.
 
-    A merge rewrites the partitions that its batch touches. Whole genomes touch every contig, so a large store should
-    also be split into ``sample_groups``: a batch then rewrites only the groups that its samples hash to.
+    It is partitioned by contig and by groups of about ``samples_per_group`` samples that first arrived together. New
+    samples get new groups and rewrite nothing; a sample that comes again rewrites its own group. So a merge costs what
+    its batch costs, however large the store has grown.
     """
 
-    def __init__(self, spark: SparkSession, root: str, sample_groups: int = 1):
-        group = {f"sample_group_of_{sample_groups}": f"pmod(hash(sample_id), {sample_groups})"}
-        self._group = group if sample_groups > 1 else {}
-        schema = GENOTYPES | columns("int", *self._group)
-        self.table = Table(spark, root, schema, [*self._group, "chr"], VARIANT_KEY[1:], repartition=False)
+    def __init__(self, spark: SparkSession, root: str, samples_per_group: int = SAMPLES_PER_GROUP):
+        self._samples_per_group = samples_per_group
+        self._groups = Table(spark, f"{root}/_sample_groups", {"sample_id": "string", "sample_group": "int"})
+        schema = GENOTYPES | {"sample_group": "int"}
+        self.table = Table(spark, root, schema, ["sample_group", "chr"], VARIANT_KEY[1:], repartition=False)
+
+    def _assign_groups(self, batch: DataFrame) -> None:
+        known = self._groups.read_or_empty()
+        with materialized(batch.select("sample_id").distinct().join(known, "sample_id", "left_anti")) as newcomers:
+            counts = "count_if(sample_group IS NULL)", "coalesce(max(sample_group) + 1, 0)"
+            n_new, first = stack(known, newcomers).selectExpr(*counts).first()
+            if n_new:
+                group = f"{first} + pmod(hash(sample_id), {math.ceil(n_new / self._samples_per_group)})"
+                self._groups.append(derive(newcomers, sample_group=group), f"from-{first}")
 
     def upsert(self, batch: DataFrame) -> None:
         """Merge a batch of calls. Batches may come in any order and any number of times."""
-        key = [*self._group, *VARIANT_KEY, "sample_id"]
-        batch = batch.select(*GENOTYPES, *named(**self._group))
+        self._assign_groups(batch)
+        key = ["sample_group", *VARIANT_KEY, "sample_id"]
+        batch = skew_join(batch.select(*GENOTYPES), self._groups.read_or_empty(), ["sample_id"])
         candidates = stack(self.table.read_partitions_of(batch), summary.latest_calls(batch, key))
         # One shuffle serves both to bring rival calls together and to lay out the table.
         self.table.replace_partitions(summary.latest_calls(candidates.repartitionByRange(*key), key))
@@ -79,17 +94,18 @@ class IncrementalSummary:
         member = {**VARIANT, **columns("string", "sample_id", "load_id"), "is_first": "boolean"}
         self._members = Table(spark, f"{root}/members", member | columns("bigint", *summary.TALLIES))
         self._samples = Table(spark, f"{root}/samples", columns("string", "sample_id", "load_id"))
-        history = columns("int", "first_load", "last_load")
-        self.table = variant_table(spark, f"{root}/summary", VARIANT_SUMMARY | self._SUMS | history)
+        schema = VARIANT_SUMMARY | self._SUMS | columns("int", "first_load", "last_load") | {"region": "bigint"}
+        self.table = Table(spark, f"{root}/summary", schema, ["chr", "region"], VARIANT_KEY[1:])
 
     def apply(self, genotypes: DataFrame, load_id: str) -> None:
         """Add a load of calls. Applying it again changes nothing, and one that was cut short resumes."""
         applied = self.table.loads()
         if load_id in applied:
             return
-        self._members.append(self._new_members(genotypes, load_id).sortWithinPartitions("sample_id"), load_id)
+        members = self._members.append(self._new_members(genotypes, load_id).sortWithinPartitions("sample_id"), load_id)
         added = derive(
-            self._members.read().where(f"load_id = {literal(load_id)}"),
+            self._members.read().where(f"load_id = {literal(load_id)}") if members is None else members,
+            region=REGION,
             total_samples="IF(is_first, 1L, 0L)",
             first_load=str(len(applied)),
             last_load=str(len(applied)),
@@ -102,7 +118,8 @@ class IncrementalSummary:
             first_load="min(first_load)",
             last_load="max(last_load)",
         )
-        self.table.replace_partitions(summary.finish_summary(totals, *self._SUMS, "first_load", "last_load"), load_id)
+        updated = summary.finish_summary(totals, *self._SUMS, "first_load", "last_load")
+        self.table.replace_partitions(derive(updated, region=REGION), load_id)
 
     def _new_members(self, genotypes: DataFrame, load_id: str) -> DataFrame:
         """The load's tallies, with ``is_first`` where no earlier load has that sample at that variant."""

@@ -13,6 +13,10 @@ from varloom.schemas import VARIANT_KEY, Schema, ddl
 from varloom.sinks.versions import Version, VersionedFolder
 from varloom.storage import Location
 
+# Tables that are updated in place are partitioned by stretches of ten megabases within each contig.
+REGION_BASES = 10_000_000
+REGION = f"pos DIV {REGION_BASES}"
+
 
 class Table:
     """Parquet in a ``VersionedFolder``, with folders by ``partition_by`` and rows sorted by ``order_by``.
@@ -21,7 +25,7 @@ class Table:
     a narrow range that Parquet statistics can skip. A writer that has done so already turns ``repartition`` off.
 
     A version's marker lists the folders that make up the table. They may lie in earlier versions, so an update writes
-    only what it changes.
+    only what it changes. A plain Parquet reader of ``root`` gets the same rows, with ``version`` as a further column.
     """
 
     def __init__(
@@ -54,10 +58,12 @@ class Table:
         return self._scan(self._recorded("folders"))
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the top-level partitions, such as contigs, that ``rows`` fall in."""
-        folders, column = self._recorded("folders"), self.partition_by[0]
-        current = self._scan(folders)
-        return restrict_to(current, rows.select(column).distinct(), column) if folders else current
+        """The current rows of the partitions that ``rows`` fall in."""
+        if not (folders := self._recorded("folders")):
+            return self._scan(folders)
+        partition = f"concat_ws('/', {', '.join(self.partition_by)})"
+        wanted = rows.selectExpr(f"{partition} AS _partition").distinct()
+        return restrict_to(derive(self._scan(folders), _partition=partition), wanted, "_partition").drop("_partition")
 
     def loads(self) -> list[str]:
         """The ids of the loads that the table holds."""
@@ -72,23 +78,28 @@ class Table:
             version.record.update(folders=folders, loads=[])
         return self._scan(folders)
 
-    def append(self, rows: DataFrame, load_id: str) -> None:
-        """Add ``rows``, unless that load is in the table already."""
+    def append(self, rows: DataFrame, load_id: str) -> DataFrame | None:
+        """Add ``rows`` and return them as written, unless that load is in the table already."""
         earlier, loads = self._recorded("folders"), self.loads()
-        if load_id not in loads:
-            with self.versions.publish() as version:
-                version.record.update(folders=earlier + self._write(version, rows), loads=[*loads, load_id])
+        if load_id in loads:
+            return None
+        with self.versions.publish() as version:
+            written = self._write(version, rows)
+            version.record.update(folders=earlier + written, loads=[*loads, load_id])
+        return self._scan(written)
 
     def replace_partitions(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Replace the top-level partitions that ``rows`` fall in, unless that load is in the table already."""
+        """Replace the partitions that ``rows`` fall in, unless that load is in the table already."""
         earlier, loads = self._recorded("folders"), self.loads()
         if load_id in loads:
             return
         with self.versions.publish() as version:
-            written = self._partition_folders(self._write(version, rows))
-            replaced = {folder.split("/")[1] for folder in written}
-            kept = [folder for folder in self._partition_folders(earlier) if folder.split("/")[1] not in replaced]
-            version.record.update(folders=kept + written, loads=loads + ([load_id] if load_id else []))
+            written = self._write(version, rows)
+            touched = set(self._partitions(version.path) if earlier else [])
+            replaced, kept = [], []
+            for folder in self._partition_folders(earlier):
+                (replaced if folder.partition("/")[2] in touched else kept).append(folder)
+            version.record.update(folders=kept + written, replaced=replaced, loads=loads + [load_id] * bool(load_id))
 
     def _recorded(self, entry: str) -> list[str]:
         version = self.versions.latest()
@@ -98,12 +109,14 @@ class Table:
             raise InvalidInputError(f"{self.root} is partitioned by {written_by}, not by {self.partition_by}")
         return version.record[entry]
 
+    def _partitions(self, path: str) -> list[str]:
+        return Location(self.spark, path).matches("/".join(f"{name}=*" for name in self.partition_by))
+
     def _partition_folders(self, folders: list[str]) -> list[str]:
         """Spell out each whole version among ``folders`` as the partition folders in it."""
         spelled_out = [folder for folder in folders if "/" in folder]
         for version in (folder for folder in folders if "/" not in folder):
-            names = Location(self.spark, f"{self.root}/{version}").children()
-            spelled_out += [f"{version}/{name}" for name in names if name.startswith(f"{self.partition_by[0]}=")]
+            spelled_out += [f"{version}/{partition}" for partition in self._partitions(f"{self.root}/{version}")]
         return spelled_out
 
     def _write(self, version: Version, rows: DataFrame) -> list[str]:

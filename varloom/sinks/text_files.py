@@ -1,29 +1,32 @@
 """Sorted text files with chosen names and headers, written by the executors.
 
-Spark's own writer can neither name files nor start them with a header. Here lines are range-partitioned, and every
-task compresses its share of each file as a piece in scratch space, so a file that holds most of the data is still
-produced by many tasks. A second stage strings each header and its pieces together byte for byte, which is valid for
-gzip too. Only the pieces of successful task attempts reach that stage, and a file gets its name only when it is whole,
-so lost executors and speculative tasks do no harm.
+Spark's own writer can neither name files nor start them with a header. Here lines are range-partitioned, and every task
+compresses its share of each file, so a file that holds most of the data is still produced by many tasks. A share is
+either written straight away as a part with a header of its own, or as a piece in scratch space; a second stage then
+strings each header and its pieces together byte for byte, which is valid for gzip too. A file gets its name only when
+it is whole, so lost executors and speculative tasks do no harm.
 """
 
+import hashlib
 import posixpath
 import shutil
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from varloom.frames import in_ranges, stack, summarize
-from varloom.functions.text import literal
+from varloom.frames import derive, in_ranges, stack, summarize
 from varloom.storage import Location, task_filesystem, temporary_folder
 
 _GZIP_LEVEL = 3
@@ -59,16 +62,24 @@ def write_files(
     and are in order by name.
     """
     spark = rows.sparkSession
-    in_order = in_ranges(rows, "file", *order).sortWithinPartitions("file", *order)
-    lines = in_order.selectExpr("file", rf"concat({line}, '\n') AS line")
+    lines = derive(rows, _is_line="true")
+    if part_suffix:
+        # A row without a line stands for each file, so that an empty one gets a part too.
+        lines = stack(lines, headers.select("file"))
+    in_order = in_ranges(lines, "file", *order).sortWithinPartitions("file", *order)
+    lines = in_order.selectExpr("file", rf"IF(_is_line, concat({line}, '\n'), '') AS line")
     with temporary_folder(spark, "pieces") as staging:
-        pieces = lines.mapInArrow(partial(_write_pieces, staging.uri, compress), from_arrow_schema(_PIECE))
-        assemble = partial(_assemble, staging.uri, Location(spark, folder).make_folder().uri, compress)
-        written = _plan_files(headers, pieces, part_suffix).mapInArrow(assemble, "n_lines bigint")
+        places = staging.uri, Location(spark, folder).make_folder().uri
+        if part_suffix:
+            headers.select("file", "header").mapInArrow(partial(_stage_headers, staging.uri), "file string").count()
+            written = lines.mapInArrow(partial(_write_parts, *places, compress, part_suffix), "n_lines bigint")
+        else:
+            pieces = lines.mapInArrow(partial(_write_pieces, staging.uri, compress), from_arrow_schema(_PIECE))
+            written = _plan_files(headers, pieces).mapInArrow(partial(_assemble, *places, compress), "n_lines bigint")
         return summarize(written, [], total="coalesce(sum(n_lines), 0)").first()["total"]
 
 
-def _plan_files(headers: DataFrame, pieces: DataFrame, part_suffix: str | None) -> DataFrame:
+def _plan_files(headers: DataFrame, pieces: DataFrame) -> DataFrame:
     """One row per file to assemble, with its ``header`` and its ``pieces`` in order."""
     files = summarize(
         stack(headers.select("file", "header"), pieces),
@@ -76,16 +87,19 @@ def _plan_files(headers: DataFrame, pieces: DataFrame, part_suffix: str | None)
         header="max(header)",
         pieces=f"sort_array(collect_list(struct({', '.join(_PIECE.names[1:])})) FILTER (WHERE header IS NULL))",
     )
-    if part_suffix:
-        files = files.selectExpr("file", "header", "explode_outer(pieces) AS piece").selectExpr(
-            f"concat(file, format_string('/part-%06d', coalesce(piece.piece_no, 0)), {literal(part_suffix)}) AS file",
-            "header",
-            "array_compact(array(piece)) AS pieces",
-        )
     # These rows are tiny but stand for whole files, so adaptive execution must not merge their partitions.
     return files.repartition(headers.sparkSession.sparkContext.defaultParallelism, "file")
 
 
+@contextmanager
+def _whole_file(filesystem: FileSystem, target: str) -> Iterator[pa.NativeFile]:
+    pending = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.pending"
+    filesystem.create_dir(posixpath.dirname(target))
+    with filesystem.open_output_stream(pending) as stream:
+        yield stream
+    filesystem.move(pending, target)
+
+
 def _write_chunks(stream: pa.NativeFile, chunks: Iterable[bytes | pa.Buffer], compress: bool) -> None:
     compressor = zlib.compressobj(_GZIP_LEVEL, wbits=_GZIP_FORMAT) if compress else None
     for chunk in chunks:
@@ -98,25 +112,55 @@ def _runs_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int,
     """Each batch's runs of lines for one file, as that file, the number of lines and their joined text."""
     for batch in batches:
         runs = pc.run_end_encode(batch["file"])
-        lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
+        offsets = [0, *runs.run_ends.to_pylist()]
+        lines = pa.ListArray.from_arrays(offsets, batch["line"])
         texts = (text.as_buffer() for text in pc.binary_join(lines, pa.scalar("", batch["line"].type)))
-        yield from zip(runs.values.to_pylist(), lines.value_lengths().to_pylist(), texts)
+        counts = np.add.reduceat(pc.binary_length(batch["line"]).to_numpy() > 0, offsets[:-1], dtype=np.int64)
+        yield from zip(runs.values.to_pylist(), counts.tolist(), texts)
+
+
+def _counted_texts(runs: Iterator[tuple[str, int, pa.Buffer]], tally: dict) -> Iterator[pa.Buffer]:
+    for _, n_lines, text in runs:
+        tally["n_lines"] += n_lines
+        yield text
+
+
+def _header_path(staging: str, file: str) -> str:
+    return f"{staging}/{hashlib.sha256(file.encode()).hexdigest()}"
+
+
+def _stage_headers(staging_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, staging = task_filesystem(staging_uri)
+    for batch in batches:
+        for row in batch.to_pylist():
+            with _whole_file(filesystem, _header_path(staging, row["file"])) as stream:
+                stream.write(f"{row['header']}\n".encode())
+        yield batch.select(["file"])
+
+
+def _write_parts(
+    staging_uri: str, folder_uri: str, compress: bool, suffix: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    staging_filesystem, staging = task_filesystem(staging_uri)
+    filesystem, folder = task_filesystem(folder_uri)
+    tally = {"n_lines": 0}
+    for file, runs in groupby(_runs_by_file(batches), itemgetter(0)):
+        with (
+            staging_filesystem.open_input_stream(_header_path(staging, file)) as header,
+            _whole_file(filesystem, f"{folder}/{file}/part-{TaskContext.get().partitionId():06d}{suffix}") as stream,
+        ):
+            _write_chunks(stream, chain([header.read()], _counted_texts(runs, tally)), compress)
+    yield pa.RecordBatch.from_pylist([tally])
 
 
 def _write_pieces(staging_uri: str, compress: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, staging = task_filesystem(staging_uri)
     task = {"piece_no": TaskContext.get().partitionId(), "staged_in": uuid.uuid4().hex}
     pieces = []
-
-    def counted_texts(runs: Iterator[tuple[str, int, pa.Buffer]], piece: dict) -> Iterator[pa.Buffer]:
-        for _, n_lines, text in runs:
-            piece["n_lines"] += n_lines
-            yield text
-
     with filesystem.open_output_stream(f"{staging}/{task['staged_in']}", buffer_size=_COPY_BUFFER_BYTES) as stream:
         for file, runs in groupby(_runs_by_file(batches), itemgetter(0)):
             piece = {**task, "file": file, "first_byte": stream.tell(), "n_lines": 0}
-            _write_chunks(stream, counted_texts(runs, piece), compress)
+            _write_chunks(stream, _counted_texts(runs, piece), compress)
             pieces.append({**piece, "n_bytes": stream.tell() - piece["first_byte"]})
     yield pa.RecordBatch.from_pylist(pieces, _PIECE)
 
@@ -128,14 +172,10 @@ def _assemble(
     filesystem, folder = task_filesystem(folder_uri)
     for batch in batches:
         for file in batch.to_pylist():
-            target = f"{folder}/{file['file']}"
-            pending = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.pending"
-            filesystem.create_dir(posixpath.dirname(target))
-            with filesystem.open_output_stream(pending) as stream:
+            with _whole_file(filesystem, f"{folder}/{file['file']}") as stream:
                 _write_chunks(stream, [f"{file['header']}\n".encode()], compress)
                 for piece in file["pieces"]:
                     with staging_filesystem.open_input_file(f"{staging}/{piece['staged_in']}") as staged:
                         source = staged.get_stream(piece["first_byte"], piece["n_bytes"])
                         shutil.copyfileobj(source, stream, min(piece["n_bytes"], _COPY_BUFFER_BYTES))
-            filesystem.move(pending, target)
         yield pa.record_batch({"n_lines": batch["pieces"].flatten().field("n_lines")})

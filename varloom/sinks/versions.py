@@ -1,8 +1,9 @@
 """All-or-nothing publication of a folder.
 
-Every run writes to a new ``version=NNNNNN`` folder and marks it complete at the end. Readers take the highest complete
-version, so they never see half-written data, and a failed run leaves the earlier output as it was. Nothing is ever
-overwritten or deleted. An output has one writer at a time.
+A run writes a draft under a name that readers skip, and renames it to the next ``version=NNNNNN`` once it is whole.
+What the new version no longer needs is then retired, so any reader of the folder sees the current data and nothing
+else, and a failed run leaves the earlier output as it was. Retired folders are deleted only if this very process
+published them; those of earlier runs are moved out of sight and kept. An output has one writer at a time.
 """
 
 import json
@@ -16,22 +17,28 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from varloom.errors import MissingInputError
-from varloom.storage import Location
+from varloom.storage import UNPUBLISHED, Location
 
 COMPLETE_MARKER = "_COMPLETE"
 
+_published_by_this_process: set[tuple[str, str]] = set()
+
 
 @dataclass
 class Version:
-    """One run's folder. ``record`` is saved as JSON in its marker."""
+    """One run's folder. ``record`` is saved as JSON in its marker.
+
+    Its ``folders`` are those of any version that are still in use, and ``replaced`` the partitions that no longer are.
+    """
 
     root: str
     name: str
     record: dict[str, Any] = field(default_factory=dict)
+    is_draft: bool = False
 
     @property
     def path(self) -> str:
-        return f"{self.root}/{self.name}"
+        return f"{self.root}/{UNPUBLISHED}/draft-{self.record['id']}" if self.is_draft else f"{self.root}/{self.name}"
 
 
 class VersionedFolder:
@@ -48,14 +55,15 @@ class VersionedFolder:
     def _version(self, number: int) -> Version:
         return Version(self.root, f"version={number:06d}")
 
+    def _with_record(self, version: Version) -> Version:
+        """The record stays empty if the version is not complete."""
+        marker = Location(self.spark, f"{version.path}/{COMPLETE_MARKER}")
+        return Version(version.root, version.name, json.loads(marker.read_text()) if marker.exists() else {})
+
     def latest(self) -> Version | None:
         """The newest complete version, if there is one."""
-        for version in map(self._version, self._numbers()):
-            marker = Location(self.spark, f"{version.path}/{COMPLETE_MARKER}")
-            if marker.exists():
-                version.record = json.loads(marker.read_text())
-                return version
-        return None
+        versions = map(self._with_record, map(self._version, self._numbers()))
+        return next((version for version in versions if version.record), None)
 
     def current(self) -> Version:
         """The newest complete version, which must exist."""
@@ -65,16 +73,37 @@ class VersionedFolder:
         return version
 
     def superseded(self) -> list[str]:
-        """The paths of the versions, complete or not, that are older than the current one and no part of it."""
-        current = self.current()
-        in_use = {folder.split("/")[0] for folder in current.record.get("folders", [])}
-        earlier = (version for version in map(self._version, self._numbers()) if version.name < current.name)
-        return [version.path for version in earlier if version.name not in in_use]
+        """The paths of what earlier runs left behind: their retired versions, and drafts that they never finished."""
+        folder = f"{self.root}/{UNPUBLISHED}"
+        return [f"{folder}/{name}" for name in Location(self.spark, folder).children()]
 
     @contextmanager
     def publish(self) -> Iterator[Version]:
-        """Hand out an unused version and mark it complete if the block ends without an error."""
-        version = self._version(max(self._numbers(), default=0) + 1)
-        version.record["id"] = uuid.uuid4().hex
+        """Hand out a draft, and make it the current version if the block ends without an error."""
+        previous, name = self.latest(), self._version(max(self._numbers(), default=0) + 1).name
+        version = Version(self.root, name, {"id": uuid.uuid4().hex}, is_draft=True)
         yield version
+        draft, version.is_draft = Location(self.spark, version.path).make_folder(), False
+        draft.move_to(Location(self.spark, version.path))
         Location(self.spark, f"{version.path}/{COMPLETE_MARKER}").create_text(json.dumps(version.record))
+        _published_by_this_process.add((version.path, version.record["id"]))
+
+        # The previous run may have stopped before it had retired all that it replaced.
+        replaced = [folder for each in (previous, version) if each for folder in each.record.get("replaced", [])]
+        in_use = {name, *(folder.split("/")[0] for folder in version.record.get("folders", []))}
+        for earlier in map(self._version, self._numbers()):
+            parts = [folder for folder in replaced if folder.startswith(f"{earlier.name}/")]
+            if unused := (parts if earlier.name in in_use else [earlier.name]):
+                self._retire(self._with_record(earlier), unused)
+
+    def _retire(self, version: Version, folders: list[str]) -> None:
+        identity = (version.path, version.record.get("id"))
+        for folder in folders:
+            location = Location(self.spark, f"{self.root}/{folder}")
+            if identity in _published_by_this_process:
+                location.filesystem.delete(location.hadoop_path, True)
+            elif location.exists():
+                hidden = f"{self.root}/{UNPUBLISHED}/retired-{folder.replace('/', ',').replace('=', '-')}"
+                location.move_to(Location(self.spark, hidden))
+        if folders == [version.name]:
+            _published_by_this_process.discard(identity)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from varloom.frames import derive, materialize, stack, summarize
+from varloom.frames import derive, materialized, stack, summarize
 from varloom.functions.text import literal
 from varloom.operators.manifests import GVCF_SUFFIX, INDEX_SUFFIX, discover_gvcfs, with_gvcf_paths
 from varloom.schemas import MANIFEST, columns
@@ -24,7 +24,6 @@ class QcManifestStream:
     """Keeps the manifest of passing samples current. A sample's newest report decides, whenever it arrives."""
 
     def __init__(self, spark: SparkSession, output: str, qc_prefix: str = QC_PREFIX, gvcf_prefix: str = GVCF_PREFIX):
-        self._spark = spark
         self._output = output
         self._qc_prefix = qc_prefix
         self._gvcf_prefix = gvcf_prefix
@@ -37,12 +36,12 @@ class QcManifestStream:
         newest = summarize(reports, ["sample_id"], newest="max(struct(modified_at, path, row_no, qc_status))")
         verdicts = newest.selectExpr("sample_id", "newest.path AS report", "newest.qc_status AS qc_status")
         writer = verdicts.writeStream.outputMode("update").foreachBatch(self._apply)
-        return start(self._spark, writer, self._output, keep_running)
+        return start(writer, self._output, keep_running)
 
     def _apply(self, verdicts: DataFrame, _batch_id: int) -> None:
-        verdicts = materialize(verdicts)
-        untouched = self._manifest.read_or_empty().join(verdicts, "sample_id", "left_anti")
-        self._manifest.replace(stack(untouched, with_gvcf_paths(verdicts.where("qc_status"), self._gvcf_prefix)))
+        with materialized(verdicts) as changed:
+            untouched = self._manifest.read_or_empty().join(changed, "sample_id", "left_anti")
+            self._manifest.replace(stack(untouched, with_gvcf_paths(changed.where("qc_status"), self._gvcf_prefix)))
 
     def read(self) -> DataFrame:
         return self._manifest.read_or_empty()
@@ -68,7 +67,7 @@ class GvcfArrivalStream:
             stale_index="indexed_at < modified_at",
         ).select(*READY_GVCFS)
         writer = ready.writeStream.format("parquet").option("path", f"{self._output}/ready")
-        return start(self._spark, writer, self._output, keep_running)
+        return start(writer, self._output, keep_running)
 
     def read(self) -> DataFrame:
         return read_table(self._spark, f"{self._output}/ready", READY_GVCFS)

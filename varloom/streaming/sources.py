@@ -9,8 +9,6 @@ from varloom.schemas import Schema, ddl
 from varloom.sources.tables import INPUT_SCHEMAS, InputTables
 from varloom.storage import scratch_path
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def watch_folder(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that are in a folder or arrive there later."""
@@ -34,19 +32,14 @@ def replay(inputs: InputTables, name: str, batches: int = 3) -> DataFrame:
     return watch_folder(spark, folder, INPUT_SCHEMAS[name], math.ceil(n_files / batches))
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, output: str, keep_running: bool) -> StreamingQuery:
+def start(writer: DataStreamWriter, output: str, keep_running: bool) -> StreamingQuery:
     """Start a query whose checkpoint lies in its ``output``, so that starting it again resumes where it stopped.
 
-    Unless it is to ``keep_running``, it ends once it has caught up with what has arrived. Every state partition is
-    committed in every batch, so there is at most one per core even if the session is set up for far larger shuffles.
+    Unless it is to ``keep_running``, it ends once it has caught up with what has arrived. Its state has the session's
+    number of shuffle partitions, which the checkpoint fixes for good.
     """
     writer = writer.option("checkpointLocation", f"{output}/checkpoint")
-    configured = spark.conf.get(_PARTITIONS)
-    spark.conf.set(_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        return (writer if keep_running else writer.trigger(availableNow=True)).start()
-    finally:
-        spark.conf.set(_PARTITIONS, configured)
+    return (writer if keep_running else writer.trigger(availableNow=True)).start()
 
 
 def await_all(*queries: StreamingQuery) -> None:
