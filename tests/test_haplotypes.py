@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 
 from tests.support import data_dir, frame, make_genome, run_sql, values
 from varloom.frames import materialize
@@ -82,6 +83,25 @@ def test_split_substitutions_are_credited_but_their_false_neighbours_are_not(spa
     ]
 
 
+def test_forty_false_calls_under_a_missed_deletion_are_searched_at_once():
+    genome = "".join(random.Random(0).choices("ACG", k=130))
+    deletion = {"pos": 10, "ref": genome[10:110], "alt": genome[10], "query_copies": 0, "truth_copies": 1}
+    false_het = {"alt": "T", "query_copies": 1, "truth_copies": 0}
+    snps = [false_het | {"pos": pos, "ref": genome[pos]} for pos in range(15, 95, 2)]
+    started = time.process_time()
+    assert match_haplotypes([deletion, *snps], 0, genome) == []
+    assert time.process_time() - started < 1
+
+
+def test_calls_at_both_ends_of_a_long_repeat_are_credited_together(spark):
+    rows = [("truth", 54, "A", "C"), ("x", 4, "TA", "T"), ("x", 54, "A", "AC")]
+    named = [dict(zip(["caller", "pos", "ref", "alt"], row)) for row in rows]
+    calls = frame(spark, BENCHMARK_CALLS, named, sample_id="s", chr="c", gt="0/1")
+    genome = make_genome(spark, {"c": "GCGT" + "A" * 50 + "GTGC"})
+    credited = credit_equivalent_calls(materialize(compare_callsets(calls, carried_alleles(calls, genome))), genome)
+    assert credited.where("query_matched OR truth_matched").count() == 3
+
+
 def test_haplotype_credit_only_moves_calls_from_false_to_true(spark):
     plain = run_sql(statement("caller_benchmark"), data_dir("sf0.01")).to_pylist()
     aware = {row[:2]: row for row in haplotype_aware_benchmark(spark, data_dir("sf0.01")).collect()}

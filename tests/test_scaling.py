@@ -9,10 +9,12 @@ import pytest
 
 from tests.support import data_dir, text_lines, values
 from varloom.errors import ConfigurationError, OutputCheckError
-from varloom.frames import one_row, summarize
-from varloom.operators import intervals, ranking
-from varloom.operators.joins import Lookup, left_join_many, skew_join
+from varloom.frames import materialize, one_row, summarize
+from varloom.operators import depth, intervals, ranking, reads
+from varloom.operators.joins import Lookup, skew_join
+from varloom.operators.rare import annotated_rare_variants, rare_variants
 from varloom.operators.summary import variant_summary
+from varloom.plans.annotation import AnnotationStore
 from varloom.queries.catalogue import QUERIES
 from varloom.session import apply_defaults
 from varloom.sinks.tables import Table
@@ -53,6 +55,29 @@ def test_range_work_needs_no_nested_loop_single_partition_or_python(cluster, cap
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", explained)
 
 
+def test_the_annotated_table_scans_each_input_once(cluster, capsys):
+    tables = InputTables(cluster, data_dir("sf0.001"))
+    rare = rare_variants(variant_summary(tables["genotypes"]), tables["population_freqs"])
+    explained = plan(annotated_rare_variants(rare, tables["annotations"]), capsys)
+    assert (explained.count("FileScan"), explained.count("Exchange")) == (3, 4)
+
+
+def test_sample_metrics_take_two_scans_of_the_reads(cluster, capsys):
+    alignments = InputTables(cluster, data_dir("sf0.001"))["alignments"]
+    per_sample = reads.read_stats(alignments)
+    coverage = depth.mean_coverage(alignments, samples=materialize(per_sample))
+    assert [plan(rows, capsys).count("alignments.parquet") for rows in (per_sample, coverage)] == [1, 1]
+
+
+def test_a_list_of_positions_prunes_the_annotation_store(cluster, capsys, tmp_path):
+    store = AnnotationStore(cluster, str(tmp_path))
+    store.load(InputTables(cluster, data_dir("sf0.001"))["annotations"])
+    positions = cluster.createDataFrame([("chr2", 70), ("chr2", 90)], "chrom string, pos long")
+    scan = plan(store.at_positions(positions), capsys).split("FileScan")[1]
+    assert re.search(r"PartitionFilters: \[[^\]]*chr2", scan)
+    assert "GreaterThanOrEqual(pos,70)" in scan and "LessThanOrEqual(pos,90)" in scan
+
+
 def test_hot_keys_are_split_on_either_side(cluster, capsys):
     ids = cluster.range(60_000, numPartitions=8)
     skewed = ids.selectExpr("IF(id % 20 = 0, id, 7) AS key", "sha(STRING(id)) AS payload")
@@ -60,7 +85,7 @@ def test_hot_keys_are_split_on_either_side(cluster, capsys):
     joins = {
         60_000: skew_join(skewed, per_key, ["key"], "left"),
         57_050: Lookup(per_key, ["key"], broadcast_limit=100).attach(skewed, "n"),
-        57_999: left_join_many(per_key, skewed, ["key"]),
+        57_049: skew_join(per_key.where("key > 0"), skewed, ["key"]),
     }
     for n_rows, joined in joins.items():
         assert len(joined.collect()) == n_rows

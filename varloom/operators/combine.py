@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from varloom.frames import derive, summarize
 from varloom.functions.alleles import NON_REF, is_bases
 from varloom.functions.genotypes import genotype_index
-from varloom.operators.intervals import bin_of, in_bins
+from varloom.operators.intervals import bin_of, flag_covered, in_bins
 from varloom.operators.joins import Lookup
 from varloom.operators.variants import restrict_contigs
 from varloom.schemas import SITE_KEY
@@ -23,24 +23,15 @@ def variant_records(records: DataFrame) -> DataFrame:
 def candidate_sites(records: DataFrame) -> DataFrame:
     """Each position at which a sample of the cohort reports a variant, with all alleles extended to the longest REF.
 
-    ``*`` is added where a deletion that starts earlier reaches over the site. A deletion marks the positions that it
-    removes, so one aggregation finds both the alleles and the spanning deletions.
+    ``*`` is added where a deletion that starts earlier reaches over the site. Deletions are matched as bare intervals,
+    so their length costs nothing.
     """
-    spellings = derive(
-        summarize(variant_records(records), [*SITE_KEY, "end_pos", "ref", "alts"], n="count(DISTINCT sample_id)"),
-        real_alts=f"filter(alts, alt -> {is_bases('alt')})",
-        reach="IF(exists(real_alts, alt -> length(alt) < length(ref)), greatest(end_pos, pos), pos)",
-    )
-    marks = spellings.selectExpr(
-        "cohort", "chr", "ref", "real_alts", "n", "posexplode(sequence(pos, reach)) AS (offset, pos)"
-    )
-    sites = summarize(
-        marks,
-        SITE_KEY,
-        n_records="sum(n) FILTER (WHERE offset = 0)",
-        spellings="collect_set(struct(ref, real_alts)) FILTER (WHERE offset = 0)",
-        is_spanned="bool_or(offset > 0)",
-    ).where("n_records > 0")
+    spelled = derive(variant_records(records), real_alts=f"filter(alts, alt -> {is_bases('alt')})")
+    deletions = spelled.where("end_pos > pos AND exists(real_alts, alt -> length(alt) < length(ref))")
+    removed = deletions.selectExpr("cohort", "chr", "pos + 1 AS start_pos", "end_pos")
+    spellings = summarize(spelled, [*SITE_KEY, "ref", "real_alts"], n="count(DISTINCT sample_id)")
+    starts = summarize(spellings, SITE_KEY, n_records="sum(n)", spellings="collect_list(struct(ref, real_alts))")
+    sites = flag_covered(starts, removed, "is_spanned", keys=["cohort", "chr"])
     extended = """transform(spellings, spelling ->
         transform(spelling.real_alts, alt -> concat(alt, substring(ref, length(spelling.ref) + 1))))"""
     return derive(
@@ -57,11 +48,19 @@ def _owned_stretches(records: DataFrame, width: int) -> DataFrame:
     A sample has one record per start position, so a group is no larger than its bin plus the records reaching in.
     """
     group = ["cohort", "chr", "bin", "sample_id"]
-    per_bin = summarize(
-        in_bins(records, "pos", "end_pos", width),
-        group,
-        records="sort_array(collect_set(struct(pos, end_pos, ref, alts, dp, ad, pl)))",
+    described = derive(
+        records,
+        ref_length="length(ref)",
+        real_alts=f"IF({_IS_BLOCK}, array(), transform(alts, alt -> IF({is_bases('alt')}, alt, NULL)))",
+        record_ad="IF(exists(real_alts, alt -> alt IS NOT NULL), ad, array(dp))",
+        deletion_allele="INT(array_position(transform(real_alts, alt -> length(alt) < ref_length), true))",
+        other_allele=f"INT(array_position(alts, '{NON_REF}'))",
     )
+    # Alleles are compared only where a record starts, so a long one is not copied to every bin that it spans.
+    starts_here = f"bin = {bin_of('pos', width)}"
+    binned = derive(in_bins(described, "pos", "end_pos", width), real_alts=f"IF({starts_here}, real_alts, array())")
+    kept = "pos, end_pos, ref_length, real_alts, dp, record_ad, pl, deletion_allele, other_allele"
+    per_bin = summarize(binned, group, records=f"sort_array(collect_set(struct({kept})))")
     overlapped = per_bin.selectExpr(
         *group,
         """inline(transform(records, (record, at) -> named_struct('record', record, 'overlapping', IF(
@@ -77,23 +76,12 @@ def _owned_stretches(records: DataFrame, width: int) -> DataFrame:
                 named_struct('first', stretch.first, 'last', least(stretch.last, later.pos - 1)),
                 named_struct('first', greatest(stretch.first, later.end_pos + 1), 'last', stretch.last)))),
             stretch -> stretch.first <= stretch.last))"""
-    described = derive(
-        overlapped,
-        real_alts=f"IF(record.{_IS_BLOCK}, array(), transform(record.alts, alt -> IF({is_bases('alt')}, alt, NULL)))",
-        is_block="NOT exists(real_alts, alt -> alt IS NOT NULL)",
-        deletion_allele="INT(array_position(transform(real_alts, alt -> length(alt) < length(record.ref)), true))",
-        other_allele=f"INT(array_position(record.alts, '{NON_REF}'))",
-    )
-    return described.selectExpr(
+    return overlapped.selectExpr(
         *group,
         "record.pos AS record_pos",
-        "length(record.ref) AS ref_length",
-        "record.dp AS dp",
-        "IF(is_block, array(record.dp), record.ad) AS record_ad",
         "record.pl AS record_pl",
-        "real_alts",
-        "nullif(deletion_allele, 0) AS deletion_allele",
-        "nullif(other_allele, 0) AS other_allele",
+        *(f"record.{name} AS {name}" for name in ("ref_length", "real_alts", "dp", "record_ad")),
+        *(f"nullif(record.{name}, 0) AS {name}" for name in ("deletion_allele", "other_allele")),
         f"inline({without_overlaps})",
     )
 
@@ -102,7 +90,7 @@ def _on_site_alleles(covered: DataFrame) -> DataFrame:
     """Re-express each record's depths and likelihoods for the site's alleles."""
     # The record's own number for each site allele, null where the sample did not see it.
     own_alleles = """concat(array(0), CASE
-        WHEN size(real_alts) = 0 THEN array_repeat(INT(NULL), size(alts))
+        WHEN size(real_alts) = 0 AND deletion_allele IS NULL THEN array_repeat(INT(NULL), size(alts))
         WHEN record_pos < pos THEN transform(alts, alt -> IF(alt = '*', deletion_allele, NULL))
         ELSE transform(alts, alt -> array_min(transform(real_alts,
             (own, at) -> IF(concat(own, substring(ref, ref_length + 1)) = alt, at + 1, NULL))))

@@ -17,9 +17,11 @@ from varloom.functions.alleles import is_bases
 from varloom.operators.benchmark import with_f1
 from varloom.operators.genome import Genome
 from varloom.operators.intervals import merge_intervals, overlap_join
+from varloom.operators.left_alignment import right_align
 from varloom.schemas import VARIANT_KEY
 
-NEIGHBOURHOOD = 15
+# Unmatched calls that lie this close, in any of their spellings, are searched together.
+MARGIN = 15
 
 _QUERY, _TRUTH = 0, 1
 _CALL_SET = ["caller", "sample_id", "chr"]
@@ -52,13 +54,14 @@ def _edits(calls: list[dict], origin: int, genome: str) -> Iterator[_Edit]:
                 yield _Edit(offset + anchor, offset + len(ref), alt[anchor:], copies[side], side, index, weight)
 
 
-def _advance(haplotype: _Haplotype, offset: int, genome: str) -> _Haplotype | None:
-    """Extend both sides with the genome up to ``offset``; None if they then contradict each other."""
-    query, truth = (pending + genome[reached:offset] for reached, pending in haplotype)
+def _extend(haplotype: _Haplotype, side: int, offset: int, genome: str) -> _Haplotype | None:
+    """Extend one side with the genome up to ``offset``; None if it then contradicts the other."""
+    strands = list(haplotype)
+    reached, pending = strands[side]
+    strands[side] = (max(reached, offset), pending + genome[reached:offset])
+    (_, query), (_, truth) = strands
     matched = min(len(query), len(truth))
-    if query[:matched] != truth[:matched]:
-        return None
-    return tuple((max(reached, offset), bases[matched:]) for (reached, _), bases in zip(haplotype, (query, truth)))
+    return tuple((at, bases[matched:]) for at, bases in strands) if query[:matched] == truth[:matched] else None
 
 
 def _apply(haplotype: _Haplotype, edit: _Edit) -> _Haplotype | None:
@@ -72,31 +75,34 @@ def _apply(haplotype: _Haplotype, edit: _Edit) -> _Haplotype | None:
 def match_haplotypes(calls: list[dict], origin: int, genome: str) -> list[tuple[int, int]]:
     """The (call index, side) pairs of the best choice of calls under which both sides spell the same haplotypes.
 
-    Every call is either left out or put on one or both haplotypes. Choices that leave the same unmatched bases are
-    merged, which keeps the search exact and, in practice, linear in the number of calls.
+    Every call is either left out or put on one or both haplotypes. The side that has spelled fewer bases chooses next,
+    so a wrong choice dies at its first differing base. Choices that leave the same unmatched bases are merged.
     """
+    edits = [sorted(edit for edit in _edits(calls, origin, genome) if edit.side == side) for side in (_QUERY, _TRUTH)]
+    # The mark makes a haplotype that has ended contradict one that goes on.
+    genome += "$"
+    stops = [[*(edit.start for edit in own), len(genome)] for own in edits]
     blank = ((0, ""), (0, ""))
-    best = {(blank, blank): (0, ())}
-    for edit in sorted(_edits(calls, origin, genome)):
+    start = _extend(_extend(blank, _QUERY, stops[_QUERY][0], genome), _TRUTH, stops[_TRUTH][0], genome)
+
+    best = {((0, 0), start, start): (0, ())}
+    for _ in range(sum(map(len, edits))):
         choices = {}
-        for state, skipped in best.items():
-            one, other = (_advance(haplotype, edit.start, genome) for haplotype in state)
-            if one is None or other is None:
-                continue
+        for (decided, one, other), skipped in best.items():
+            undecided = (side for side in (_QUERY, _TRUTH) if decided[side] < len(edits[side]))
+            side = min(undecided, key=lambda side: len(one[side][1]) + len(other[side][1]))
+            edit = edits[side][decided[side]]
+            decided = (decided[_QUERY] + (side == _QUERY), decided[_TRUTH] + (side == _TRUTH))
             on_one, on_other = _apply(one, edit), _apply(other, edit)
             placements = [(on_one, on_other)] if edit.copies == 2 else [(on_one, other), (one, on_other)]
             taken = (skipped[0] + edit.weight, (*skipped[1], (edit.call, edit.side)))
             for pair, outcome in [((one, other), skipped), *((pair, taken) for pair in placements if all(pair))]:
-                key = tuple(sorted(pair))
-                choices[key] = max(outcome, choices.get(key, outcome))
+                extended = [_extend(haplotype, side, stops[side][decided[side]], genome) for haplotype in pair]
+                if all(extended):
+                    key = (decided, *sorted(extended))
+                    choices[key] = max(outcome, choices.get(key, outcome))
         best = choices
-    spelled_out = ((len(genome), ""),) * 2
-    complete = (
-        outcome
-        for state, outcome in best.items()
-        if all(_advance(haplotype, len(genome), genome) == spelled_out for haplotype in state)
-    )
-    return list(max(complete)[1])
+    return list(max(best.values())[1])
 
 
 def _match_batch(calls: pa.Array, origins: pa.Array, genomes: pa.Array) -> pa.Array:
@@ -104,14 +110,17 @@ def _match_batch(calls: pa.Array, origins: pa.Array, genomes: pa.Array) -> pa.Ar
     return pa.array(matches, pa.list_(pa.struct({"index": pa.int32(), "side": pa.int32()})))
 
 
-def credit_equivalent_calls(compared: DataFrame, genome: Genome, neighbourhood: int = NEIGHBOURHOOD) -> DataFrame:
+def credit_equivalent_calls(compared: DataFrame, genome: Genome, margin: int = MARGIN) -> DataFrame:
     """Add ``query_matched`` and ``truth_matched`` to ``compare_callsets`` rows, which should be a stored table.
 
-    Calls are grouped when the stretches of ``neighbourhood`` bases around their unmatched alleles touch.
+    An unmatched allele reaches from its leftmost to its rightmost spelling, so through the whole of a repeat, and
+    ``margin`` bases beyond. Calls are grouped when those stretches touch.
     """
     spelled = compared.where(f"{is_bases('ref')} AND {is_bases('alt')}")
-    surroundings = spelled.where("verdict <> 'TP'").selectExpr(
-        *_CALL_SET, f"pos - {neighbourhood} AS start_pos", f"pos + length(ref) - 1 + {neighbourhood} AS end_pos"
+    surroundings = right_align(spelled.where("verdict <> 'TP'"), genome).selectExpr(
+        *_CALL_SET,
+        f"pos - {margin} AS start_pos",
+        f"greatest(pos + length(ref), norm_pos + length(norm_ref)) - 1 + {margin} AS end_pos",
     )
     stretches = merge_intervals(surroundings, _CALL_SET)
     groups = summarize(

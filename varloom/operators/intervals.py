@@ -5,9 +5,11 @@ every fixed-width bin they touch, and all joins and windows are keyed by bin. Re
 Intervals are ``start_pos`` to ``end_pos``, both included.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from varloom.frames import derive, stack, summarize
+from varloom.frames import derive, materialize, stack, summarize
 from varloom.operators.joins import skew_join
 
 BIN_WIDTH = 4096
@@ -46,16 +48,18 @@ def overlap_join(
     ).drop("bin")
 
 
-def flag_covered(points: DataFrame, regions: DataFrame, name: str, width: int = BIN_WIDTH) -> DataFrame:
-    """Add a boolean that says whether ``chr`` and ``pos`` lie in any region. Overlapping regions add no rows."""
-    binned = in_bins(regions, "start_pos", "end_pos", width)
-    longest = summarize(binned, ["chr", "bin", "start_pos"], _last="max(end_pos)")
-    earlier = "PARTITION BY chr, bin ORDER BY start_pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+def flag_covered(
+    points: DataFrame, regions: DataFrame, name: str, width: int = BIN_WIDTH, keys: Sequence[str] = ("chr",)
+) -> DataFrame:
+    """Add a boolean that says whether ``pos`` lies in any region with equal ``keys``. Overlaps add no rows."""
+    group = [*keys, "bin"]
+    longest = summarize(in_bins(regions, "start_pos", "end_pos", width), [*group, "start_pos"], _last="max(end_pos)")
+    earlier = f"PARTITION BY {', '.join(group)} ORDER BY start_pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     disjoint = longest.selectExpr(
-        "chr", "bin", f"greatest(start_pos, max(_last) OVER ({earlier}) + 1) AS _first", "_last"
+        *group, f"greatest(start_pos, max(_last) OVER ({earlier}) + 1) AS _first", "_last"
     ).where("_first <= _last")
     matched = skew_join(
-        derive(points, bin=bin_of("pos", width)), disjoint, ["chr", "bin"], "left", "pos >= _first AND pos <= _last"
+        derive(points, bin=bin_of("pos", width)), disjoint, group, "left", "pos >= _first AND pos <= _last"
     )
     return matched.selectExpr(*points.columns, f"_first IS NOT NULL AS {name}")
 
@@ -96,7 +100,7 @@ def _merge_touching(runs: DataFrame, keys: list[str]) -> DataFrame:
 
 def stitch_bins(runs: DataFrame, keys: list[str], width: int) -> DataFrame:
     """Rejoin disjoint runs with equal ``keys`` that a bin edge has cut. At most two runs per bin are shuffled."""
-    runs = runs.select(*keys, "start_pos", "end_pos")
+    runs = materialize(runs.select(*keys, "start_pos", "end_pos"))
     at_edge = f"(start_pos % {width} = 0 OR (end_pos + 1) % {width} = 0)"
     return stack(runs.where(f"NOT {at_edge}"), _merge_touching(runs.where(at_edge), keys))
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varloom.frames import materialize_counting, stack
+from varloom.frames import materialize_counting
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _LONGEST_FILTER = 1000
@@ -31,16 +31,6 @@ def skew_join(
     return _join(left, right, ["_key_hash", *keys], how, condition).drop("_key_hash")
 
 
-def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join for a right side with many rows per key.
-
-    Spark never splits the right side of a left join, but it splits either side of an inner one. So the matched and
-    the unmatched rows are found separately.
-    """
-    unmatched = skew_join(left, right.select(*keys).distinct(), keys, "left_anti")
-    return stack(skew_join(left, right, keys), unmatched)
-
-
 def restrict_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """A semi-join on one column. A short list of wanted values becomes a filter, which lets a scan skip data."""
     values = [value for (value,) in wanted.select(column).take(_LONGEST_FILTER + 1)]

@@ -129,27 +129,37 @@ def _quadrature(n_samples: int) -> tuple[np.ndarray, np.ndarray]:
     return log_alt - log_ref, np.log(weights * prior_odds) + 2 * n_samples * log_ref - log_alt
 
 
+def _nodes(n_samples: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
+    """``_quadrature`` for each row."""
+    sizes = n_samples.dictionary_encode()
+    log_odds, log_weights = zip(*map(_quadrature, sizes.dictionary.to_pylist()))
+    return pa.array(log_odds).take(sizes.indices), pa.array(log_weights).take(sizes.indices)
+
+
 def _node_evidence(blocks: pa.Array, n_samples: pa.Array) -> pa.Array:
     """Per block and node, the log of the samples' likelihood over that of their all being 0/0."""
-    nodes = {n: _quadrature(n)[0] for n in n_samples.unique().to_pylist()}
-    pl, counts, sizes = _unpack(blocks)
-    log_het, log_hom = _PHRED_TO_LOG * pl[:, :1] + math.log(2), _PHRED_TO_LOG * pl[:, 1:]
-    evidence = []
-    for end, size, n in zip(np.cumsum(sizes), sizes, n_samples.to_pylist()):
-        rows = slice(end - size, end)
-        log_carrier = np.logaddexp(log_het[rows] + nodes[n], log_hom[rows] + 2 * nodes[n])
-        evidence.append(counts[rows] @ np.logaddexp(0, log_carrier))
-    return pa.array(evidence, pa.list_(pa.float64()))
+    nodes, _ = _nodes(n_samples)
+    log_odds, offsets = nodes.values.to_numpy(), nodes.offsets.to_numpy()
+    # With the blocks that have most nodes first, those that have a k-th node are a prefix.
+    order = np.argsort(-np.diff(offsets))
+    firsts, n_nodes = offsets[order], np.diff(offsets)[order]
+    pl, counts, sizes = _unpack(blocks.take(order))
+    log_het, log_hom = _PHRED_TO_LOG * pl[:, 0] + math.log(2), _PHRED_TO_LOG * pl[:, 1]
+    evidence, starts = np.empty(len(log_odds)), np.cumsum(sizes) - sizes
+    for k in range(n_nodes[0]):
+        places = firsts[n_nodes > k] + k
+        odds = np.repeat(log_odds[places], sizes[: len(places)])
+        log_carrier = np.logaddexp(log_het[: len(odds)] + odds, log_hom[: len(odds)] + 2 * odds)
+        evidence[places] = np.add.reduceat(counts[: len(odds)] * np.logaddexp(0, log_carrier), starts[: len(places)])
+    return pa.ListArray.from_arrays(nodes.offsets, evidence)
 
 
 def _phred_posterior(evidence: pa.Array, n_samples: pa.Array) -> pa.Array:
-    log_weights = {n: _quadrature(n)[1] for n in n_samples.unique().to_pylist()}
-    quals = []
+    (_, log_weights), per_node = _nodes(n_samples), evidence.flatten().to_numpy()
     with np.errstate(divide="ignore"):
-        for per_node, n in zip(evidence.to_numpy(zero_copy_only=False), n_samples.to_pylist()):
-            log_terms = log_weights[n] + per_node + np.log(-np.expm1(-per_node))
-            quals.append(np.logaddexp.reduce(log_terms, initial=0.0) / -_PHRED_TO_LOG)
-    return pa.array(quals, pa.float64())
+        log_terms = log_weights.values.to_numpy() + per_node + np.log(-np.expm1(-per_node))
+    log_odds = np.logaddexp.reduceat(log_terms, log_weights.offsets.to_numpy()[:-1])
+    return pa.array(np.logaddexp(0, log_odds) / -_PHRED_TO_LOG)
 
 
 def site_quality_posterior(combined: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:

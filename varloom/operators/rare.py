@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from varloom.frames import derive, stack, summarize
 from varloom.functions.impact import impact_class, impact_rank
 from varloom.functions.text import literal
-from varloom.operators.joins import left_join_many, skew_join
+from varloom.operators.joins import skew_join
 from varloom.schemas import ANNOTATED_VARIANTS, POPULATION_FREQS, RARE_VARIANTS, VARIANT_KEY
 
 MAX_AF = 0.01
@@ -35,7 +35,7 @@ def rare_variants(summary: DataFrame, population_freqs: DataFrame, max_af: float
         *(f"{name} AS gnomad_{name}" for name in POPULATION_FREQS if name not in VARIANT_KEY),
         "true AS is_listed",
     )
-    rare = left_join_many(summary, listings, VARIANT_KEY).where(is_rare_listing("gnomad_af_joint", max_af))
+    rare = summary.join(listings, VARIANT_KEY, "left").where(is_rare_listing("gnomad_af_joint", max_af))
     flagged = derive(rare, is_novel="is_listed IS NULL", gnomad_af_joint="coalesce(gnomad_af_joint, 0)")
     return flagged.selectExpr(*RARE_VARIANTS)
 
@@ -54,7 +54,7 @@ def classed_annotations(annotations: DataFrame) -> DataFrame:
 
 def attach_annotations(variants: DataFrame, annotations: DataFrame) -> DataFrame:
     """One row per variant and annotated transcript, classed by impact. Unannotated variants stay, as modifiers."""
-    joined = left_join_many(variants, classed_annotations(annotations), VARIANT_KEY)
+    joined = variants.join(classed_annotations(annotations), VARIANT_KEY, "left")
     return derive(joined, consequence_impact="coalesce(consequence_impact, 'modifier')")
 
 

@@ -1,6 +1,6 @@
 """Learned site quality: the log-odds of a mixture of good sites against one of bad sites (DePristo et al. 2011).
 
-Fitting takes one pass over the sites, however many groups and iterations there are. Spark sorts the standardized
+A mixture takes one pass over the sites, however many groups and iterations there are. Spark sorts the standardized
 features into a fixed grid and sums the count, first and second moments of every cell. Those are the sufficient
 statistics of a Gaussian, so expectation-maximization can run on the cells, with all sites of a cell sharing their
 component weights (Verbeek, Nunnink and Vlassis 2006). Every site contributes, and a task sees no more than the grid.
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from varloom.frames import derive, summarize
+from varloom.frames import derive, materialize, summarize
 from varloom.functions.text import finite
 from varloom.operators.joins import Lookup
 from varloom.operators.site_features import FEATURE_KEYS
@@ -23,18 +23,21 @@ from varloom.schemas import columns, ddl
 _GRID_STEPS = 3
 # Standardized features are multiples of 1/256. Their sums are then exact, whatever order Spark adds them in.
 _RESOLUTION = 256
-_LARGEST_FEATURE = 1_000_000
-_LARGEST_DEVIATION = 30
+# Beyond these scales, features and their deviations grow only logarithmically. Their order is kept.
+_FEATURE_SCALE = 1_000_000
+_DEVIATION_SCALE = 30
 # The prior of a site that is in no resource, Phred-scaled.
 _NOVEL_PRIOR = 2.0
 
-_SITES_PER_COMPONENT = 150
 # Covariances are shrunk towards the identity as if by this many extra sites, and never get narrower than the floor.
 _SHRINKAGE_SITES = 5.0
 _VARIANCE_FLOOR = 0.05
 
 _N_TERMS = len(FEATURE_KEYS) + 1
 _UPPER = np.triu_indices(_N_TERMS)
+_STANDARDIZED = [f"_z_{name}" for name in FEATURE_KEYS]
+# A site's moments: all pairwise products of 1 and its standardized features.
+_PRODUCTS = [f"{a} * {b}" for a, b in combinations_with_replacement(["1D", *_STANDARDIZED], 2)]
 
 
 @dataclass(frozen=True)
@@ -42,21 +45,21 @@ class MixtureSettings:
     """How the two mixtures are learned. ``worst_share`` is the part of all sites that the bad mixture learns from."""
 
     min_training_sites: int = 20
-    max_good_components: int = 6
-    max_bad_components: int = 3
+    good_components: int = 3
+    bad_components: int = 2
     worst_share: float = 0.1
     iterations: int = 40
     seed: int = 0
 
 
-def _clipped(number: str, limit: int) -> str:
-    return f"greatest(least({number}, {limit}), -{limit})"
+def _compressed(number: str, scale: int) -> str:
+    return f"({scale}D * signum({number}) * log1p(abs({number}) / {scale}D))"
 
 
 def _feature(name: str) -> str:
     """A feature as the model sees it. Indels ignore mapping quality, and the long tail of FS is compressed."""
-    value = {"mq": "IF(mode = 'INDEL', NULL, mq)", "fs": "asinh(fs)"}.get(name, name)
-    return f"IF({finite(value)} IS NULL, NULL, {_clipped(value, _LARGEST_FEATURE)})"
+    value = {"mq": "IF(mode = 'INDEL', NULL, mq)", "fs": _compressed("fs", 1)}.get(name, name)
+    return f"IF({finite(value)} IS NULL, NULL, {_compressed(value, _FEATURE_SCALE)})"
 
 
 def _scales(sites: DataFrame, by: list[str], min_training_sites: int) -> Lookup:
@@ -74,21 +77,19 @@ def _scales(sites: DataFrame, by: list[str], min_training_sites: int) -> Lookup:
     return Lookup(derive(training, _deviations="transform(_deviations, value -> IF(value > 1e-6, value, 1))"), by)
 
 
-def _with_moments(sites: DataFrame, scales: Lookup, how: str) -> DataFrame:
-    """Add the site's grid ``_cell`` and its ``_moments``: all pairwise products of 1 and the standardized features."""
+def _standardized(sites: DataFrame, scales: Lookup) -> DataFrame:
+    """Add the ``_STANDARDIZED`` features, and which of them are ``_used``; that is null in a group without scales."""
 
     def standardized(at: int, name: str) -> str:
-        deviation = f"coalesce(({_feature(name)} - _means[{at}]) / _deviations[{at}], 0)"
-        return f"rint({_RESOLUTION} * {_clipped(deviation, _LARGEST_DEVIATION)}) / {_RESOLUTION}"
-
-    features = {f"_z_{name}": standardized(at, name) for at, name in enumerate(FEATURE_KEYS)}
-    products = ", ".join(f"{a} * {b}" for a, b in combinations_with_replacement(["1D", *features], 2))
-    cell = " + ".join(
-        f"{_clipped(f'INT(rint(asinh({z})))', _GRID_STEPS)} * {(2 * _GRID_STEPS + 1) ** at}"
-        for at, z in enumerate(features)
+        deviation = f"coalesce((_value_{name} - _means[{at}]) / _deviations[{at}], 0)"
+        return f"rint({_RESOLUTION} * {_compressed(deviation, _DEVIATION_SCALE)}) / {_RESOLUTION}"
+
+    scaled = derive(
+        scales.attach(sites, "_means", "_deviations", how="left"),
+        **{f"_value_{name}": _feature(name) for name in FEATURE_KEYS},
+        **{f"_z_{name}": standardized(at, name) for at, name in enumerate(FEATURE_KEYS)},
     )
-    scaled = scales.attach(sites, "_means", "_deviations", how=how)
-    return derive(scaled, **features, _moments=f"array({products})", _cell=cell)
+    return scaled.selectExpr(*sites.columns, *_STANDARDIZED, "transform(_means, mean -> mean IS NOT NULL) AS _used")
 
 
 def _quadratic_forms(moments: np.ndarray, used: np.ndarray) -> np.ndarray:
@@ -112,63 +113,61 @@ def _mean_log_densities(cells: np.ndarray, forms: np.ndarray) -> np.ndarray:
     return np.tensordot(cells, forms, axes=([1, 2], [1, 2])) / cells[:, :1, 0]
 
 
-def _fit_mixture(cells: np.ndarray, used: np.ndarray, max_components: int, settings: MixtureSettings) -> np.ndarray:
+def _fit_mixture(grid: pa.Table, n_components: int, settings: MixtureSettings) -> list[list[float]]:
+    """The mixture for one group's grid. A component is the list of coefficients that go with a site's moments."""
+    cells = np.zeros((len(grid), _N_TERMS, _N_TERMS))
+    cells[:, *_UPPER] = cells[:, *_UPPER[::-1]] = np.array(grid.sort_by("_cell")["_moments"].to_pylist())
+    used = 1 + np.flatnonzero(grid["_used"][0].as_py())
     counts, centres = cells[:, 0, 0], cells[:, 0, 1:] / cells[:, :1, 0]
-    n_components = int(np.clip(counts.sum() // _SITES_PER_COMPONENT, 1, min(max_components, len(cells))))
     random = np.random.default_rng(settings.seed)
-    starts = centres[random.choice(len(cells), n_components, replace=False, p=counts / counts.sum())]
+    starts = centres[random.choice(len(cells), min(n_components, len(cells)), replace=False, p=counts / counts.sum())]
     fit = -((centres[:, None] - starts) ** 2).sum(axis=2) / 2
     for _ in range(settings.iterations):
         shares = np.exp(fit - np.logaddexp.reduce(fit, axis=1, keepdims=True))
         moments = np.tensordot(shares.T, cells, axes=1)
         forms = _quadratic_forms(moments[moments[:, 0, 0] > 1e-6], used)
         fit = _mean_log_densities(cells, forms)
-    return forms
+    return (forms * (2 - np.eye(_N_TERMS)))[:, *_UPPER].tolist()
 
 
-def _fit_models(settings: MixtureSettings, grid: pa.Table) -> dict[str, list[list[float]]]:
-    """Both mixtures of one group. A component is the list of coefficients that go with a site's ``_moments``."""
-    grid = grid.sort_by([("_cell", "ascending"), ("training", "ascending")])
-    cells = np.zeros((len(grid), _N_TERMS, _N_TERMS))
-    cells[:, *_UPPER] = cells[:, *_UPPER[::-1]] = np.array(grid["_moments"].to_pylist())
-    used = 1 + np.flatnonzero(np.diag(cells.sum(axis=0))[1:])
-    good = _fit_mixture(cells[grid["training"].to_numpy()], used, settings.max_good_components, settings)
-    worst_first = cells[np.argsort(np.logaddexp.reduce(_mean_log_densities(cells, good), axis=1), kind="stable")]
-    sites_so_far = np.cumsum(worst_first[:, 0, 0])
-    n_worst = np.searchsorted(sites_so_far, settings.worst_share * sites_so_far[-1]) + 1
-    bad = _fit_mixture(worst_first[:n_worst], used, settings.max_bad_components, settings)
-    both_triangles = 2 - np.eye(_N_TERMS)
-    return {name: (forms * both_triangles)[:, *_UPPER].tolist() for name, forms in (("_good", good), ("_bad", bad))}
+def _with_log_density(
+    sites: DataFrame, examples: DataFrame, by: list[str], name: str, n_components: int, settings: MixtureSettings
+) -> DataFrame:
+    """Add each site's log density under the mixture that its group's ``examples`` teach."""
+    steps = (f"least(greatest(INT(rint(asinh({z}))), -{_GRID_STEPS}), {_GRID_STEPS})" for z in _STANDARDIZED)
+    cell = " + ".join(f"{step} * {(2 * _GRID_STEPS + 1) ** at}" for at, step in enumerate(steps))
+    sums = ", ".join(f"sum({product})" for product in _PRODUCTS)
+    grids = summarize(derive(examples, _cell=cell), [*by, "_used", "_cell"], _moments=f"array({sums})")
+
+    def fit(grid: pa.Table) -> pa.Table:
+        mixture = pa.array([_fit_mixture(grid, n_components, settings)])
+        return grid.select(by).slice(0, 1).append_column("_mixture", mixture)
+
+    schema = ddl(columns("string", *by) | {"_mixture": "array<array<double>>"})
+    mixtures = Lookup(grids.groupBy(*by).applyInArrow(fit, schema), by)
+    quadratic = " + ".join(f"component[{at}] * {product}" for at, product in enumerate(_PRODUCTS))
+    return derive(
+        mixtures.attach(sites, "_mixture", how="left"),
+        _logs=f"transform(_mixture, component -> {quadratic})",
+        _top="array_max(_logs)",
+        **{name: "_top + ln(aggregate(_logs, 0D, (total, one) -> total + exp(one - _top)))"},
+    ).drop("_mixture", "_logs", "_top")
 
 
 def score_sites(sites: DataFrame, by: list[str], settings: MixtureSettings = MixtureSettings()) -> DataFrame:
     """Add ``vqslod`` to labelled sites with features; higher is better. Each group of ``by`` gets its own models.
 
-    It is null throughout a group with too few training sites, and finite otherwise: a missing feature counts as
+    The good mixture learns from the training sites, and the bad one from the sites that fit the good one worst. The
+    score is null throughout a group with too few training sites, and finite otherwise: a missing feature counts as
     average. ``sites`` is read three times, so pass a stored table.
     """
-    scales = _scales(sites, by, settings.min_training_sites)
-    sums = ", ".join(f"sum(_moments[{at}])" for at in range(len(_UPPER[0])))
-    grids = summarize(_with_moments(sites, scales, "inner"), [*by, "training", "_cell"], _moments=f"array({sums})")
-
-    def fit(grid: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist([grid.select(by).slice(0, 1).to_pylist()[0] | _fit_models(settings, grid)])
-
-    model_schema = ddl(columns("string", *by) | columns("array<array<double>>", "_good", "_bad"))
-    models = Lookup(grids.groupBy(*by).applyInArrow(fit, model_schema), by)
-
-    def log_densities(model: str) -> str:
-        return f"""transform({model}, component ->
-            aggregate(zip_with(component, _moments, (a, b) -> a * b), 0D, (total, term) -> total + term))"""
-
-    def log_sum(logs: str) -> str:
-        return f"(array_max({logs}) + ln(aggregate({logs}, 0D, (total, one) -> total + exp(one - array_max({logs})))))"
-
+    scaled = _standardized(sites, _scales(sites, by, settings.min_training_sites))
+    trusted = scaled.where("training AND _used IS NOT NULL")
+    fitted = materialize(_with_log_density(scaled, trusted, by, "_good", settings.good_components, settings))
+    # Rounding bounds the number of distinct values that the percentile has to count.
+    rounded = derive(fitted.where("_good IS NOT NULL"), _fit="round(asinh(_good), 3)")
+    cutoffs = summarize(rounded, by, _cutoff=f"percentile(_fit, {settings.worst_share})")
+    worst = Lookup(cutoffs, by).attach(rounded, "_cutoff", condition="_fit <= _cutoff")
+    scored = _with_log_density(fitted, worst, by, "_bad", settings.bad_components, settings)
     prior_log_odds = f"log10(power(10, coalesce(prior, {_NOVEL_PRIOR}D) / 10) - 1)"
-    scored = derive(
-        models.attach(_with_moments(sites, scales, "left"), "_good", "_bad", how="left"),
-        _under_good=log_densities("_good"),
-        _under_bad=log_densities("_bad"),
-        vqslod=f"round(({log_sum('_under_good')} - {log_sum('_under_bad')}) / ln(10) + {prior_log_odds}, 4)",
-    )
-    return scored.selectExpr(*sites.columns, "vqslod")
+    return scored.selectExpr(*sites.columns, f"round((_good - _bad) / ln(10) + {prior_log_odds}, 4) AS vqslod")

@@ -7,10 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varloom.frames import derive, materialize, stack, summarize
+from varloom.frames import derive, summarize
 from varloom.functions.text import parse_double, unless_nan
 from varloom.operators.combine import variant_records
-from varloom.operators.ranking import exact_median
 from varloom.schemas import SITE_KEY
 from varloom.sources.vcf import info_value
 
@@ -27,6 +26,7 @@ FEATURE_KEYS = {
 _MAX_FS = 3000.0
 _MIN_FS = 0.001
 _TIE_TOLERANCE = 1e-7
+_TERMS_AT_ONCE = 1 << 18
 _RANK_SUMS = ["mq_rank_sum", "read_pos_rank_sum"]
 _STRAND_COUNTS = ("ref_forward", "ref_reverse", "alt_forward", "alt_reverse")
 
@@ -38,55 +38,61 @@ def features_from_info(records: DataFrame) -> DataFrame:
 
 
 def pooled_features(records: DataFrame) -> DataFrame:
-    """Per site, the features that pool the variant records starting there, which is all but ``qd``."""
+    """Per site, the mapping quality, rank sums and strand counts of the variant records starting there."""
     evidence = variant_records(records).selectExpr(
         *SITE_KEY,
         "sample_id",
         *(f"{unless_nan(name)} AS {name}" for name in ("mq", *_RANK_SUMS)),
         "IF(size(sb) = 4 AND forall(sb, reads -> reads >= 0), sb, NULL) AS sb",
     )
-    evidence = materialize(evidence.distinct())
-    rank_sums = evidence.unpivot(SITE_KEY, _RANK_SUMS, "feature", "value")
-    pooled = summarize(
-        stack(evidence, exact_median(rank_sums, [*SITE_KEY, "feature"], "value", "middle")),
+    return summarize(
+        evidence.distinct(),
         SITE_KEY,
         mq="sqrt(avg(mq * mq))",
-        **{name: f"max(middle) FILTER (WHERE feature = '{name}')" for name in _RANK_SUMS},
+        **{name: f"median({name})" for name in _RANK_SUMS},
         **{name: f"sum(sb[{at}])" for at, name in enumerate(_STRAND_COUNTS)},
     )
+
+
+def with_features(sites: DataFrame, pooled: DataFrame) -> DataFrame:
+    """Add all six features to ``site_calls`` rows, given their ``pooled_features``."""
     a, b, c, d = (f"({name} + 1D)" for name in _STRAND_COUNTS)
     odds_ratio = f"""ln({a} * {d} / ({b} * {c}) + {b} * {c} / ({a} * {d}))
         + ln(least({a}, {b}) / greatest({a}, {b})) - ln(least({c}, {d}) / greatest({c}, {d}))"""
+    described = derive(sites.join(pooled, SITE_KEY, "left"), sor=odds_ratio, qd="try_divide(qual, carrier_dp)")
     fisher = F.arrow_udf(_fisher_strand_batch, "double")
-    return derive(pooled, sor=odds_ratio).withColumn("fs", fisher(*_STRAND_COUNTS)).drop(*_STRAND_COUNTS)
+    return described.withColumn("fs", fisher(*_STRAND_COUNTS)).drop(*_STRAND_COUNTS)
 
 
-def with_features(sites: DataFrame, pooled: DataFrame) -> DataFrame:
-    """Add all six features to ``site_calls`` rows, given their ``pooled_features``."""
-    return derive(sites.join(pooled, SITE_KEY, "left"), qd="try_divide(qual, carrier_dp)")
+def _log_p_values(tables: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Sum the hypergeometric terms from ``low`` to ``high``, each built from the one before, in a row per table."""
+    a, b, c, d = tables.T[:, :, None].astype(np.float64)
+    x = low[:, None] + np.arange((high - low).max())
+    ratios = np.where(x < high[:, None], (a + b - x) * (a + c - x) / ((x + 1) * (d - a + x + 1)), 0)
+    with np.errstate(divide="ignore"):
+        weights = np.pad(np.log(ratios).cumsum(axis=1), ((0, 0), (1, 0)))
+    weights -= np.take_along_axis(weights, tables[:, :1] - low[:, None], axis=1)
+    as_extreme, peak = np.where(weights <= math.log1p(_TIE_TOLERANCE), weights, -np.inf), weights.max(axis=1)
+    return np.log(np.exp(as_extreme).sum(axis=1)) - peak - np.log(np.exp(weights - peak[:, None]).sum(axis=1))
 
 
-def fisher_strand(a: int, b: int, c: int, d: int) -> float:
-    """The Phred-scaled two-sided Fisher exact p-value of the table [[a, b], [c, d]]."""
-    row, column, total = a + b, a + c, a + b + c + d
-    low, high = max(0, a - d), min(row, column)
-    if low == high:
-        return 0.0
+def fisher_strand(tables: np.ndarray) -> np.ndarray:
+    """The Phred-scaled two-sided Fisher exact p-value of each row ``a, b, c, d``: the table [[a, b], [c, d]]."""
+    a, b, c, d = tables.T
+    low, high = np.maximum(0, a - d), a + np.minimum(b, c)
     # By Hoeffding's bound, tables further than this from the mean have less than 1e-340 of the probability.
-    reach = math.ceil(20 * math.sqrt(high - low)) + 1
-    low, high = max(low, row * column // total - reach), min(high, row * column // total + reach)
-    if not low <= a <= high:
-        return _MAX_FS
-    x = np.arange(low, high, dtype=np.float64)
-    log_weight = np.zeros(high - low + 1)
-    np.cumsum(np.log((row - x) * (column - x) / ((x + 1) * (d - a + x + 1))), out=log_weight[1:])
-    observed, peak = log_weight[a - low], log_weight.max()
-    as_extreme = log_weight[log_weight <= observed + math.log1p(_TIE_TOLERANCE)]
-    log_p = observed + math.log(np.exp(as_extreme - observed).sum()) - peak - math.log(np.exp(log_weight - peak).sum())
-    phred = -10 * log_p / math.log(10)
-    return 0.0 if phred < _MIN_FS else min(phred, _MAX_FS)
+    reach = np.ceil(20 * np.sqrt(high - low)).astype(np.int64) + 2
+    mean = ((a + b) / np.maximum(a + b + c + d, 1) * (a + c)).astype(np.int64)
+    low, high = np.maximum(low, mean - reach), np.minimum(high, mean + reach)
+    phred = np.full(len(tables), _MAX_FS)
+    size_classes = np.where((low <= a) & (a <= high), np.frexp(high - low + 1)[1], 0)
+    for size_class in np.unique(size_classes[size_classes > 0]):
+        alike = np.flatnonzero(size_classes == size_class)
+        for rows in np.array_split(alike, min(len(alike), 1 + (len(alike) << int(size_class)) // _TERMS_AT_ONCE)):
+            phred[rows] = -10 / math.log(10) * _log_p_values(tables[rows], low[rows], high[rows])
+    return np.where(phred < _MIN_FS, 0, np.minimum(phred, _MAX_FS))
 
 
 def _fisher_strand_batch(a: pa.Array, b: pa.Array, c: pa.Array, d: pa.Array) -> pa.Array:
-    tables = zip(*(counts.to_pylist() for counts in (a, b, c, d)))
-    return pa.array([None if table[0] is None else fisher_strand(*table) for table in tables], pa.float64())
+    tables = np.column_stack([counts.fill_null(0).to_numpy() for counts in (a, b, c, d)])
+    return pa.array(fisher_strand(tables), mask=np.asarray(a.is_null()))
