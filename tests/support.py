@@ -3,6 +3,7 @@
 import gzip
 import math
 import os
+import re
 from pathlib import Path
 
 import duckdb
@@ -63,6 +64,11 @@ def differences(actual: pa.Table, expected: pa.Table) -> str:
     return "" if len(got) == len(wanted) else sizes
 
 
+def kinds(table: pa.Table) -> dict[str, str]:
+    """The column types, without the widths and item names in which Spark and DuckDB differ."""
+    return {field.name: re.sub(r"(?<=int)\d+|\w+: | not null|large_", "", str(field.type)) for field in table.schema}
+
+
 def frame(spark: SparkSession, schema: Schema, rows: list[dict], **shared: object) -> DataFrame:
     """Rows given by the columns that matter; ``shared`` holds for all of them, and everything else is null."""
     return spark.createDataFrame([tuple((shared | row).get(name) for name in schema) for row in rows], ddl(schema))

@@ -2,6 +2,7 @@
 
 import random
 import re
+from dataclasses import replace
 
 import pytest
 
@@ -14,7 +15,6 @@ from varloom.operators.csq import split_csq
 from varloom.plans.annotation import AnnotationStore, annotate_sites
 from varloom.schemas import ANNOTATIONS, KNOWN_VARIANTS, POPULATION_FREQS, TRANSCRIPTS, VARIANT, ddl
 from varloom.sinks.tables import Table
-from varloom.sinks.versions import VersionedFolder
 from varloom.sources.tsv import read_annotation_tsv
 from varloom.sources.vcf import VcfFiles
 
@@ -167,17 +167,39 @@ def test_complex_names_lead_back_to_the_edited_gene_and_protein(annotated):
             assert names_by_result.setdefault(result, name) == name
 
 
+def test_coding_indels_get_protein_names_without_a_genome(spark, sources):
+    expected = {
+        (11, "ATG", "A"): "p.Met1?",
+        (14, "CA", "GG"): "p.Gln2Gly",
+        (14, "CA", "TG"): "p.Gln2Ter",
+        (15, "AA", "AG"): "p.=",
+        (16, "A", "ACCC"): "p.Gln2_Gly3insPro",
+        (16, "A", "ACCCTAAC"): "p.Gly3ProfsTer2",
+        (16, "A", "ACCCTAACCC"): "p.Gln2_Gly3insProTer",
+        (16, "AG", "A"): "p.Gly3ValfsTer?",
+        (16, "AG", "TC"): "p.Gln2_Gly3delinsHisArg",
+        (42, "AAAGAAA", "A"): "p.Lys5_Lys6del",
+        (45, "G", "GAAA"): "p.Lys6dup",
+        (61, "TA", "GG"): "p.Ter11GlyextTer?",
+        (61, "TA", "T"): "p.?",
+    }
+    sites = derive(spark.createDataFrame([("plus", *variant) for variant in expected], ddl(VARIANT)), id="'x'")
+    named = annotation.annotate_sites(sites, replace(sources, genome=None)).collect()
+    assert {(row.pos, row.ref, row.alt): row.hgvsp for row in named} == expected
+
+
 def test_published_vcf_text_and_table_hold_the_same_annotations(spark, sources, tmp_path):
     sites = spark.createDataFrame([("plus", 14, "C", "T"), ("plus", 8, "A", "G"), ("chr1", 5, "A", "C")], ddl(VARIANT))
-    simple = annotation.AnnotationSources(sources.transcripts, sources.population_freqs, sources.known_variants)
+    simple = replace(sources, genome=None)
+    annotate_sites(derive(sites, id="'replaced'"), simple, str(tmp_path))
     table = annotate_sites(derive(sites, id="'x'"), simple, str(tmp_path)).toArrow()
 
     vcf = current_folder(spark, tmp_path / "vcf") / "annotated"
     header, records = read_vcf_parts(vcf)
     assert "##reference=GRCh38" in header
     assert [(*record[:2], len(record)) for record in records] == [("chr1", "5", 8), ("plus", "8", 8), ("plus", "14", 8)]
-    assert differences(split_csq(VcfFiles.read(spark, str(vcf))).toArrow(), table) == ""
-    assert differences(read_annotation_tsv(spark, str(current_folder(spark, tmp_path / "tsv"))).toArrow(), table) == ""
+    assert differences(split_csq(VcfFiles.read(spark, str(tmp_path / "vcf"))).toArrow(), table) == ""
+    assert differences(read_annotation_tsv(spark, str(tmp_path / "tsv")).toArrow(), table) == ""
     summary = Table.open(spark, str(tmp_path / "summary")).read()
     assert values(summary.where("dimension = 'total'"), "n_rows", "n_variants") == [(3, 3)]
 
@@ -202,4 +224,6 @@ def test_a_failed_merge_loses_nothing_and_can_be_repeated(spark, tmp_path):
     ]
     assert len(list(tmp_path.glob("*/chrom=chr2"))) == 1
     store.merge(delivery)
-    assert VersionedFolder(spark, str(tmp_path)).superseded() == [str(tmp_path / "version=000002")]
+    in_use = [str(path.parent.relative_to(tmp_path)) for path in sorted(tmp_path.rglob("region=*"))]
+    assert in_use == ["version=000001/chrom=chr2", "version=000003/chrom=chr1"]
+    assert values(spark.read.parquet(str(tmp_path)), "feature") == ["a", "a", "c"]

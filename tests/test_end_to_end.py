@@ -10,6 +10,12 @@ from varloom.sinks.versions import VersionedFolder
 from varloom.sources.tables import InputTables
 from varloom.sources.vcf import VcfFiles
 
+# All samples that have a gVCF, but for one of the smallest cohort.
+LISTED = f"""
+FROM ({statement("cohort_manifest")})
+WHERE sample_id <> (SELECT max(sample_id) FROM gvcf_records GROUP BY cohort ORDER BY count(DISTINCT sample_id) LIMIT 1)
+"""
+
 # The joint calls as one small VCF per sample, with the filter that the table "labels" has for each site.
 JOINT_CALLS_AS_VCF = f"""
 SELECT path, row_number() OVER () AS line_no, line
@@ -27,14 +33,14 @@ FROM (
 """
 
 
-def chain_in_sql(folder, labels=None):
+def chain_in_sql(folder, labels=None, manifest=statement("cohort_manifest")):
     """Each stage reads the results of those before it. Without ``labels``, sites are filtered by fixed thresholds."""
     with connect(folder) as connection:
 
         def replace(table, sql):
             connection.register(table, connection.sql(sql).to_arrow_table())
 
-        replace("gvcf_records", f"FROM gvcf_records SEMI JOIN ({statement('cohort_manifest')}) USING (sample_id)")
+        replace("gvcf_records", f"FROM gvcf_records SEMI JOIN ({manifest}) USING (sample_id)")
         if labels is None:
             replace("labels", statement("joint_genotyping_hard_filter"))
         else:
@@ -65,14 +71,15 @@ def test_chain_resumes_and_equals_its_stages_in_sql(spark, tmp_path):
     assert not list(tmp_path.rglob("version=000002"))
 
 
-def test_recalibrated_chain_exports_what_its_learned_labels_pass(spark, tmp_path):
-    inputs = InputTables(spark, data_dir("sf0.01"))
-    chain = GvcfsToWarehouse(inputs, str(tmp_path))
+def test_recalibrated_chain_exports_what_its_learned_labels_pass_in_the_samples_of_a_manifest(spark, tmp_path):
+    inputs, manifest = InputTables(spark, data_dir("sf0.01")), str(tmp_path / "passing.tsv")
+    run_sql(LISTED, inputs.folder).to_pandas().to_csv(manifest, sep="\t", index=False)
+    chain = GvcfsToWarehouse(inputs, str(tmp_path), manifest=manifest)
     chain.run()
     sites = VcfFiles.read(spark, VersionedFolder(spark, str(tmp_path / "joint/vcf")).current().path).records()
     labels = sites.selectExpr("regexp_extract(path, '([^/]*)[.]vqsr/') AS cohort", "chr", "pos", "filter")
     assert not labels.where("startswith(filter, 'VQSRTranche')").isEmpty()
-    assert differences(chain.exported().toArrow(), chain_in_sql(inputs.folder, labels.toArrow())) == ""
+    assert differences(chain.exported().toArrow(), chain_in_sql(inputs.folder, labels.toArrow(), LISTED)) == ""
 
 
 def test_chain_needs_enough_gvcfs(spark, awkward_dir, tmp_path):

@@ -115,12 +115,26 @@ def test_fisher_strand_equals_exact_arithmetic(a, b, c, d):
     limit = ways(a) * (10**7 + 1)
     p = Fraction(sum(count for count in tables if count * 10**7 <= limit), sum(tables))
     phred = min(10 * (math.log10(p.denominator) - math.log10(p.numerator)), 3000)
-    assert fisher_strand(a, b, c, d) == pytest.approx(0 if phred < 0.001 else phred, abs=1e-8)
+    beside_others = fisher_strand(np.array([[0, 0, 0, 0], [a, b, c, d], [a + 1, b + 1, c + 1, d + 1]]))
+    assert beside_others[1] == pytest.approx(0 if phred < 0.001 else phred, abs=1e-8)
 
 
 def test_fisher_strand_copes_with_biobank_counts():
-    assert fisher_strand(10**9, 10**9, 10**9, 10**9) == 0
-    assert fisher_strand(10**9, 5, 5, 10**9) == 3000
+    assert fisher_strand(np.array([[10**9] * 4, [10**9, 5, 5, 10**9]])).tolist() == [0, 3000]
+
+
+def test_a_deletion_of_a_megabase_spans_the_sites_inside_it(spark):
+    deletion = HET | {"sample_id": "a", "pos": 10, "end_pos": 10**6 + 9, "ref": "A" * 10**6, "alts": ["A", "<NON_REF>"]}
+    snps = [HET | {"sample_id": "b", "pos": pos, "end_pos": pos} for pos in (10**6 + 9, 10**6 + 10)]
+    elsewhere = HET | {"sample_id": "c", "cohort": "other", "pos": 500, "end_pos": 500}
+    combined = combine_gvcfs(frame(spark, GVCF_RECORDS, [deletion, *snps, elsewhere], cohort="c", chr="chr1"))
+    assert values(combined, "pos", "sample_id", "alts", "ad") == [
+        (10, "a", ["A"], [9, 11]),
+        (500, "c", ["T"], [9, 11]),
+        (10**6 + 9, "a", ["T", "*"], [9, 0, 11]),
+        (10**6 + 9, "b", ["T", "*"], [9, 11, 0]),
+        (10**6 + 10, "b", ["T"], [9, 11]),
+    ]
 
 
 def test_joint_vcf_has_a_column_for_every_sample(spark, tmp_path):
@@ -163,3 +177,17 @@ def test_restart_calls_only_the_incomplete_shards(spark, awkward_dir, tmp_path):
     assert [restarted.run(contigs_per_job=1), restarted.run()] == [6, 0]
     gathered = restarted.gather().select(*SITE_CALLS).toArrow()
     assert differences(gathered, run_sql(statement("joint_site_calls"), awkward_dir)) == ""
+
+
+def test_a_restart_redoes_the_shards_whose_records_or_threshold_changed(spark, tmp_path):
+    def restart(samples_on_chr1, min_qual=30):
+        rows = [{"sample_id": sample, "chr": "chr1"} for sample in samples_on_chr1]
+        rows.append({"sample_id": "a", "chr": "chrX"})
+        records = frame(spark, GVCF_RECORDS, rows, **HET, cohort="c", pos=7, end_pos=7)
+        job = ShardedGenotyping(records, str(tmp_path), min_qual)
+        return job.run(contigs_per_job=23), values(job.shard_report())
+
+    on_x = ("c", "chrX", 23, 1, 1, 7, 7, 1, 2)
+    assert restart("a") == (2, [("c", "chr1", 1, 1, 1, 7, 7, 1, 2), on_x])
+    assert restart("abc") == (1, [("c", "chr1", 1, 1, 1, 7, 7, 3, 6), on_x])
+    assert restart("abc", min_qual=300) == (2, [("c", "chr1", 1, 1, 1, 7, 7, 3, 6)])

@@ -4,10 +4,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import data_dir, differences, run_sql
+from tests.support import data_dir, differences, kinds, run_sql
 from varloom.queries.catalogue import QUERIES
 from varloom.queries.sql import has_statement, statement
 
+# No sample of the awkward tables passes QC.
+WITHOUT_ROWS = [("joint_genotyping_from_manifest", "awkward")]
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, awkward_dir):
@@ -15,8 +18,10 @@ def comparisons(request, spark, awkward_dir):
     folders = {"realistic": data_dir("sf0.001"), "awkward": awkward_dir}
 
     def compare(name, tables):
-        result = QUERIES[name](spark.newSession(), folders[tables]).toArrow()
-        return differences(result, run_sql(statement(name), folders[tables]))
+        folder, expected = folders[tables], run_sql(statement(name), folders[tables])
+        if not len(expected) and tables == "realistic":
+            folder, expected = data_dir("sf0.01"), run_sql(statement(name), data_dir("sf0.01"))
+        return QUERIES[name](spark.newSession(), folder).toArrow(), expected
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(4) as pool:
@@ -27,4 +32,7 @@ def comparisons(request, spark, awkward_dir):
 @pytest.mark.parametrize("tables", ["realistic", "awkward"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
 def test_query_matches_its_sql(comparisons, name, tables):
-    assert comparisons[name, tables].result() == ""
+    result, expected = comparisons[name, tables].result()
+    assert differences(result, expected) == ""
+    assert kinds(result) == kinds(expected)
+    assert len(expected) or (name, tables) in WITHOUT_ROWS

@@ -10,18 +10,19 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from varloom import schemas
-from varloom.errors import MissingInputError, VarloomError
+from varloom.errors import InvalidInputError, MissingInputError, VarloomError
 from varloom.frames import derive, stack, summarize
 from varloom.functions.text import literal
 from varloom.operators.annotation import AnnotationSources
 from varloom.operators.benchmark import TRUTH
+from varloom.operators.call_sets import CallSet
 from varloom.operators.decompose import split_alts
 from varloom.operators.genome import Genome
 from varloom.operators.qc import QcThresholds
 from varloom.operators.rare import MAX_AF
 from varloom.operators.summary import MIN_LAD
-from varloom.plans import annotation, intake, normalization, variant_store
-from varloom.plans.benchmark import caller_benchmark
+from varloom.plans import annotation, catalogues, families, intake, normalization, variant_store
+from varloom.plans.benchmark import benchmark_vcfs, caller_benchmark
 from varloom.plans.end_to_end import MIN_COHORT_FILES, GvcfsToWarehouse
 from varloom.plans.joint_genotyping import joint_genotyping
 from varloom.plans.rare_variants import RareVariantTables
@@ -58,6 +59,16 @@ def _vcfs(spark: SparkSession, path: str) -> VcfFiles:
     return VcfFiles.read(spark, published.path if published else path)
 
 
+def _named_paths(text: str) -> dict[str, list[str]]:
+    """``NAME=PATH,NAME=PATH``, in which a name may come several times."""
+    paths: dict[str, list[str]] = {}
+    for name, _, path in (item.partition("=") for item in text.split(",")):
+        if not path:
+            raise InvalidInputError(f"expected NAME=PATH, not {name}")
+        paths.setdefault(name, []).append(path)
+    return paths
+
+
 def _genome(spark: SparkSession, path: str) -> Genome:
     return Genome.from_tiles(_table(spark, path, schemas.GENOME_TILES))
 
@@ -77,14 +88,26 @@ def load_genome(spark: SparkSession, fasta: str, output: str) -> None:
 
 @command
 def load_reads(spark: SparkSession, sam: str, output: str) -> None:
-    """Turn SAM files, one sample each, into a table of reads."""
+    """Turn SAM files into a table of reads. Invalid lines go to OUTPUT.rejected."""
     intake.load_alignments(spark, sam, output)
 
 
 @command
-def load_gvcfs(spark: SparkSession, folder: str, output: str) -> None:
-    """Turn gVCF files, in one subfolder per cohort, into a table of records."""
-    intake.load_gvcfs(spark, folder, output)
+def load_gvcfs(spark: SparkSession, gvcfs: str, output: str) -> None:
+    """Turn the gVCFs of a folder or of a .tsv manifest into a table of records. A file's folder is its cohort."""
+    (intake.load_listed_gvcfs if gvcfs.endswith(".tsv") else intake.load_gvcfs)(spark, gvcfs, output)
+
+
+@command
+def import_known_sites(spark: SparkSession, vcfs: str, output: str) -> None:
+    """Add catalogues of known sites, given as RESOURCE=VCF,RESOURCE=VCF, to the table that genotype reads."""
+    catalogues.import_known_sites(spark, _named_paths(vcfs), output)
+
+
+@command
+def import_population(spark: SparkSession, vcfs: str, genome: str, output: str) -> None:
+    """Turn the VCF release of a population catalogue into the table that the rare-variant filter reads."""
+    catalogues.import_population_catalogue(_vcfs(spark, vcfs), _genome(spark, genome), output)
 
 
 @command
@@ -129,10 +152,39 @@ def genotype(
     output: str,
     cohort: str | None = None,
     hard_filter: bool = False,
+    manifest: str | None = None,
 ) -> None:
-    """Joint-genotype one cohort or all, filtering sites by learned scores unless --hard-filter is given."""
-    records = _table(spark, gvcf_records, schemas.GVCF_RECORDS)
-    joint_genotyping(records, _table(spark, known_variants, schemas.KNOWN_VARIANTS), output, cohort, not hard_filter)
+    """Joint-genotype one cohort or all, filtering sites by learned scores unless --hard-filter is given.
+
+    GVCF_RECORDS is a table, of which --manifest picks the samples; or itself a .tsv manifest, whose files are read.
+    """
+    if gvcf_records.endswith(".tsv"):
+        records, manifest = intake.load_listed_gvcfs(spark, gvcf_records, f"{output}/records"), manifest or gvcf_records
+    else:
+        records = _table(spark, gvcf_records, schemas.GVCF_RECORDS)
+    known = _table(spark, known_variants, schemas.KNOWN_VARIANTS)
+    joint_genotyping(records, known, output, cohort, not hard_filter, manifest=manifest)
+
+
+@command
+def check_families(spark: SparkSession, vcfs: str, pedigree: str, output: str) -> None:
+    """List the children's genotypes in joint VCFs that their parents cannot explain, and each trio's rate of them."""
+    call_set = CallSet.from_vcfs(_vcfs(spark, vcfs))
+    families.check_families(call_set, _table(spark, pedigree, schemas.PEDIGREE), output).report.show()
+
+
+@command
+def de_novo(spark: SparkSession, gvcf_records: str, pedigree: str, data_dir: str, output: str) -> None:
+    """Find the rare variants that a child has and its parents lack, with the genome and catalogues in DATA_DIR."""
+    tables = InputTables(spark, data_dir)
+    families.de_novo_rare_variants(
+        _table(spark, gvcf_records, schemas.GVCF_RECORDS),
+        _table(spark, pedigree, schemas.PEDIGREE),
+        Genome.from_tiles(tables["genome_tiles"]),
+        tables["population_freqs"],
+        tables["transcripts"],
+        output,
+    )
 
 
 @command
@@ -234,13 +286,25 @@ def benchmark(
     caller_benchmark(call_sets, _genome(spark, genome), read_regions(spark, regions), output).show()
 
 
+@command
+def benchmark_files(spark: SparkSession, vcfs: str, truth: str, genome: str, regions: str, output: str) -> None:
+    """Score the calls of CALLER=VCF,CALLER=VCF against the VCFs of TRUTH inside BED regions, for each sample."""
+    confident = read_regions(spark, regions)
+    benchmark_vcfs(_named_paths(vcfs), truth.split(","), _genome(spark, genome), confident, output).show()
+
+
 @command
 def run(
-    spark: SparkSession, data_dir: str, output: str, hard_filter: bool = False, min_samples: int = MIN_COHORT_FILES
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    hard_filter: bool = False,
+    min_samples: int = MIN_COHORT_FILES,
+    manifest: str | None = None,
 ) -> None:
-    """Run or resume the whole chain from gVCF records to the warehouse table."""
-    counts = GvcfsToWarehouse(InputTables(spark, data_dir), output, not hard_filter, min_samples).run()
-    for stage, n_rows in counts.items():
+    """Run or resume the whole chain from gVCF records to the warehouse table, for all samples or a manifest's."""
+    chain = GvcfsToWarehouse(InputTables(spark, data_dir), output, not hard_filter, min_samples, manifest=manifest)
+    for stage, n_rows in chain.run().items():
         print(f"{stage}\t{n_rows}")
 
 
@@ -282,7 +346,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
 
 @command
 def superseded(spark: SparkSession, output: str) -> None:
-    """List the versions of a published output that it no longer needs."""
+    """List what earlier runs have left of a published output, which may be deleted."""
     for path in VersionedFolder(spark, output).superseded():
         print(path)
 

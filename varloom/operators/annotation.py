@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from varloom.frames import derive, stack, summarize
-from varloom.functions.text import unless_nan
+from varloom.functions.text import is_one_of, unless_nan
 from varloom.operators import hgvs
 from varloom.operators.consequences import outside_transcripts, predict_consequences
 from varloom.operators.genome import Genome
@@ -13,10 +13,16 @@ from varloom.operators.joins import skew_join
 from varloom.operators.transcripts import FLANK, PAIR_KEY, coding_change, locate
 from varloom.schemas import ANCESTRIES, ANNOTATION_KEY, ANNOTATIONS, EFFECTS, VARIANT_KEY
 
+_MOST_PUSHED_RANGES = 200
+_RANGE_WIDTHS = (100_000, 10**10)
+
 
 @dataclass(frozen=True)
 class AnnotationSources:
-    """The tables of one genome assembly. With a ``genome``, all variants get HGVS names, not only the simple ones."""
+    """The tables of one genome assembly.
+
+    With a ``genome``, non-coding indels get HGVS names too, and new stop codons are looked for beyond the old one.
+    """
 
     transcripts: DataFrame
     population_freqs: DataFrame
@@ -73,7 +79,11 @@ def _transcript_effects(sites: DataFrame, sources: AnnotationSources) -> DataFra
             hgvsp="coalesce(substitution_hgvsp, complex_hgvsp)",
         )
     else:
-        named = derive(named, hgvsc="coalesce(substitution_hgvsc, indel_hgvsc)", hgvsp="substitution_hgvsp")
+        named = derive(
+            hgvs.name_protein_changes(named),
+            hgvsc="coalesce(substitution_hgvsc, indel_hgvsc)",
+            hgvsp="coalesce(substitution_hgvsp, change_hgvsp)",
+        )
     effects = [name for name in named.columns if name in EFFECTS]
     return named.selectExpr(*sites.columns, "transcript_id", "gene_id", *effects)
 
@@ -112,5 +122,17 @@ def annotation_summary(annotations: DataFrame) -> DataFrame:
 
 
 def at_positions(annotations: DataFrame, positions: DataFrame) -> DataFrame:
-    """The rows that start at one of any number of ``positions``, which has just their contig and position columns."""
+    """The rows that start at one of any number of ``positions``, which has just their contig and position columns.
+
+    The contigs and ranges that the positions span are pushed into the scan, so that it skips the rest of a sorted
+    table.
+    """
+    contig, position = positions.columns
+    for width in _RANGE_WIDTHS:
+        stretches = derive(positions.dropna(), _stretch=f"{position} DIV {width}")
+        spans = summarize(stretches, [contig, "_stretch"], first=f"min({position})", last=f"max({position})")
+        if 0 < len(found := spans.take(_MOST_PUSHED_RANGES + 1)) <= _MOST_PUSHED_RANGES:
+            in_span = " OR ".join(f"({position} >= {span['first']} AND {position} <= {span['last']})" for span in found)
+            annotations = annotations.where(is_one_of(contig, sorted({span[contig] for span in found}))).where(in_span)
+            break
     return skew_join(annotations, positions.distinct(), positions.columns, "left_semi")

@@ -3,21 +3,40 @@
 A VCF line holds a cell for every sample of its cohort, so the lists built here are as long as a line and no longer.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from varloom.frames import derive, summarize
 from varloom.functions.contigs import contig_rank
-from varloom.functions.text import comma_list, or_dot
+from varloom.functions.text import comma_list, or_dot, path_segment, percent_decoded
 from varloom.operators.joins import Lookup
 from varloom.operators.normalization import COHORT_OF_PATH
 from varloom.operators.ranking import numbered
 from varloom.operators.variants import restrict_contigs
 from varloom.schemas import LINE_KEY, SITE_KEY
-from varloom.sources.vcf import VcfFiles
+from varloom.sources.vcf import VcfFiles, unpivot_calls
 
 CALL_FORMAT = ("GT", "AD", "DP", "GQ")
 
 
+class CallSet(NamedTuple):
+    """Called ``sites`` with ``ref, alts, filter``, and ``calls`` with ``sample_id, gt, gq, ad``.
+
+    Both have the site's key. Calls at other positions than the sites' are ignored.
+    """
+
+    sites: DataFrame
+    calls: DataFrame
+
+    @classmethod
+    def from_vcfs(cls, files: VcfFiles) -> "CallSet":
+        """Unsplit multi-sample VCFs in one folder per cohort, as joint genotyping publishes them."""
+        folder = f"regexp_replace({path_segment('path', -2)}, '[.](hard_filtered|vqsr|joint)$', '')"
+        records = files.records("samples", cohort=percent_decoded(folder))
+        return cls(records.select(*SITE_KEY, "ref", "alts", "filter").distinct(), unpivot_calls(records, *SITE_KEY))
+
+
 def _laid_out(placed: str, n_columns: str) -> str:
     """The tab-separated cells of a line, from (``column_no``, ``cell``) structs in column order. Gaps are ``./.``."""
     before = rf"repeat('\t./.', _placed.column_no - coalesce(get({placed}, _at - 1).column_no, -1) - 1)"

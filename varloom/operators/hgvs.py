@@ -14,6 +14,7 @@ from varloom.schemas import VARIANT_KEY
 IS_SUBSTITUTION = f"({is_one_of('ref', 'ACGT')} AND {is_one_of('alt', 'ACGT')} AND ref <> alt)"
 IS_SIMPLE_INDEL = "(ref <> alt AND (startswith(ref, alt) OR startswith(alt, ref)))"
 IS_COMPLEX = f"(NOT {IS_SUBSTITUTION} AND ref <> alt AND {is_bases('ref')} AND {is_bases('alt')})"
+HAS_LONG_ALLELE = "(length(ref) > 1 OR length(alt) > 1)"
 
 _PREFIX = "concat(transcript_id, IF(is_coding, ':c.', ':n.'))"
 
@@ -87,6 +88,58 @@ def name_coding_indels(changes: DataFrame) -> DataFrame:
     )
 
 
+def name_protein_changes(changes: DataFrame) -> DataFrame:
+    """Add ``change_hgvsp`` to ``coding_change`` rows with an allele of several bases; null for other variants.
+
+    The coding sequence is translated before and after the change, reading on past stops, and the name describes the
+    first difference. It needs no genome, so a new stop beyond the coding sequence is written ``Ter?``.
+    """
+
+    def protein(bases: str) -> str:
+        return translate_codons(f"left({bases}, length({bases}) - length({bases}) % 3)")
+
+    def residue(number: str) -> str:
+        return f"concat({three_letter(f'substring(_old, {number}, 1)')}, {number})"
+
+    return _keeping(
+        changes,
+        "change_hgvsp",
+        _cds=f"IF(changes_cds AND {HAS_LONG_ALLELE}, cds, NULL)",
+        _edited="overlay(_cds, new_bases, n_kept + 1, n_removed)",
+        _old=protein("_cds"),
+        _new=protein("_edited"),
+        _at=f"IF(_old IS NULL, NULL, {shared_prefix_length('_old', '_new')} + 1)",
+        _old_rest="substring(_old, _at)",
+        _new_rest="substring(_new, _at)",
+        _same_end=f"IF(_at IS NULL, NULL, {shared_suffix_length('_old_rest', '_new_rest')})",
+        _n_lost="length(_old_rest) - _same_end",
+        _added="regexp_extract(left(_new_rest, length(_new_rest) - _same_end), '^[^*]*[*]?', 0)",
+        _kind="""CASE
+            WHEN _at IS NULL THEN NULL
+            WHEN _old_rest = '' THEN '='
+            WHEN _new_rest = '' THEN '?'
+            WHEN _at = 1 THEN 'Met1?'
+            WHEN startswith(_old_rest, '*') THEN 'extTer?'
+            WHEN startswith(_new_rest, '*') THEN ''
+            WHEN (length(alt) - length(ref)) % 3 <> 0 THEN 'fsTer'
+            WHEN _added = '' THEN 'del'
+            WHEN _n_lost = 0 THEN IF(endswith(left(_old, _at - 1), _added), 'dup', 'ins')
+            WHEN _n_lost = 1 AND length(_added) = 1 THEN ''
+            ELSE 'delins'
+        END""",
+        _from="_at - CASE _kind WHEN 'dup' THEN length(_added) WHEN 'ins' THEN 1 ELSE 0 END",
+        _to="_at + CASE WHEN _kind = 'dup' THEN -1 WHEN _kind IN ('del', 'delins') THEN _n_lost - 1 ELSE 0 END",
+        _where=f"concat({residue('_from')}, IF(_from = _to, '', concat('_', {residue('_to')})))",
+        _new_stop="IF(contains(_new_rest, '*'), STRING(instr(_new_rest, '*')), '?')",
+        change_hgvsp=f"""concat('p.', CASE
+            WHEN _kind IN ('=', '?', 'Met1?') THEN _kind
+            WHEN _kind IN ('del', 'dup') THEN concat(_where, _kind)
+            WHEN _kind IN ('ins', 'delins') THEN concat(_where, _kind, {three_letter("_added")})
+            ELSE concat(_where, {three_letter("left(_new_rest, 1)")}, _kind, IF(_kind = 'fsTer', _new_stop, ''))
+        END)""",
+    )
+
+
 def _with_extreme_spellings(sites: DataFrame, genome: Genome) -> DataFrame:
     """Add ``leftmost`` and ``rightmost``: the bare edit (``start``, ``removed``, ``added``) at either end of its range.
 

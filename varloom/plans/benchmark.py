@@ -1,15 +1,22 @@
 """Benchmarking variant callers against a truth set."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 
-from varloom.frames import together
+from varloom.frames import derive, together
+from varloom.functions.text import comma_list
 from varloom.operators import benchmark
 from varloom.operators.genome import Genome
 from varloom.operators.intervals import flag_covered
+from varloom.schemas import BENCHMARK_CALLS, VARIANT_KEY
 from varloom.sinks.tables import publish
+from varloom.sources.vcf import NAME_OF_PATH, VcfFiles, unpivot_calls
 
 
-def caller_benchmark(calls: DataFrame, genome: Genome, confident_regions: DataFrame, output: str) -> DataFrame:
+def caller_benchmark(
+    calls: DataFrame, genome: Genome, confident_regions: DataFrame, output: str, by: Sequence[str] = ()
+) -> DataFrame:
     """Score every caller in ``calls`` against the one named ``truth``, inside the confident regions.
 
     Publishes the ``labelled_calls``, the ``concordance`` between the callers, and the ``metrics``, which it returns.
@@ -19,7 +26,28 @@ def caller_benchmark(calls: DataFrame, genome: Genome, confident_regions: DataFr
     def score() -> DataFrame:
         compared = flag_covered(benchmark.compare_callsets(calls, alleles), confident_regions, "is_confident")
         labelled = publish(compared, f"{output}/labelled_calls")
-        return publish(benchmark.accuracy(labelled.where("is_confident")), f"{output}/metrics")
+        return publish(benchmark.accuracy(labelled.where("is_confident"), by), f"{output}/metrics")
 
     concordance = benchmark.genotype_concordance(alleles)
     return together(calls.sparkSession, score, lambda: publish(concordance, f"{output}/concordance"))[0]
+
+
+def benchmark_vcfs(
+    callers: Mapping[str, Sequence[str]],
+    truth: Sequence[str],
+    genome: Genome,
+    confident_regions: DataFrame,
+    output: str,
+) -> DataFrame:
+    """``caller_benchmark`` per sample, from the VCF files or folders of each caller and of the truth set.
+
+    Also publishes the loaded ``calls`` and the ``rejected`` lines. Fails if a file is missing or empty.
+    """
+    files = VcfFiles.read_named(confident_regions.sparkSession, {**callers, benchmark.TRUTH: truth})
+    records, problems = derive(files.records("samples", caller=NAME_OF_PATH), alt=comma_list("alts")), files.problems()
+    calls, _ = together(
+        files.spark,
+        lambda: publish(unpivot_calls(records, "caller", *VARIANT_KEY).select(*BENCHMARK_CALLS), f"{output}/calls"),
+        lambda: publish(problems, f"{output}/rejected"),
+    )
+    return caller_benchmark(calls, genome, confident_regions, output, by=["sample_id"])

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from varloom.operators.annotation import AnnotationSources
 from varloom.operators.genome import Genome
-from varloom.operators.joins import Lookup
 from varloom.operators.normalization import genotype_rows
 from varloom.operators.rare import MAX_AF
 from varloom.operators.summary import MIN_LAD
@@ -19,6 +18,7 @@ from varloom.plans.rare_variants import RareVariantTables, rare_sites_vcf
 from varloom.plans.stages import ensure
 from varloom.schemas import CALLS
 from varloom.sinks.tables import Table, variant_table
+from varloom.sinks.tsv import write_tsv
 from varloom.sinks.versions import Version, VersionedFolder
 from varloom.sources.files import body_lines
 from varloom.sources.tables import GENE_DISEASE_PREFIX, GVCF_PREFIX, InputTables
@@ -41,7 +41,10 @@ class Stage(NamedTuple):
 
 
 class GvcfsToWarehouse:
-    """Runs every stage on what the stages before it wrote. A restart reuses the stages that are still up to date."""
+    """Runs every stage on what the stages before it wrote. A restart reuses the stages that are still up to date.
+
+    The samples are those of a written ``manifest``, such as the one that QC makes, or else all that have a gVCF.
+    """
 
     def __init__(
         self,
@@ -51,12 +54,14 @@ class GvcfsToWarehouse:
         min_samples: int = MIN_COHORT_FILES,
         min_lad: int = MIN_LAD,
         max_af: float = MAX_AF,
+        manifest: str | None = None,
     ):
         self._spark = inputs.spark
         self._inputs = inputs
         self._output = output
         self._use_vqsr = use_vqsr
         self._min_samples = min_samples
+        self._manifest = manifest
         self._store = variant_table(self._spark, f"{output}/variant_store", CALLS, repartition=False)
         self._tables = RareVariantTables(self._spark, output, min_lad, max_af)
         self._done: dict[str, Version] = {}
@@ -64,7 +69,7 @@ class GvcfsToWarehouse:
     def _stages(self) -> dict[str, Stage]:
         output, inputs, tables = self._output, self._inputs, self._tables
         return {
-            "manifest": Stage(f"{output}/manifest", self._list_gvcfs, (), ("stored_files",), self._min_samples),
+            "manifest": self._manifest_stage(),
             "joint_vcf": Stage(
                 f"{output}/joint/vcf", self._genotype, ("manifest",), ("gvcf_records", "known_variants"), self._use_vqsr
             ),
@@ -120,24 +125,34 @@ class GvcfsToWarehouse:
     def exported(self) -> DataFrame:
         return self._tables.export.read()
 
-    def _list_gvcfs(self) -> None:
-        with VersionedFolder(self._spark, f"{self._output}/manifest").publish() as version:
-            path = f"{version.path}/{_MANIFEST_FILE}"
-            manifest = cohort_manifest(self._inputs["stored_files"], GVCF_PREFIX, path, self._min_samples)
-            version.record["rows"] = manifest.count()
+    def _manifest_stage(self) -> Stage:
+        root = f"{self._output}/manifest"
+
+        def publish(write: Callable[[str], int]) -> None:
+            with VersionedFolder(self._spark, root).publish() as version:
+                version.record["rows"] = write(f"{version.path}/{_MANIFEST_FILE}")
+
+        def list_gvcfs(path: str) -> int:
+            return cohort_manifest(self._inputs["stored_files"], GVCF_PREFIX, path, self._min_samples).count()
+
+        if self._manifest is None:
+            return Stage(root, lambda: publish(list_gvcfs), (), ("stored_files",), self._min_samples)
+        given = read_manifest(self._spark, self._manifest).distinct()
+        digest = given.selectExpr("bit_xor(xxhash64(*))").first()[0]
+        return Stage(root, lambda: publish(lambda path: write_tsv(given, path, given.columns)), setting=digest)
 
     def _genotype(self) -> None:
-        manifest = read_manifest(self._spark, f"{self._done['manifest'].path}/{_MANIFEST_FILE}")
-        listed = Lookup(manifest.select("sample_id").distinct(), ["sample_id"])
-        records = listed.attach(self._inputs["gvcf_records"])
-        joint_genotyping(records, self._inputs["known_variants"], f"{self._output}/joint", use_vqsr=self._use_vqsr)
+        records, known_variants = self._inputs["gvcf_records"], self._inputs["known_variants"]
+        manifest = f"{self._done['manifest'].path}/{_MANIFEST_FILE}"
+        joint_genotyping(records, known_variants, f"{self._output}/joint", use_vqsr=self._use_vqsr, manifest=manifest)
 
     def _normalize(self) -> None:
-        call_sets = VcfFiles.read(self._spark, self._done["joint_vcf"].path)
+        call_sets = VcfFiles.read_parts(self._spark, self._done["joint_vcf"].path)
         normalize_cohort(call_sets, Genome.from_tiles(self._inputs["genome_tiles"]), f"{self._output}/normalized")
 
     def _import(self) -> None:
-        self._store.replace(genotype_rows(VcfFiles.read(self._spark, self._done["normalized_vcf"].path), genome=None))
+        normalized = VcfFiles.read_parts(self._spark, self._done["normalized_vcf"].path)
+        self._store.replace(genotype_rows(normalized, genome=None))
 
     def _extract_sites(self) -> None:
         sites = read_sites(self._spark, self._done["normalized_vcf"].path)

@@ -7,7 +7,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 
 from varloom.errors import MissingInputError
-from varloom.frames import derive, materialize, materialize_counting, summarize, together
+from varloom.frames import derive, materialize, materialize_counting, materialized, summarize, together
 from varloom.functions.contigs import CALLED_CONTIGS, contig_rank
 from varloom.functions.text import comma_list, file_name, literal, literals
 from varloom.operators import call_sets, site_filters
@@ -19,9 +19,10 @@ from varloom.operators.recalibration import MixtureSettings, score_sites
 from varloom.operators.site_features import FEATURE_KEYS, pooled_features, with_features
 from varloom.operators.variants import restrict_contigs
 from varloom.plans.checks import require_rows
-from varloom.schemas import SITE_CALLS, SITE_KEY, columns
+from varloom.schemas import GVCF_RECORDS, SITE_CALLS, SITE_KEY, columns
 from varloom.sinks.tables import Ledger, Table, publish
 from varloom.sinks.vcf import declarations, info_field, publish_vcfs
+from varloom.sources.tsv import read_manifest
 
 log = logging.getLogger(__name__)
 
@@ -44,12 +45,9 @@ def recalibrate(
     return scores, publish(site_filters.sensitivity_tranches(scores, "vqslod", by), f"{output}/tranches")
 
 
-def _recalibrated(
-    sites: DataFrame, known_variants: DataFrame, cohorts: Lookup, output: str, settings: MixtureSettings
-) -> DataFrame:
+def _recalibrated(labelled: DataFrame, cohorts: Lookup, output: str, settings: MixtureSettings) -> DataFrame:
     """Replace the hard-filter labels by tranches, in each cohort and mode that has enough to learn from."""
     by = ["cohort", "mode"]
-    labelled = materialize(label_training_sites(sites, known_variants))
     groups = cohorts.attach(summarize(labelled, by, has_truth="bool_or(truth)"), "size(samples) AS n_samples")
     learnable = Lookup(derive(groups, is_learnable=f"has_truth AND n_samples >= {MIN_RECALIBRATION_SAMPLES}"), by)
     training = derive(learnable.attach(labelled, "is_learnable"), training="training AND is_learnable")
@@ -73,14 +71,15 @@ def _meta_lines(info_keys: Sequence[str], use_vqsr: bool) -> list[str]:
     ]
 
 
-def _publish_call_sets(sites: DataFrame, cells: DataFrame, cohorts: Lookup, output: str, use_vqsr: bool) -> None:
+def _publish_call_sets(sites: DataFrame, calls: DataFrame, cohorts: Lookup, output: str, use_vqsr: bool) -> None:
+    called = Lookup(sites.select(*SITE_KEY), SITE_KEY).narrow(calls)
     info = {"AC": comma_list("ac"), "AN": "an", "DP": "dp"}
     info |= {key: f"round({name}, {_FEATURE_DECIMALS})" for name, key in FEATURE_KEYS.items()}
     if use_vqsr:
         info["VQSLOD"] = "vqslod"
     file = file_name("concat(cohort, '.vqsr')" if use_vqsr else "concat(cohort, '.hard_filtered')")
     publish_vcfs(
-        derive(cells.join(sites, SITE_KEY), file=file),
+        derive(call_sets.pivot_calls(called, cohorts).join(sites, SITE_KEY), file=file),
         derive(cohorts.table, file=file, meta_lines=f"array({literals(_meta_lines(list(info), use_vqsr))})"),
         output,
         alt=comma_list("alts"),
@@ -89,6 +88,21 @@ def _publish_call_sets(sites: DataFrame, cells: DataFrame, cohorts: Lookup, outp
     )
 
 
+def _hard_filtered(calls: DataFrame, records: DataFrame, min_qual: float) -> DataFrame:
+    called = derive(site_calls(calls, min_qual), id="STRING(NULL)", filter="STRING(NULL)")
+    return site_filters.hard_filter(with_features(called, pooled_features(records)), _FEATURE_DECIMALS)
+
+
+def _calls(records: DataFrame) -> DataFrame:
+    return sample_calls(combine_gvcfs(records)).drop("pl", "record_pos")
+
+
+def joint_call_set(records: DataFrame, min_qual: float = MIN_SITE_QUAL) -> call_sets.CallSet:
+    """Each cohort's hard-filtered sites and genotypes as tables, for a job that needs no VCF."""
+    calls = materialize(_calls(records))
+    return call_sets.CallSet(_hard_filtered(calls, records, min_qual), calls)
+
+
 def joint_genotyping(
     records: DataFrame,
     known_variants: DataFrame,
@@ -97,45 +111,46 @@ def joint_genotyping(
     use_vqsr: bool = True,
     min_qual: float = MIN_SITE_QUAL,
     settings: MixtureSettings = MixtureSettings(),
+    manifest: str | None = None,
 ) -> DataFrame:
     """Genotype one ``cohort``, or all at once but each on its own, and return the labelled sites.
 
     Publishes ``vcf`` with ``{cohort}.vqsr`` and the tables ``scores`` and ``tranches``; or, without ``use_vqsr``,
-    ``vcf`` with ``{cohort}.hard_filtered``.
+    ``vcf`` with ``{cohort}.hard_filtered``. With a written ``manifest``, only the samples that it lists take part, and
+    a cohort that has none of them is skipped. ``n_samples`` counts the sample columns of a site's VCF.
     """
     spark = records.sparkSession
     if cohort is not None:
         records = records.where(f"cohort = {literal(cohort)}")
     require_rows(records, "gVCF records" if cohort is None else f"gVCF records in cohort {cohort}")
-    calls, pooled, cohorts = together(
-        spark,
-        lambda: materialize(sample_calls(combine_gvcfs(records)).drop("pl", "record_pos")),
-        lambda: materialize(pooled_features(records)),
-        lambda: call_sets.cohort_samples(records),
-    )
-
-    def labelled_sites() -> DataFrame:
-        called = derive(site_calls(calls, min_qual), id="STRING(NULL)", filter="STRING(NULL)")
-        described = annotate_known_ids(with_features(called, pooled), known_variants)
-        sites = site_filters.hard_filter(described, _FEATURE_DECIMALS)
-        return _recalibrated(sites, known_variants, cohorts, output, settings) if use_vqsr else materialize(sites)
+    if manifest is not None:
+        records = Lookup(read_manifest(spark, manifest).select("sample_id").distinct(), ["sample_id"]).attach(records)
 
-    sites, cells = together(spark, labelled_sites, lambda: materialize(call_sets.pivot_calls(calls, cohorts)))
-    _publish_call_sets(sites, cells, cohorts, f"{output}/vcf", use_vqsr)
-    return sites
+    with materialized(_calls(records)) as calls:
+        labelled = annotate_known_ids(_hard_filtered(calls, records, min_qual), known_variants)
+        labelled = label_training_sites(labelled, known_variants) if use_vqsr else labelled
+        sites, cohorts = together(spark, lambda: materialize(labelled), lambda: call_sets.cohort_samples(records))
+        sites = _recalibrated(sites, cohorts, output, settings) if use_vqsr else sites
+        _publish_call_sets(sites, calls, cohorts, f"{output}/vcf", use_vqsr)
+    return cohorts.attach(sites, "BIGINT(size(samples)) AS n_samples")
 
 
 class ShardedGenotyping:
-    """Site calling in shards of one cohort and contig, which a stopped run resumes without redoing complete ones."""
+    """Site calling in shards of one cohort and contig, which a stopped run resumes without redoing complete ones.
+
+    A shard is also known by a ``digest`` of its records and of ``min_qual``, so it is called anew when those change.
+    """
 
-    SHARD = columns("string", "cohort", "chr")
+    SHARD = columns("string", "cohort", "chr", "digest")
 
     def __init__(self, records: DataFrame, output: str, min_qual: float = MIN_SITE_QUAL):
         self._records = records
         self._min_qual = min_qual
-        self.sites = Table(records.sparkSession, f"{output}/sites", SITE_CALLS, list(self.SHARD), ["pos"])
+        self.sites = Table(records.sparkSession, f"{output}/sites", SITE_CALLS | self.SHARD, ["cohort", "chr"], ["pos"])
         self._ledger = Ledger(self.sites, f"{output}/shards", self.SHARD)
-        self._shards = materialize(restrict_contigs(records).select(*self.SHARD).distinct())
+        content = f"sum(CAST(xxhash64(to_json(struct({', '.join(GVCF_RECORDS)}))) AS DECIMAL(28)))"
+        digest = f"concat({content}, '/{float(min_qual)}')"
+        self._shards = materialize(summarize(restrict_contigs(records), ["cohort", "chr"], digest=digest))
 
     def run(self, contigs: Sequence[str] = CALLED_CONTIGS, contigs_per_job: int = 12) -> int:
         """Call the incomplete shards on ``contigs`` and return their number.
@@ -147,10 +162,10 @@ class ShardedGenotyping:
         )
         log.info("%d shard(s) to genotype", found["n"])
         for some in batched((contig for contig in contigs if contig in found["contigs"]), contigs_per_job):
-            shards = Lookup(restrict_contigs(pending, some), self.SHARD)
+            shards = Lookup(restrict_contigs(pending, some), ["cohort", "chr"])
             records = shards.attach(restrict_contigs(self._records, some))
             sites = site_calls(sample_calls(combine_gvcfs(records)), self._min_qual)
-            self._ledger.append(sites, shards.table)
+            self._ledger.append(shards.attach(sites, "digest"), shards.table)
         return found["n"]
 
     def gather(self) -> DataFrame:
@@ -158,13 +173,14 @@ class ShardedGenotyping:
         incomplete = self._ledger.missing(self._shards).first()
         if incomplete:
             raise MissingInputError(f"shard {incomplete['chr']} of cohort {incomplete['cohort']} is not complete")
-        return derive(self.sites.read_or_empty(), contig_rank=contig_rank("chr"))
+        current = self.sites.read_or_empty().join(self._shards, list(self.SHARD), "left_semi")
+        return derive(current.select(*SITE_CALLS), contig_rank=contig_rank("chr"))
 
     def shard_report(self) -> DataFrame:
         """The size and extent of each gathered shard that has sites."""
         return summarize(
             self.gather(),
-            [*self.SHARD, "contig_rank"],
+            ["cohort", "chr", "contig_rank"],
             n_sites="count(*)",
             n_alts="sum(size(alts))",
             first_pos="min(pos)",

@@ -22,6 +22,12 @@ def annotate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.annotate_sites(derive(lab.sites(), id="STRING(NULL)"), sources, lab.output("annotation"))
 
 
+def annotate_protein_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The protein names that the annotation table gives to coding indels and multi-base substitutions."""
+    coding = annotate_sites(spark, data_dir).where(f"codons IS NOT NULL AND {hgvs.HAS_LONG_ALLELE}")
+    return coding.selectExpr("chrom AS chr", "pos", "ref", "alt", "feature AS transcript_id", "hgvsp")
+
+
 def overlap_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transcripts that each site lies in or near."""
     lab = Laboratory(spark, data_dir)

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.frames import materialize, together
 from varloom.operators import combine, genotyping, likelihoods
 from varloom.operators.site_features import FEATURE_KEYS, pooled_features, with_features
+from varloom.plans.intake import cohort_qc, sample_qc
 from varloom.plans.joint_genotyping import joint_genotyping, publish_combined
 from varloom.queries.laboratory import Laboratory
 from varloom.schemas import SITE_CALLS, SITE_KEY
+from varloom.sources.tables import GVCF_PREFIX
+
+_FILTERED_SITES = [*SITE_KEY, "id", "ref", "alts", "qual", "ac", "an", "an DIV 2 AS n_called", "filter"]
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +46,7 @@ def joint_site_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six features by which called sites are filtered."""
     records = _records(spark, data_dir)
-    sites, pooled = together(spark, lambda: materialize(_site_calls(records)), lambda: pooled_features(records))
-    return with_features(sites, pooled).select(*SITE_KEY, *FEATURE_KEYS)
+    return with_features(_site_calls(records), pooled_features(records)).select(*SITE_KEY, *FEATURE_KEYS)
 
 
 def allele_frequency_em(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +63,17 @@ def joint_genotyping_hard_filter(spark: SparkSession, data_dir: str) -> DataFram
     """The sites of each cohort's multi-sample VCF, labelled by fixed thresholds."""
     lab = Laboratory(spark, data_dir)
     sites = joint_genotyping(lab["gvcf_records"], lab["known_variants"], lab.output("joint"), use_vqsr=False)
-    return sites.selectExpr(*SITE_KEY, "id", "ref", "alts", "qual", "ac", "an", "an DIV 2 AS n_called", "filter")
+    return sites.selectExpr(*_FILTERED_SITES)
+
+
+def joint_genotyping_from_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hard-filtered sites of each cohort, called from only those samples that pass QC."""
+    lab = Laboratory(spark, data_dir)
+    records, output = lab["gvcf_records"], lab.output("passing")
+    manifest = f"{output}/manifest.tsv"
+    cohort_qc(sample_qc(lab["alignments"], records, f"{output}/qc"), GVCF_PREFIX, manifest, f"{output}/report.tsv")
+    sites = joint_genotyping(records, lab["known_variants"], f"{output}/joint", use_vqsr=False, manifest=manifest)
+    return sites.selectExpr(*_FILTERED_SITES, "n_samples")
 
 
 def joint_genotyping_recalibrated(spark: SparkSession, data_dir: str) -> DataFrame:

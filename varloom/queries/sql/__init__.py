@@ -1,7 +1,8 @@
 """The queries restated in DuckDB SQL, as plainly as possible and with no regard for scale.
 
 The tests compare each query with its file. A file reads the input tables by name, and other files that its
-``-- uses:`` line names.
+``-- uses:`` line names. ``{name}`` stands for the whole statement of another file, evaluated where it is written, so
+that it sees the tables which the enclosing query has redefined.
 """
 
 import re
@@ -26,4 +27,4 @@ def has_statement(name: str) -> bool:
 def statement(name: str) -> str:
     """One self-contained SELECT for the file of that name."""
     steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_text(step)})" for step in (*_prerequisites(name), name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    return re.sub(r"\{([a-z_]+)\}", lambda nested: f"({statement(nested[1])})", f"WITH {steps}\nSELECT * FROM {name}")

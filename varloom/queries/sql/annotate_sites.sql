@@ -1,4 +1,5 @@
 -- uses: predict_consequences, hgvs_substitutions, hgvs_coding_indels, annotate_frequencies, annotate_scores
+-- uses: annotate_protein_changes
 WITH pairs AS (
     SELECT * REPLACE (coalesce(transcript_id, '') AS transcript_id), transcript_id AS feature FROM overlap_transcripts
 )
@@ -11,4 +12,7 @@ NATURAL JOIN (SELECT * REPLACE (coalesce(transcript_id, '') AS transcript_id) FR
 NATURAL JOIN annotate_frequencies
 NATURAL LEFT JOIN transcript_coordinates
 NATURAL LEFT JOIN coding_change
-NATURAL LEFT JOIN (SELECT * FROM hgvs_substitutions UNION ALL BY NAME SELECT * FROM hgvs_coding_indels)
+NATURAL LEFT JOIN (
+    SELECT * FROM hgvs_substitutions
+    UNION ALL BY NAME SELECT * FROM annotate_protein_changes NATURAL LEFT JOIN hgvs_coding_indels
+)
