@@ -51,7 +51,8 @@ def zipped(members, comment=b"", deflated=()):
 
 def foreign_package(index_name, pack=bytes, shift=0):
     """Two uncompressed records with a gap between them, and their index."""
-    records = [b"WARC/1.0\r\nwarc-type: resource\r\nContent-Length: 3\r\n\r\n%b\r\n\r\n" % text for text in (b"one", b"two")]
+    record = b"WARC/1.0\r\nwarc-type: resource\r\nContent-Length: 3\r\n\r\n%b\r\n\r\n"
+    records = [record % b"one", record % b"two"]
     size = len(records[0])
     places = [{"offset": str(at + shift), "length": str(size), "filename": "a.warc"} for at in (0, size + 4)]
     index = "!meta 0 {}\n" + "".join(f"org,example)/ 2024 {json.dumps(place)}\n" for place in places)
@@ -90,7 +91,8 @@ def test_given_pages_and_copies_of_them_match_sql(spark, tmp_path):
     odd = [{"page_id": 10**12 + page_id, "url": url, "html": html} for page_id, url, html in ODD_PAGES[:6]]
     table = pa.Table.from_pylist(given + copies + odd)
     pq.write_table(table, tmp_path / "pages.parquet")
-    assert differences(queries.archived_pages(spark, str(tmp_path)).toArrow(), corpus_sql(ARCHIVED_PAGES, pages=table)) == ""
+    archived = queries.archived_pages(spark, str(tmp_path)).toArrow()
+    assert differences(archived, corpus_sql(ARCHIVED_PAGES, pages=table)) == ""
 
 
 def test_odd_pages_come_back_whole_and_other_tools_read_the_packages(spark, tmp_path):
@@ -102,7 +104,8 @@ def test_odd_pages_come_back_whole_and_other_tools_read_the_packages(spark, tmp_
     assert values(resolve_revisits(read, "payload"), "page_id", "original", "payload") == ordered(
         [(page_id, revisits.get(page_id), (html or "").encode()) for page_id, _, html in ODD_PAGES]
     )
-    assert values(read.where("page_id <= 2"), "url") == ["about:blank", "http://www.example.org/a%20b%20%20WARC-Type:%20x"]
+    urls = values(read.where("page_id <= 2"), "url")
+    assert urls == ["about:blank", "http://www.example.org/a%20b%20%20WARC-Type:%20x"]
     wanted = packages.index().where("url_key = 'org,example,blog)/path?q=1'")
     empty_digest = "sha1:" + base64.b32encode(hashlib.sha1().digest()).decode()
     assert values(packages.records(wanted), "page_id", "headers.warc-payload-digest") == [(4, empty_digest)]

@@ -52,7 +52,8 @@ def test_recall_against_brute_force_and_nothing_beyond_the_tolerance(spark):
         around = [prose(draw.random(), draw.randint(0, 15)) for _ in range(2)]
         planted[doc_id, item_id] = f" {with_edits(items[item_id], n_edits, draw)} ".join(around)
     docs = documents(spark, [(doc_id, text) for (doc_id, _), text in planted.items()])
-    matches = with_matches(docs, benchmark(spark, list(enumerate(items)))).selectExpr("document.doc_id", "inline(matches)")
+    matched = with_matches(docs, benchmark(spark, list(enumerate(items))))
+    matches = matched.selectExpr("document.doc_id", "inline(matches)")
     found = {(row.doc_id, row.item_id): row.distance for row in matches.collect()}
 
     distances = {pair: least_distance(items[pair[1]], text) for pair, text in planted.items()}
@@ -62,7 +63,8 @@ def test_recall_against_brute_force_and_nothing_beyond_the_tolerance(spark):
 
 
 def test_given_corpus_is_flagged_where_it_quotes_an_item(spark):
-    items, docs = given_rows("sf0.01", "benchmark", "item_id", "text"), given_rows("sf0.01", "documents", "doc_id", "text")
+    items = given_rows("sf0.01", "benchmark", "item_id", "text")
+    docs = given_rows("sf0.01", "documents", "doc_id", "text")
     quoted = {doc_id: [item_id for item_id, item in items if item in text] for doc_id, text in docs}
     found = queries.benchmark_leaks(spark, data_dir("sf0.01")).collect()
     assert {row.doc_id: [match.item_id for match in row.matches if not match.distance] for row in found} == quoted

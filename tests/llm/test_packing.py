@@ -79,7 +79,8 @@ def test_sequences_hold_every_piece_at_its_offset(spark):
     pieces = token_pieces(documents(spark, rows), tokenizer_file(queries.TOKENIZER), capacity=16)
     packed = spark.createDataFrame(pack(pieces.selectExpr("*", "'x' AS number", "'x' AS offset"), 16).toArrow())
     assert values(packed, *pieces.columns) == plain_pieces(rows, queries.TOKENIZER, 16)
-    assert values(packed.where("doc_id IN (400, 401)"), "doc_id", "piece", "length") == [(400, 0, 16), (401, 0, 1), (401, 1, 16)]
+    at_the_limit = values(packed.where("doc_id IN (400, 401)"), "doc_id", "piece", "length")
+    assert at_the_limit == [(400, 0, 16), (401, 0, 1), (401, 1, 16)]
     strung = dict(values(sequences(packed), "sequence_id", "ids"))
     assert count_gapless_sequences(packed, 16) == len(strung)
     assert all(strung[row.sequence_id].startswith(row.ids, 4 * row.offset) for row in packed.collect())

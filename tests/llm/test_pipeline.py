@@ -31,8 +31,8 @@ def corpus(tmp_path_factory):
         QUOTING: f"{fresh[1]}\t{fresh[0][:400]}",
         LEAKING: fresh[2],
     }
-    added = [{"doc_id": doc_id, "text": text} for doc_id, text in [*planted.items(), *ODD_ROWS]]
-    tables["documents"] = pa.concat_tables([tables["documents"], pa.Table.from_pylist(added, tables["documents"].schema)])
+    rows = [{"doc_id": doc_id, "text": text} for doc_id, text in [*planted.items(), *ODD_ROWS]]
+    tables["documents"] = pa.Table.from_pylist(tables["documents"].to_pylist() + rows, tables["documents"].schema)
     tables["benchmark"] = pa.table({"item_id": [1], "text": [" ".join(fresh[2].split()[50:80])]})
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")

@@ -55,8 +55,8 @@ class _Neighbourhoods:
 class Anchors:
     """The product of some codes, each over its own stretch of a fingerprint's low bits.
 
-    The stretches share one allowance of ``max_distance`` bits beyond their radii. At distance 3, one Golay code has 4,096
-    anchors with about 71 near any word; two have 17 million with about 300 near, and all three 34 billion.
+    The stretches share one allowance of ``max_distance`` bits beyond their radii. At distance 3, one Golay code has
+    4,096 anchors with about 71 near any word; two have 17 million with about 300 near, and all three 34 billion.
     """
 
     def __init__(self, codes: Sequence[PerfectCode], max_distance: int):

@@ -89,7 +89,8 @@ class _Shelf:
         keys = self.hashers.keys(windows_at(ids, starts, self.size, offsets[texts], offsets[texts + 1]))
         hits = np.flatnonzero(np.asarray(pc.is_in(keys.ravel(), pa.array(self.keys))))
         firsts, stops = (np.searchsorted(self.keys, keys.ravel()[hits], side) for side in ("left", "right"))
-        colliding = np.repeat(hits // keys.shape[1], stops - firsts) << 32 | self.item_of_key[ranges(firsts, stops - firsts)]
+        counts = stops - firsts
+        colliding = np.repeat(hits // keys.shape[1], counts) << 32 | self.item_of_key[ranges(firsts, counts)]
         candidates, width = distinct(colliding), self.size + 4 * self.n_edits
         for some in np.array_split(candidates, 1 + len(candidates) * width // _CELLS_AT_ONCE):
             windows, items = np.divmod(some, 1 << 32)

@@ -76,7 +76,8 @@ def train_text_model(docs: DataFrame) -> TextModel:
         for batch in batches:
             for rows, texts in Texts.of(batch["text"]).portions(_PORTION_BYTES):
                 hashes, offsets = texts.ngrams(_ORDERS, _HASH_BITS)
-                np.add.at(counts, (batch["language"][rows].to_numpy()[owners(offsets)] << _HASH_BITS | hashes).ravel(), 1)
+                numbers = batch["language"][rows].to_numpy()[owners(offsets)]
+                np.add.at(counts, (numbers << _HASH_BITS | hashes).ravel(), 1)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     numbered = labelled.selectExpr("text", f"array_position(array({literals(languages)}), lang) - 1 AS language")
@@ -155,14 +156,16 @@ def identify_languages(
     usual = leaning_to(f"try_element_at({literal_map({'': '', **suffix_languages})}, suffix)")
     domains = skew_join(domains, derive(added_up(domains, "domain", "suffix"), prior=usual), ["suffix"])
     domains = derive(domains, prior=_smoothed("suffix", "domain", "prior", strength))
-    hosts = derive(skew_join(hosts, domains, ["domain", "suffix"]), prior=_smoothed("domain", "host", "prior", strength))
+    hosts = skew_join(hosts, domains, ["domain", "suffix"])
+    hosts = derive(hosts, prior=_smoothed("domain", "host", "prior", strength))
     host_priors = Lookup(hosts.select("host", "host_n", "host_mass", "prior"), ["host"])
 
     # P(declared | language). Declarations have at most three letters, which bounds the rows of the one window.
     declarations = added_up(evidence.where("declared <> ''"), "page", "declared")
     totals = ", ".join(f"sum(declared_mass[{at}]) OVER ()" for at in range(count))
     declarations = derive(declarations, totals=f"array({totals})", expected=leaning_to("declared"))
-    declared_fit = f"transform(declared_mass, (n, i) -> ln((n + {strength}D * expected[i]) / (totals[i] + {strength}D)))"
+    smoothed_share = f"(n + {strength}D * expected[i]) / (totals[i] + {strength}D)"
+    declared_fit = f"transform(declared_mass, (n, i) -> ln({smoothed_share}))"
     declared_fits = Lookup(declarations.selectExpr("declared", f"{declared_fit} AS declared_fit"), ["declared"])
 
     rows = host_priors.attach(evidence, "host_n", "host_mass", "prior", how="left")

@@ -18,7 +18,7 @@ from varloom.frames import summarize
 from varloom.llm.scratch import store
 from varloom.operators.ranking import numbered
 
-_SEATS = pa.schema(dict.fromkeys(["length", "first", "last", "first_sequence", "per_sequence", "first_offset"], "int64"))
+_SEAT_COLUMNS = ("length", "first", "last", "first_sequence", "per_sequence", "first_offset")
 
 
 def _fullest(longest: int, stock: list[int], capacity: int) -> Counter[int]:
@@ -42,8 +42,8 @@ def _fullest(longest: int, stock: list[int], capacity: int) -> Counter[int]:
 def minimum_slack_plan(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter[int], int]]:
     """Combinations of lengths, the fullest first, each with the number of sequences that it fills.
 
-    Of equally full ones, that with the longest piece goes first. A combination is repeated until one of its lengths runs
-    short, so their number is bounded by the capacity and not by the corpus.
+    Of equally full ones, that with the longest piece goes first. A combination is repeated until one of its lengths
+    runs short, so their number is bounded by the capacity and not by the corpus.
     """
     stock = [counts.get(length, 0) for length in range(capacity + 1)]
     # The slack around a longest piece only grows as the stock shrinks, so the last one found is a lower bound.
@@ -74,7 +74,7 @@ def _seats(counts: Mapping[int, int], capacity: int) -> pa.Table:
             seated[length] += n * n_sequences
             offset += n * length
         sequence += n_sequences
-    return pa.Table.from_pylist([dict(zip(_SEATS.names, seat)) for seat in seats], _SEATS)
+    return pa.table({name: pa.array([seat[at] for seat in seats], pa.int64()) for at, name in enumerate(_SEAT_COLUMNS)})
 
 
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -100,7 +100,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """The training rows of packed token pieces: ``sequence_id``, its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Packed token pieces as training rows: ``sequence_id``, ``ids``, and the pieces' ``doc_ids`` and ``offsets``."""
     gathered = summarize(packed, ["sequence_id"], pieces="sort_array(collect_list(struct(offset, doc_id, ids)))")
     ids = "aggregate(pieces, X'', (ids, piece) -> concat(ids, piece.ids)) AS ids"
     return gathered.selectExpr("sequence_id", ids, "pieces.doc_id AS doc_ids", "pieces.offset AS offsets")

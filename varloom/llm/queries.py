@@ -117,8 +117,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents the voting rules keep, of those that are not too short or too repetitive to be considered."""
     judged, _ = quality_posteriors(corpus_table(spark, data_dir, "documents"))
-    verdicts = derive(
-        judged, base_failed="n_words < 10 OR 100 * n_repeat_words > 20 * n_words", kept="NOT base_failed AND posterior >= 0.5"
-    )
+    is_unusable = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
+    verdicts = derive(judged, base_failed=is_unusable, kept="NOT base_failed AND posterior >= 0.5")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "posterior")

@@ -54,7 +54,7 @@ class _WordEncoder(_Encoder):
         parts = json.loads(definition)
         splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
         return (
-            (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) == ("ByteLevel", False, True)
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items() <= splitter.items()
             and model.get("type") == "BPE"
             and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
             and not parts["normalizer"]
@@ -125,8 +125,8 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: i
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """``doc_id, piece, start, length, ids``: each document's ids and then ``end_id``, as little-endian 32-bit integers.
 
-    Only a document of more than ``capacity`` ids is cut, into full pieces and a first one that may be shorter. A null or
-    empty text is one piece of one id. Repeated rows and null ids are encoded like any other. ``tokenizer_path`` is a
+    Only a document of more than ``capacity`` ids is cut, into full pieces and a first one that may be shorter. A null
+    or empty text is one piece of one id. Repeated rows and null ids are encoded like any other. ``tokenizer_path`` is a
     ``tokenizers`` JSON file where the job is submitted; executors need no copy.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")

@@ -95,9 +95,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``doc_id, text, label`` rows of ``tables.examples``.
 
-    The log-count ratios, and the choice of the ``n_features`` n-grams with the highest chi-square statistic, rest on all
-    examples. The weights are fitted on a sample of at most ``max_rows``. Repeated rows count each time. Without examples
-    of both labels, every text gets the smoothed share of toxic ones, which is 0.5 if there are none at all.
+    The log-count ratios, and the choice of the ``n_features`` n-grams with the highest chi-square statistic, rest on
+    all examples. The weights are fitted on a sample of at most ``max_rows``. Repeated rows count each time. Without
+    examples of both labels, every text gets the smoothed share of toxic ones, which is 0.5 if there are none at all.
     """
     n_clean, n_toxic = labelled.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
     n_rows = n_clean + n_toxic

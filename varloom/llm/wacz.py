@@ -65,8 +65,11 @@ def _write_package(stream: pa.NativeFile, batches: Iterable[pa.RecordBatch], com
             yield packed
 
     with zipfile.ZipFile(stream, "w") as package:
-        contents = {f"archive/{_WARC_NAME}": compressed_records(), "indexes/index.cdxj": index, "pages/pages.jsonl": pages}
-        resources = [_add_member(package, name, parts) for name, parts in contents.items()]
+        resources = [
+            _add_member(package, f"archive/{_WARC_NAME}", compressed_records()),
+            _add_member(package, "indexes/index.cdxj", index),
+            _add_member(package, "pages/pages.jsonl", pages),
+        ]
         manifest = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
         _add_member(package, "datapackage.json", [json.dumps(manifest).encode()])
     return len(index)
@@ -181,7 +184,7 @@ class Packages:
             raise InvalidInputError(f"{uri}{found.package}: {found.problem}")
 
     def index(self, split_bytes: int = _BYTES_PER_TASK) -> DataFrame:
-        """A row per record: ``package, url_key, url, mime, digest``, and its bytes ``start`` to ``stop`` in the file."""
+        """A row per record: ``package, url_key, url, mime, digest``, and its byte range ``start`` to ``stop``."""
         uri = self.uri
 
         def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,17 +194,22 @@ class Packages:
                         yield pa.record_batch({"package": [split["package"]] * len(lines), "line": lines})
 
         indexes = derive(self.members.where(_IS_INDEX), is_plain=f"method = {STORED} AND NOT endswith(name, '.gz')")
-        splits = indexes.selectExpr("*", f"explode(sequence(0L, IF(is_plain, size, 0L), {split_bytes}L)) AS split_start")
-        splits = derive(splits, split_end=f"split_start + {split_bytes}").repartition(self.n_tasks, "package", "split_start")
+        starts = f"explode(sequence(0L, IF(is_plain, size, 0L), {split_bytes}L)) AS split_start"
+        splits = indexes.selectExpr("*", starts).repartition(self.n_tasks, "package", "split_start")
+        splits = derive(splits, split_end=f"split_start + {split_bytes}")
         lines = derive(splits.mapInArrow(read_splits, "package string, line binary"), line="STRING(line)")
         fields = ", ".join(f"{name} string" for name in ("url", "mime", "digest", "offset", "length", "filename"))
         entries = lines.where(r"line RLIKE r'^[^!\s]'").selectExpr(
-            "package", "substring_index(line, ' ', 1) AS url_key", f"from_json(get(split(line, ' ', 3), 2), '{fields}') AS entry"
+            "package",
+            "substring_index(line, ' ', 1) AS url_key",
+            f"from_json(get(split(line, ' ', 3), 2), '{fields}') AS entry",
+            "concat('archive/', entry.filename) AS name",
         )
         warcs = self.members.where(_IS_WARC).drop("method")
-        located = skew_join(derive(entries, name="concat('archive/', entry.filename)"), warcs, ["package", "name"], "left")
         located = derive(
-            located, start="offset + try_cast(entry.offset AS BIGINT)", stop="start + try_cast(entry.length AS BIGINT)"
+            skew_join(entries, warcs, ["package", "name"], "left"),
+            start="offset + try_cast(entry.offset AS BIGINT)",
+            stop="start + try_cast(entry.length AS BIGINT)",
         )
         failure = "raise_error(concat(package, ': an index entry points outside the WARC files: ', url_key))"
         stop = f"IF(offset <= start AND start < stop AND stop <= offset + size, stop, {failure}) AS stop"
@@ -210,8 +218,8 @@ class Packages:
     def records(self, entries: DataFrame | None = None) -> DataFrame:
         """The records of some rows of ``index``, by default of all.
 
-        Columns are ``package, record_type, record_id, refers_to, page_id, url``, all WARC ``headers`` by lower-case name,
-        and the ``payload``, which is empty for a revisit; see ``warc.resolve_revisits``.
+        Columns are ``package, record_type, record_id, refers_to, page_id, url``, all WARC ``headers`` by lower-case
+        name, and the ``payload``, which is empty for a revisit; see ``warc.resolve_revisits``.
         """
         uri = self.uri
 

@@ -14,7 +14,8 @@ _CONV_DIGITS, _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKL
 def payload_digest(payload: str) -> str:
     """The SHA-1 of a binary SQL expression in upper-case base 32. Ten hexadecimal digits make eight such."""
     groups = ", ".join(f"lpad(conv(substr(hex, {start}, 10), 16, 32), 8, '0')" for start in range(1, 40, 10))
-    return f"translate(transform(array(sha1({payload})), hex -> concat({groups}))[0], '{_CONV_DIGITS}', '{_BASE32_DIGITS}')"
+    digits = f"transform(array(sha1({payload})), hex -> concat({groups}))[0]"
+    return f"translate({digits}, '{_CONV_DIGITS}', '{_BASE32_DIGITS}')"
 
 
 def _record_id(page_id: str) -> str:
@@ -39,8 +40,9 @@ def _url_key(url: str) -> str:
 def page_records(pages: DataFrame, captured_at: str, min_revisit_bytes: int = 0) -> DataFrame:
     """A WARC ``record`` for each row of ``page_id, url, html``, with its ``url, url_key, date, mime`` and ``digest``.
 
-    Of pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is a response and the others
-    revisit it; smaller payloads are always responses. ``captured_at`` is a UTC time such as ``2024-01-01T00:00:00Z``.
+    Of pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is a response and the
+    others revisit it; smaller payloads are always responses. ``captured_at`` is a UTC time such as
+    ``2024-01-01T00:00:00Z``.
 
     A null ``html`` is an empty payload. A page without a ``url`` gets ``about:blank``; elsewhere spaces and control
     characters become ``%20``. A null id counts as the smallest, and repeated rows give repeated records of one type.
