@@ -1,20 +1,24 @@
 """From raw documents to packed training sequences. It belongs to ``varloom.llm``.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the labels and the benchmark. All
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents``. To run it: ``python corpus_pipeline.py CORPUS_FOLDER OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from varloom.frames import derive
 from varloom.llm.decontamination import decontaminate
-from varloom.llm.packing import pack
+from varloom.llm.packing import pack, sequences
 from varloom.llm.queries import QUALITY_THRESHOLD, SEQUENCE_TOKENS, TOKENIZER, quality_model
 from varloom.llm.repeats import remove_repeats
 from varloom.llm.scratch import store
 from varloom.llm.simhash import drop_near_duplicates
 from varloom.llm.tables import corpus_table
 from varloom.llm.tokens import token_pieces, tokenizer_file
+from varloom.session import build_session
+from varloom.sinks.tables import publish
 from varloom.storage import temporary_folder
 
 
@@ -60,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir), folder)
         return store(last_stage(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus, and publish it as a table of training sequences.")
+    parser.add_argument("corpus_folder")
+    parser.add_argument("output")
+    arguments = parser.parse_args()
+    publish(sequences(run(build_session(), arguments.corpus_folder)), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
