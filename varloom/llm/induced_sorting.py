@@ -17,7 +17,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from varloom.llm.arrays import changes, distinct
-from varloom.llm.spill import DiskQueue, disk_array, disk_zeros
+from varloom.llm.spill import DiskQueue, DiskWriter, disk_array, disk_zeros, index_type
 
 _INDUCED, _SEED = 0, 1
 _BYTE_BANDS = np.arange(257)
@@ -64,29 +64,29 @@ class _Level:
 
     def __init__(self, text: np.ndarray, edges: np.ndarray, memory: int):
         self.text, self.edges, self.memory = text, edges, memory
+        self.index_type = index_type(len(text))
         self.is_small = disk_zeros(len(text), bool)
         for part in reversed(self._parts(len(text) - 1)):
             here, following = text[part], text[part.start + 1 : part.stop + 1]
             steps = np.flatnonzero(here != following)
             verdicts = np.append(here[steps] < following[steps], self.is_small[part.stop])
             self.is_small[part] = np.repeat(verdicts, np.diff(steps, prepend=-1, append=len(here) - 1))
+        self.bands = text
+        if text.dtype != np.uint8:
+            bands = (np.searchsorted(edges, text[part], "right") - 1 for part in self._parts(len(text)))
+            self.bands = disk_array(bands, np.min_scalar_type(len(edges)))
 
     def _parts(self, size: int) -> list[slice]:
         return [slice(start, min(start + self.memory, size)) for start in range(0, size, self.memory)]
 
     def _is_sample(self, positions: np.ndarray) -> np.ndarray:
-        return (self.is_small[positions] > self.is_small[positions - 1]) & (positions > 0)
-
-    def _bands(self, positions: np.ndarray) -> np.ndarray:
-        symbols = self.text[positions]
-        if symbols.dtype == np.uint8:
-            return symbols
-        return (np.searchsorted(self.edges, symbols, "right") - 1).astype(np.min_scalar_type(len(self.edges)))
+        return (self.is_small.take(positions) > self.is_small.take(positions - 1)) & (positions > 0)
 
     def _inducers(self, positions: np.ndarray, direction: int) -> tuple[np.ndarray, np.ndarray]:
         """Which of the suffixes have a predecessor for this sweep to place, and the bands of those."""
-        inducers = np.flatnonzero((self.is_small[positions - 1] == (direction < 0)) & (positions > 0))
-        return inducers, self._bands(positions[inducers] - 1)
+        before = positions - 1
+        (inducers,) = ((self.is_small.take(before) == (direction < 0)) & (before >= 0)).nonzero()
+        return inducers, self.bands.take(before.take(inducers))
 
     def _settle(self, band: int, queue: DiskQueue, direction: int) -> tuple[np.ndarray, np.ndarray]:
         """Order all suffixes of a band of several symbols, and mark those that differ from the one before.
@@ -100,14 +100,15 @@ class _Level:
         sources, passed = [np.arange(n_known)], 0
         while len(generations[-1]):
             inducers, bands = self._inducers(generations[-1], direction)
-            sources.append(passed + inducers[bands == band])
+            inducers = inducers.compress(bands == band)
+            sources.append(passed + inducers)
             passed += len(generations[-1])
-            generations.append(generations[-1][inducers[bands == band]] - 1)
+            generations.append(generations[-1].take(inducers) - 1)
         positions, source = np.concatenate(generations), np.concatenate(sources)
 
         size = len(positions)
         kinds = np.repeat([0, 2, 1], [queued.shape[1], seeds.shape[1], size - n_known])
-        classes = 3 * direction * (self.text[positions] - self.edges[band]) + kinds
+        classes = 3 * direction * (self.text.take(positions) - self.edges[band]) + kinds
         classes, order = np.divmod(np.sort(classes * size + np.arange(size)), size)
         is_new = changes(classes, np.concatenate([queued[1], seeds[1], np.zeros(size - n_known, np.int64)])[order])
         rank = np.empty(size, np.int64)
@@ -126,14 +127,14 @@ class _Level:
         self, seeds: Iterable[np.ndarray], direction: int, prefixes: _CommonPrefixes | None
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Yield batches of ``position, rank, common prefix``: the seeds and all that they induce, rising or falling."""
-        with closing(DiskQueue(3, self.memory)) as queue:
+        with closing(DiskQueue(3, self.memory, self.index_type)) as queue:
             for tuples in seeds:
-                bands = self._bands(tuples[0])
+                bands = self.bands.take(tuples[0])
                 order = np.argsort(bands, kind="stable")
-                queue.push(2 * direction * bands[order].astype(np.int64) + _SEED, tuples.take(order, axis=1))
+                queue.push(2 * direction * bands.take(order).astype(np.int32) + _SEED, tuples.take(order, axis=1))
             if direction > 0:
                 last = np.array([[len(self.text) - 1], [0], [0]])
-                queue.push(2 * self._bands(last[0]).astype(np.int64) + _INDUCED, last)
+                queue.push(2 * self.bands.take(last[0]).astype(np.int32) + _INDUCED, last)
 
             rank, previous_key, previous_position = 0, None, len(self.text)
             since = np.zeros(256, np.int64)
@@ -147,17 +148,18 @@ class _Level:
                 else:
                     positions, is_new = self._settle(band, queue, direction)
                     common = np.zeros_like(positions)
-                ranks = rank + np.cumsum(is_new)
+                ranks = rank + np.cumsum(is_new, dtype=self.index_type)
 
                 inducers, bands = self._inducers(positions, direction)
                 order = np.argsort(bands, kind="stable")
                 order = order if is_single else order[bands[order] != band]
-                inducers, bands = inducers[order], bands[order]
-                induced = np.stack([positions[inducers] - 1, ranks[inducers], np.zeros_like(inducers)])
+                inducers, bands = inducers.take(order), bands.take(order)
+                induced = np.zeros((3, len(inducers)), self.index_type)
+                induced[0], induced[1] = positions.take(inducers) - 1, ranks.take(inducers)
                 if prefixes:
                     common = np.append(prefixes.measure(np.array([previous_position, positions[0]])), common[1:])
                     induced[2] = prefixes.induce(common, inducers, bands, since)
-                queue.push(2 * direction * bands.astype(np.int64) + _INDUCED, induced)
+                queue.push(2 * direction * bands.astype(np.int32) + _INDUCED, induced)
                 rank, previous_position = ranks[-1], positions[-1]
                 yield positions, ranks, common
 
@@ -167,13 +169,17 @@ class _Level:
         """All suffixes in falling order, from the tuples of the samples."""
 
         def large_suffixes_falling() -> Iterator[np.ndarray]:
-            rising = self._sweep(samples, 1, prefixes)
-            kept = (np.column_stack(batch).compress(~self.is_small[batch[0]], axis=0) for batch in rising)
-            large, carried = disk_array(kept, np.int64).reshape(-1, 3)[::-1], 0
-            for part in self._parts(len(large)):
-                positions, ranks, common = large[part].T
-                yield np.stack([positions, ranks, np.append(carried, common[:-1])])
-                carried = common[-1]
+            with DiskWriter(self.index_type) as stack:
+                for batch in self._sweep(samples, 1, prefixes):
+                    if len(large := np.flatnonzero(~self.is_small.take(batch[0]))):
+                        stack.append(*(column.take(large) for column in batch), [len(large)])
+                batches, carried = stack.array(), 0
+            while len(batches):
+                size = 3 * int(batches[-1]) + 1
+                batches, tuples = batches[:-size], batches[-size:-1].reshape(3, -1)[:, ::-1].copy()
+                # Falling, a suffix's neighbour is the one that followed it before.
+                tuples[2], carried = np.append(carried, tuples[2, :-1]), tuples[2, -1]
+                yield tuples
 
         return self._sweep(large_suffixes_falling(), -1, prefixes)
 
@@ -189,19 +195,20 @@ class _Level:
 
     def _sorted_samples(self) -> np.ndarray:
         everywhere = (np.arange(part.start, part.stop) for part in self._parts(len(self.text)))
-        samples = disk_array((positions[self._is_sample(positions)] for positions in everywhere), np.int64)
-        positions, names = disk_array(self._named_samples(samples), np.int64).reshape(-1, 2).T
+        samples = disk_array((some.compress(self._is_sample(some)) for some in everywhere), self.index_type)
+        positions, names = disk_array(self._named_samples(samples), self.index_type).reshape(-1, 2).T
         if not len(samples) or names[-1] == len(samples):
             return positions[::-1]
 
         # Samples are never neighbours, so half a position identifies one.
-        symbol_at = disk_zeros(len(self.text) // 2 + 1, np.int64)
+        symbol_at = disk_zeros(len(self.text) // 2 + 1, self.index_type)
         for part in self._parts(len(samples)):
             symbol_at[positions[part] // 2] = names[-1] - names[part]
-        reduced = disk_array((symbol_at[samples[part] // 2] for part in self._parts(len(samples))), np.int64)
+        symbols = (symbol_at.take(samples[part] // 2) for part in self._parts(len(samples)))
+        reduced = disk_array(symbols, self.index_type)
         cuts = names[-1] - names[:: self.memory]
         deeper = _Level(reduced, distinct(np.concatenate([[0], cuts, cuts + 1])), self.memory)
-        return disk_array((samples[found] for found, _ in deeper.suffixes()), np.int64)[::-1]
+        return disk_array((samples.take(found) for found, _ in deeper.suffixes()), self.index_type)[::-1]
 
     def suffixes(self, prefixes: _CommonPrefixes | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         def ordered_samples() -> Iterator[np.ndarray]:

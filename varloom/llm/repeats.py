@@ -10,6 +10,7 @@ window whose minimizer no other document holds has no equal there, and stays beh
 sorted, which brings equal windows together and shows the first document of each.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -23,38 +24,45 @@ from varloom.llm.arrays import changes, from_blobs, mix, offsets_of, ranges, run
 from varloom.llm.blocks import Blocks, part_count, requests
 from varloom.llm.induced_sorting import sorted_suffixes
 from varloom.llm.scratch import store, store_counting
-from varloom.llm.spill import DiskWriter, disk_zeros
+from varloom.llm.spill import DiskWriter, disk_zeros, index_type
 from varloom.llm.texts import Texts
 from varloom.operators.joins import skew_join
 from varloom.storage import temporary_folder
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 _TEXT_BYTES_PER_BUCKET = 16 << 20
-_HASHED_AT_ONCE = 1 << 15
+_HASHED_AT_ONCE = 15_000
+# Longer substrings are shared by chance less often, but change more often from one window to the next.
+_MINIMIZER_SHARE = 0.64
 _WINDOWS_PER_PLACE = 4096
 _RUNS_PER_PIECE = 32
 _MOST_WINDOWS_PER_PIECE = 1024
-_DIGEST_BYTES = 32
-_BYTE_HASHES = mix(np.arange(256))
+_DIGEST_BYTES = 16
+_RANDOM_BITS = mix(np.arange(256))
 _SHARED = np.uint32(1)
 
 
-def _minimizers(data: np.ndarray, length: int) -> np.ndarray:
-    """The minimizer of each window, over substrings of the largest power of two within two thirds of ``length``."""
-    hashes, width = _BYTE_HASHES[data], 1
-    while 3 * width <= length:
-        hashes = hashes[:-width] * (mix(np.array([width])) | np.uint64(3)) + hashes[width:]
-        width *= 2
+def _doubling_steps(width: int) -> Iterator[int]:
+    """The shifts by which values that cover one position are combined into values that cover ``width``."""
     covered = 1
-    while step := min(covered, length - width + 1 - covered):
-        hashes = np.minimum(hashes[:-step], hashes[step:])
+    while step := min(covered, width - covered):
+        yield step
         covered += step
+
+
+def _minimizers(data: np.ndarray, length: int) -> np.ndarray:
+    """The minimizer of each window."""
+    hashes, width = _RANDOM_BITS.take(data), math.ceil(_MINIMIZER_SHARE * length)
+    for step, multiplier in zip(_doubling_steps(width), _RANDOM_BITS):
+        hashes = hashes[:-step] * (multiplier | 3) + hashes[step:]
+    for step in _doubling_steps(length - width + 1):
+        hashes = np.minimum(hashes[:-step], hashes[step:])
     return hashes
 
 
 @dataclass(frozen=True)
 class _Runs:
-    """The runs of consecutive windows with one minimizer in a block of texts. Positions count from the block's start."""
+    """The runs of consecutive windows with one minimizer in a block of texts. Positions count from its start."""
 
     rows: np.ndarray
     starts: np.ndarray
@@ -111,7 +119,7 @@ def _choose_homes(proposed: pa.Table) -> pa.Table:
 
 
 def _cut_pieces(block: pa.Table, answers: pa.Table, length: int) -> pa.Table:
-    """The stretches of windows with one home. They are also cut where the content says, so that copies are cut alike."""
+    """The stretches of windows with one home. Their content also decides on cuts, so copies are cut alike."""
     texts = Texts.of(block["text"])
     runs = _Runs.of(texts, length)
     order, offsets = runs.by_minimizer()
@@ -125,14 +133,14 @@ def _cut_pieces(block: pa.Table, answers: pa.Table, length: int) -> pa.Table:
     n_pieces = -((runs.starts[firsts] - runs.ends[lasts]) // _MOST_WINDOWS_PER_PIECE)
     firsts, lasts = np.repeat(firsts, n_pieces), np.repeat(lasts, n_pieces)
     starts = runs.starts[firsts] + _MOST_WINDOWS_PER_PIECE * ranges(0, n_pieces)
-    sizes = np.minimum(runs.ends[lasts] - starts, _MOST_WINDOWS_PER_PIECE) + length - 1
-    rows = runs.rows[firsts]
+    ends = np.minimum(runs.ends[lasts], starts + _MOST_WINDOWS_PER_PIECE) + length - 1
+    rows, data = runs.rows[firsts], texts.data.tobytes()
     pieces = {
         "doc_id": block["doc_id"].take(rows),
         "text_key": block["text_key"].take(rows),
         "start": starts - texts.offsets[rows],
         "home": (homes[firsts] >> 1).astype(np.int64),
-        "piece": to_blobs(texts.data[ranges(starts, sizes)], offsets_of(sizes)),
+        "piece": pa.array([data[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary()),
     }
     return pa.table(pieces)
 
@@ -172,7 +180,7 @@ def _spool(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
 def _first_documents(batches: Iterator[pa.RecordBatch], length: int, memory: int) -> Iterator[pa.RecordBatch]:
     """For each piece of a shard, the byte ranges whose windows first occur in one document, and that document."""
     text, records = _spool(batches)
-    class_at, n_classes = disk_zeros(len(text), np.int64), 0
+    class_at, n_classes = disk_zeros(len(text), index_type(len(text))), 0
     for positions, common in sorted_suffixes(text, length, memory):
         classes = n_classes + np.cumsum(common < length)
         class_at[positions], n_classes = classes, classes[-1]
@@ -217,7 +225,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, shard_bytes: int = 3 << 20
         return _first_documents(batches, length, memory)
 
     with temporary_folder(docs.sparkSession, "repeats") as folder:
-        digested = derive(_shared_pieces(docs, length), digest="unhex(sha2(piece, 256))")
+        digested = derive(_shared_pieces(docs, length), digest=f"unhex(left(sha2(piece, 256), {2 * _DIGEST_BYTES}))")
         pieces, total = store_counting(digested, folder, n_bytes="coalesce(sum(length(piece)), 0)")
         n_shards = part_count(docs.sparkSession, total["n_bytes"], shard_bytes)
         unique = summarize(pieces, ["home", "digest", "piece"], doc_id="min(doc_id)")

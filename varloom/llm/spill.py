@@ -14,7 +14,7 @@ from itertools import pairwise
 from typing import BinaryIO
 
 import numpy as np
-from numpy.typing import DTypeLike
+from numpy.typing import ArrayLike, DTypeLike
 
 from varloom.llm.arrays import run_offsets
 
@@ -27,6 +27,11 @@ def _mapped(file: BinaryIO, dtype: DTypeLike) -> np.ndarray:
     return np.asarray(np.memmap(file, dtype)) if file.seek(0, os.SEEK_END) else np.zeros(0, dtype)
 
 
+def index_type(size: int) -> type[np.integer]:
+    """The narrower of the two integer types that can count ``size`` things."""
+    return np.int32 if size < np.iinfo(np.int32).max else np.int64
+
+
 def disk_zeros(size: int, dtype: DTypeLike) -> np.ndarray:
     """An array that the operating system pages in and out as it is used."""
     with _spill_file() as file:
@@ -44,8 +49,9 @@ class DiskWriter(AbstractContextManager):
     def __exit__(self, *error: object) -> None:
         self._file.close()
 
-    def append(self, part: np.ndarray) -> None:
-        self._file.write(np.asarray(part, self.dtype).tobytes())
+    def append(self, *parts: ArrayLike) -> None:
+        for part in parts:
+            self._file.write(np.ascontiguousarray(part, self.dtype))
 
     def array(self) -> np.ndarray:
         return _mapped(self._file, self.dtype)
@@ -73,8 +79,8 @@ class DiskQueue:
     Tuples come and go in batches, as arrays with one column per tuple. Equal priorities leave in the order they came.
     """
 
-    def __init__(self, width: int, memory: int):
-        self.width, self.memory = width, memory
+    def __init__(self, width: int, memory: int, dtype: DTypeLike = np.int64):
+        self.width, self.memory, self.dtype = width, memory, dtype
         self.n_held = 0
         self._lanes: dict[int, _Lane] = {}
         self._priorities: list[int] = []
@@ -95,7 +101,7 @@ class DiskQueue:
             if priority not in self._lanes:
                 self._lanes[priority] = _Lane()
                 heapq.heappush(self._priorities, priority)
-            self._lanes[priority].held.append(tuples[:, start:end].astype(np.int64))
+            self._lanes[priority].held.append(tuples[:, start:end].astype(self.dtype))
         self.n_held += len(priorities)
         if self.n_held > self.memory:
             self._spill()
@@ -115,7 +121,7 @@ class DiskQueue:
         if lane.spilled:
             offset, size = lane.spilled.popleft()
             self._file.seek(offset)
-            tuples = np.frombuffer(self._file.read(size), np.int64).reshape(self.width, -1)
+            tuples = np.frombuffer(self._file.read(size), self.dtype).reshape(self.width, -1)
         else:
             tuples, lane.held = np.concatenate(lane.held, axis=1), []
             self.n_held -= tuples.shape[1]
@@ -125,7 +131,7 @@ class DiskQueue:
 
     def drain(self, priority: int) -> np.ndarray:
         """Remove all tuples of ``priority``. None may be waiting with a lower one."""
-        batches = [np.zeros((self.width, 0), np.int64)]
+        batches = [np.zeros((self.width, 0), self.dtype)]
         while self.least == priority:
             batches.append(self.pop())
         return np.concatenate(batches, axis=1)
