@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varloom.errors import InvalidInputError
-from varloom.frames import summarize
+from varloom.frames import derive, summarize
 from varloom.llm.scratch import store
 from varloom.operators.ranking import numbered
 
@@ -84,19 +84,20 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     length are seated in the order of their ids, nulls first; repeated rows each get a seat. Other columns are carried
     along, and no rows give no rows.
     """
-    stored = store(pieces.selectExpr("length", "doc_id", "piece", "struct(*) AS carried"))
+    wrapped = pieces.selectExpr("length", "doc_id", "piece", "struct(*) AS carried")
+    stored = store(derive(wrapped, row_id="monotonically_increasing_id()"))
     counts = dict(stored.groupBy(F.expr(f"IF(length BETWEEN 1 AND {capacity}, length, NULL)")).count().collect())
     if None in counts:
         raise InvalidInputError(f"{counts[None]} pieces have no length between 1 and {capacity}")
     seats = F.broadcast(pieces.sparkSession.createDataFrame(_seats(counts, capacity)))
-    queued = numbered(stored, ["length"], ["doc_id", "piece"], "number")
+    queued = numbered(stored.drop("carried"), ["length"], ["doc_id", "piece", "row_id"], "number")
     seated = queued.join(seats, "length").where("number BETWEEN first AND last")
     placed = (
         F.col("carried")
         .withField("sequence_id", F.expr("first_sequence + (number - first) DIV per_sequence"))
         .withField("offset", F.expr("first_offset + (number - first) % per_sequence * length"))
     )
-    return seated.select(placed.alias("placed")).select("placed.*")
+    return seated.join(stored.select("row_id", "carried"), "row_id").select(placed.alias("placed")).select("placed.*")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
