@@ -54,8 +54,9 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
 def _tiles(fingerprints: DataFrame, anchors: Anchors, max_distance: int, n_portions: int) -> DataFrame:
     """Rows of some ``residents`` of an anchor, whose home it is, and some of the ``visitors`` that are sent to it."""
 
-    def home(column: pa.Array) -> pa.Array:
-        return pa.array(anchors.near(column.to_numpy(), 0)[0])
+    def find_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(list(anchors.near(batch["fingerprint"].to_numpy(), 0)), ["anchor", "fingerprint"])
 
     def replicate(portion: pa.Table) -> pa.Table:
         near, visitors = anchors.near(portion["fingerprint"].to_numpy(), max_distance)
@@ -63,13 +64,14 @@ def _tiles(fingerprints: DataFrame, anchors: Anchors, max_distance: int, n_porti
         offsets = run_offsets(near[order], np.arange(len(order)) // _TILE_SIDE)
         return pa.table({"anchor": near[order[offsets[:-1]]], "visitors": to_lists(visitors[order], offsets)})
 
-    homes = fingerprints.withColumn("anchor", F.arrow_udf(home, "long")("fingerprint"))
+    homes = fingerprints.mapInArrow(find_homes, "anchor long, fingerprint long")
     crowding = summarize(homes, ["anchor"], n_tiles=f"ceil(count(*) / {_TILE_SIDE})")
     dealt = derive(skew_join(homes, crowding, ["anchor"]), tile="pmod(xxhash64(fingerprint), n_tiles)")
     residents = summarize(dealt, ["anchor", "tile"], residents="collect_list(fingerprint)")
     portioned = derive(fingerprints, portion=f"pmod(xxhash64(fingerprint), {n_portions})")
     visitors = portioned.groupBy("portion").applyInArrow(replicate, "anchor long, visitors array<long>")
-    return skew_join(visitors, residents, ["anchor"]).select("residents", "visitors")
+    # Spark's size estimate knows nothing of the replication, so it must not choose a broadcast by it.
+    return skew_join(visitors.hint("merge"), residents, ["anchor"]).select("residents", "visitors")
 
 
 def close_links(fingerprints: DataFrame, anchors: Anchors, max_distance: int, n_portions: int = 1) -> DataFrame:
