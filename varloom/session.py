@@ -17,6 +17,8 @@ SQL_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
     # The JVM only interprets longer methods, which whole-stage code for wide annotation rows can be.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Long lines and documents would otherwise reach Python in batches whose memory its workers then keep.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
     # Bases and flags are ASCII, and loading ICU's case tables takes each executor several seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
