@@ -14,7 +14,7 @@ from varloom.llm.arrays import mix, offsets_of
 PADDING = -1
 _SAMPLINGS_PER_WALK = 8
 _COORDINATES_PER_KEY = 4
-_WALKS_PER_ROUND = 8
+_WALKS_ADDED_AT_ONCE = 8
 _TRIALS = 400
 _CELLS_AT_ONCE = 1 << 22
 
@@ -59,13 +59,13 @@ class Hashers:
         size = strings.shape[1]
         random = np.random.default_rng(size)
         originals = strings[random.integers(0, len(strings), _TRIALS)]
-        copies, rounds = edited(originals, n_edits, random), []
+        copies, added = edited(originals, n_edits, random), []
         while len(originals) > (1 - recall) * _TRIALS:
-            rounds.append(cls.draw(size, _WALKS_PER_ROUND if n_edits else 1, random))
-            ours, theirs = np.split(rounds[-1].keys(np.vstack([originals, copies])), 2)
+            added.append(cls.draw(size, _WALKS_ADDED_AT_ONCE if n_edits else 1, random))
+            ours, theirs = np.split(added[-1].keys(np.vstack([originals, copies])), 2)
             is_missed = (ours != theirs).all(axis=1)
             originals, copies = originals[is_missed], copies[is_missed]
-        return cls(*(np.concatenate([getattr(drawn, field.name) for drawn in rounds]) for field in fields(cls)))
+        return cls(*(np.concatenate([getattr(drawn, field.name) for drawn in added]) for field in fields(cls)))
 
     @property
     def strings_at_once(self) -> int:
