@@ -36,6 +36,24 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[changes(ordered)]
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of some non-negative integers in ascending order, and each one's index among them.
+
+    Where there is room, positions ride in the low bits, because a plain sort is several times faster than an indirect.
+    """
+    bits = len(values).bit_length()
+    if bits > 31 or bits + int(values.max(initial=0)).bit_length() > 63:
+        return np.unique(values, return_inverse=True)
+    packed = values << bits
+    packed |= np.arange(len(values), dtype=np.int32)
+    packed.sort()
+    order = packed & (1 << bits) - 1
+    packed >>= bits
+    is_new, indexes = changes(packed), np.empty(len(values), np.int32)
+    indexes[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return packed.compress(is_new), indexes
+
+
 def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The index of each wanted value in a sorted array, or -1."""
     if not len(ordered):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
 from varloom.frames import derive, summarize
-from varloom.llm.arrays import changes, find, from_blobs, mix, segment_sums, to_blobs
+from varloom.llm.arrays import changes, find, from_blobs, mix, numbered, segment_sums, to_blobs
 from varloom.llm.blocks import Blocks, packed_by_bucket, part_count, requests
 from varloom.llm.scratch import store, store_counting
 from varloom.llm.texts import Texts
@@ -26,9 +26,10 @@ from varloom.storage import temporary_folder
 
 _END = xxh3_64_intdigest(b"")
 _ROOT = 0
-_BLOCK_BYTES = 12 << 20
-_TOKENS_PER_BUCKET = 2_000_000
-_SCORED_BYTES_PER_BUCKET = 32 << 20
+# Larger units would share more keys, but their arrays outgrow the processor's caches and the allocator's pools.
+_BLOCK_BYTES = 3 << 20
+_TOKENS_PER_BUCKET = 600_000
+_SCORED_BYTES_PER_BUCKET = 8 << 20
 _COUNTS = "bucket long, words binary, nodes binary, counts binary"
 
 
@@ -46,7 +47,7 @@ class _Tokens:
         encoded = words.spelling.dictionary_encode()
         hashes = np.fromiter(map(xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
         vocabulary, place = np.unique(np.append(hashes, np.uint64(_END)), return_inverse=True)
-        ids = np.insert(place[encoded.indices.to_numpy()], words.offsets[1:], place[-1])
+        ids = np.insert(place.astype(np.int32).take(encoded.indices), words.offsets[1:], place[-1])
         return cls(vocabulary, ids, words.offsets + np.arange(len(words.offsets)))
 
 
@@ -89,7 +90,7 @@ class ContextTree:
 
     def descend(self, tokens: _Tokens) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Walk all tokens down the tree. Yields, by depth, the edges tried, and the tokens that arrived and where."""
-        previous = np.roll(find(self.symbols, tokens.vocabulary)[tokens.ids], 1)
+        previous = np.roll(find(self.symbols, tokens.vocabulary).astype(np.int32).take(tokens.ids), 1)
         opens_text = np.zeros(len(previous), bool)
         opens_text[tokens.offsets[:-1]] = True
         at = np.flatnonzero(previous >= 0)
@@ -109,10 +110,10 @@ class ContextTree:
         Returns their buckets, words and nodes, and for each token the index of its pair. A rare word has one bucket. A
         frequent one is spread by the word before it, which still keeps a context together with its suffixes.
         """
-        keys = tokens.ids * len(self)
+        states = np.zeros(len(tokens.ids), self.node_type)
         for _, at, nodes in self.descend(tokens):
-            keys[at] = tokens.ids[at] * len(self) + nodes
-        keys, pair_of_token = np.unique(keys, return_inverse=True)
+            states[at] = nodes
+        keys, pair_of_token = numbered(tokens.ids * np.int64(len(self)) + states)
         ids, nodes = np.divmod(keys, len(self))
         last_word, parents = np.arange(len(self)), self.parents
         while (deeper := parents[last_word] != _ROOT).any():
@@ -121,9 +122,9 @@ class ContextTree:
         words = tokens.vocabulary[ids]
         buckets = (mix(words + salt.astype(np.uint64)) % n_buckets).astype(np.min_scalar_type(n_buckets))
         order = np.argsort(buckets, kind="stable")
-        place = np.empty_like(order)
+        place = np.empty(len(order), pair_of_token.dtype)
         place[order] = np.arange(len(order))
-        return buckets[order], words[order], nodes[order].astype(self.node_type), place[pair_of_token]
+        return buckets[order], words[order], nodes[order].astype(self.node_type), place.take(pair_of_token)
 
 
 class _Bucket:
@@ -238,11 +239,12 @@ class SuffixTreeModel:
             return pa.table({"doc_id": block["doc_id"], **sums})
 
         blocks = Blocks.of(docs, _BLOCK_BYTES)
-        # A corpus far larger than the training set would overfill the buckets, so several copies of each share the load.
+        # A corpus far larger than the training set would overfill the buckets, so copies of each share the load.
         copies = max(1, math.ceil(blocks.n_bytes / (n_buckets * _SCORED_BYTES_PER_BUCKET)))
         asked = blocks.grouped().applyInArrow(ask, "block long, bucket long, words binary, nodes binary")
         stored = self.counts.selectExpr("*", f"explode(sequence(0L, {copies - 1}L)) AS copy")
-        met = derive(asked, copy=f"block % {copies}").groupBy("bucket", "copy").cogroup(stored.groupBy("bucket", "copy"))
+        asked = derive(asked, copy=f"block % {copies}")
+        met = asked.groupBy("bucket", "copy").cogroup(stored.groupBy("bucket", "copy"))
         answers = met.applyInArrow(answer, "block long, bucket long, scores binary, counts binary")
         scores = "doc_id long, n_tokens long, n_known long, base_score double, score double"
         return blocks.grouped().cogroup(answers.groupBy("block")).applyInArrow(add_up, scores)
