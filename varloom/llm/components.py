@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from varloom.frames import summarize
-from varloom.llm.scratch import store_counting
+from varloom.llm.scratch import compacted, store_counting
 from varloom.operators.joins import skew_join
 from varloom.storage import Location
 
@@ -43,8 +43,8 @@ def component_roots(links: DataFrame, folder: Location) -> DataFrame:
 
     The number of steps grows with the logarithm of a component's size. Each is stored in ``folder``.
     """
-    links, progress = store_counting(links, folder, moved="count(*)")
+    links, progress = store_counting(links, folder, n="count(*)", moved="count(*)")
     while progress["moved"]:
         step = _small_star(_large_star(links.select("high", "low")))
-        links, progress = store_counting(step, folder, moved="count_if(moved)")
+        links, progress = store_counting(compacted(step, progress["n"]), folder, n="count(*)", moved="count_if(moved)")
     return links.selectExpr("high AS node", "low AS root")

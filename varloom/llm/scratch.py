@@ -8,9 +8,11 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from varloom.frames import named
+from varloom.llm.blocks import part_count
 from varloom.storage import Location, scratch_path
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_NARROW_ROWS_PER_FILE = 5_000_000
 
 
 @contextmanager
@@ -26,6 +28,11 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
+def compacted(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Deal about ``n_rows`` narrow rows evenly, to store them in fewer files than one per shuffle partition."""
+    return rows.repartition(part_count(rows.sparkSession, n_rows, _NARROW_ROWS_PER_FILE))
+
+
 def store(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """Write ``rows`` to a new table and read them from there, so that a lost executor costs no earlier step.
 

@@ -18,7 +18,7 @@ from varloom.llm.arrays import from_lists, offsets_of, owners, portions, ranges,
 from varloom.llm.blocks import part_count
 from varloom.llm.components import component_roots, spanning_stars
 from varloom.llm.covering_codes import Anchors
-from varloom.llm.scratch import store, store_counting
+from varloom.llm.scratch import compacted, store, store_counting
 from varloom.llm.texts import Texts, text_function
 from varloom.operators.joins import skew_join
 from varloom.storage import temporary_folder
@@ -104,14 +104,15 @@ def fingerprint_components(fingerprinted: DataFrame, max_distance: int = 3, per_
     spark = fingerprinted.sparkSession
     with temporary_folder(spark, "simhash") as folder:
         merged = summarize(fingerprinted, ["fingerprint"], first_id="min(doc_id)")
-        classes, counted = store_counting(merged, folder, n="count(*)")
+        classes, counted = store_counting(compacted(merged, fingerprinted.count()), folder, n="count(*)")
         anchors = Anchors.sized_for(counted["n"], per_anchor, max_distance)
         n_portions = part_count(spark, counted["n"], _REPLICATED_AT_ONCE)
-        roots = component_roots(close_links(classes.select("fingerprint"), anchors, max_distance, n_portions), folder)
+        links = close_links(classes.select("fingerprint"), anchors, max_distance, n_portions)
+        roots = component_roots(compacted(links, counted["n"]), folder)
         rooted = skew_join(classes, roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left")
         rooted = derive(rooted, root="coalesce(root, fingerprint)")
         named = skew_join(rooted, summarize(rooted, ["root"], component_id="min(first_id)"), ["root"])
-        components = store(named.select("fingerprint", "component_id"))
+        components = store(compacted(named.select("fingerprint", "component_id"), counted["n"]))
     return skew_join(fingerprinted, components, ["fingerprint"])
 
 
