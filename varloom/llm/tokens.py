@@ -17,9 +17,10 @@ from varloom.llm.arrays import offsets_of, ranges, to_blobs
 from varloom.llm.texts import Texts
 
 ID_TYPE = np.dtype("<u4")
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 3 << 20
 _MOST_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 256
+_WORDS_PER_TEXT = 128
+_TEXTS_PER_CALL = 256
 _IS_VISIBLE = bytes(0x20 < byte < 0x7F for byte in range(256))
 _IS_LETTER = bytes(chr(byte) in string.ascii_letters for byte in range(256))
 
@@ -42,7 +43,8 @@ class _Encoder:
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, end to end, and their offsets."""
-        ids = [found.ids for found in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        calls = batched(texts.to_numpy(zero_copy_only=False), _TEXTS_PER_CALL)
+        ids = [each.ids for some in calls for each in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids)))
 
 
@@ -71,10 +73,14 @@ class _WordEncoder(_Encoder):
         self.words, self.ids, self.offsets = pa.array([], pa.binary()), np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
 
     def _remember(self, words: pa.BinaryArray) -> None:
-        groups = list(map(list, batched(words.cast(pa.string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL)))
-        encoded = self.tokenizer.encode_batch_fast(groups, is_pretokenized=True, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(found.ids for found in encoded), ID_TYPE)
-        ends = np.searchsorted(offsets_of(self.token_bytes[ids]), Texts.of(words).offsets[1:])
+        """Encode new words. Many are strung together in one text, wherever the tokenizer will cut them apart again."""
+        spelled = Texts.of(words)
+        seams = spelled.offsets[1:-1]
+        is_safe = (spelled.data[seams] == ord(" ")) & spelled.translated(_IS_VISIBLE).data.view(bool)[seams - 1]
+        is_safe[::_WORDS_PER_TEXT] = False
+        strung = to_blobs(spelled.data, np.concatenate([[0], seams[~is_safe], spelled.offsets[-1:]]))
+        ids, _ = super().encode(strung.cast(pa.string()))
+        ends = np.searchsorted(offsets_of(self.token_bytes[ids]), spelled.offsets[1:])
         self.words = pa.concat_arrays([self.words, words])
         self.ids, self.offsets = np.append(self.ids, ids), np.append(self.offsets, len(self.ids) + ends)
 
