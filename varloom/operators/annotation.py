@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from varloom.frames import derive, stack, summarize
+from varloom.frames import derive, materialize, spread, stack, summarize
 from varloom.functions.text import is_one_of, unless_nan
 from varloom.operators import hgvs
 from varloom.operators.consequences import outside_transcripts, predict_consequences
@@ -52,18 +52,24 @@ def annotate_frequencies(sites: DataFrame, population_freqs: DataFrame, known_va
     return sites.join(frequencies, VARIANT_KEY, "left").join(significance, VARIANT_KEY, "left")
 
 
-def annotate_scores(pairs: DataFrame, known_variants: DataFrame) -> DataFrame:
-    """Add the variant's largest ``cadd_phred``, and its transcript's protein scores with the largest ``revel``."""
-    per_variant = summarize(
-        known_variants.where("resource = 'cadd'"), VARIANT_KEY, cadd_phred=f"max({unless_nan('cadd_phred')})"
-    )
+def _with_variant_score(rows: DataFrame, known_variants: DataFrame) -> DataFrame:
+    listed = known_variants.where("resource = 'cadd'")
+    return rows.join(summarize(listed, VARIANT_KEY, cadd_phred=f"max({unless_nan('cadd_phred')})"), VARIANT_KEY, "left")
+
+
+def _with_protein_scores(pairs: DataFrame, known_variants: DataFrame) -> DataFrame:
     preference = "struct(revel IS NULL, -revel, polyphen IS NULL, polyphen, sift IS NULL, sift)"
     per_transcript = summarize(
         derive(known_variants.where("resource = 'protein_scores'"), revel=unless_nan("revel")),
         PAIR_KEY,
         best=f"min_by(struct(revel, polyphen, sift), {preference})",
     ).selectExpr(*PAIR_KEY, "best.*")
-    return pairs.join(per_variant, VARIANT_KEY, "left").join(per_transcript, PAIR_KEY, "left")
+    return pairs.join(per_transcript, PAIR_KEY, "left")
+
+
+def annotate_scores(pairs: DataFrame, known_variants: DataFrame) -> DataFrame:
+    """Add the variant's largest ``cadd_phred``, and its transcript's protein scores with the largest ``revel``."""
+    return _with_protein_scores(_with_variant_score(pairs, known_variants), known_variants)
 
 
 def _transcript_effects(sites: DataFrame, sources: AnnotationSources) -> DataFrame:
@@ -84,15 +90,19 @@ def _transcript_effects(sites: DataFrame, sources: AnnotationSources) -> DataFra
             hgvsc="coalesce(substitution_hgvsc, indel_hgvsc)",
             hgvsp="coalesce(substitution_hgvsp, change_hgvsp)",
         )
-    effects = [name for name in named.columns if name in EFFECTS]
+    effects = [name for name in named.columns if name in EFFECTS and name not in sites.columns]
     return named.selectExpr(*sites.columns, "transcript_id", "gene_id", *effects)
 
 
 def annotate_sites(sites: DataFrame, sources: AnnotationSources, flank: int = FLANK) -> DataFrame:
-    """The 31-column annotation table for distinct sites with an ``id``: one row per site and nearby transcript."""
+    """The 31-column annotation table for distinct sites with an ``id``: one row per site and nearby transcript.
+
+    What holds for a variant as a whole is joined before its rows fan out to transcripts.
+    """
+    listed = annotate_frequencies(sites, sources.population_freqs, sources.known_variants)
+    sites = spread(materialize(_with_variant_score(listed, sources.known_variants)), "chr", "pos")
     effects = stack(_transcript_effects(sites, sources), outside_transcripts(sites, sources.transcripts, flank))
-    listed = annotate_frequencies(effects, sources.population_freqs, sources.known_variants)
-    scored = annotate_scores(listed, sources.known_variants)
+    scored = _with_protein_scores(effects, sources.known_variants)
     return derive(scored, chrom="chr", gene="gene_id", feature="transcript_id").selectExpr(*ANNOTATIONS)
 
 

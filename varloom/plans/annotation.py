@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.frames import derive, materialize, materialized, spread, stack, together
+from varloom.frames import derive, materialize, materialized, stack, together
 from varloom.functions.text import literal
 from varloom.operators import annotation, csq
 from varloom.operators.joins import Lookup, skew_join
@@ -35,7 +35,7 @@ def annotate_sites(sites: DataFrame, sources: annotation.AnnotationSources, outp
         population_freqs=wanted.narrow(sources.population_freqs),
         known_variants=wanted.narrow(sources.known_variants),
     )
-    annotations = publish(annotation.annotate_sites(spread(wanted.table, "chr", "pos"), relevant), f"{output}/table")
+    annotations = publish(annotation.annotate_sites(wanted.table, relevant), f"{output}/table")
     together(
         sites.sparkSession,
         lambda: annotated_vcf(annotations, f"{output}/vcf", sources.assembly),

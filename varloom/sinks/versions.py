@@ -87,23 +87,27 @@ class VersionedFolder:
         draft.move_to(Location(self.spark, version.path))
         Location(self.spark, f"{version.path}/{COMPLETE_MARKER}").create_text(json.dumps(version.record))
         _published_by_this_process.add((version.path, version.record["id"]))
+        self._retire(version, previous)
 
-        # The previous run may have stopped before it had retired all that it replaced.
-        replaced = [folder for each in (previous, version) if each for folder in each.record.get("replaced", [])]
-        in_use = {name, *(folder.split("/")[0] for folder in version.record.get("folders", []))}
+    def _retire(self, current: Version, previous: Version | None) -> None:
+        in_use = {current.name, *(folder.split("/")[0] for folder in current.record.get("folders", []))}
         for earlier in map(self._version, self._numbers()):
-            parts = [folder for folder in replaced if folder.startswith(f"{earlier.name}/")]
+            parts = [folder for folder in current.record.get("replaced", []) if folder.startswith(f"{earlier.name}/")]
             if unused := (parts if earlier.name in in_use else [earlier.name]):
-                self._retire(self._with_record(earlier), unused)
-
-    def _retire(self, version: Version, folders: list[str]) -> None:
-        identity = (version.path, version.record.get("id"))
-        for folder in folders:
-            location = Location(self.spark, f"{self.root}/{folder}")
-            if identity in _published_by_this_process:
-                location.filesystem.delete(location.hadoop_path, True)
-            elif location.exists():
-                hidden = f"{self.root}/{UNPUBLISHED}/retired-{folder.replace('/', ',').replace('=', '-')}"
-                location.move_to(Location(self.spark, hidden))
-        if folders == [version.name]:
-            _published_by_this_process.discard(identity)
+                identity = (earlier.path, self._with_record(earlier).record.get("id"))
+                for folder in unused:
+                    (self._delete if identity in _published_by_this_process else self._hide)(folder)
+                if earlier.name not in in_use:
+                    _published_by_this_process.discard(identity)
+        # Another run may have stopped before it had retired all that it replaced.
+        for folder in previous.record.get("replaced", []) if previous else []:
+            self._hide(folder)
+
+    def _delete(self, own_folder: str) -> None:
+        location = Location(self.spark, f"{self.root}/{own_folder}")
+        location.filesystem.delete(location.hadoop_path, True)
+
+    def _hide(self, folder: str) -> None:
+        if (location := Location(self.spark, f"{self.root}/{folder}")).exists():
+            name = folder.replace("/", "-").replace("=", "-")
+            location.move_to(Location(self.spark, f"{self.root}/{UNPUBLISHED}/retired-{name}"))

@@ -3,7 +3,6 @@
 import codecs
 import io
 import math
-import posixpath
 from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
