@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -89,6 +90,34 @@ def test_spelling_odd_rows_and_a_benchmark_in_parts(spark):
     assert values(decontaminate(docs, items)) == ordered(clean)
 
 
+def test_a_very_long_item_is_found_whole_and_not_by_its_first_half(spark):
+    item = prose(1, 20_000)
+    words = item.split()
+    quoted = [*words[:5], *words[8:9000], "added", *words[9000:-3], "changed", *words[-2:]]
+    rows = [(1, f"{prose(2, 7)} {item} tail"), (2, " ".join(quoted)), (3, " ".join(words[:10_000] * 2))]
+    matched = with_matches(documents(spark, rows), benchmark(spark, [(9, item)]))
+    assert values(matched.selectExpr("document.doc_id", "inline(matches)")) == [(1, 9, 0, 20_007), (2, 9, 5, 19_998)]
+
+
+def test_keys_take_far_less_memory_than_the_embeddings():
+    draw = np.random.default_rng(0)
+    strings, hashers = draw.integers(0, 1000, (50, 20_000), np.int32), Hashers.draw(20_000, 16, draw)
+    tracemalloc.start()
+    hashers.keys(strings)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 * hashers.step_multipliers.size * len(strings) / 3
+
+
+def test_an_item_is_found_at_every_place_of_a_text(spark):
+    item = prose(1, 30)
+    rows = [(at, f"{prose(100 + at, at)} {item} {prose(200 + at, at % 3)}") for at in range(45)]
+    rows.append((99, " ".join([item] * 500)))
+    matched = with_matches(documents(spark, rows), benchmark(spark, [(9, item)]))
+    expected = [*((at, 9, 0, at + 30) for at in range(45)), (99, 9, 0, 30)]
+    assert values(matched.selectExpr("document.doc_id", "inline(matches)")) == expected
+
+
 def test_no_rows(spark):
     assert decontaminate(documents(spark, ODD_ROWS[:4]), benchmark(spark, [])).count() == 4
     assert decontaminate(documents(spark, []), benchmark(spark, [(1, "a b")])).count() == 0

@@ -9,7 +9,7 @@ from dataclasses import dataclass, fields
 
 import numpy as np
 
-from varloom.llm.arrays import mix, offsets_of
+from varloom.llm.arrays import distinct, mix, offsets_of
 
 PADDING = -1
 _SAMPLINGS_PER_WALK = 8
@@ -25,6 +25,11 @@ def windows_at(ids: np.ndarray, starts: np.ndarray, size: int, lows: np.ndarray,
     return np.where((lows[:, None] <= at) & (at < highs[:, None]), ids.take(at, mode="clip"), PADDING)
 
 
+def _in_portions(strings: np.ndarray, cells_per_string: int) -> list[np.ndarray]:
+    step = max(1, _CELLS_AT_ONCE // cells_per_string)
+    return np.split(strings, range(step, len(strings), step))
+
+
 def edited(strings: np.ndarray, n_edits: int, random: np.random.Generator) -> np.ndarray:
     """The rows after ``n_edits`` random substitutions, insertions and deletions each, cut or padded to their length."""
     is_hit = random.permuted(np.broadcast_to(np.arange(strings.shape[1]) < n_edits, strings.shape), axis=1)
@@ -59,7 +64,7 @@ class Hashers:
         size = strings.shape[1]
         random = np.random.default_rng(size)
         originals = strings[random.integers(0, len(strings), _TRIALS)]
-        copies, added = edited(originals, n_edits, random), []
+        copies, added = np.vstack([edited(some, n_edits, random) for some in _in_portions(originals, size)]), []
         while len(originals) > (1 - recall) * _TRIALS:
             added.append(cls.draw(size, _WALKS_ADDED_AT_ONCE if n_edits else 1, random))
             ours, theirs = np.split(added[-1].keys(np.vstack([originals, copies])), 2)
@@ -67,24 +72,37 @@ class Hashers:
             originals, copies = originals[is_missed], copies[is_missed]
         return cls(*(np.concatenate([getattr(drawn, field.name) for drawn in added]) for field in fields(cls)))
 
+    @property
+    def _cells_per_string(self) -> int:
+        return max(self.step_multipliers.shape[1] // 2, self.coordinates.size)
+
     @property
     def strings_at_once(self) -> int:
-        """How many strings ``keys`` should be given, to bound its memory."""
-        return max(1, _CELLS_AT_ONCE // max(self.step_multipliers.size, self.coordinates.size))
+        """How many strings ``keys`` walks together, which bounds its memory."""
+        return max(1, _CELLS_AT_ONCE // self._cells_per_string)
+
+    def embed(self, strings: np.ndarray, steps: np.ndarray | None = None) -> np.ndarray:
+        """The embeddings, or only some ascending ``steps`` of them, indexed by step, walk and string.
 
-    def embed(self, strings: np.ndarray) -> np.ndarray:
-        """The embeddings, indexed by step, walk and string. Padding is the symbol 0, on which a walk stays."""
+        Padding is the symbol 0, on which a walk stays.
+        """
         n_walks, n_steps = self.step_multipliers.shape
+        steps = np.arange(n_steps) if steps is None else steps
         symbols = np.pad((mix(strings).astype(np.uint32) | 1) * (strings != PADDING), ((0, 0), (0, 1)))
         pointers = np.tile(np.arange(len(symbols)) * symbols.shape[1], (n_walks, 1))
-        embedded = np.empty((n_steps, n_walks, len(symbols)), np.uint32)
-        for step, written in enumerate(embedded):
-            written[:] = symbols.take(pointers)
+        embedded = np.empty((len(steps), n_walks, len(symbols)), np.uint32)
+        # A step that is not wanted is written where the next wanted one will overwrite it.
+        for step, slot in enumerate(np.searchsorted(steps, np.arange(steps[-1] + 1)).tolist()):
+            embedded[slot] = written = symbols.take(pointers)
             pointers += written * self.step_multipliers[:, step, None] >> 31
         return embedded
 
     def keys(self, strings: np.ndarray) -> np.ndarray:
         """A row of keys for each string, one per walk and sampling."""
-        walks = np.arange(len(self.coordinates))[:, None, None]
-        sampled = self.embed(strings)[self.coordinates, walks] + np.uint64(1)
-        return (sampled * self.key_multipliers[..., None]).sum(axis=2).reshape(-1, len(strings)).T
+        walks, steps = np.arange(len(self.coordinates))[:, None, None], distinct(self.coordinates)
+        slots, keys = np.searchsorted(steps, self.coordinates), []
+        for some in _in_portions(strings, self._cells_per_string):
+            sampled = self.embed(some, steps)[slots, walks] + np.uint64(1)
+            sampled *= self.key_multipliers[..., None]
+            keys.append(sampled.sum(axis=2).reshape(-1, len(some)).T)
+        return np.vstack(keys)

@@ -50,14 +50,18 @@ def _word_pairs(ids: np.ndarray) -> np.ndarray:
 
 
 def _best_alignments(items: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row, the least edit distance from the item to any stretch of the region, and where that ends."""
-    ramp = np.arange(regions.shape[1] + 1, dtype=np.int32)
+    """For each row, the least edit distance from the item to a stretch of the region, and where that ends.
+
+    Only the diagonals on which the whole item fits are filled (Ukkonen 1985), so the cost is linear in its length.
+    """
+    ramp = np.arange(regions.shape[1] - items.shape[1] + 1, dtype=np.int32)
     costs = np.zeros((len(items), len(ramp)), np.int32)
-    for word in items.T:
-        costs[:, 1:] = np.minimum(costs[:, :-1] + (regions != word[:, None]), costs[:, 1:] + 1)
-        costs[:, 0] += 1
+    for at, word in enumerate(items.T):
+        dropped = costs[:, 1:] + 1
+        costs += regions[:, at : at + len(ramp)] != word[:, None]
+        np.minimum(costs[:, :-1], dropped, out=costs[:, :-1])
         costs = np.minimum.accumulate(costs - ramp, axis=1) + ramp
-    return costs.min(axis=1), costs.argmin(axis=1)
+    return costs.min(axis=1), items.shape[1] + costs.argmin(axis=1)
 
 
 class _Shelf:
@@ -68,8 +72,7 @@ class _Shelf:
         self.n_edits = tolerance.edits(self.size)
         self.pair_numbers = find(all_pairs, distinct(_word_pairs(items)))
         self.hashers = Hashers.calibrated(items, self.n_edits, tolerance.recall)
-        step = self.hashers.strings_at_once
-        keys = np.vstack([self.hashers.keys(items[at : at + step]) for at in range(0, len(items), step)])
+        keys = self.hashers.keys(items)
         order = np.argsort(keys, axis=None)
         self.keys, self.item_of_key = keys.ravel()[order], (order // keys.shape[1]).astype(np.int32)
 
@@ -80,25 +83,35 @@ class _Shelf:
             return np.arange(n_words)
         places = pair_places[np.isin(pair_numbers, self.pair_numbers, kind="table")]
         earliest = np.maximum(places[needed - 1 :] - (self.size - 2), 0)
-        counts = places[: len(earliest)] - earliest + 1
-        return distinct(ranges(earliest[counts > 0], counts[counts > 0]))
+        latest = places[: len(earliest)]
+        earliest, latest = earliest[earliest <= latest], latest[earliest <= latest]
+        earliest[1:] = np.maximum(earliest[1:], latest[:-1] + 1)
+        return ranges(earliest, latest - earliest + 1)
+
+    def _collisions(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The window and the item of every key that the two share."""
+        keys = self.hashers.keys(windows)
+        hits = np.flatnonzero(np.asarray(pc.is_in(keys.ravel(), pa.array(self.keys))))
+        firsts, stops = (np.searchsorted(self.keys, keys.ravel()[hits], side) for side in ("left", "right"))
+        return np.repeat(hits // keys.shape[1], stops - firsts), self.item_of_key[ranges(firsts, stops - firsts)]
 
     def matches(self, ids: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-        """Columns of ``text, row of the item, distance, end word`` for the windows at ``starts``."""
+        """Columns of ``text, row of the item, distance, end word`` for the windows at ``starts``.
+
+        One quotation makes many neighbouring windows collide, so those that start in one stretch are checked together.
+        """
         texts = np.searchsorted(offsets, starts, "right") - 1
-        keys = self.hashers.keys(windows_at(ids, starts, self.size, offsets[texts], offsets[texts + 1]))
-        hits = np.flatnonzero(np.asarray(pc.is_in(keys.ravel(), pa.array(self.keys))))
-        firsts, stops = (np.searchsorted(self.keys, keys.ravel()[hits], side) for side in ("left", "right"))
-        counts = stops - firsts
-        colliding = np.repeat(hits // keys.shape[1], counts) << 32 | self.item_of_key[ranges(firsts, counts)]
-        candidates, width = distinct(colliding), self.size + 4 * self.n_edits
-        for some in np.array_split(candidates, 1 + len(candidates) * width // _CELLS_AT_ONCE):
-            windows, items = np.divmod(some, 1 << 32)
-            owners, begins = texts[windows], starts[windows] - 2 * self.n_edits
+        windows, items = self._collisions(windows_at(ids, starts, self.size, offsets[texts], offsets[texts + 1]))
+        stretch, margin = 2 * self.n_edits + 1, 3 * self.n_edits
+        candidates = distinct((starts - (starts - offsets[texts]) % stretch)[windows] << 32 | items)
+        width = self.size + stretch - 1 + 2 * margin
+        for some in np.array_split(candidates, 1 + len(candidates) * width // _CELLS_AT_ONCE) if len(items) else []:
+            firsts, items = np.divmod(some, 1 << 32)
+            owners, begins = np.searchsorted(offsets, firsts, "right") - 1, firsts - margin
             regions = windows_at(ids, begins, width, offsets[owners], offsets[owners + 1])
             distances, ends = _best_alignments(self.items[items], regions)
-            found = np.stack([owners, self.rows[items], distances, begins + ends - offsets[owners]])
-            yield found[:, distances <= self.n_edits]
+            ends = np.minimum(begins + ends, offsets[owners + 1]) - offsets[owners]
+            yield np.stack([owners, self.rows[items], distances, ends])[:, distances <= self.n_edits]
 
 
 class _BenchmarkIndex:
