@@ -90,6 +90,16 @@ def test_spelling_odd_rows_and_a_benchmark_in_parts(spark):
     assert values(decontaminate(docs, items)) == ordered(clean)
 
 
+def test_a_benchmark_in_parts_gives_every_row_the_same_matches(spark):
+    items = [(at, prose(at, 20)) for at in range(6)]
+    both = f"{items[4][1]} and {items[1][1]}"
+    rows = [(1, " ".join(text for _, text in items)), (2, both), (2, both), (None, both), *ODD_ROWS[:-1]]
+    matched = with_matches(documents(spark, rows, "text_key", "found"), benchmark(spark, items), index_bytes=400)
+    quoted = {rows[0][1]: [0, 1, 2, 3, 4, 5], both: [1, 4]}
+    expected = [(*row, "text_key", "found", quoted.get(row[1], [])) for row in rows]
+    assert values(matched.select("document.*", "matches.item_id")) == ordered(expected)
+
+
 def test_a_very_long_item_is_found_whole_and_not_by_its_first_half(spark):
     item = prose(1, 20_000)
     words = item.split()

@@ -1,7 +1,7 @@
 """Finds benchmark items in documents, also after a few of their words have been changed, added or dropped.
 
 Texts are compared as lower-cased words, with ASCII punctuation as white space. The benchmark is indexed by the keys of
-``cgk.Hashers`` and travels to the tasks, so documents are never shuffled. Windows of each item length, starting at any
+``cgk.Hashers`` and travels to the tasks, so the search shuffles nothing. Windows of each item length, starting at any
 word, are hashed alike; one that shares a key with an item is then checked by exact edit distance.
 """
 
@@ -12,13 +12,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varloom.frames import stack, summarize
 from varloom.llm.arrays import changes, distinct, find, ranges
 from varloom.llm.cgk import Hashers, windows_at
 from varloom.llm.scratch import store
 from varloom.llm.texts import Texts, text_function
+from varloom.operators.joins import Lookup
+from varloom.storage import temporary_folder
 
 _PORTION_BYTES = 4 << 20
 _CELLS_AT_ONCE = 1 << 20
@@ -154,18 +157,26 @@ def with_matches(
     of that passage; of equally good passages it is the first. A null text has no words, an item without words matches
     nothing, and repeated items count once. Repeated documents and null ids are treated like any other.
 
-    A benchmark of more than ``index_bytes`` is dealt into parts of about that size, and the documents are passed over
-    once for each. That bounds what is collected and sent to the tasks.
+    A benchmark of more than ``index_bytes`` is dealt into parts of about that size, which bounds what is collected and
+    sent to the tasks. The texts are then scanned once for each part, and only their matches are stored and joined back.
     """
     items = benchmark.selectExpr("CAST(item_id AS BIGINT) AS item_id", "text").where("text IS NOT NULL")
     n_parts = math.ceil(items.selectExpr("coalesce(sum(octet_length(text) + 8L), 1)").first()[0] / index_bytes)
-    rows = docs.selectExpr("struct(*) AS document", f"CAST(array() AS {_MATCHES}) AS matches")
-    for part in range(n_parts):
+
+    def matches_in(part: int) -> Column:
         some = items.where(f"pmod(xxhash64(item_id, text), {n_parts}) = {part}").distinct().toArrow()
         index = _BenchmarkIndex(some.sort_by([("item_id", "ascending"), ("text", "ascending")]), tolerance)
-        found = text_function(index.matches, _MATCHES, _PORTION_BYTES)(F.col("document.text"))
-        rows = (store(rows) if part else rows).withColumn("matches", F.concat("matches", found))
-    return rows
+        return text_function(index.matches, _MATCHES, _PORTION_BYTES)(F.col("text"))
+
+    if n_parts == 1:
+        return docs.select(F.struct("*").alias("document"), matches_in(0).alias("matches"))
+    text_key = F.sha2("text", 256).alias("text_key")
+    with temporary_folder(docs.sparkSession, "matches") as folder:
+        scans = (docs.select(text_key, F.explode(matches_in(part)).alias("found")) for part in range(n_parts))
+        found = stack(*(store(scan.distinct(), folder) for scan in scans))
+        by_text = Lookup(summarize(found, ["text_key"], matches="sort_array(collect_list(found))"), ["text_key"])
+    rows = by_text.attach(docs.select(F.struct("*").alias("document"), text_key), "matches", how="left")
+    return rows.selectExpr("document", "coalesce(matches, array()) AS matches")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
