@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import json
+import tracemalloc
 import zipfile
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.errors import PySparkException
 from tests.llm.support import corpus_sql, ordered, prose
 from tests.support import data_dir, differences, values
 from varloom.errors import InvalidInputError
-from varloom.llm import queries
+from varloom.llm import queries, wacz
 from varloom.llm.sql import ARCHIVED_PAGES
 from varloom.llm.wacz import Packages, write_packages
 from varloom.llm.warc import page_records, resolve_revisits
@@ -128,6 +129,21 @@ def test_packages_of_other_writers_are_read(spark, tmp_path):
     assert values(Packages(spark, str(tmp_path)).records(), "payload") == [b"one", b"one", b"two", b"two"]
 
 
+@pytest.mark.parametrize(("name", "deflated"), [("i.cdxj", True), ("i.cdx.gz", False), ("i.cdx.gz", True)])
+def test_a_compressed_index_is_streamed_and_refused_if_cut_short(name, deflated):
+    index = b"".join(b"%1000d\n" % at for at in range(20_000))
+    file = pa.BufferReader(zipped({name: gzip.compress(index) if ".gz" in name else index}, deflated=[name] * deflated))
+    (member,) = read_members(file)
+    split = member._asdict() | {"is_plain": False}
+    tracemalloc.start()
+    n_in_place = sum(int(line) == at for at, line in enumerate(wacz._index_lines(file, split)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_in_place == 20_000 and peak < len(index) / 10
+    with pytest.raises(EOFError):
+        list(wacz._index_lines(file, split | {"size": member.size // 2}))
+
+
 @pytest.mark.parametrize(
     ("content", "problem"),
     [

@@ -30,6 +30,7 @@ from varloom.storage import Location, task_filesystem
 
 _WARC_NAME = "data.warc.gz"
 _READ_BYTES = 4 << 20
+_INDEX_READ_BYTES = 1 << 18
 _BYTES_PER_TASK = 32 << 20
 _LINES_PER_BATCH = 10_000
 _IS_INDEX = r"name RLIKE r'^indexes/.*\.cdxj?(\.gz)?$'"
@@ -112,15 +113,35 @@ def _opened(folder_uri: str, package: str) -> Iterator[pa.NativeFile]:
             raise InvalidInputError(f"{folder_uri}{package}: {error}") from error
 
 
+class _Inflated(io.RawIOBase):
+    """The content of a deflated member, unpacked only as far as it is read."""
+
+    def __init__(self, packed: pa.NativeFile):
+        self._packed, self._inflater = packed, zlib.decompressobj(-zlib.MAX_WBITS)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not self._inflater.eof:
+            packed = self._inflater.unconsumed_tail or self._packed.read(_INDEX_READ_BYTES)
+            if content := self._inflater.decompress(packed, len(buffer)):
+                buffer[: len(content)] = content
+                return len(content)
+            if not (packed or self._inflater.eof):
+                raise EOFError("an index is cut short")
+        return 0
+
+
 def _index_lines(file: pa.NativeFile, split: dict) -> Iterator[bytes]:
     """The lines of an index member that begin in one split of it. A compressed index has a single split."""
     if not split["is_plain"]:
-        content = file.read_at(split["size"], split["offset"])
-        content = io.BytesIO(zlib.decompress(content, -zlib.MAX_WBITS) if split["method"] == DEFLATED else content)
+        member = file.get_stream(split["offset"], split["size"])
+        content = io.BufferedReader(_Inflated(member) if split["method"] == DEFLATED else member, _INDEX_READ_BYTES)
         yield from gzip.GzipFile(fileobj=content) if split["name"].endswith(".gz") else content
         return
     at = max(split["split_start"] - 1, 0)
-    lines = io.BufferedReader(file.get_stream(split["offset"] + at, split["size"] - at), _READ_BYTES // 16)
+    lines = io.BufferedReader(file.get_stream(split["offset"] + at, split["size"] - at), _INDEX_READ_BYTES)
     if split["split_start"]:
         at += len(lines.readline())
     while at < split["split_end"] and (line := lines.readline()):
