@@ -99,6 +99,17 @@ def test_alignment_finds_the_shortest_spelling_at_either_end_however_far_it_is(s
             assert [row.norm_pos, row.norm_ref, row.norm_alt] == best
 
 
+def test_every_stretch_is_fetched_within_across_and_beyond_tiles(spark):
+    bases = "GATTacaCAGTTC"
+    stretches = [(name, first, last) for name in ("c", "d") for first in range(-5, 19) for last in range(first, 19)]
+    rows = spark.createDataFrame(stretches, "chr string, low long, high long")
+    known = dict(enumerate(bases.upper(), start=1))
+    assert values(make_genome(spark, {"c": bases}, tile_size=4).fetch(rows, "low", "high")) == sorted(
+        (name, first, last, "".join(known.get(pos, " ") if name == "c" else " " for pos in range(first, last + 1)))
+        for name, first, last in stretches
+    )
+
+
 def test_tile_size_is_read_from_the_tiles(spark, genome):
     assert Genome.from_tiles(genome.tiles).tile_size == 5
     assert Genome.from_tiles(make_genome(spark, CONTIGS, tile_size=100).tiles).tile_size >= 12

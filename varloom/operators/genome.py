@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from varloom.frames import derive, summarize
+from varloom.frames import derive, derive_once, stack, summarize
 from varloom.operators.joins import skew_join
 
 # Stands in for every position that the genome lacks.
@@ -32,26 +32,33 @@ class Genome:
         """Add ``bases``: the upper-cased genome on ``chr`` from ``first`` to ``last``, which are SQL expressions.
 
         The text always has the full length, with ``ABSENT_BASE`` where there is no genome. ``rows`` must be distinct.
+        Only the few stretches that cross a tile edge are shuffled a second time, to put their pieces together.
         """
         size = self.tile_size
 
         def tile_of(position: str) -> str:
             return f"({position} - 1 - pmod({position} - 1, {size})) DIV {size}"
 
-        wanted = derive(rows, _first=first, _last=last).selectExpr(
-            "*", f"explode(sequence({tile_of('_first')}, {tile_of('_last')})) AS tile"
-        )
+        # No filter is pushed below these columns, so both branches read the one shuffle that made the rows distinct.
+        wanted, low, high = derive_once(rows, _first=first, _last=last), tile_of("_first"), tile_of("_last")
+        whole = self._pieces(derive(wanted.where(f"{low} = {high}"), tile=low))
+        cut = wanted.where(f"{low} <> {high}").selectExpr("*", f"explode(sequence({low}, {high})) AS tile")
+        in_order = "sort_array(collect_list(struct(tile, bases))).bases"
+        rejoined = summarize(self._pieces(cut), rows.columns, bases=f"array_join({in_order}, '')")
+        return stack(whole.select(*rows.columns, "bases"), rejoined)
+
+    def _pieces(self, wanted: DataFrame) -> DataFrame:
+        """Add ``bases``: the part of the stretch from ``_first`` to ``_last`` that lies in ``tile``."""
+        size = self.tile_size
         tiles = self.tiles.selectExpr("chr", "tile", "start_pos AS _tile_start", "seq AS _tile_seq")
-        pieces = derive(
+        return derive(
             wanted.join(tiles, ["chr", "tile"], "left"),
             _from=f"greatest(_first, tile * {size} + 1)",
             _length=f"INT(least(_last, (tile + 1) * {size}) - _from + 1)",
             _lead="INT(least(greatest(_tile_start - _from, 0), _length))",
             _found="upper(substring(_tile_seq, INT(_from + _lead - _tile_start + 1), _length - _lead))",
-            _piece=f"rpad(concat(repeat('{ABSENT_BASE}', _lead), coalesce(_found, '')), _length, '{ABSENT_BASE}')",
+            bases=f"rpad(concat(repeat('{ABSENT_BASE}', _lead), coalesce(_found, '')), _length, '{ABSENT_BASE}')",
         )
-        in_order = "sort_array(collect_list(struct(tile, _piece)))._piece"
-        return summarize(pieces, rows.columns, bases=f"array_join({in_order}, '')")
 
     def mirrored(self) -> "Genome":
         """The same bases read backwards: position ``p`` becomes ``1 - p``."""
