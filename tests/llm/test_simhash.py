@@ -10,6 +10,7 @@ from varloom.llm import queries, simhash
 from varloom.llm.components import component_roots
 from varloom.llm.covering_codes import GOLAY, HAMMING, Anchors
 from varloom.llm.simhash import close_links, drop_near_duplicates, fingerprint_components, near_duplicates
+from varloom.session import apply_defaults
 from varloom.storage import temporary_folder
 
 
@@ -71,6 +72,21 @@ def test_a_dense_group_gives_a_forest_and_not_all_its_pairs(spark):
     assert 4095 <= close_links(group, Anchors([GOLAY], 3), 3).count() < 2 * 4096
 
 
+def test_a_task_gives_the_same_links_however_its_rows_are_batched(spark):
+    draw = random.Random(3)
+    fingerprints = signed(list({flipped(0, draw.randint(1, 3), draw) for _ in range(400)})).tolist()
+
+    def links(rows_per_batch):
+        session = apply_defaults(spark.newSession())
+        session.conf.set("spark.sql.shuffle.partitions", "1")
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 100 * rows_per_batch)
+        rows = session.createDataFrame(zip(fingerprints), "fingerprint long")
+        return values(close_links(rows, Anchors([GOLAY], 3), 3, n_portions=4))
+
+    assert links(50) == links(1_000_000) != []
+
+
 def test_a_path_and_a_hub_collapse_to_their_least_nodes(spark):
     path = random.Random(2).sample(range(100), 100)
     links = [(max(pair), min(pair)) for pair in zip(path, path[1:])] + [(9999, leaf) for leaf in range(1000, 4000)]
