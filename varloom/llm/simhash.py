@@ -77,21 +77,25 @@ def _tiles(fingerprints: DataFrame, anchors: Anchors, max_distance: int, n_porti
 def close_links(fingerprints: DataFrame, anchors: Anchors, max_distance: int, n_portions: int = 1) -> DataFrame:
     """``high, low`` links that connect distinct fingerprints exactly as all pairs within ``max_distance`` bits do.
 
-    Fingerprints are replicated in ``n_portions``, each of which sends an anchor its visitors in one row.
+    Fingerprints are replicated in ``n_portions``, each of which sends an anchor its visitors in one row. A task links
+    each fingerprint to the least that it reaches there, whatever the order and batching of its rows. A later shuffle
+    may mix the links of a lost attempt with those of its retry, and two different forests would not add up to one.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forest = np.zeros((2, 0), np.int64)
         for batch in batches:
             (residents, offsets), (visitors, visits) = from_lists(batch["residents"]), from_lists(batch["visitors"])
             tiles = owners(visits)
             firsts, counts = offsets[tiles], np.diff(offsets)[tiles]
-            forests = [np.zeros((2, 0), np.int64)]
+            forests = [forest]
             for part in portions(offsets_of(counts), _PAIRS_AT_ONCE):
                 ones, others = np.repeat(visitors[part], counts[part]), residents[ranges(firsts[part], counts[part])]
                 distances = np.bitwise_count((ones ^ others).view(np.uint64))
                 close = np.flatnonzero((distances <= max_distance) & (ones > others))
                 forests.append(spanning_stars(np.stack([ones[close], others[close]])))
-            yield pa.record_batch(list(spanning_stars(np.hstack(forests))), names=["high", "low"])
+            forest = spanning_stars(np.hstack(forests))
+        yield pa.record_batch(list(forest), names=["high", "low"])
 
     return _tiles(fingerprints, anchors, max_distance, n_portions).mapInArrow(compare, "high long, low long")
 
