@@ -27,8 +27,7 @@ class PlainSuffixTree:
             for start in range(len(context) + 1):
                 self.followers[context[start:]][word] += 1
         self.totals = Counter({context: words.total() for context, words in self.followers.items()})
-        least = max(min_count, math.ceil(1e-4 * self.totals[()]))
-        frequent = [context for context, total in self.totals.items() if context and total >= least]
+        frequent = [context for context, total in self.totals.items() if context and total >= min_count]
         passed = [context for context in frequent if self.divergence(context) >= min_divergence]
         self.states = {()} | {context[start:] for context in passed for start in range(len(context))}
 
@@ -95,13 +94,22 @@ def test_only_contexts_that_tell_more_than_their_suffix_are_retained(spark, monk
     plain = PlainSuffixTree([text for _, text in rows], min_divergence=0.1)
     model = train_suffix_tree(documents(spark, rows), min_divergence=0.1)
     assert (b"a", b"x") in plain.states and (b"c", b"d") not in plain.states
-    assert model.tree.retained.sum() == len(plain.states) < len(model.tree)
+    assert model.count_states() == len(plain.states) < 1 + model.candidates.count()
 
     monkeypatch.setattr(suffix_tree, "_SCORED_BYTES_PER_BUCKET", 8000)
     unseen = [(100, chain(100)), (101, "a x b x a"), *ODD_ROWS]
     assert_scores(model.score(documents(spark, unseen, "block", "score")), plain, unseen)
 
 
+def test_a_telling_context_is_retained_however_small_its_share_of_the_corpus(spark):
+    # Made-up phrases, each of whose contexts precedes 8 of more than 200,000 tokens.
+    rows = list(enumerate(["north old gate opens", "south old gate shuts"] * 8 + ["filler " * 10_000] * 20))
+    plain = PlainSuffixTree([text for _, text in rows])
+    assert (b"north", b"old", b"gate") in plain.states
+    unseen = [(100, "north old gate opens"), (101, "north old gate shuts")]
+    assert_scores(train_suffix_tree(documents(spark, rows)).score(documents(spark, unseen)), plain, unseen)
+
+
 def test_odd_rows_count_in_training(spark):
     docs = documents(spark, ODD_ROWS, "word", "bucket")
     assert_scores(train_suffix_tree(docs).score(docs), PlainSuffixTree([text for _, text in ODD_ROWS]), ODD_ROWS)

@@ -11,7 +11,7 @@ from varloom.llm.repeats import cut_repeats
 from varloom.llm.rule_ensemble import RuleEnsemble, train_rule_ensemble
 from varloom.llm.scratch import store
 from varloom.llm.simhash import near_duplicates
-from varloom.llm.suffix_tree import train_suffix_tree
+from varloom.llm.suffix_tree import train_and_score
 from varloom.llm.tables import corpus_table, examples, held_out
 from varloom.llm.tokens import token_pieces, tokenizer_file
 from varloom.llm.toxicity import train_toxicity
@@ -45,13 +45,12 @@ def quality_model(docs: DataFrame, data_dir: str) -> RuleEnsemble:
 def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a suffix tree that has learned from nine tenths of the corpus."""
     docs = corpus_table(spark, data_dir, "documents")
-    model = train_suffix_tree(docs.where(~held_out(10)))
-    return model.score(docs).select(
+    return train_and_score(docs, ~held_out(10)).select(
         "doc_id",
         held_out(10).alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "train_tokens",
         "base_score",
         "score",
     )

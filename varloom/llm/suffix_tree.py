@@ -1,36 +1,40 @@
 """A variable-order language model over words: the probabilistic suffix tree of Ron, Singer and Tishby (1996).
 
 A text's tokens are its words, with A-Z lower-cased, and then one end token, which also serves as the context of a
-text's first word. Words are told apart by a 64-bit hash.
+text's first word. Words and runs of words (grams) are told apart by a 64-bit hash.
 
-The tree of contexts is small, because at most ``1 / min_share`` contexts of one length can each precede that share of
-all tokens, and it travels to the tasks. The vocabulary and the next-word counts grow with the corpus, so they stay in
-a table of buckets that blocks of documents query.
+A gram's count says both how often its last word follows the others and how many tokens it precedes as a context. The
+counts and the tree grow with the corpus, so neither is ever collected: both lie in buckets, by the hash of the gram,
+that blocks of documents query. A gram is extended by a word only once it is known to occur often enough.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from numpy.typing import DTypeLike
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from varloom.frames import derive, summarize
-from varloom.llm.arrays import changes, find, from_blobs, mix, numbered, segment_sums, to_blobs
+from varloom.frames import derive, stack
+from varloom.llm.arrays import find, from_blobs, mix, numbered, segment_sums, to_blobs
 from varloom.llm.blocks import Blocks, packed_by_bucket, part_count, requests
-from varloom.llm.scratch import store, store_counting
+from varloom.llm.scratch import store
 from varloom.llm.texts import Texts
 from varloom.storage import temporary_folder
 
 _END = xxh3_64_intdigest(b"")
-_ROOT = 0
 # Larger units would share more keys, but their arrays outgrow the processor's caches and the allocator's pools.
 _BLOCK_BYTES = 3 << 20
-_TOKENS_PER_BUCKET = 600_000
+_TRAINED_BYTES_PER_BUCKET = 6 << 20
 _SCORED_BYTES_PER_BUCKET = 8 << 20
-_COUNTS = "bucket long, words binary, nodes binary, counts binary"
+_ANSWERS = "block long, bucket long, size long, sums binary"
 
 
 @dataclass(frozen=True)
@@ -52,158 +56,315 @@ class _Tokens:
 
 
 @dataclass(frozen=True)
-class ContextTree:
-    """Contexts, each the child of its longest proper suffix. Node 0 is the empty context.
+class Settings:
+    """Which contexts a tree has, and how their counts are smoothed.
 
-    ``symbols`` are the sorted hashes of the frequent words. Node ``i`` extends its parent one symbol into the past,
-    and ``edges[i - 1]`` is ``parent * len(symbols) + symbol``; edges ascend, so parents come before children.
+    A context of up to ``max_depth`` words is a candidate if it precedes at least ``min_count`` tokens. It is retained
+    if its next-word distribution diverges from its suffix's by ``min_divergence`` nats, or that of a longer context
+    does. The Kullback-Leibler divergence is estimated with each token left out of its own counts; with a vocabulary
+    this large, the plain estimate would pass every context.
+
+    Smoothing is interpolated absolute discounting, down to additively smoothed word frequencies with one unknown word.
     """
 
-    symbols: np.ndarray
-    symbol_counts: np.ndarray
-    edges: np.ndarray
-    retained: np.ndarray
+    max_depth: int = 3
+    min_count: int = 8
+    min_divergence: float = 0.01
+    discount: float = 0.9
+    pseudocount: float = 0.1
 
-    def __len__(self) -> int:
-        return len(self.edges) + 1
+    def __post_init__(self):
+        if self.max_depth < 1 or self.min_count < 2 or not 0 < self.discount <= 1:
+            raise ValueError("need max_depth >= 1, min_count >= 2 and 0 < discount <= 1")
 
-    @property
-    def node_type(self) -> np.dtype:
-        return np.min_scalar_type(len(self))
 
-    @property
-    def parents(self) -> np.ndarray:
-        return np.append(_ROOT, self.edges // max(len(self.symbols), 1))
-
-    def with_edges(self, edges: np.ndarray) -> "ContextTree":
-        edges = np.concatenate([self.edges, np.sort(edges)])
-        return replace(self, edges=edges, retained=np.ones(len(edges) + 1, bool))
-
-    def pruned(self, passed: np.ndarray) -> "ContextTree":
-        """Retain the nodes that ``passed``, and those on the way to them."""
-        retained, parents = np.zeros(len(self), bool), self.parents
-        nodes = np.append(_ROOT, np.flatnonzero(passed))
-        while len(nodes):
-            retained[nodes] = True
-            nodes = parents[nodes[nodes != _ROOT]]
-        return replace(self, retained=retained)
-
-    def descend(self, tokens: _Tokens) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Walk all tokens down the tree. Yields, by depth, the edges tried, and the tokens that arrived and where."""
-        previous = np.roll(find(self.symbols, tokens.vocabulary).astype(np.int32).take(tokens.ids), 1)
-        opens_text = np.zeros(len(previous), bool)
-        opens_text[tokens.offsets[:-1]] = True
-        at = np.flatnonzero(previous >= 0)
-        nodes, back = np.zeros(len(at), np.int64), 0
-        while len(at):
-            edges = nodes * len(self.symbols) + previous[at - back]
-            nodes = edges + 1 if back == 0 else find(self.edges, edges) + 1
-            arrived = (nodes != _ROOT) & self.retained[nodes]
-            at, nodes = at[arrived], nodes[arrived]
-            yield edges, at, nodes
-            goes_on = ~opens_text[at - back] & (previous[at - back - 1] >= 0)
-            at, nodes, back = at[goes_on], nodes[goes_on], back + 1
-
-    def transitions(self, tokens: _Tokens, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct pairs of a word and the longest retained context before it, in the order of their buckets.
-
-        Returns their buckets, words and nodes, and for each token the index of its pair. A rare word has one bucket. A
-        frequent one is spread by the word before it, which still keeps a context together with its suffixes.
-        """
-        states = np.zeros(len(tokens.ids), self.node_type)
-        for _, at, nodes in self.descend(tokens):
-            states[at] = nodes
-        keys, pair_of_token = numbered(tokens.ids * np.int64(len(self)) + states)
-        ids, nodes = np.divmod(keys, len(self))
-        last_word, parents = np.arange(len(self)), self.parents
-        while (deeper := parents[last_word] != _ROOT).any():
-            last_word[deeper] = parents[last_word[deeper]]
-        salt = last_word[nodes] * (find(self.symbols, tokens.vocabulary) >= 0)[ids]
-        words = tokens.vocabulary[ids]
-        buckets = (mix(words + salt.astype(np.uint64)) % n_buckets).astype(np.min_scalar_type(n_buckets))
-        order = np.argsort(buckets, kind="stable")
-        place = np.empty(len(order), pair_of_token.dtype)
-        place[order] = np.arange(len(order))
-        return buckets[order], words[order], nodes[order].astype(self.node_type), place.take(pair_of_token)
-
-
-class _Bucket:
-    """How often the words of one bucket follow each context, sorted by word and node."""
-
-    def __init__(self, tree: ContextTree, words: np.ndarray, nodes: np.ndarray, counts: np.ndarray):
-        self.tree = tree
-        self.vocabulary, ids = np.unique(words, return_inverse=True)
-        keys = ids * len(tree) + nodes
-        order = np.argsort(keys)
-        firsts = np.flatnonzero(changes(keys[order]))
-        self.keys, self.counts = keys[order[firsts]], np.add.reduceat(counts[order], firsts)
-        self.words, self.nodes = words[order[firsts]], nodes[order[firsts]].astype(tree.node_type)
+class _Grams:
+    """A block's distinct grams of one size, with what the buckets have answered about them so far.
 
-    @classmethod
-    def of(cls, tree: ContextTree, rows: pa.Table | pa.RecordBatch) -> "_Bucket":
-        types = {"words": np.uint64, "nodes": tree.node_type, "counts": np.int64}
-        return cls(tree, *(from_blobs(rows[name], dtype)[0] for name, dtype in types.items()))
+    The token ``at[i]`` ends the gram ``ids[i]``. ``contexts`` and ``suffixes`` index the next shorter grams: each gram
+    without its last word, and without its first. ``counts`` are over all training texts, and ``types`` are the numbers
+    of distinct words that follow, 0 for a gram that does not serve as a context.
+    """
 
-    def row(self, bucket: int) -> pa.Table:
-        return packed_by_bucket(np.full(len(self.keys), bucket), words=self.words, nodes=self.nodes, counts=self.counts)
+    def __init__(self, size: int, keys: np.ndarray, at: np.ndarray, ids: np.ndarray, n_buckets: int):
+        self.size, self.keys, self.at, self.ids = size, keys, at, ids
+        self.buckets = (keys % n_buckets).astype(np.min_scalar_type(n_buckets))
+        self.order = np.argsort(self.buckets, kind="stable")
+        self.contexts, self.suffixes, self.counts, self.types = (np.zeros(len(keys), np.int64) for _ in range(4))
+
+    def frequent(self, min_count: int) -> np.ndarray:
+        """The grams that occur that often, in the order of their buckets."""
+        return self.order[(self.counts >= min_count)[self.order]]
+
+    def receive(self, answers: pa.Table, min_count: int) -> "_Grams":
+        own = answers.filter(pc.equal(answers["size"], self.size)).sort_by("bucket")
+        counts, types = (from_blobs(own[name], np.int64)[0] for name in ("counts", "types"))
+        if len(counts):
+            self.counts[self.order] = counts
+        if len(types):
+            self.types[self.frequent(min_count)] = types
+        return self
+
+
+class _Block:
+    """The ``levels`` of a block: its words, its word pairs, and the longer grams whose context is a candidate."""
+
+    def __init__(self, rows: pa.Table, answers: pa.Table, settings: Settings, n_buckets: int):
+        tokens = _Tokens.of(Texts.of(rows["text"]))
+        self.rows, self.offsets = rows, tokens.offsets
+        everywhere = np.arange(len(tokens.ids))
+        has_next = np.ones(len(everywhere), bool)
+        has_next[tokens.offsets[1:] - 1] = False
+        words = _Grams(1, tokens.vocabulary, everywhere, tokens.ids, n_buckets)
+        self.levels = [words.receive(answers, settings.min_count)]
+        at, contexts, longest = everywhere, np.roll(tokens.ids, 1), tokens.ids.copy()
+        for size in range(2, settings.max_depth + 2):
+            pairs, ids = numbered(contexts * np.int64(len(words.keys)) + tokens.ids[at])
+            own_contexts, last_words = np.divmod(pairs, len(words.keys))
+            keys = mix(self.levels[-1].keys[own_contexts]) + words.keys[last_words]
+            grams = _Grams(size, keys, at, ids, n_buckets).receive(answers, settings.min_count)
+            grams.contexts = own_contexts
+            grams.suffixes[ids] = longest[at]
+            longest[at] = ids
+            self.levels.append(grams)
+            goes_on = np.flatnonzero((grams.counts >= settings.min_count).take(ids) & has_next[at])
+            at, contexts = at[goes_on] + 1, ids[goes_on]
+
+    def occurrences(self, grams: _Grams) -> np.ndarray:
+        """How often each gram occurs in the block's training texts."""
+        is_training = np.repeat(self.rows["is_training"].to_numpy(), np.diff(self.offsets))
+        return np.bincount(grams.ids[is_training[grams.at]], minlength=len(grams.keys))
+
+    def requests(self, grams: _Grams, chosen: np.ndarray, **columns: np.ndarray) -> pa.Table:
+        """The keys and ``columns`` of the ``chosen`` grams, which must be in the order of their buckets."""
+        sent = {name: values[chosen] for name, values in {"keys": grams.keys, **columns}.items()}
+        rows = requests(self.rows, grams.buckets[chosen], **sent)
+        return rows.add_column(2, "size", pa.repeat(grams.size, len(rows)))
 
-    def with_suffixes(self) -> "_Bucket":
-        """Count each occurrence under all suffixes of its context too."""
-        levels, parents = [(self.words, self.nodes, self.counts)], self.tree.parents
-        while len(levels[-1][0]):
-            words, nodes, counts = (column[levels[-1][1] != _ROOT] for column in levels[-1])
-            levels.append((words, parents[nodes], counts))
-        return _Bucket(self.tree, *map(np.concatenate, zip(*levels)))
 
-    def count(self, words: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
-        return np.append(self.counts, 0)[find(self.keys, find(self.vocabulary, words) * len(self.tree) + nodes)]
+@dataclass(frozen=True)
+class _Corpus:
+    """Blocks of documents, and the tables of answers that they have had."""
 
-    def word_count(self, words: np.ndarray) -> np.ndarray:
-        symbols = find(self.tree.symbols, words)
-        return np.where(symbols >= 0, np.append(self.tree.symbol_counts, 0)[symbols], self.count(words, _ROOT))
+    blocks: Blocks
+    settings: Settings
+    n_buckets: int
+    answers: tuple[DataFrame, ...] = ()
 
+    def knowing(self, name: str, answers: DataFrame) -> "_Corpus":
+        """With the ``sums`` of ``answers`` as the grams' ``counts`` or ``types``."""
+        fields = (f"{'sums' if field == name else 'BINARY(NULL)'} AS {field}" for field in ("counts", "types"))
+        rows = answers.where("block IS NOT NULL").selectExpr("block", "bucket", "size", *fields)
+        return replace(self, answers=(*self.answers, rows))
+
+    def apply(self, tabulate: Callable[[_Block], pa.Table], schema: str) -> DataFrame:
+        settings, n_buckets = self.settings, self.n_buckets
+
+        def tabulate_block(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            return tabulate(_Block(rows, answers, settings, n_buckets))
+
+        if not self.answers:
+            nothing = pa.table({"bucket": [0], "size": [0], "counts": [b""], "types": [b""]}).slice(0, 0)
+            return self.blocks.grouped().applyInArrow(lambda rows: tabulate_block(rows, nothing), schema)
+        return self.blocks.grouped().cogroup(stack(*self.answers).groupBy("block")).applyInArrow(tabulate_block, schema)
+
+    def ask(self, questions: Callable[[_Block], list[pa.Table]], *columns: str) -> DataFrame:
+        schema = ", ".join(["block long, bucket long, size long", *(f"{name} binary" for name in ("keys", *columns))])
+        return self.apply(lambda block: pa.concat_tables(questions(block)), schema)
 
-@dataclass(frozen=True)
-class Smoothing:
-    """Interpolated absolute discounting, down to additively smoothed word frequencies with one unknown word.
 
-    ``totals`` and ``types`` count the tokens and the distinct words that follow each node.
+def _steps(settings: Settings) -> list[slice]:
+    """The levels that are counted in each pass. Word pairs need not wait for the counts of the words."""
+    return [slice(0, 2), *(slice(depth, depth + 1) for depth in range(2, settings.max_depth + 1))]
+
+
+def _tally(asked: DataFrame, dtype: DTypeLike, keep_table: bool = False) -> DataFrame:
+    """Answer each key with the sum of its ``weights`` over all blocks, which must be a whole number.
+
+    Each bucket adds a row without a block: its ``total``, the number ``n_seen`` of keys that have any weight, and all
+    its keys and sums if ``keep_table``.
     """
 
-    totals: np.ndarray
-    types: np.ndarray
-    discount: float
-    pseudocount: float
+    def add_up(rows: pa.Table) -> pa.Table:
+        wanted, offsets = from_blobs(rows["keys"], np.uint64)
+        keys, ids = np.unique(wanted, return_inverse=True)
+        sums = np.rint(np.bincount(ids, from_blobs(rows["weights"], dtype)[0])).astype(np.int64)
+        kept = np.array([0, len(keys) if keep_table else 0])
+        own = {"sums": to_blobs(sums, kept), "keys": to_blobs(keys, kept)}
+        own |= {"total": [sums.sum()], "n_seen": [np.count_nonzero(sums)]}
+        table = pa.table({"bucket": rows["bucket"][:1], "size": rows["size"][:1], **own})
+        answers = rows.select(["block", "bucket", "size"]).append_column("sums", to_blobs(sums[ids], offsets))
+        return pa.concat_tables([answers, table], promote_options="default")
+
+    return asked.groupBy("bucket", "size").applyInArrow(add_up, f"{_ANSWERS}, keys binary, total long, n_seen long")
 
-    def base(self, word_counts: np.ndarray) -> np.ndarray:
-        return (word_counts + self.pseudocount) / (self.totals[_ROOT] + self.pseudocount * (self.types[_ROOT] + 1))
 
-    def probability(self, bucket: _Bucket, words: np.ndarray, nodes: np.ndarray, left_out: int = 0) -> np.ndarray:
-        """P(word | node); with ``left_out=1``, as if one occurrence of that pair had not been in training."""
-        own, inherited = np.zeros(len(words)), np.ones(len(words))
-        at, nodes, parents = np.flatnonzero(nodes), nodes[nodes != _ROOT], bucket.tree.parents
-        while len(at):
-            counts = bucket.count(words[at], nodes) - left_out
-            totals, types = self.totals[nodes] - left_out, self.types[nodes] - left_out * (counts == 0)
-            own[at] += inherited[at] * np.maximum(counts - self.discount, 0) / totals
-            inherited[at] *= self.discount * types / totals
-            nodes = parents[nodes]
-            at, nodes = at[nodes != _ROOT], nodes[nodes != _ROOT]
-        return own + inherited * self.base(bucket.word_count(words) - left_out)
+def _look_up(corpus: _Corpus, asked: DataFrame, table: DataFrame) -> DataFrame:
+    """Answer each key with its sum in ``table``, or 0."""
+
+    def answer(rows: pa.Table, stored: pa.Table) -> pa.Table:
+        wanted, offsets = from_blobs(rows["keys"], np.uint64)
+        keys, sums = from_blobs(stored["keys"], np.uint64)[0], from_blobs(stored["sums"], np.int64)[0]
+        found = np.append(sums, 0)[find(keys, wanted)]
+        return rows.select(["block", "bucket", "size"]).append_column("sums", to_blobs(found, offsets))
+
+    # A corpus far larger than the training set would overfill the buckets, so copies of each share the load.
+    copies = max(1, math.ceil(corpus.blocks.n_bytes / (corpus.n_buckets * _SCORED_BYTES_PER_BUCKET)))
+    stored = table.selectExpr("*", f"explode(sequence(0L, {copies - 1}L)) AS copy").toDF(*table.columns, "copy")
+    asked = derive(asked, copy=f"block % {copies}")
+    met = asked.groupBy("bucket", "size", "copy").cogroup(stored.groupBy("bucket", "size", "copy"))
+    return met.applyInArrow(answer, _ANSWERS)
+
+
+@dataclass(frozen=True)
+class Smoothing:
+    """Turns counts into probabilities, given the numbers of tokens and of distinct words in training."""
+
+    settings: Settings
+    n_tokens: int
+    n_types: int
+
+    def probabilities(self, block: _Block, left_out: int = 0) -> list[np.ndarray]:
+        """By level, P(last word | the others); with ``left_out=1``, as if one occurrence had not been in training."""
+        discount, pseudocount = self.settings.discount, self.settings.pseudocount
+        word_counts = np.maximum(block.levels[0].counts - left_out, 0)
+        by_level = [(word_counts + pseudocount) / (self.n_tokens + pseudocount * (self.n_types + 1))]
+        for shorter, grams in pairwise(block.levels):
+            chances = by_level[-1][grams.suffixes]
+            at = np.flatnonzero(shorter.types[grams.contexts])
+            counts, contexts = grams.counts[at] - left_out, grams.contexts[at]
+            totals, types = shorter.counts[contexts] - left_out, shorter.types[contexts] - left_out * (counts == 0)
+            chances[at] = (np.maximum(counts - discount, 0) + discount * types * chances[at]) / totals
+            by_level.append(chances)
+        return by_level
+
+
+def _count(docs: DataFrame, is_training: Column, settings: Settings, keep_table: bool) -> tuple[_Corpus, DataFrame]:
+    """The corpus with the counts of its grams, and the buckets' own rows of ``_tally``."""
+
+    def occurrences(levels: slice, block: _Block) -> list[pa.Table]:
+        return [block.requests(grams, grams.order, weights=block.occurrences(grams)) for grams in block.levels[levels]]
+
+    blocks = Blocks.of(docs, _BLOCK_BYTES)
+    n_buckets = part_count(docs.sparkSession, blocks.n_bytes, _TRAINED_BYTES_PER_BUCKET)
+    marked = blocks.rows.withColumn("is_training", is_training.eqNullSafe(True))
+    corpus, tallies = _Corpus(replace(blocks, rows=marked), settings, n_buckets), []
+    for levels in _steps(settings):
+        tallies.append(store(_tally(corpus.ask(partial(occurrences, levels), "weights"), np.int64, keep_table)))
+        corpus = corpus.knowing("counts", tallies[-1])
+    return corpus, stack(*tallies).where("block IS NULL")
+
+
+def _candidates(corpus: _Corpus, smoothing: Smoothing) -> DataFrame:
+    """A row for each candidate context, which says whether it has ``passed`` the divergence test."""
+    columns = {"suffixes": np.int64, "types": np.int64, "divergences": np.float64}
+
+    def contributions(block: _Block) -> list[pa.Table]:
+        chances, tables = smoothing.probabilities(block, left_out=1), []
+        for depth, (contexts, grams) in enumerate(pairwise(block.levels)):
+            gains = block.occurrences(grams) * np.log(chances[depth + 1] / chances[depth][grams.suffixes])
+            shares = np.bincount(grams.contexts, gains, len(contexts.keys)) / np.maximum(contexts.counts, 1)
+            suffixes = block.levels[depth - 1].keys[contexts.suffixes] if depth else np.zeros_like(contexts.keys)
+            chosen = contexts.order[(contexts.types > 0)[contexts.order]]
+            tables.append(block.requests(contexts, chosen, suffixes=suffixes, types=contexts.types, divergences=shares))
+        return tables
+
+    def judge(rows: pa.Table) -> pa.Table:
+        keys, ids = np.unique(from_blobs(rows["keys"], np.int64)[0], return_inverse=True)
+        suffixes, types, shares = (from_blobs(rows[name], dtype)[0] for name, dtype in columns.items())
+        one_of_each = np.empty(len(keys), np.int64)
+        one_of_each[ids] = np.arange(len(ids))
+        place = {name: pa.repeat(rows[name][0], len(keys)) for name in ("bucket", "size")}
+        contexts = {"key": keys, "suffix": suffixes[one_of_each], "types": types[one_of_each]}
+        return pa.table({**place, **contexts, "passed": np.bincount(ids, shares) >= smoothing.settings.min_divergence})
+
+    schema = "bucket long, size long, key long, suffix long, types long, passed boolean"
+    return corpus.ask(contributions, *columns).groupBy("bucket", "size").applyInArrow(judge, schema)
+
+
+def _retained(candidates: DataFrame, max_depth: int) -> DataFrame:
+    """Buckets of the contexts that passed and those on the way to them, with their numbers of distinct followers."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        keys = rows["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        packed = packed_by_bucket(rows["bucket"].to_numpy(), keys=keys[order], sums=rows["types"].to_numpy()[order])
+        return packed.add_column(1, "size", rows["size"][:1])
+
+    levels = [candidates.where(f"size = {max_depth} AND passed")]
+    for size in range(max_depth - 1, 0, -1):
+        needed = levels[-1].selectExpr("suffix AS key", "true AS needed").distinct()
+        level = candidates.where(f"size = {size}").join(needed, "key", "left")
+        levels.append(level.where("passed OR needed").select(*candidates.columns))
+    schema = "bucket long, size long, keys binary, sums binary"
+    return stack(*levels).groupBy("bucket", "size").applyInArrow(pack, schema)
+
+
+def _grow(corpus: _Corpus, counts: DataFrame) -> tuple[Smoothing, DataFrame, DataFrame]:
+    """The smoothing, and stored tables of the candidate and the retained contexts, of a counted corpus."""
+    settings = corpus.settings
+
+    def follower_shares(block: _Block) -> list[pa.Table]:
+        # The blocks' shares of a gram's occurrences add up to 1, so every follower counts once.
+        tables = []
+        for contexts, grams in pairwise(block.levels):
+            shares = block.occurrences(grams) / np.maximum(grams.counts, 1)
+            weights = np.bincount(grams.contexts, shares, len(contexts.keys)).astype(np.float64)
+            tables.append(block.requests(contexts, contexts.frequent(settings.min_count), weights=weights))
+        return tables
+
+    words = counts.where("size = 1").selectExpr("coalesce(sum(total), 0)", "coalesce(sum(n_seen), 0)")
+    smoothing = Smoothing(settings, *words.first())
+    with temporary_folder(counts.sparkSession, "followers") as folder:
+        types = store(_tally(corpus.ask(follower_shares, "weights"), np.float64), folder)
+        candidates = store(_candidates(corpus.knowing("types", types), smoothing))
+    return smoothing, candidates, store(_retained(candidates, settings.max_depth))
+
+
+def _score(corpus: _Corpus, smoothing: Smoothing, tree: DataFrame) -> DataFrame:
+    min_count = corpus.settings.min_count
+
+    def contexts(block: _Block) -> list[pa.Table]:
+        return [block.requests(grams, grams.frequent(min_count)) for grams in block.levels[:-1]]
+
+    def add_up(block: _Block) -> pa.Table:
+        words, logs = block.levels[0], [np.log10(chances) for chances in smoothing.probabilities(block)]
+        scores = np.empty(len(words.ids))
+        for grams, own in zip(block.levels[1:], logs[1:]):
+            scores[grams.at] = own[grams.ids]
+        sums = {
+            "n_tokens": np.diff(block.offsets),
+            "n_known": segment_sums((words.counts > 0)[words.ids], block.offsets),
+            "base_score": segment_sums(logs[0][words.ids], block.offsets, np.float64),
+            "score": segment_sums(scores, block.offsets, np.float64),
+        }
+        return pa.table({"doc_id": block.rows["doc_id"], **sums})
+
+    types = _look_up(corpus, corpus.ask(contexts), tree)
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    return corpus.knowing("types", types).apply(add_up, schema)
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A trained model. ``counts`` is a stored table with a row for each of the ``n_buckets`` that is not empty."""
+    """A trained model in stored tables. ``candidates`` has a row for each context that was tested.
+
+    ``tree`` and ``counts`` hold the retained contexts and the grams, in a row per size for each of the ``n_buckets``.
+    """
 
-    tree: ContextTree
     smoothing: Smoothing
+    candidates: DataFrame
+    tree: DataFrame
     counts: DataFrame
     n_buckets: int
 
     @property
     def train_tokens(self) -> int:
-        return int(self.smoothing.totals[_ROOT])
+        return self.smoothing.n_tokens
+
+    def count_states(self) -> int:
+        """The number of retained contexts, the empty one included."""
+        return 1 + self.tree.selectExpr("coalesce(sum(length(keys)), 0) DIV 8").first()[0]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id, n_tokens, n_known, base_score, score``.
@@ -212,148 +373,34 @@ class SuffixTreeModel:
         ``base_score`` is that under word frequencies alone, and ``n_known`` counts the tokens seen in training. A null
         or empty text is one end token. Repeated rows and null ids are scored like any other; no rows give no rows.
         """
-        tree, smoothing, n_buckets = self.tree, self.smoothing, self.n_buckets
-
-        def ask(block: pa.Table) -> pa.Table:
-            buckets, words, nodes, _ = tree.transitions(_Tokens.of(Texts.of(block["text"])), n_buckets)
-            return requests(block, buckets, words=words, nodes=nodes)
-
-        def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-            bucket = _Bucket.of(tree, stored)
-            words, offsets = from_blobs(asked["words"], np.uint64)
-            scores = np.log10(smoothing.probability(bucket, words, from_blobs(asked["nodes"], tree.node_type)[0]))
-            answers = {"scores": scores.astype(np.float32), "counts": bucket.word_count(words)}
-            packed = {name: to_blobs(values, offsets) for name, values in answers.items()}
-            return pa.table({"block": asked["block"], "bucket": asked["bucket"], **packed})
-
-        def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-            tokens, answers = _Tokens.of(Texts.of(block["text"])), answers.sort_by("bucket")
-            *_, pairs = tree.transitions(tokens, n_buckets)
-            counts, scores = from_blobs(answers["counts"], np.int64)[0], from_blobs(answers["scores"], np.float32)[0]
-            sums = {
-                "n_tokens": np.diff(tokens.offsets),
-                "n_known": segment_sums((counts > 0)[pairs], tokens.offsets),
-                "base_score": segment_sums(np.log10(smoothing.base(counts))[pairs], tokens.offsets, np.float64),
-                "score": segment_sums(scores[pairs], tokens.offsets, np.float64),
-            }
-            return pa.table({"doc_id": block["doc_id"], **sums})
-
-        blocks = Blocks.of(docs, _BLOCK_BYTES)
-        # A corpus far larger than the training set would overfill the buckets, so copies of each share the load.
-        copies = max(1, math.ceil(blocks.n_bytes / (n_buckets * _SCORED_BYTES_PER_BUCKET)))
-        asked = blocks.grouped().applyInArrow(ask, "block long, bucket long, words binary, nodes binary")
-        stored = self.counts.selectExpr("*", f"explode(sequence(0L, {copies - 1}L)) AS copy")
-        asked = derive(asked, copy=f"block % {copies}")
-        met = asked.groupBy("bucket", "copy").cogroup(stored.groupBy("bucket", "copy"))
-        answers = met.applyInArrow(answer, "block long, bucket long, scores binary, counts binary")
-        scores = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        return blocks.grouped().cogroup(answers.groupBy("block")).applyInArrow(add_up, scores)
-
-
-def _from_tokens(texts: DataFrame, tabulate: Callable[[_Tokens], pa.Table], schema: str) -> DataFrame:
-    def tabulate_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, portion in Texts.of(batch["text"]).portions(_BLOCK_BYTES):
-                yield from tabulate(_Tokens.of(portion)).to_batches()
-
-    return texts.mapInArrow(tabulate_tokens, schema)
-
-
-def _frequent_words(texts: DataFrame, min_share: float, min_count: int) -> tuple[ContextTree, int, int]:
-    """The tree of one-word contexts, the number of tokens and the number of distinct ones."""
-    partial = _from_tokens(
-        texts,
-        lambda tokens: pa.table({"word": tokens.vocabulary.view(np.int64), "n": np.bincount(tokens.ids)}),
-        "word long, n long",
-    )
-    with temporary_folder(texts.sparkSession, "vocabulary") as folder:
-        vocabulary, size = store_counting(
-            summarize(partial, ["word"], n="sum(n)"), folder, tokens="coalesce(sum(n), 0)", types="count(*)"
-        )
-        frequent = vocabulary.where(f"n >= {max(min_count, math.ceil(min_share * size['tokens']))}").toArrow()
-    symbols = frequent["word"].to_numpy().view(np.uint64)
-    order = np.argsort(symbols)
-    bare = ContextTree(symbols[order], frequent["n"].to_numpy()[order], np.zeros(0, np.int64), np.ones(1, bool))
-    return bare.with_edges(np.arange(len(symbols))), size["tokens"], size["types"]
-
-
-def _frequent_extensions(texts: DataFrame, tree: ContextTree, depth: int, least: int) -> np.ndarray:
-    """The edges to the contexts of ``depth`` words that occur at least ``least`` times."""
-
-    def count_edges(tokens: _Tokens) -> pa.Table:
-        tried = [edges for edges, _, _ in tree.descend(tokens)][depth - 1 :]
-        edges, counts = np.unique(np.concatenate([tree.edges[:0], *tried]), return_counts=True)
-        return pa.table({"edge": edges, "n": counts})
-
-    counts = summarize(_from_tokens(texts, count_edges, "edge long, n long"), ["edge"], n="sum(n)")
-    return counts.where(f"n >= {least}").toArrow()["edge"].to_numpy()
-
-
-def _next_word_counts(texts: DataFrame, tree: ContextTree, n_buckets: int) -> DataFrame:
-    def count_pairs(tokens: _Tokens) -> pa.Table:
-        buckets, words, nodes, pairs = tree.transitions(tokens, n_buckets)
-        return packed_by_bucket(buckets, words=words, nodes=nodes, counts=np.bincount(pairs))
-
-    def merge(rows: pa.Table) -> pa.Table:
-        return _Bucket.of(tree, rows).with_suffixes().row(rows["bucket"][0].as_py())
-
-    return store(_from_tokens(texts, count_pairs, _COUNTS).groupBy("bucket").applyInArrow(merge, _COUNTS))
-
-
-def _node_sums(counts: DataFrame, tree: ContextTree, **terms: Callable[[_Bucket], np.ndarray]) -> list[np.ndarray]:
-    """For each term, its sum per node over all the words that follow the node."""
-
-    def sum_by_node(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {name: np.zeros(len(tree)) for name in terms}
-        for bucket in (_Bucket.of(tree, batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
-            for name, term in terms.items():
-                sums[name] += np.bincount(bucket.nodes, term(bucket), len(tree))
-        yield pa.record_batch({"node": np.arange(len(tree)), **sums})
-
-    partial = counts.mapInArrow(sum_by_node, ", ".join(["node long", *(f"{name} double" for name in terms)]))
-    summed = summarize(partial, ["node"], **{name: f"sum({name})" for name in terms}).toArrow()
-    return [np.bincount(summed["node"].to_numpy(), summed[name].to_numpy(), len(tree)) for name in terms]
-
-
-def train_suffix_tree(
-    docs: DataFrame,
-    max_depth: int = 3,
-    min_share: float = 1e-4,
-    min_count: int = 8,
-    min_divergence: float = 0.01,
-    discount: float = 0.9,
-    pseudocount: float = 0.1,
-) -> SuffixTreeModel:
-    """Learn from every token of the ``text`` of ``docs``.
-
-    A context of up to ``max_depth`` words is a candidate if it precedes at least ``min_share`` of all tokens and
-    ``min_count`` of them. It is retained if its next-word distribution diverges from its suffix's by ``min_divergence``
-    nats, or that of a longer context does. The Kullback-Leibler divergence is estimated with each token left out of
-    its own counts; with a vocabulary this large, the plain estimate would pass every context.
+
+        def keys(levels: slice, block: _Block) -> list[pa.Table]:
+            return [block.requests(grams, grams.order) for grams in block.levels[levels]]
+
+        corpus = _Corpus(Blocks.of(docs, _BLOCK_BYTES), self.smoothing.settings, self.n_buckets)
+        for levels in _steps(corpus.settings):
+            corpus = corpus.knowing("counts", store(_look_up(corpus, corpus.ask(partial(keys, levels)), self.counts)))
+        return _score(corpus, self.smoothing, self.tree)
+
+
+def train_suffix_tree(docs: DataFrame, **settings: float) -> SuffixTreeModel:
+    """Learn from every token of the ``text`` of ``docs``. ``settings`` are fields of ``Settings``.
 
     Repeated rows count each time, and a null text as an empty one. A model of no rows knows only the unknown word, and
     scores every text 0.
     """
-    if max_depth < 1 or min_share <= 0 or min_count < 2 or not 0 < discount <= 1:
-        raise ValueError("need max_depth >= 1, min_share > 0, min_count >= 2 and 0 < discount <= 1")
-    texts = docs.select("text")
-    tree, n_tokens, n_types = _frequent_words(texts, min_share, min_count)
-    for depth in range(2, max_depth + 1):
-        edges = _frequent_extensions(texts, tree, depth, max(min_count, math.ceil(min_share * n_tokens)))
-        if not len(edges):
-            break
-        tree = tree.with_edges(edges)
-
-    n_buckets = part_count(docs.sparkSession, n_tokens, _TOKENS_PER_BUCKET)
-    counts = _next_word_counts(texts, tree, n_buckets)
-    totals, types = _node_sums(counts, tree, total=lambda bucket: bucket.counts, types=lambda bucket: bucket.counts > 0)
-    totals[_ROOT], types[_ROOT] = n_tokens, n_types
-    smoothing = Smoothing(totals, types, discount, pseudocount)
-
-    def gain(bucket: _Bucket) -> np.ndarray:
-        here = smoothing.probability(bucket, bucket.words, bucket.nodes, left_out=1)
-        in_suffix = smoothing.probability(bucket, bucket.words, tree.parents[bucket.nodes], left_out=1)
-        return bucket.counts * np.log(here / in_suffix)
-
-    (gains,) = _node_sums(counts, tree, gain=gain)
-    return SuffixTreeModel(tree.pruned(gains >= min_divergence * totals), smoothing, counts, n_buckets)
+    # Ids, where there are any, spread the copies of one text over the blocks.
+    texts = docs.selectExpr(f"{'xxhash64(doc_id)' if 'doc_id' in docs.columns else 'NULL'} AS doc_id", "text")
+    corpus, counts = _count(texts, F.lit(True), Settings(**settings), keep_table=True)
+    return SuffixTreeModel(*_grow(corpus, counts), counts.select("bucket", "size", "keys", "sums"), corpus.n_buckets)
+
+
+def train_and_score(docs: DataFrame, is_training: Column, **settings: float) -> DataFrame:
+    """``train_suffix_tree(docs.where(is_training)).score(docs)``, with the model's ``train_tokens`` as a column.
+
+    The blocks keep the counts from training, so no table of grams is stored or queried a second time. ``is_training``
+    must be a deterministic condition on ``doc_id`` and ``text``.
+    """
+    corpus, counts = _count(docs, is_training, Settings(**settings), keep_table=False)
+    smoothing, _, tree = _grow(corpus, counts)
+    return derive(_score(corpus, smoothing, tree), train_tokens=f"{smoothing.n_tokens}L")
