@@ -109,6 +109,21 @@ def test_a_very_long_item_is_found_whole_and_not_by_its_first_half(spark):
     assert values(matched.selectExpr("document.doc_id", "inline(matches)")) == [(1, 9, 0, 20_007), (2, 9, 5, 19_998)]
 
 
+def test_a_fifth_of_a_long_item_may_be_edited(spark):
+    draw, items, planted = random.Random(0), {size: prose(size, size) for size in (55, 109, 200, 333)}, []
+    for size, item in items.items():
+        for n_edits in (11, size // 5, size // 5 + 1):
+            spread = {at * size // n_edits for at in range(n_edits)}
+            evenly = " ".join("other" if at in spread else word for at, word in enumerate(item.split()))
+            quotations = [evenly, " ".join(item.split()[:-n_edits]), with_edits(item, n_edits, draw)]
+            planted += [(size, f"{prose(draw.random(), 9)} {quotation}") for quotation in quotations]
+    docs = documents(spark, [(doc_id, text) for doc_id, (_, text) in enumerate(planted)])
+    matched = with_matches(docs, benchmark(spark, list(items.items()))).selectExpr("document.doc_id", "inline(matches)")
+    distances = [(doc_id, size, least_distance(items[size], text)) for doc_id, (size, text) in enumerate(planted)]
+    expected = [(doc_id, size, distance) for doc_id, size, distance in distances if distance <= size // 5]
+    assert values(matched, "doc_id", "item_id", "distance") == expected and len(expected) < len(planted)
+
+
 def test_keys_take_far_less_memory_than_the_embeddings():
     draw = np.random.default_rng(0)
     strings, hashers = draw.integers(0, 1000, (50, 20_000), np.int32), Hashers.draw(20_000, 16, draw)

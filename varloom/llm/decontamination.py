@@ -3,9 +3,13 @@
 Texts are compared as lower-cased words, with ASCII punctuation as white space. The benchmark is indexed by the keys of
 ``cgk.Hashers`` and travels to the tasks, so the search shuffles nothing. Windows of each item length, starting at any
 word, are hashed alike; one that shares a key with an item is then checked by exact edit distance.
+
+The embedding needs ever more repetitions as edits add up, so a long item is indexed as consecutive segments. Whichever
+way a share of its words is edited, some segment has no more than that share; around it, the whole item is checked.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,27 +29,27 @@ from varloom.storage import temporary_folder
 
 _PORTION_BYTES = 4 << 20
 _CELLS_AT_ONCE = 1 << 20
+_SEGMENT_WORDS = 54
 _MATCH_FIELDS = ("item_id", "distance", "end_word")
 _MATCHES = f"array<struct<{', '.join(f'{name}: long' for name in _MATCH_FIELDS)}>>"
 
 
 @dataclass(frozen=True)
 class Tolerance:
-    """A passage matches an item if at most ``edit_share`` of the item's words, and ``max_edits``, have been edited.
+    """A passage matches an item if at most ``edit_share`` of the item's words have been edited.
 
     A verbatim copy is always found, and one with the most edits allowed with about the probability ``recall``.
     """
 
     edit_share: float = 0.2
-    max_edits: int = 10
     recall: float = 0.98
 
     def __post_init__(self):
-        if not (0 <= self.edit_share <= 0.3 and self.max_edits >= 0 and 0 < self.recall < 1):
-            raise ValueError("need 0 <= edit_share <= 0.3, max_edits >= 0 and 0 < recall < 1")
+        if not (0 <= self.edit_share <= 0.3 and 0 < self.recall < 1):
+            raise ValueError("need 0 <= edit_share <= 0.3 and 0 < recall < 1")
 
     def edits(self, n_words: int) -> int:
-        return min(math.floor(self.edit_share * n_words), self.max_edits)
+        return math.floor(self.edit_share * n_words)
 
 
 def _word_pairs(ids: np.ndarray) -> np.ndarray:
@@ -67,8 +71,28 @@ def _best_alignments(items: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray
     return costs.min(axis=1), items.shape[1] + costs.argmin(axis=1)
 
 
+def _best_alignment(item: list[int], region: list[int]) -> tuple[int, int]:
+    """The least edit distance from the item to any stretch of the region, and where the first such stretch ends.
+
+    A column of differences is held as the bits of two integers (Myers 1999), so many edits cost no more than few.
+    """
+    places = defaultdict(int)
+    for at, word in enumerate(item):
+        places[word] |= 1 << at
+    ones, last = (1 << len(item)) - 1, len(item) - 1
+    rises, falls, distance, best = ones, 0, len(item), (len(item), 0)
+    for end, word in enumerate(region, 1):
+        equal = places.get(word, 0) | falls
+        level = (((equal & rises) + rises) ^ rises) | equal
+        gains, losses = (falls | ~(level | rises)) & ones, rises & level
+        distance += (gains >> last) - (losses >> last)
+        rises, falls = (losses << 1 | ~(level | gains << 1)) & ones, gains << 1 & level & ones
+        best = min(best, (distance, end))
+    return best
+
+
 class _Shelf:
-    """The items of one length: their rows in the index, their word ids, and their keys in sorted order."""
+    """The segments of one length: their rows in the index, their word ids, and their keys in sorted order."""
 
     def __init__(self, rows: np.ndarray, items: np.ndarray, all_pairs: np.ndarray, tolerance: Tolerance):
         self.rows, self.items, self.size = rows, items, items.shape[1]
@@ -99,7 +123,7 @@ class _Shelf:
         return np.repeat(hits // keys.shape[1], stops - firsts), self.item_of_key[ranges(firsts, stops - firsts)]
 
     def matches(self, ids: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-        """Columns of ``text, row of the item, distance, end word`` for the windows at ``starts``.
+        """Columns of ``text, row of the segment, distance, end word`` for the windows at ``starts``.
 
         One quotation makes many neighbouring windows collide, so those that start in one stretch are checked together.
         """
@@ -118,18 +142,40 @@ class _Shelf:
 
 
 class _BenchmarkIndex:
-    """Items by their number of words. Words that no item holds share one id."""
+    """Segments by their number of words; a short item is its only segment. Words that no item holds share one id."""
 
     def __init__(self, items: pa.Table, tolerance: Tolerance):
         words = Texts.of(items["text"]).folded().words()
         encoded = words.spelling.dictionary_encode()
         self.item_ids, self.vocabulary = items["item_id"].combine_chunks(), encoded.dictionary
-        ids, sizes = encoded.indices.to_numpy(), np.diff(words.offsets)
-        self.pairs = distinct(_word_pairs(ids))
+        self.ids, self.offsets, self.tolerance = encoded.indices.to_numpy(), words.offsets, tolerance
+        self.pairs = distinct(_word_pairs(self.ids))
+        n_segments = -(-np.diff(self.offsets) // _SEGMENT_WORDS)
+        self.item_rows = np.repeat(np.arange(len(n_segments)), n_segments)
+        n_words, parts, part = np.diff(self.offsets)[self.item_rows], n_segments[self.item_rows], ranges(0, n_segments)
+        begins, self.segment_ends, self.is_whole = part * n_words // parts, (part + 1) * n_words // parts, parts == 1
+        starts, sizes = self.offsets[self.item_rows] + begins, self.segment_ends - begins
         self.shelves = []
-        for size in distinct(sizes[sizes > 0]):
+        for size in distinct(sizes):
             rows = np.flatnonzero(sizes == size)
-            self.shelves.append(_Shelf(rows, ids[words.offsets[rows, None] + np.arange(size)], self.pairs, tolerance))
+            self.shelves.append(_Shelf(rows, self.ids[starts[rows, None] + np.arange(size)], self.pairs, tolerance))
+
+    def _whole_items(self, ids: np.ndarray, offsets: np.ndarray, found: np.ndarray) -> np.ndarray:
+        """Turn the matches of segments into those of items: ``text, row of the item, distance, end word``."""
+        settled, likely_starts = found[:, self.is_whole[found[1]]], defaultdict(set)
+        settled[1] = self.item_rows[settled[1]]
+        for text, segment, _, end in found[:, ~self.is_whole[found[1]]].T:
+            likely_starts[text, self.item_rows[segment]].add(end - self.segment_ends[segment])
+        verified = []
+        for (text, row), starts in likely_starts.items():
+            item, words = self.ids[self.offsets[row] : self.offsets[row + 1]], ids[offsets[text] : offsets[text + 1]]
+            starts, margin = np.sort(list(starts)), 2 * len(item)
+            for near in np.split(starts, np.flatnonzero(np.diff(starts) > len(item) + 2 * margin) + 1):
+                begin, stop = max(near[0] - margin, 0), near[-1] + len(item) + margin
+                distance, end = _best_alignment(item.tolist(), words[begin:stop].tolist())
+                if distance <= self.tolerance.edits(len(item)):
+                    verified.append((text, row, distance, begin + end))
+        return np.hstack([settled, np.array(verified, np.int64).reshape(-1, 4).T])
 
     def matches(self, texts: Texts) -> pa.Array:
         words = texts.folded().words()
@@ -141,7 +187,7 @@ class _BenchmarkIndex:
             starts, step = shelf.window_starts(len(ids), places, numbers), shelf.hashers.strings_at_once
             for at in range(0, len(starts), step):
                 found += shelf.matches(ids, words.offsets, starts[at : at + step])
-        found = np.hstack(found)
+        found = self._whole_items(ids, words.offsets, np.hstack(found))
         found = found[:, np.lexsort(found[::-1])]
         owners, rows, distances, ends = found[:, changes(found[0], found[1])]
         best = pa.StructArray.from_arrays([self.item_ids.take(rows), distances, ends], _MATCH_FIELDS)
