@@ -9,7 +9,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from varloom.frames import derive
-from varloom.llm.decontamination import decontaminate
+from varloom.llm.decontamination import decontaminate, with_excerpts
 from varloom.llm.packing import pack, sequences
 from varloom.llm.queries import QUALITY_THRESHOLD, SEQUENCE_TOKENS, TOKENIZER, quality_model
 from varloom.llm.repeats import remove_repeats
@@ -38,8 +38,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    return decontaminate(docs, corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a benchmark item or 13 words of one, since cutting repeats can break a quotation."""
+    return decontaminate(docs, with_excerpts(corpus_table(spark, sf_dir, "benchmark"), n_words=13))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

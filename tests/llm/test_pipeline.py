@@ -5,7 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.support import ODD_ROWS
+from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import data_dir, values
 from varloom.llm.queries import TOKENIZER
 from varloom.llm.scratch import store
@@ -64,6 +64,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
     assert decoded == {doc_id: text or "" for doc_id, text in kept[-1].items()}
 
 
+def test_a_quotation_is_dropped_after_a_repeated_passage_was_cut_out_of_it(spark, tmp_path):
+    # A made-up item. Document 1 shares ten of its words, and documents 2 and 3 lose those as a repeated passage.
+    words = [f"word{at:02}" for at in range(33)]
+    pq.write_table(pa.table({"item_id": [1, 2], "text": [" ".join(words), None]}), tmp_path / "benchmark.parquet")
+    passages = {1: words[17:27], 2: words, 3: words[17:27]}
+    rows = [(at, f"{prose(at, 30)} {' '.join(passage)} {prose(at + 10, 30)}") for at, passage in passages.items()]
+    cut = store(corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows), str(tmp_path)))
+    left = dict(values(cut, "doc_id", "text"))[2]
+    assert " ".join(words[:17]) in left and not any(word in left for word in words[17:27])
+    assert values(corpus_pipeline.drop_benchmark_leaks(spark, cut, str(tmp_path)), "doc_id") == [1, 3]
+
+
 def test_every_stage_takes_an_empty_table(spark, corpus):
     nothing = corpus_table(spark, corpus[0], "documents").limit(0)
     assert [stage(spark, nothing, corpus[0]).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5

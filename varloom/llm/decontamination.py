@@ -225,6 +225,25 @@ def with_matches(
     return rows.selectExpr("document", "coalesce(matches, array()) AS matches")
 
 
+def with_excerpts(benchmark: DataFrame, n_words: int = 13) -> DataFrame:
+    """The ``item_id, text`` rows, and every run of ``n_words`` words of a longer item as a further row with its id.
+
+    Searching for these also finds a quotation of which only a part is left.
+    """
+    if n_words < 1:
+        raise ValueError("need n_words >= 1")
+
+    def excerpts(texts: Texts) -> pa.Array:
+        runs = []
+        for words in (text.split() for text in texts.folded()):
+            starts = range(len(words) - n_words + 1) if len(words) > n_words else []
+            runs.append([b" ".join(words[start : start + n_words]).decode() for start in starts])
+        return pa.array(runs, pa.list_(pa.string()))
+
+    items, excerpts_of = benchmark.select("item_id", "text"), text_function(excerpts, "array<string>", _PORTION_BYTES)
+    return stack(items, items.select("item_id", F.explode(excerpts_of(F.col("text"))).alias("text")))
+
+
 def decontaminate(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The rows of ``docs`` in which ``with_matches`` finds no item, with all their columns."""
     return with_matches(docs, benchmark, tolerance).where("size(matches) = 0").select("document.*")
