@@ -3,12 +3,14 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, documents, given_rows, ordered
 from tests.support import data_dir, values
-from varloom.llm import queries, suffix_tree
-from varloom.llm.suffix_tree import train_suffix_tree
+from varloom.llm import arrays, queries, suffix_tree
+from varloom.llm.suffix_tree import train_and_score, train_suffix_tree
 
 END = b""
 
@@ -119,3 +121,27 @@ def test_no_rows_teach_nothing_and_score_nothing(spark):
     model = train_suffix_tree(documents(spark, []))
     assert values(model.score(documents(spark, [(1, "two words")]))) == [(1, 3, 0, 0.0, 0.0)]
     assert model.score(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("max_depth", [1, 4])
+def test_texts_are_read_to_size_the_blocks_and_to_fill_them_and_never_again(spark, max_depth):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = [(doc_id, f"{chain(doc_id)} word{doc_id}") for doc_id in range(30)]
+    docs = documents(spark, rows)
+    scored = train_and_score(docs.mapInArrow(counted, docs.schema), F.expr("doc_id > 4"), max_depth=max_depth)
+    assert_scores(scored, PlainSuffixTree([text for _, text in rows[5:]], max_depth), rows)
+    assert n_read.value == 2 * len(rows)
+
+
+def test_small_counts_take_one_byte_and_large_ones_lose_nothing():
+    counts, offsets = np.array([0, 1, 127, 128, 16_383, 16_384, 5, 2**40, 2**63 - 1]), np.array([0, 3, 3, 5, 9])
+    packed = arrays.to_varints(counts, offsets)
+    assert list(map(len, packed.to_pylist())) == [3, 0, 4, 19]
+    assert [part.tolist() for part in arrays.from_varints(packed)] == [counts.tolist(), offsets.tolist()]
+    assert arrays.inflated(arrays.deflated(counts), np.int64).tolist() == counts.tolist()

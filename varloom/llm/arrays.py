@@ -121,3 +121,44 @@ def from_blobs(column: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> tuple[np
     offsets = np.frombuffer(bounds, np.int64, filled.offset + len(filled) + 1)[filled.offset :]
     values = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
     return values, (offsets - offsets[0]) // values.itemsize
+
+
+def to_varints(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """``to_blobs`` for non-negative integers that are mostly small: seven bits to a byte, the highest first.
+
+    The eighth bit is set in all bytes of a value but the last.
+    """
+    lengths, longer = np.ones(len(values), np.uint8), [np.flatnonzero(values > 127)]
+    while len(at := longer[-1]):
+        lengths[at] += 1
+        longer.append(at[values[at] >> 7 * len(longer) > 127])
+    starts = offsets_of(lengths)
+    data = np.empty(starts[-1], np.uint8)
+    data[starts[1:] - 1] = values.astype(np.uint8) & 127
+    for rank, at in enumerate(longer, start=1):
+        data[starts[at + 1] - 1 - rank] = values[at] >> 7 * rank & 127 | 128
+    return to_blobs(data, starts[offsets])
+
+
+def from_varints(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of a column of ``to_varints``. Null counts as empty."""
+    data, bounds = from_blobs(column, np.uint8)
+    values, high = data[data < 128].astype(np.int64), np.flatnonzero(data > 127)
+    places = high - np.arange(len(high))
+    runs = run_offsets(places)
+    ranks = np.repeat(runs[1:], np.diff(runs)) - np.arange(len(high))
+    np.add.at(values, places, (data[high] & 127).astype(np.int64) << 7 * ranks)
+    return values, bounds - np.searchsorted(high, bounds)
+
+
+def deflated(values: np.ndarray) -> bytes:
+    """A long array of integers, compressed with the bytes of equal rank side by side."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
+    return len(values).to_bytes(8) + pa.compress(np.concatenate(planes), "zstd", asbytes=True)
+
+
+def inflated(content: bytes, dtype: DTypeLike) -> np.ndarray:
+    """The array that was ``deflated``."""
+    length, width = int.from_bytes(content[:8]), np.dtype(dtype).itemsize
+    planes = np.frombuffer(pa.decompress(memoryview(content)[8:], length * width, "zstd"), np.uint8)
+    return np.stack(planes.reshape(width, length), axis=1).view(dtype).ravel()

@@ -6,10 +6,13 @@ text's first word. Words and runs of words (grams) are told apart by a 64-bit ha
 A gram's count says both how often its last word follows the others and how many tokens it precedes as a context. The
 counts and the tree grow with the corpus, so neither is ever collected: both lie in buckets, by the hash of the gram,
 that blocks of documents query. A gram is extended by a word only once it is known to occur often enough.
+
+Texts are split into words once, and every later pass reads the stored tokens. Of the blocks that hold a gram, one owns
+it and speaks for all its occurrences when contexts are tested.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -17,13 +20,24 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.typing import DTypeLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from varloom.frames import derive, stack
-from varloom.llm.arrays import find, from_blobs, mix, numbered, segment_sums, to_blobs
+from varloom.llm.arrays import (
+    deflated,
+    find,
+    from_blobs,
+    from_varints,
+    inflated,
+    mix,
+    numbered,
+    run_offsets,
+    segment_sums,
+    to_blobs,
+    to_varints,
+)
 from varloom.llm.blocks import Blocks, packed_by_bucket, part_count, requests
 from varloom.llm.scratch import store
 from varloom.llm.texts import Texts
@@ -35,6 +49,7 @@ _BLOCK_BYTES = 3 << 20
 _TRAINED_BYTES_PER_BUCKET = 6 << 20
 _SCORED_BYTES_PER_BUCKET = 8 << 20
 _ANSWERS = "block long, bucket long, size long, sums binary"
+_TOKENS = "block long, doc_id array<long>, is_training array<boolean>, vocabulary binary, ids binary, lengths binary"
 
 
 @dataclass(frozen=True)
@@ -54,6 +69,17 @@ class _Tokens:
         ids = np.insert(place.astype(np.int32).take(encoded.indices), words.offsets[1:], place[-1])
         return cls(vocabulary, ids, words.offsets + np.arange(len(words.offsets)))
 
+    def packed(self) -> dict[str, list[bytes]]:
+        gaps = np.diff(self.vocabulary, prepend=np.uint64(0))
+        arrays = {"vocabulary": gaps, "ids": self.ids, "lengths": np.diff(self.offsets, prepend=0)}
+        return {name: [deflated(values)] for name, values in arrays.items()}
+
+    @classmethod
+    def unpacked(cls, row: pa.Table) -> "_Tokens":
+        dtypes = {"vocabulary": np.uint64, "ids": np.int32, "lengths": np.int64}
+        gaps, ids, lengths = (inflated(row[name][0].as_py(), dtype) for name, dtype in dtypes.items())
+        return cls(gaps.cumsum(), ids, lengths.cumsum())
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -83,7 +109,7 @@ class _Grams:
 
     The token ``at[i]`` ends the gram ``ids[i]``. ``contexts`` and ``suffixes`` index the next shorter grams: each gram
     without its last word, and without its first. ``counts`` are over all training texts, and ``types`` are the numbers
-    of distinct words that follow, 0 for a gram that does not serve as a context.
+    of distinct words that follow, 0 for a gram that does not serve as a context. ``is_own`` holds in just one block.
     """
 
     def __init__(self, size: int, keys: np.ndarray, at: np.ndarray, ids: np.ndarray, n_buckets: int):
@@ -91,82 +117,128 @@ class _Grams:
         self.buckets = (keys % n_buckets).astype(np.min_scalar_type(n_buckets))
         self.order = np.argsort(self.buckets, kind="stable")
         self.contexts, self.suffixes, self.counts, self.types = (np.zeros(len(keys), np.int64) for _ in range(4))
+        self.is_own, self.is_candidate = np.zeros((2, len(keys)), bool)
+
+    def where(self, condition: np.ndarray) -> np.ndarray:
+        """The grams that meet the condition, in the order of their buckets."""
+        return self.order.compress(condition.take(self.order))
 
     def frequent(self, min_count: int) -> np.ndarray:
-        """The grams that occur that often, in the order of their buckets."""
-        return self.order[(self.counts >= min_count)[self.order]]
+        return self.where(self.counts >= min_count)
+
+    def own_repeated(self) -> np.ndarray:
+        return np.flatnonzero(self.is_own & (self.counts > 1))
+
+    def answered(self, answers: pa.Table, kind: str) -> np.ndarray:
+        own = answers.filter(pc.and_(pc.equal(answers["size"], self.size), pc.equal(answers["kind"], kind)))
+        return from_varints(own.sort_by("bucket")["sums"])[0]
 
     def receive(self, answers: pa.Table, min_count: int) -> "_Grams":
-        own = answers.filter(pc.equal(answers["size"], self.size)).sort_by("bucket")
-        counts, types = (from_blobs(own[name], np.int64)[0] for name in ("counts", "types"))
-        if len(counts):
+        if len(counts := self.answered(answers, "counts")):
             self.counts[self.order] = counts
-        if len(types):
-            self.types[self.frequent(min_count)] = types
+            self.is_own = (self.counts.astype(np.uint8) & 1).view(bool)
+            self.counts >>= 1
+            self.is_candidate = self.counts >= min_count
+        if len(types := self.answered(answers, "types")):
+            self.types[self.frequent(min_count)] = types >> 1
         return self
 
 
 class _Block:
     """The ``levels`` of a block: its words, its word pairs, and the longer grams whose context is a candidate."""
 
-    def __init__(self, rows: pa.Table, answers: pa.Table, settings: Settings, n_buckets: int):
-        tokens = _Tokens.of(Texts.of(rows["text"]))
-        self.rows, self.offsets = rows, tokens.offsets
+    def __init__(self, row: pa.Table, answers: pa.Table, settings: Settings, n_buckets: int):
+        tokens = _Tokens.unpacked(row)
+        self.row, self.answers, self.offsets = row, answers, tokens.offsets
         everywhere = np.arange(len(tokens.ids))
-        has_next = np.ones(len(everywhere), bool)
-        has_next[tokens.offsets[1:] - 1] = False
         words = _Grams(1, tokens.vocabulary, everywhere, tokens.ids, n_buckets)
         self.levels = [words.receive(answers, settings.min_count)]
+        word_bits, end = len(words.keys).bit_length(), tokens.ids[-1]
         at, contexts, longest = everywhere, np.roll(tokens.ids, 1), tokens.ids.copy()
         for size in range(2, settings.max_depth + 2):
-            pairs, ids = numbered(contexts * np.int64(len(words.keys)) + tokens.ids[at])
-            own_contexts, last_words = np.divmod(pairs, len(words.keys))
-            keys = mix(self.levels[-1].keys[own_contexts]) + words.keys[last_words]
+            pairs, ids = numbered(contexts.astype(np.int64) << word_bits | tokens.ids.take(at))
+            own_contexts, last_words = pairs >> word_bits, pairs & (1 << word_bits) - 1
+            keys = mix(self.levels[-1].keys).take(own_contexts) + words.keys.take(last_words)
             grams = _Grams(size, keys, at, ids, n_buckets).receive(answers, settings.min_count)
             grams.contexts = own_contexts
-            grams.suffixes[ids] = longest[at]
+            grams.suffixes[ids] = longest.take(at)
+            grams.is_candidate &= last_words != end
             longest[at] = ids
             self.levels.append(grams)
-            goes_on = np.flatnonzero((grams.counts >= settings.min_count).take(ids) & has_next[at])
-            at, contexts = at[goes_on] + 1, ids[goes_on]
+            goes_on = np.flatnonzero(grams.is_candidate.take(ids))
+            at, contexts = at.take(goes_on) + 1, ids.take(goes_on)
+
+    def per_text(self, name: str) -> pa.Array:
+        return self.row[name][0].values
 
     def occurrences(self, grams: _Grams) -> np.ndarray:
         """How often each gram occurs in the block's training texts."""
-        is_training = np.repeat(self.rows["is_training"].to_numpy(), np.diff(self.offsets))
-        return np.bincount(grams.ids[is_training[grams.at]], minlength=len(grams.keys))
+        is_training = np.repeat(np.asarray(self.per_text("is_training")), np.diff(self.offsets))
+        return np.bincount(grams.ids[is_training.take(grams.at)], minlength=len(grams.keys))
+
+    def under_test(self) -> list[np.ndarray]:
+        """By level, the candidates that the block owns or owns a repeated follower of, and their suffixes."""
+        by_level, suffixes = [], np.zeros(0, np.int64)
+        for grams, contexts in pairwise(reversed(self.levels)):
+            is_needed = contexts.is_own.copy()
+            is_needed[grams.contexts[grams.own_repeated()]] = is_needed[suffixes] = True
+            by_level.insert(0, contexts.where(is_needed & contexts.is_candidate))
+            suffixes = contexts.suffixes[by_level[0]]
+        return by_level
 
     def requests(self, grams: _Grams, chosen: np.ndarray, **columns: np.ndarray) -> pa.Table:
         """The keys and ``columns`` of the ``chosen`` grams, which must be in the order of their buckets."""
         sent = {name: values[chosen] for name, values in {"keys": grams.keys, **columns}.items()}
-        rows = requests(self.rows, grams.buckets[chosen], **sent)
+        rows = requests(self.row, grams.buckets[chosen], **sent)
         return rows.add_column(2, "size", pa.repeat(grams.size, len(rows)))
 
+    def weighted(self, grams: _Grams, chosen: np.ndarray, weights: np.ndarray) -> pa.Table:
+        """``requests`` for ``_tally``."""
+        packed = to_varints(weights[chosen], run_offsets(grams.buckets[chosen]))
+        return self.requests(grams, chosen).append_column("weights", packed)
+
 
 @dataclass(frozen=True)
 class _Corpus:
-    """Blocks of documents, and the tables of answers that they have had."""
+    """The stored tokens of ``n_bytes`` of text, in a row per block, and the tables of answers that they have had."""
 
-    blocks: Blocks
+    tokens: DataFrame
+    n_bytes: int
     settings: Settings
     n_buckets: int
     answers: tuple[DataFrame, ...] = ()
 
-    def knowing(self, name: str, answers: DataFrame) -> "_Corpus":
-        """With the ``sums`` of ``answers`` as the grams' ``counts`` or ``types``."""
-        fields = (f"{'sums' if field == name else 'BINARY(NULL)'} AS {field}" for field in ("counts", "types"))
-        rows = answers.where("block IS NOT NULL").selectExpr("block", "bucket", "size", *fields)
+    @classmethod
+    def of(cls, blocks: Blocks, is_training: Column, settings: Settings, n_buckets: int) -> "_Corpus":
+        def tokenize(rows: pa.Table) -> pa.Table:
+            per_text = {name: rows[name].combine_chunks() for name in ("doc_id", "is_training")}
+            lists = {name: pa.ListArray.from_arrays([0, len(rows)], values) for name, values in per_text.items()}
+            return pa.table({"block": rows["block"][:1], **lists, **_Tokens.of(Texts.of(rows["text"])).packed()})
+
+        marked = blocks.rows.withColumn("is_training", is_training.eqNullSafe(True))
+        return cls(store(marked.groupBy("block").applyInArrow(tokenize, _TOKENS)), blocks.n_bytes, settings, n_buckets)
+
+    def knowing(self, kind: str, answers: DataFrame) -> "_Corpus":
+        """With the ``sums`` of ``answers`` as the grams' ``counts``, ``types`` or ``repeats``."""
+        rows = answers.where("block IS NOT NULL").selectExpr("block", "bucket", "size", f"'{kind}' AS kind", "sums")
         return replace(self, answers=(*self.answers, rows))
 
     def apply(self, tabulate: Callable[[_Block], pa.Table], schema: str) -> DataFrame:
         settings, n_buckets = self.settings, self.n_buckets
 
-        def tabulate_block(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            return tabulate(_Block(rows, answers, settings, n_buckets))
+        def tabulate_block(row: pa.Table, answers: pa.Table) -> pa.Table:
+            return tabulate(_Block(row, answers, settings, n_buckets))
+
+        def tabulate_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            nothing = pa.table({"bucket": [0], "size": [0], "kind": [""], "sums": [b""]}).slice(0, 0)
+            for batch in batches:
+                for at in range(len(batch)):
+                    yield from tabulate_block(pa.table(batch.slice(at, 1)), nothing).to_batches()
 
         if not self.answers:
-            nothing = pa.table({"bucket": [0], "size": [0], "counts": [b""], "types": [b""]}).slice(0, 0)
-            return self.blocks.grouped().applyInArrow(lambda rows: tabulate_block(rows, nothing), schema)
-        return self.blocks.grouped().cogroup(stack(*self.answers).groupBy("block")).applyInArrow(tabulate_block, schema)
+            return self.tokens.mapInArrow(tabulate_in_place, schema)
+        blocks = self.tokens.toDF(*self.tokens.columns).groupBy("block")
+        return blocks.cogroup(stack(*self.answers).groupBy("block")).applyInArrow(tabulate_block, schema)
 
     def ask(self, questions: Callable[[_Block], list[pa.Table]], *columns: str) -> DataFrame:
         schema = ", ".join(["block long, bucket long, size long", *(f"{name} binary" for name in ("keys", *columns))])
@@ -178,25 +250,55 @@ def _steps(settings: Settings) -> list[slice]:
     return [slice(0, 2), *(slice(depth, depth + 1) for depth in range(2, settings.max_depth + 1))]
 
 
-def _tally(asked: DataFrame, dtype: DTypeLike, keep_table: bool = False) -> DataFrame:
-    """Answer each key with the sum of its ``weights`` over all blocks, which must be a whole number.
+def _answers(asked: pa.Table, sums: np.ndarray, offsets: np.ndarray, is_own: np.ndarray | bool = False) -> pa.Table:
+    """Each sum travels doubled; its lowest bit tells the block whether it owns the key."""
+    return asked.select(["block", "bucket", "size"]).append_column("sums", to_varints(sums << 1 | is_own, offsets))
+
+
+def _tally(asked: DataFrame, min_count: float = math.inf, keep_table: bool = False) -> DataFrame:
+    """Answer each key with the sum of its ``weights`` over all blocks. The last block that asks owns the key.
 
-    Each bucket adds a row without a block: its ``total``, the number ``n_seen`` of keys that have any weight, and all
-    its keys and sums if ``keep_table``.
+    Each bucket adds a row without a block: its ``total``, the number ``n_seen`` of keys that have any weight, and its
+    keys and sums; all of them if ``keep_table``, else those that reach ``min_count``. An answer's ``places`` say where
+    among these its own keys that reach ``min_count`` are.
     """
 
     def add_up(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("block")
         wanted, offsets = from_blobs(rows["keys"], np.uint64)
         keys, ids = np.unique(wanted, return_inverse=True)
-        sums = np.rint(np.bincount(ids, from_blobs(rows["weights"], dtype)[0])).astype(np.int64)
-        kept = np.array([0, len(keys) if keep_table else 0])
-        own = {"sums": to_blobs(sums, kept), "keys": to_blobs(keys, kept)}
+        sums, last_asked = np.zeros((2, len(keys)), np.int64)
+        np.add.at(sums, ids, from_varints(rows["weights"])[0])
+        np.maximum.at(last_asked, ids, np.arange(len(ids)))
+        found, is_own = sums.take(ids), np.zeros(len(ids), bool)
+        is_own[last_asked] = True
+        is_kept, frequent = (sums >= min_count) | keep_table, np.flatnonzero(found >= min_count)
+        places = to_varints(is_kept.cumsum()[ids[frequent]] - 1, np.searchsorted(frequent, offsets))
+        kept = np.array([0, np.count_nonzero(is_kept)])
+        own = {"sums": to_blobs(sums[is_kept], kept), "keys": to_blobs(keys[is_kept], kept)}
         own |= {"total": [sums.sum()], "n_seen": [np.count_nonzero(sums)]}
         table = pa.table({"bucket": rows["bucket"][:1], "size": rows["size"][:1], **own})
-        answers = rows.select(["block", "bucket", "size"]).append_column("sums", to_blobs(sums[ids], offsets))
+        answers = _answers(rows, found, offsets, is_own).append_column("places", places)
         return pa.concat_tables([answers, table], promote_options="default")
 
-    return asked.groupBy("bucket", "size").applyInArrow(add_up, f"{_ANSWERS}, keys binary, total long, n_seen long")
+    schema = f"{_ANSWERS}, places binary, keys binary, total long, n_seen long"
+    return asked.groupBy("bucket", "size").applyInArrow(add_up, schema)
+
+
+def _sums_in(stored: pa.Table, wanted: np.ndarray) -> np.ndarray:
+    keys, sums = from_blobs(stored["keys"], np.uint64)[0], from_blobs(stored["sums"], np.int64)[0]
+    return np.append(sums, 0)[find(keys, wanted)]
+
+
+def _look_up_again(tallies: DataFrame, table: DataFrame) -> DataFrame:
+    """``_look_up`` for the keys that ``tallies`` have ``places`` of, which the blocks need not send a second time."""
+
+    def answer(rows: pa.Table, stored: pa.Table) -> pa.Table:
+        places, offsets = from_varints(rows["places"])
+        return _answers(rows, _sums_in(stored, from_blobs(rows["keys"], np.uint64)[0])[places], offsets)
+
+    asked = tallies.select("block", "bucket", "size", "places", "keys")
+    return asked.groupBy("bucket", "size").cogroup(table.groupBy("bucket", "size")).applyInArrow(answer, _ANSWERS)
 
 
 def _look_up(corpus: _Corpus, asked: DataFrame, table: DataFrame) -> DataFrame:
@@ -204,12 +306,10 @@ def _look_up(corpus: _Corpus, asked: DataFrame, table: DataFrame) -> DataFrame:
 
     def answer(rows: pa.Table, stored: pa.Table) -> pa.Table:
         wanted, offsets = from_blobs(rows["keys"], np.uint64)
-        keys, sums = from_blobs(stored["keys"], np.uint64)[0], from_blobs(stored["sums"], np.int64)[0]
-        found = np.append(sums, 0)[find(keys, wanted)]
-        return rows.select(["block", "bucket", "size"]).append_column("sums", to_blobs(found, offsets))
+        return _answers(rows, _sums_in(stored, wanted), offsets)
 
     # A corpus far larger than the training set would overfill the buckets, so copies of each share the load.
-    copies = max(1, math.ceil(corpus.blocks.n_bytes / (corpus.n_buckets * _SCORED_BYTES_PER_BUCKET)))
+    copies = max(1, math.ceil(corpus.n_bytes / (corpus.n_buckets * _SCORED_BYTES_PER_BUCKET)))
     stored = table.selectExpr("*", f"explode(sequence(0L, {copies - 1}L)) AS copy").toDF(*table.columns, "copy")
     asked = derive(asked, copy=f"block % {copies}")
     met = asked.groupBy("bucket", "size", "copy").cogroup(stored.groupBy("bucket", "size", "copy"))
@@ -238,42 +338,60 @@ class Smoothing:
             by_level.append(chances)
         return by_level
 
+    def single_gains(self, contexts: _Grams) -> np.ndarray:
+        """Per context, log(P(word | context) / P(word | suffix)) with the word's only occurrence there left out.
+
+        Such a word gets just the share that the context passes on to its suffix, so it does not matter which it is.
+        """
+        gains, at = np.zeros(len(contexts.keys)), np.flatnonzero(contexts.types > 1)
+        gains[at] = np.log(self.settings.discount * (contexts.types[at] - 1) / (contexts.counts[at] - 1))
+        return gains
+
 
 def _count(docs: DataFrame, is_training: Column, settings: Settings, keep_table: bool) -> tuple[_Corpus, DataFrame]:
-    """The corpus with the counts of its grams, and the buckets' own rows of ``_tally``."""
+    """The corpus with the counts of its grams, and all the rows of ``_tally``."""
 
     def occurrences(levels: slice, block: _Block) -> list[pa.Table]:
-        return [block.requests(grams, grams.order, weights=block.occurrences(grams)) for grams in block.levels[levels]]
+        return [block.weighted(grams, grams.order, block.occurrences(grams)) for grams in block.levels[levels]]
 
     blocks = Blocks.of(docs, _BLOCK_BYTES)
     n_buckets = part_count(docs.sparkSession, blocks.n_bytes, _TRAINED_BYTES_PER_BUCKET)
-    marked = blocks.rows.withColumn("is_training", is_training.eqNullSafe(True))
-    corpus, tallies = _Corpus(replace(blocks, rows=marked), settings, n_buckets), []
+    corpus, tallies = _Corpus.of(blocks, is_training, settings, n_buckets), []
     for levels in _steps(settings):
-        tallies.append(store(_tally(corpus.ask(partial(occurrences, levels), "weights"), np.int64, keep_table)))
+        asked = corpus.ask(partial(occurrences, levels), "weights")
+        tallies.append(store(_tally(asked, settings.min_count, keep_table)))
         corpus = corpus.knowing("counts", tallies[-1])
-    return corpus, stack(*tallies).where("block IS NULL")
+    return corpus, stack(*tallies)
 
 
 def _candidates(corpus: _Corpus, smoothing: Smoothing) -> DataFrame:
-    """A row for each candidate context, which says whether it has ``passed`` the divergence test."""
+    """A row for each candidate context, which says whether it has ``passed`` the divergence test.
+
+    A context's owner reckons as if each of its followers occurred once, and the owners of those that are repeated
+    correct that. So the many grams that occur once count in full, though nothing is sent for them.
+    """
     columns = {"suffixes": np.int64, "types": np.int64, "divergences": np.float64}
 
     def contributions(block: _Block) -> list[pa.Table]:
+        chosen = block.under_test()
+        for contexts, at in zip(block.levels, chosen):
+            contexts.types[at] = contexts.counts[at] - (contexts.answered(block.answers, "repeats") >> 1)
         chances, tables = smoothing.probabilities(block, left_out=1), []
         for depth, (contexts, grams) in enumerate(pairwise(block.levels)):
-            gains = block.occurrences(grams) * np.log(chances[depth + 1] / chances[depth][grams.suffixes])
-            shares = np.bincount(grams.contexts, gains, len(contexts.keys)) / np.maximum(contexts.counts, 1)
+            at, single, types = grams.own_repeated(), smoothing.single_gains(contexts), contexts.types * contexts.is_own
+            gains = grams.counts[at] * np.log(chances[depth + 1][at] / chances[depth][grams.suffixes[at]])
+            corrections = np.bincount(grams.contexts[at], gains - single[grams.contexts[at]], len(contexts.keys))
+            shares = (types * single + corrections) / np.maximum(contexts.counts, 1)
             suffixes = block.levels[depth - 1].keys[contexts.suffixes] if depth else np.zeros_like(contexts.keys)
-            chosen = contexts.order[(contexts.types > 0)[contexts.order]]
-            tables.append(block.requests(contexts, chosen, suffixes=suffixes, types=contexts.types, divergences=shares))
+            sent = {"suffixes": suffixes * contexts.is_own, "types": types, "divergences": shares}
+            tables.append(block.requests(contexts, chosen[depth], **sent))
         return tables
 
     def judge(rows: pa.Table) -> pa.Table:
         keys, ids = np.unique(from_blobs(rows["keys"], np.int64)[0], return_inverse=True)
         suffixes, types, shares = (from_blobs(rows[name], dtype)[0] for name, dtype in columns.items())
-        one_of_each = np.empty(len(keys), np.int64)
-        one_of_each[ids] = np.arange(len(ids))
+        from_owners = np.flatnonzero(types)
+        one_of_each = from_owners[np.argsort(ids[from_owners])]
         place = {name: pa.repeat(rows[name][0], len(keys)) for name in ("bucket", "size")}
         contexts = {"key": keys, "suffix": suffixes[one_of_each], "types": types[one_of_each]}
         return pa.table({**place, **contexts, "passed": np.bincount(ids, shares) >= smoothing.settings.min_divergence})
@@ -300,32 +418,29 @@ def _retained(candidates: DataFrame, max_depth: int) -> DataFrame:
     return stack(*levels).groupBy("bucket", "size").applyInArrow(pack, schema)
 
 
-def _grow(corpus: _Corpus, counts: DataFrame) -> tuple[Smoothing, DataFrame, DataFrame]:
+def _grow(corpus: _Corpus, tallies: DataFrame) -> tuple[Smoothing, DataFrame, DataFrame]:
     """The smoothing, and stored tables of the candidate and the retained contexts, of a counted corpus."""
     settings = corpus.settings
 
-    def follower_shares(block: _Block) -> list[pa.Table]:
-        # The blocks' shares of a gram's occurrences add up to 1, so every follower counts once.
+    def repeated_followers(block: _Block) -> list[pa.Table]:
+        # A context has as many distinct followers as it has occurrences, less these repeats.
         tables = []
-        for contexts, grams in pairwise(block.levels):
-            shares = block.occurrences(grams) / np.maximum(grams.counts, 1)
-            weights = np.bincount(grams.contexts, shares, len(contexts.keys)).astype(np.float64)
-            tables.append(block.requests(contexts, contexts.frequent(settings.min_count), weights=weights))
+        for (contexts, grams), chosen in zip(pairwise(block.levels), block.under_test()):
+            at, repeats = grams.own_repeated(), np.zeros(len(contexts.keys), np.int64)
+            np.add.at(repeats, grams.contexts[at], grams.counts[at] - 1)
+            tables.append(block.weighted(contexts, chosen, repeats))
         return tables
 
-    words = counts.where("size = 1").selectExpr("coalesce(sum(total), 0)", "coalesce(sum(n_seen), 0)")
-    smoothing = Smoothing(settings, *words.first())
-    with temporary_folder(counts.sparkSession, "followers") as folder:
-        types = store(_tally(corpus.ask(follower_shares, "weights"), np.float64), folder)
-        candidates = store(_candidates(corpus.knowing("types", types), smoothing))
+    words = tallies.where("block IS NULL AND size = 1")
+    smoothing = Smoothing(settings, *words.selectExpr("coalesce(sum(total), 0)", "coalesce(sum(n_seen), 0)").first())
+    with temporary_folder(tallies.sparkSession, "followers") as folder:
+        repeats = store(_tally(corpus.ask(repeated_followers, "weights")), folder)
+        candidates = store(_candidates(corpus.knowing("repeats", repeats), smoothing))
     return smoothing, candidates, store(_retained(candidates, settings.max_depth))
 
 
-def _score(corpus: _Corpus, smoothing: Smoothing, tree: DataFrame) -> DataFrame:
-    min_count = corpus.settings.min_count
-
-    def contexts(block: _Block) -> list[pa.Table]:
-        return [block.requests(grams, grams.frequent(min_count)) for grams in block.levels[:-1]]
+def _score(corpus: _Corpus, smoothing: Smoothing, types: DataFrame) -> DataFrame:
+    """``types`` are the tree's answers about the frequent contexts of each block."""
 
     def add_up(block: _Block) -> pa.Table:
         words, logs = block.levels[0], [np.log10(chances) for chances in smoothing.probabilities(block)]
@@ -338,9 +453,8 @@ def _score(corpus: _Corpus, smoothing: Smoothing, tree: DataFrame) -> DataFrame:
             "base_score": segment_sums(logs[0][words.ids], block.offsets, np.float64),
             "score": segment_sums(scores, block.offsets, np.float64),
         }
-        return pa.table({"doc_id": block.rows["doc_id"], **sums})
+        return pa.table({"doc_id": block.per_text("doc_id"), **sums})
 
-    types = _look_up(corpus, corpus.ask(contexts), tree)
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
     return corpus.knowing("types", types).apply(add_up, schema)
 
@@ -377,10 +491,14 @@ class SuffixTreeModel:
         def keys(levels: slice, block: _Block) -> list[pa.Table]:
             return [block.requests(grams, grams.order) for grams in block.levels[levels]]
 
-        corpus = _Corpus(Blocks.of(docs, _BLOCK_BYTES), self.smoothing.settings, self.n_buckets)
-        for levels in _steps(corpus.settings):
+        def contexts(block: _Block) -> list[pa.Table]:
+            return [block.requests(grams, grams.frequent(settings.min_count)) for grams in block.levels[:-1]]
+
+        settings = self.smoothing.settings
+        corpus = _Corpus.of(Blocks.of(docs, _BLOCK_BYTES), F.lit(False), settings, self.n_buckets)
+        for levels in _steps(settings):
             corpus = corpus.knowing("counts", store(_look_up(corpus, corpus.ask(partial(keys, levels)), self.counts)))
-        return _score(corpus, self.smoothing, self.tree)
+        return _score(corpus, self.smoothing, store(_look_up(corpus, corpus.ask(contexts), self.tree)))
 
 
 def train_suffix_tree(docs: DataFrame, **settings: float) -> SuffixTreeModel:
@@ -391,8 +509,9 @@ def train_suffix_tree(docs: DataFrame, **settings: float) -> SuffixTreeModel:
     """
     # Ids, where there are any, spread the copies of one text over the blocks.
     texts = docs.selectExpr(f"{'xxhash64(doc_id)' if 'doc_id' in docs.columns else 'NULL'} AS doc_id", "text")
-    corpus, counts = _count(texts, F.lit(True), Settings(**settings), keep_table=True)
-    return SuffixTreeModel(*_grow(corpus, counts), counts.select("bucket", "size", "keys", "sums"), corpus.n_buckets)
+    corpus, tallies = _count(texts, F.lit(True), Settings(**settings), keep_table=True)
+    counts = tallies.where("block IS NULL").select("bucket", "size", "keys", "sums")
+    return SuffixTreeModel(*_grow(corpus, tallies), counts, corpus.n_buckets)
 
 
 def train_and_score(docs: DataFrame, is_training: Column, **settings: float) -> DataFrame:
@@ -401,6 +520,7 @@ def train_and_score(docs: DataFrame, is_training: Column, **settings: float) ->
     The blocks keep the counts from training, so no table of grams is stored or queried a second time. ``is_training``
     must be a deterministic condition on ``doc_id`` and ``text``.
     """
-    corpus, counts = _count(docs, is_training, Settings(**settings), keep_table=False)
-    smoothing, _, tree = _grow(corpus, counts)
-    return derive(_score(corpus, smoothing, tree), train_tokens=f"{smoothing.n_tokens}L")
+    corpus, tallies = _count(docs, is_training, Settings(**settings), keep_table=False)
+    smoothing, _, tree = _grow(corpus, tallies)
+    types = _look_up_again(tallies.where(f"size <= {corpus.settings.max_depth}"), tree)
+    return derive(_score(corpus, smoothing, types), train_tokens=f"{smoothing.n_tokens}L")
