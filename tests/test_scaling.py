@@ -8,14 +8,17 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import data_dir, text_lines, values
+from varloom import frames
 from varloom.errors import ConfigurationError, OutputCheckError
-from varloom.frames import materialize, one_row, summarize
+from varloom.frames import derive, empty, materialize, one_row, stack, summarize
 from varloom.operators import depth, intervals, ranking, reads
 from varloom.operators.joins import Lookup, skew_join
 from varloom.operators.rare import annotated_rare_variants, rare_variants
 from varloom.operators.summary import variant_summary
 from varloom.plans.annotation import AnnotationStore
+from varloom.plans.variant_store import CurrentCalls
 from varloom.queries.catalogue import QUERIES
+from varloom.schemas import GENOTYPES
 from varloom.session import apply_defaults
 from varloom.sinks.tables import Table
 from varloom.sinks.text_files import write_files
@@ -35,6 +38,15 @@ def cluster(spark):
     return session
 
 
+@pytest.fixture
+def outgrown(spark, monkeypatch):
+    """A session with too few shuffle partitions for the test tables, of which a task should get 100 rows."""
+    session = apply_defaults(spark.newSession())
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 100)
+    return session
+
+
 def plan(rows, capsys):
     capsys.readouterr()
     rows.explain()
@@ -78,6 +90,25 @@ def test_a_list_of_positions_prunes_the_annotation_store(cluster, capsys, tmp_pa
     assert "GreaterThanOrEqual(pos,70)" in scan and "LessThanOrEqual(pos,90)" in scan
 
 
+def test_any_number_of_wanted_partitions_prunes_a_table(cluster, capsys, tmp_path):
+    table = Table(cluster, str(tmp_path), {"pos": "bigint", "batch": "int", "chr": "string"}, ["batch", "chr"])
+    rows = cluster.range(1500).selectExpr("id AS pos", "id AS batch", "IF(id = 1, '', 'chr1') AS chr")
+    table.replace(rows.where("pos < 3"))
+    wanted = table.read_partitions_of(rows.where("pos > 0"))
+    explained = plan(wanted, capsys)
+    assert "Exchange" not in explained and "PartitionFilters: [concat_ws" in explained
+    assert values(wanted, "pos") == [1, 2]
+
+
+def test_a_larger_merge_into_the_variant_store_takes_more_tasks(outgrown, tmp_path):
+    calls = derive(outgrown.range(1200).toDF("pos"), chr="'chr1'", ref="'A'", alt="'T'", sample_id="'a'")
+    store = CurrentCalls(outgrown, str(tmp_path))
+    for batch in ("pos > 0", "pos = 0"):
+        store.upsert(stack(empty(outgrown, GENOTYPES), calls.where(batch)))
+    per_file = values(summarize(derive(store.table.read(), file="input_file_name()"), ["file"], n="count(*)"), "n")
+    assert sum(per_file) == 1200 and len(per_file) >= 12 and max(per_file) < 200
+
+
 def test_hot_keys_are_split_on_either_side(cluster, capsys):
     ids = cluster.range(60_000, numPartitions=8)
     skewed = ids.selectExpr("IF(id % 20 = 0, id, 7) AS key", "sha(STRING(id)) AS payload")

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.frames import derive, materialized, stack, summarize, together
+from varloom.frames import derive, materialized, stack, summarize, task_count, together
 from varloom.functions.text import literal
 from varloom.operators import summary
 from varloom.operators.genome import Genome
@@ -67,10 +67,12 @@ class CurrentCalls:
         """Merge a batch of calls. Batches may come in any order and any number of times."""
         self._assign_groups(batch)
         key = ["sample_group", *VARIANT_KEY, "sample_id"]
-        batch = skew_join(batch.select(*GENOTYPES), self._groups.read_or_empty(), ["sample_id"])
-        candidates = stack(self.table.read_partitions_of(batch), summary.latest_calls(batch, key))
+        grouped = skew_join(batch.select(*GENOTYPES), self._groups.read_or_empty(), ["sample_id"])
+        stored = self.table.read_partitions_of(grouped)
+        candidates = stack(stored, summary.latest_calls(grouped, key))
+        n_tasks = task_count(batch.sparkSession, stored.count() + batch.count())
         # One shuffle serves both to bring rival calls together and to lay out the table.
-        self.table.replace_partitions(summary.latest_calls(candidates.repartitionByRange(*key), key))
+        self.table.replace_partitions(summary.latest_calls(candidates.repartitionByRange(n_tasks, *key), key))
 
     def backfill(self, genotypes: DataFrame, period: str = "quarter") -> None:
         """``upsert`` a history of imports, one calendar ``period`` of ``imported_at`` at a time."""
