@@ -18,7 +18,7 @@ from varloom.operators.summary import variant_summary
 from varloom.plans.annotation import AnnotationStore
 from varloom.plans.variant_store import CurrentCalls
 from varloom.queries.catalogue import QUERIES
-from varloom.schemas import GENOTYPES
+from varloom.schemas import ALIGNMENTS, GENOTYPES
 from varloom.session import apply_defaults
 from varloom.sinks.tables import Table
 from varloom.sinks.text_files import write_files
@@ -53,6 +53,19 @@ def plan(rows, capsys):
     return capsys.readouterr().out
 
 
+def tiled_reads(session, n_reads):
+    """One sample's reads of 100 bases, each overlapping the next by half."""
+    starts = session.range(n_reads).selectExpr("1 + 50 * id AS pos")
+    return stack(empty(session, ALIGNMENTS), derive(starts, sample_id="'a'", chr="'chr1'", flag="0", cigar="'100M'"))
+
+
+def assert_steps_are_summed_in(n_tasks, explained):
+    """Positions take memory only after shuffles into that many tasks, and never in a task of the scan."""
+    shuffles = list(re.finditer(r"Exchange hashpartitioning\(.*\bbin#.*, (\d+)\)", explained))
+    assert {int(shuffle[1]) for shuffle in shuffles} == {n_tasks}
+    assert not re.search("Aggregate.*step_pos", explained[shuffles[-1].end() :])
+
+
 def test_summary_filters_and_columns_reach_the_scan(cluster, capsys):
     scan = plan(variant_summary(InputTables(cluster, data_dir("sf0.001"))["genotypes"]), capsys).split("FileScan")[1]
     assert "EqualTo(filter,PASS)" in scan and "GreaterThanOrEqual(lad,20)" in scan
@@ -81,6 +94,15 @@ def test_sample_metrics_take_two_scans_of_the_reads(cluster, capsys):
     assert [plan(rows, capsys).count("alignments.parquet") for rows in (per_sample, coverage)] == [1, 1]
 
 
+def test_depth_runs_take_more_tasks_for_more_reads(outgrown, capsys, monkeypatch):
+    stored = []
+    monkeypatch.setattr(intervals, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    n_tasks = 2 * outgrown.sparkContext.defaultParallelism
+    runs, end = depth.depth_runs(tiled_reads(outgrown, 100 * n_tasks), width=512), 5000 * n_tasks
+    assert values(runs, "start_pos", "end_pos", "depth") == [(1, 50, 1), (51, end, 2), (end + 1, end + 50, 1)]
+    assert_steps_are_summed_in(n_tasks, plan(stored[0], capsys))
+
+
 def test_a_list_of_positions_prunes_the_annotation_store(cluster, capsys, tmp_path):
     store = AnnotationStore(cluster, str(tmp_path))
     store.load(InputTables(cluster, data_dir("sf0.001"))["annotations"])

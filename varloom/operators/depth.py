@@ -35,7 +35,9 @@ def aligned_blocks(alignments: DataFrame) -> DataFrame:
 
 
 def _binned_depth(alignments: DataFrame, width: int) -> DataFrame:
-    return binned_coverage(aligned_blocks(alignments), ["sample_id", "chr"], width).drop("bin")
+    # A block takes about four characters of a CIGAR, in short reads and in long ones.
+    (n_blocks,) = alignments.selectExpr("coalesce(sum(greatest(octet_length(cigar) DIV 4, 1)), 0)").first()
+    return binned_coverage(aligned_blocks(alignments), ["sample_id", "chr"], width, n_blocks).drop("bin")
 
 
 def depth_runs(alignments: DataFrame, width: int = DEPTH_BIN_WIDTH) -> DataFrame:
@@ -47,7 +49,7 @@ def depth_runs(alignments: DataFrame, width: int = DEPTH_BIN_WIDTH) -> DataFrame
 def mean_coverage(alignments: DataFrame, width: int = DEPTH_BIN_WIDTH, samples: DataFrame | None = None) -> DataFrame:
     """Each sample's mean depth over the positions that it covers, not over the genome; null if it covers none.
 
-    A table that already lists the ``samples`` saves a second scan of the reads.
+    A table that already lists the ``samples`` saves a scan of the reads.
     """
     runs = _binned_depth(alignments, width).selectExpr("sample_id", "end_pos - start_pos + 1 AS length", "depth")
     listed = (alignments if samples is None else samples).select("sample_id").distinct()

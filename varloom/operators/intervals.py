@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from varloom.frames import derive, materialize, stack, summarize
+from varloom.frames import derive, materialize, stack, summarize, task_count
 from varloom.operators.joins import skew_join
 
 BIN_WIDTH = 4096
@@ -69,18 +69,23 @@ def restrict_to_regions(points: DataFrame, regions: DataFrame, width: int = BIN_
     return flag_covered(points, regions, "_inside", width).where("_inside").drop("_inside")
 
 
-def binned_coverage(intervals: DataFrame, keys: list[str], width: int) -> DataFrame:
+def binned_coverage(intervals: DataFrame, keys: list[str], width: int, n_intervals: int | None = None) -> DataFrame:
     """Runs of equal ``depth`` (the number of covering intervals, above 0), cut at bin edges.
 
-    Intervals become +1 and -1 steps that are summed per position before the shuffle. A window therefore sees at most
-    ``width`` + 1 rows, however deep the pile-up.
+    Intervals become +1 and -1 steps that are summed per position, first for each partition that they come from and then
+    in all. So a pile-up is shared among tasks, and a window sees at most ``width`` + 1 rows. The sums take memory for
+    each position, so the tasks grow in number with the intervals. An estimate of ``n_intervals`` saves counting them.
     """
+    n_tasks = task_count(intervals.sparkSession, intervals.count() if n_intervals is None else n_intervals)
+    group = [*keys, "bin"]
     first = f"IF(bin = {bin_of('start_pos', width)}, start_pos, bin * {width})"
     past_last = f"IF(bin = {bin_of('end_pos', width)}, end_pos + 1, (bin + 1) * {width})"
-    steps = in_bins(intervals, "start_pos", "end_pos", width).selectExpr(
-        *keys, "bin", f"stack(2, {first}, 1, {past_last}, -1) AS (step_pos, step)"
+    binned = derive(in_bins(intervals, "start_pos", "end_pos", width), _origin="spark_partition_id()")
+    steps = binned.repartition(n_tasks, *group, "_origin").selectExpr(
+        *group, "_origin", f"stack(2, {first}, 1, {past_last}, -1) AS (step_pos, step)"
     )
-    changes = summarize(steps, [*keys, "bin", "step_pos"], step="sum(step)").where("step <> 0")
+    shares = summarize(steps, [*group, "_origin", "step_pos"], step="sum(step)").repartition(n_tasks, *group)
+    changes = summarize(shares, [*group, "step_pos"], step="sum(step)").where("step <> 0")
     along_bin = f"PARTITION BY {', '.join(keys)}, bin ORDER BY step_pos"
     return changes.selectExpr(
         *keys,
