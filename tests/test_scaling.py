@@ -103,6 +103,14 @@ def test_depth_runs_take_more_tasks_for_more_reads(outgrown, capsys, monkeypatch
     assert_steps_are_summed_in(n_tasks, plan(stored[0], capsys))
 
 
+def test_mean_coverage_sizes_its_tasks_by_the_blocks_of_long_reads(outgrown, capsys):
+    n_reads = 2 * outgrown.sparkContext.defaultParallelism
+    long_reads = derive(tiled_reads(outgrown, n_reads), pos="1L", cigar="repeat('9M1D', 100)")
+    coverage = depth.mean_coverage(long_reads)
+    assert_steps_are_summed_in(n_reads, plan(coverage, capsys))
+    assert values(coverage) == [("a", 900 * n_reads, 900, n_reads, n_reads)]
+
+
 def test_a_list_of_positions_prunes_the_annotation_store(cluster, capsys, tmp_path):
     store = AnnotationStore(cluster, str(tmp_path))
     store.load(InputTables(cluster, data_dir("sf0.001"))["annotations"])
