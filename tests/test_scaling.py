@@ -15,12 +15,13 @@ from varloom.operators import depth, intervals, ranking, reads
 from varloom.operators.joins import Lookup, skew_join
 from varloom.operators.rare import annotated_rare_variants, rare_variants
 from varloom.operators.summary import variant_summary
+from varloom.plans import intake
 from varloom.plans.annotation import AnnotationStore
 from varloom.plans.variant_store import CurrentCalls
 from varloom.queries.catalogue import QUERIES
-from varloom.schemas import ALIGNMENTS, GENOTYPES
+from varloom.schemas import ALIGNMENTS, GENOTYPES, GVCF_RECORDS
 from varloom.session import apply_defaults
-from varloom.sinks.tables import Table
+from varloom.sinks.tables import Table, publish
 from varloom.sinks.text_files import write_files
 from varloom.sources.tables import InputTables
 from varloom.storage import scratch_path
@@ -111,6 +112,15 @@ def test_mean_coverage_sizes_its_tasks_by_the_blocks_of_long_reads(outgrown, cap
     assert values(coverage) == [("a", 900 * n_reads, 900, n_reads, n_reads)]
 
 
+def test_sample_qc_takes_more_tasks_for_more_reads(outgrown, capsys, monkeypatch, tmp_path):
+    published = {}
+    monkeypatch.setattr(intake, "publish", lambda rows, root: publish(published.setdefault(root, rows), root))
+    n_tasks = 2 * outgrown.sparkContext.defaultParallelism
+    verdicts = intake.sample_qc(tiled_reads(outgrown, 100 * n_tasks), empty(outgrown, GVCF_RECORDS), str(tmp_path))
+    assert values(verdicts, "mean_coverage") == [pytest.approx(10_000 * n_tasks / (5000 * n_tasks + 50))]
+    assert_steps_are_summed_in(n_tasks, plan(published[f"{tmp_path}/coverage"], capsys))
+
+
 def test_a_list_of_positions_prunes_the_annotation_store(cluster, capsys, tmp_path):
     store = AnnotationStore(cluster, str(tmp_path))
     store.load(InputTables(cluster, data_dir("sf0.001"))["annotations"])
