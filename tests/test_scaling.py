@@ -7,11 +7,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import data_dir, text_lines, values
+from tests.support import data_dir, frame, text_lines, values
 from varloom import frames
 from varloom.errors import ConfigurationError, OutputCheckError
 from varloom.frames import derive, empty, materialize, one_row, stack, summarize
-from varloom.operators import depth, intervals, ranking, reads
+from varloom.operators import combine, depth, intervals, ranking, reads
 from varloom.operators.joins import Lookup, skew_join
 from varloom.operators.rare import annotated_rare_variants, rare_variants
 from varloom.operators.summary import variant_summary
@@ -121,6 +121,19 @@ def test_sample_qc_takes_more_tasks_for_more_reads(outgrown, capsys, monkeypatch
     assert_steps_are_summed_in(n_tasks, plan(published[f"{tmp_path}/coverage"], capsys))
 
 
+def test_a_long_reference_block_is_copied_only_to_bins_with_a_site(spark, monkeypatch):
+    stretches, owned = [], combine._owned_stretches
+    monkeypatch.setattr(combine, "_owned_stretches", lambda *given: stretches.append(owned(*given)) or stretches[-1])
+    covered = [10, 2**20 - 1, 2**20, 30_000_000]
+    block = {"sample_id": "a", "pos": 10, "end_pos": 30_000_000, "alts": ["<NON_REF>"]}
+    snps = [{"sample_id": "b", "pos": at, "end_pos": at, "alts": ["T"]} for at in (9, *covered, 30_100_000)]
+    records = frame(spark, GVCF_RECORDS, [block, *snps], cohort="c", chr="chr1", ref="A")
+    without_sites = derive(records.where("sample_id = 'a'"), cohort="'d'")
+    combined = combine.combine_gvcfs(stack(records, records, without_sites))
+    assert sorted(values(combined.where("sample_id = 'a'"), "pos")) == covered
+    assert stretches[0].where("sample_id = 'a'").count() == len(covered)
+
+
 def test_a_list_of_positions_prunes_the_annotation_store(cluster, capsys, tmp_path):
     store = AnnotationStore(cluster, str(tmp_path))
     store.load(InputTables(cluster, data_dir("sf0.001"))["annotations"])

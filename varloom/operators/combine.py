@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from varloom.frames import derive, summarize
 from varloom.functions.alleles import NON_REF, is_bases
 from varloom.functions.genotypes import genotype_index
-from varloom.operators.intervals import bin_of, flag_covered, in_bins
+from varloom.operators.intervals import bin_of, flag_covered, in_occupied_bins
 from varloom.operators.joins import Lookup
 from varloom.operators.variants import restrict_contigs
 from varloom.schemas import SITE_KEY
@@ -41,13 +41,14 @@ def candidate_sites(records: DataFrame) -> DataFrame:
     ).select(*SITE_KEY, "ref", "alts", "n_records")
 
 
-def _owned_stretches(records: DataFrame, width: int) -> DataFrame:
-    """Per bin, the stretches (``first`` to ``last``) in which a record is its sample's latest-starting cover.
+def _owned_stretches(records: DataFrame, sites: DataFrame, width: int) -> DataFrame:
+    """Per bin with a site, the stretches (``first`` to ``last``) in which a record is its sample's latest-starting cover.
 
     Settling repeats and overlaps here, among the records, spares a shuffle of the far larger sites-by-samples table.
     A sample has one record per start position, so a group is no larger than its bin plus the records reaching in.
     """
-    group = ["cohort", "chr", "bin", "sample_id"]
+    # Spark sorts rows to collect them, which is quickest when the first key tells most of them apart.
+    group = ["bin", "cohort", "chr", "sample_id"]
     described = derive(
         records,
         ref_length="length(ref)",
@@ -58,9 +59,11 @@ def _owned_stretches(records: DataFrame, width: int) -> DataFrame:
     )
     # Alleles are compared only where a record starts, so a long one is not copied to every bin that it spans.
     starts_here = f"bin = {bin_of('pos', width)}"
-    binned = derive(in_bins(described, "pos", "end_pos", width), real_alts=f"IF({starts_here}, real_alts, array())")
+    near_sites = in_occupied_bins(described, "pos", "end_pos", width, sites, ["cohort", "chr"])
+    binned = derive(near_sites, real_alts=f"IF({starts_here}, real_alts, array())")
     kept = "pos, end_pos, ref_length, real_alts, dp, record_ad, pl, deletion_allele, other_allele"
-    per_bin = summarize(binned, group, records=f"sort_array(collect_set(struct({kept})))")
+    packed = derive(binned, record=f"struct({kept})")
+    per_bin = summarize(packed, group, records="sort_array(collect_set(record))")
     overlapped = per_bin.selectExpr(
         *group,
         """inline(transform(records, (record, at) -> named_struct('record', record, 'overlapping', IF(
@@ -120,7 +123,8 @@ def combine_gvcfs(records: DataFrame, width: int = COMBINE_BIN_WIDTH) -> DataFra
 
     An allele that a sample did not see takes that sample's ``<NON_REF>`` likelihoods.
     """
-    sites = Lookup(derive(candidate_sites(records), bin=bin_of("pos", width)), ["cohort", "chr", "bin"])
-    stretches = _owned_stretches(restrict_contigs(records), width)
+    candidates = candidate_sites(records).drop("n_records")
+    sites = Lookup(derive(candidates, bin=bin_of("pos", width)), ["cohort", "chr", "bin"])
+    stretches = _owned_stretches(restrict_contigs(records), sites.table, width)
     covered = sites.attach(stretches, "pos", "ref", "alts", condition="pos >= first AND pos <= last")
     return _on_site_alleles(covered).select(*SITE_KEY, "ref", "alts", "sample_id", "record_pos", "dp", "ad", "pl")

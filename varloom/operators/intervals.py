@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from varloom.frames import derive, materialize, stack, summarize, task_count
-from varloom.operators.joins import skew_join
+from varloom.operators.joins import Lookup, skew_join
 
 BIN_WIDTH = 4096
+_BINS_PER_REGION = 512
 
 # The last position that alignment and variant formats can address. Anything beyond shares the last bin, which keeps
 # results exact while bounding the copies of an absurdly long interval.
@@ -29,6 +30,24 @@ def in_bins(rows: DataFrame, start: str, end: str, width: int) -> DataFrame:
     return rows.where(f"{start} <= {end}").selectExpr("*", f"explode({touched}) AS bin")
 
 
+def in_occupied_bins(
+    rows: DataFrame, start: str, end: str, width: int, occupied: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """``in_bins``, but only for the bins that ``occupied`` has for the row's ``keys``.
+
+    Those bins are listed per region, so a long span steps over the empty ones without being copied to them first.
+    """
+    group = [*keys, "_region"]
+    regions = summarize(derive(occupied, _region=f"bin DIV {_BINS_PER_REGION}"), group, _bins="collect_set(bin)")
+    first, last = bin_of(start, width), bin_of(end, width)
+    in_regions = in_bins(rows, start, end, width * _BINS_PER_REGION).withColumnRenamed("bin", "_region")
+    touched = f"""CASE
+        WHEN {first} < {last} THEN filter(_bins, _bin -> _bin >= {first} AND _bin <= {last})
+        WHEN array_contains(_bins, {first}) THEN array({first})
+    END"""
+    return Lookup(regions, group).attach(in_regions, "_bins").selectExpr(*rows.columns, f"explode({touched}) AS bin")
+
+
 def overlap_join(
     left: DataFrame,
     right: DataFrame,
