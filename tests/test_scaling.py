@@ -11,7 +11,7 @@ from tests.support import data_dir, frame, text_lines, values
 from varloom import frames
 from varloom.errors import ConfigurationError, OutputCheckError
 from varloom.frames import derive, empty, materialize, one_row, stack, summarize
-from varloom.operators import combine, depth, intervals, ranking, reads
+from varloom.operators import call_sets, combine, depth, intervals, ranking, reads
 from varloom.operators.joins import Lookup, skew_join
 from varloom.operators.rare import annotated_rare_variants, rare_variants
 from varloom.operators.summary import variant_summary
@@ -134,6 +134,15 @@ def test_a_long_reference_block_is_copied_only_to_bins_with_a_site(spark, monkey
     assert stretches[0].where("sample_id = 'a'").count() == len(covered)
 
 
+def test_laying_out_a_vcf_line_runs_uncompiled_code_only_for_its_gaps(cluster, capsys):
+    members = cluster.createDataFrame([("c", name) for name in "abcde"], "cohort string, sample_id string")
+    call = {"chr": "'chr1'", "pos": "5L", "gt": "'0/1'", "ad": "array(3, 4)", "dp": "ascii(sample_id)", "gq": "9"}
+    calls = derive(members.where("sample_id IN ('b', 'd')"), **call)
+    lines = call_sets.pivot_calls(calls, call_sets.cohort_samples(members))
+    assert re.findall(r"transform\((\w+)", plan(lines, capsys)) == ["array_except"]
+    assert values(lines, "cells") == ["./.\t0/1:3,4:98:9\t./.\t0/1:3,4:100:9\t./."]
+
+
 def test_a_list_of_positions_prunes_the_annotation_store(cluster, capsys, tmp_path):
     store = AnnotationStore(cluster, str(tmp_path))
     store.load(InputTables(cluster, data_dir("sf0.001"))["annotations"])

@@ -38,11 +38,14 @@ class CallSet(NamedTuple):
 
 
 def _laid_out(placed: str, n_columns: str) -> str:
-    """The tab-separated cells of a line, from (``column_no``, ``cell``) structs in column order. Gaps are ``./.``."""
-    before = rf"repeat('\t./.', _placed.column_no - coalesce(get({placed}, _at - 1).column_no, -1) - 1)"
-    after = rf"repeat('\t./.', {n_columns} - coalesce(try_element_at({placed}, -1).column_no, -1) - 1)"
-    cells = rf"array_join(transform({placed}, (_placed, _at) -> concat({before}, '\t', _placed.cell)), '')"
-    return f"IF({n_columns} = 0, NULL, substring(concat(coalesce({cells}, ''), {after}), 2))"
+    """The tab-separated cells of a line, from (``column_no``, ``cell``) structs in any order. Gaps are ``./.``."""
+    unfilled = f"array_except(sequence(0, {n_columns} - 1), {placed}.column_no)"
+    gaps = f"transform({unfilled}, _gap -> named_struct('column_no', _gap, 'cell', './.'))"
+    return rf"""CASE
+        WHEN {n_columns} = 0 THEN NULL
+        WHEN {placed} IS NULL THEN array_join(array_repeat('./.', {n_columns}), '\t')
+        ELSE array_join(sort_array(concat({placed}, {gaps})).cell, '\t')
+    END"""
 
 
 def cohort_samples(members: DataFrame) -> Lookup:
@@ -61,11 +64,9 @@ def pivot_calls(calls: DataFrame, cohorts: Lookup) -> DataFrame:
     """One row per site with the ``cells`` of all the cohort's samples in ``CALL_FORMAT``."""
     cell = f"concat_ws(':', gt, {comma_list('ad')}, {or_dot('dp')}, {or_dot('gq')})"
     columns = Lookup(_sample_columns(cohorts), ["cohort", "sample_id"])
-    lines = summarize(
-        derive(columns.attach(calls, "column_no", "n_columns"), cell=cell),
-        [*SITE_KEY, "n_columns"],
-        placed="sort_array(collect_list(struct(column_no, cell)))",
-    )
+    cells = derive(columns.attach(calls, "column_no", "n_columns"), placed=f"struct(column_no, {cell} AS cell)")
+    # Spark sorts the cells to collect them, which is quickest with the position as the first key.
+    lines = summarize(cells, ["pos", "cohort", "chr", "n_columns"], placed="collect_list(placed)")
     return lines.selectExpr(*SITE_KEY, f"{_laid_out('placed', 'n_columns')} AS cells")
 
 
